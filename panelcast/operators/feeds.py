@@ -1,12 +1,15 @@
 """Bringing the province feed and the city's CSV lines into one layout of purchase lines.
 
 A purchase line has ``feed``, ``layout``, the period and place columns, ``hospital``, ``pack_id``, ``units`` and
-``sales``. Up to :func:`drop_repeats`, every step here also works on a stream.
+``sales``, and any columns that the caller asks to ``keep``.
+Up to :func:`drop_repeats`, every step here also works on a stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE, SPELLING
@@ -62,7 +65,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != "ok").select("line_id", "file_name", "received_at", "raw_line", "status")
 
 
-def city_purchases(parsed: DataFrame, settings: Settings) -> DataFrame:
+def city_purchases(parsed: DataFrame, settings: Settings, keep: Sequence[Column] = ()) -> DataFrame:
     """Purchase lines from the parsed city feed, which names no place of its own."""
     return parsed.where(F.col("status") == "ok").select(
         F.lit("city").alias("feed"),
@@ -77,10 +80,13 @@ def city_purchases(parsed: DataFrame, settings: Settings) -> DataFrame:
         pack_code("pfc").alias("pack_id"),
         "units",
         "sales",
+        *keep,
     )
 
 
-def province_purchases(feed: DataFrame, spellings: DataFrame, settings: Settings) -> DataFrame:
+def province_purchases(
+    feed: DataFrame, spellings: DataFrame, settings: Settings, keep: Sequence[Column] = ()
+) -> DataFrame:
     """Purchase lines from the province feed: one per pack that the spelling leads to, or one without a pack."""
     return join_null_safe(feed, spellings, SPELLING, "left").select(
         F.lit("province").alias("feed"),
@@ -95,6 +101,7 @@ def province_purchases(feed: DataFrame, spellings: DataFrame, settings: Settings
         "pack_id",
         F.col("volume").alias("units"),
         F.col("amount").alias("sales"),
+        *keep,
     )
 
 

@@ -7,6 +7,8 @@ behind them can predict anything. Totals need no outlet-level predictions at all
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,11 @@ def panel_outlets(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("panel") == 1).groupBy(*OUTLET, "seg", "est_income").agg(F.count("*").alias("copies"))
 
 
-def selling_slopes(sales: DataFrame, frame: DataFrame) -> DataFrame:
+def selling_slopes(sales: DataFrame, frame: DataFrame, by: Sequence[str] = tuple(FIT)) -> DataFrame:
     """Sales per unit of panel income for each quarter, pack and segment in which the panel bought anything."""
     incomes = frame.where(F.col("panel") == 1).groupBy(*SEGMENT).agg(F.sum("est_income").alias("income"))
-    sold = sales.join(panel_outlets(frame), OUTLET).groupBy(*FIT).agg(F.sum(F.expr("sales * copies")).alias("sales"))
-    return join_null_safe(sold, incomes, SEGMENT).select(*FIT, ratio("sales", "income").alias("slope"))
+    sold = sales.join(panel_outlets(frame), OUTLET).groupBy(*by).agg(F.sum(F.expr("sales * copies")).alias("sales"))
+    return join_null_safe(sold, incomes, SEGMENT).select(*by, ratio("sales", "income").alias("slope"))
 
 
 def with_factors(frame: DataFrame, factors: DataFrame) -> DataFrame:
@@ -55,13 +57,19 @@ def prediction() -> Column:
 
 def projected_fact(scaled_frame: DataFrame, sales: DataFrame, slopes: DataFrame, workspace: Workspace) -> DataFrame:
     """Positive sales per frame row, quarter and pack: the actual ones where known, and otherwise predicted."""
-    actual = scaled_frame.where(keeps_actual_sales()).join(sales, OUTLET)
-    unknown = scaled_frame.where(~keeps_actual_sales() & (F.col("factor") > 0))
-    predicted = fan_out(unknown, slopes, SEGMENT, ["pchc", "est_income"], workspace).withColumn("sales", prediction())
-    rows = union_all([actual, predicted]).where(F.col("sales") > 0)
+    unknown = scaled_frame.where(~keeps_actual_sales())
+    rows = _actual_or_predicted(scaled_frame, sales, fan_out(unknown, slopes, SEGMENT, ["pchc", "est_income"], workspace))
     return rows.withColumn("yr", year_of("qtr")).select(*PROJECTED)
 
 
+def outlet_totals(scaled_frame: DataFrame, sales: DataFrame, frame: DataFrame) -> DataFrame:
+    """:func:`projected_fact` summed over quarters and packs: a segment's slopes add up, and all have one sign."""
+    pooled = sales.groupBy(*OUTLET).agg(F.sum("sales").alias("sales"))
+    slopes = selling_slopes(pooled, frame, by=SEGMENT)
+    rows = _actual_or_predicted(scaled_frame, pooled, join_null_safe(scaled_frame.where(~keeps_actual_sales()), slopes, SEGMENT))
+    return rows.select("province", "city", "seg", *OUTLET, "sales", "panel_all")
+
+
 def projected_totals(scaled_frame: DataFrame, sales: DataFrame, slopes: DataFrame) -> DataFrame:
     """:func:`projected_fact` summed over outlets, with the ``origin`` of the sales and their ``row_count``.
 
@@ -85,3 +93,8 @@ def projected_totals(scaled_frame: DataFrame, sales: DataFrame, slopes: DataFram
         *cell, F.lit("predicted").alias("origin"), "row_count", prediction().alias("sales")
     )
     return actual.unionByName(predicted.where(F.col("sales") > 0)).withColumn("yr", year_of("qtr"))
+
+
+def _actual_or_predicted(scaled_frame: DataFrame, sales: DataFrame, with_slopes: DataFrame) -> DataFrame:
+    actual = scaled_frame.where(keeps_actual_sales()).join(sales, OUTLET)
+    return union_all([actual, with_slopes.withColumn("sales", prediction())]).where(F.col("sales") > 0)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property, partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import (
     delivery,
     facts,
     feeds,
+    fits,
     frame,
     imputation,
     outlets,
@@ -39,7 +41,8 @@ class Estimate:
         self.inputs = inputs
         self.settings = settings
         self.workspace = workspace or Workspace(inputs.spark)
-        self._saved: dict[str, DataFrame] = {}
+        self._saved: set[str] = set()
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> Estimate:
@@ -50,17 +53,18 @@ class Estimate:
         return Outputs(str(output_dir) if output_dir else self.workspace.new_path("output"))
 
     def saved(self, stage: str) -> DataFrame:
-        if stage not in self._saved:
-            self._saved[stage] = self.workspace.save(getattr(self, stage), stage)
-        return self._saved[stage]
+        with self._locks.setdefault(stage, Lock()):
+            if stage not in self._saved:
+                self.use(stage, self.workspace.save(getattr(self, stage), stage))
+        return getattr(self, stage)
 
     def saved_together(self, *stages: str) -> list[DataFrame]:
-        """Save stages side by side. Any stage that several of them read must be saved already."""
         return concurrently(self.spark, *[partial(self.saved, stage) for stage in stages])
 
     def use(self, stage: str, table: DataFrame) -> None:
         """Let later stages read ``table``, for example a stored result, instead of computing ``stage``."""
-        self._saved[stage] = table
+        setattr(self, stage, table)
+        self._saved.add(stage)
 
     # Master data
 
@@ -117,22 +121,21 @@ class Estimate:
     def purchases(self) -> DataFrame:
         return self.province_purchases.unionByName(self.city_purchases)
 
-    def market_purchases(self, province_feed: DataFrame, parsed_city_lines: DataFrame) -> DataFrame:
-        """The lines in scope, without repeats, of all or a part of the two feeds.
+    def market_purchases(self, province_feed: DataFrame, city_lines: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+        """The purchase lines in scope, repeats included, from the province feed and the parsed city lines.
 
         The market's few spellings are saved first. Knowing their size, Spark can broadcast them and drop the lines
         of other markets in the scan, where a join with the whole SKU list would shuffle the raw feed.
         """
-        province = feeds.province_purchases(province_feed, self.saved("market_spellings"), self.settings)
-        both = province.unionByName(feeds.city_purchases(parsed_city_lines, self.settings))
-        in_scope = feeds.in_scope(both, self.market_packs, self.inputs.rules.target_cities())
-        return feeds.drop_repeats(in_scope, self.settings)
+        province = feeds.province_purchases(province_feed, self.saved("market_spellings"), self.settings, keep)
+        both = province.unionByName(feeds.city_purchases(city_lines, self.settings, keep))
+        return feeds.in_scope(both, self.market_packs, self.inputs.rules.target_cities())
 
     @cached_property
     def located(self) -> DataFrame:
         self.inputs.check("province_feed", "city_feed_lines", "outlet_register", "sku_lookup", "market_rules")
         purchases = self.market_purchases(self.inputs["province_feed"], self.parsed_city_lines)
-        return facts.located_totals(purchases, self.name_map)
+        return facts.located_totals(feeds.drop_repeats(purchases, self.settings), self.name_map)
 
     @cached_property
     def observed(self) -> DataFrame:
@@ -193,10 +196,13 @@ class Estimate:
     def sales(self) -> DataFrame:
         return projection.outlet_sales(self.combined)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        return fits.grid_cells(self.combined)
+
     def sales_and_frame(self, *also: str) -> list[DataFrame]:
-        """The two saved tables that every fit starts from. Stages named in ``also`` are saved along with them."""
-        self.saved("imputed")
-        return self.saved_together("sales", "frame", *also)[:2]
+        """The two saved tables that every fit starts from, followed by the stages named in ``also``."""
+        return self.saved_together("sales", "frame", *also)
 
     @cached_property
     def slopes(self) -> DataFrame:
@@ -214,6 +220,10 @@ class Estimate:
     def projected_totals(self) -> DataFrame:
         return projection.projected_totals(self.scaled_frame, self.saved("sales"), self.slopes)
 
+    @cached_property
+    def outlet_totals(self) -> DataFrame:
+        return projection.outlet_totals(self.scaled_frame, *self.sales_and_frame())
+
     # Prices
 
     @cached_property
@@ -248,10 +258,25 @@ class Estimate:
         history = self.inputs["delivery_history"]
         return delivery.market_delivery(self.saved("summary"), history, self.settings)
 
+    # Review
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        priced = self.saved("priced_totals")
+        return review.projection_rates(self.saved("observed"), self.combined, priced, self.master)
+
+    @cached_property
+    def price_matrix(self) -> DataFrame:
+        return review.price_check_matrix(self.delivery, self.settings)
+
     @cached_property
     def audited(self) -> DataFrame:
         return review.audit_long(self.inputs["market_audit"], self.market_packs, self.settings)
 
+    @cached_property
+    def refreshed(self) -> DataFrame:
+        return review.delivery_refreshed(self.delivery, self.audited)
+
 
 class MultiMarketEstimate(Estimate):
     """Read-in, imputation and projection of all modelled markets, or of ``only`` some, in one pass over the feeds."""

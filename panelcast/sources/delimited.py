@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelcast.sources.schemas import SchemaError
-
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,16 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent``. It is removed if the block succeeds, and kept for recovery if not."""
+    path = f"{parent}/staged-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    yield path
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of a table's data files. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

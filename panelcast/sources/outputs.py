@@ -2,21 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # File systems allow 255 bytes in a name, and Spark's own escaping may still lengthen an encoded value.
 _LONGEST_FOLDER_KEY = 80
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path``, in place of an earlier one, and return it as stored."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_markets(rows: DataFrame, markets: Sequence[str], path: str) -> DataFrame:
+    """Write each market's rows to a folder of its own, even if there are none, and leave other markets as they are.
+
+    Returns these markets as stored. ``rows`` is scanned once per market.
+    """
+    folders = {market: f"{path}/market-{quote(market, safe='')}" for market in markets}
+    for market, folder in folders.items():
+        write_table(rows.where(F.col("mkt") == market), folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*folders.values()) if folders else rows
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType) -> DataFrame:
+    """A table of a few given rows. It goes to the JVM as Arrow data, so reading it starts no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def folder_key(value: Column | str) -> Column:
     """An ASCII partition value for any text, which stays distinct whatever the executors' locale."""
     encoded = F.replace(F.url_encode(value), F.lit("%"), F.lit("~"))

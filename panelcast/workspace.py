@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from typing import Any
@@ -48,13 +48,13 @@ class Workspace:
     def new_path(self, name: str) -> str:
         return f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
 
-    def save(self, rows: DataFrame, name: str) -> DataFrame:
+    def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, into a Parquet table, and return that table.
 
         This cuts the lineage in a way that survives lost executors. It also lets later steps read only the
         columns they need, and gives the planner the table's true size when it chooses a join strategy.
         """
-        return write_table(rows, self.new_path(name))
+        return write_table(rows, self.new_path(name), partition_by)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
