@@ -7,6 +7,7 @@ the Spark code. The tests compare the two. A file may select from another by its
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from importlib.resources import files
 
 _FILES = {path.name.removesuffix(".sql"): path for path in files(__name__).iterdir() if path.name.endswith(".sql")}
@@ -16,14 +17,17 @@ def names() -> list[str]:
     return sorted(_FILES)
 
 
-def statement(name: str) -> str:
-    """One self-contained statement for ``name``, with the files that it builds on as common table expressions."""
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One statement for ``name``, with the files that it builds on as common table expressions.
+
+    Steps that are ``given`` are left out, to be read from tables of the same name.
+    """
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
         text = _FILES[step].read_text(encoding="utf-8")
         for source in re.findall(r"(?:FROM|JOIN)\s+(\w+)", text):
-            if source in _FILES and source not in steps:
+            if source in _FILES and source not in steps and source not in given:
                 add(source)
         steps[step] = text
 

@@ -7,9 +7,10 @@ tables should come as many files, and are written that way.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 ROWS_PER_FILE = 1_000_000
@@ -40,5 +41,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, separator
     return _reader(spark, separator).schema(schema).options(enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def _reader(spark: SparkSession, separator: str):
-    return spark.read.options(**_DIALECT, sep=separator, multiLine=True, recursiveFileLookup=True)
+def _reader(spark: SparkSession, separator: str) -> DataFrameReader:
+    # Spark reads a quoted field that equals ``nullValue`` as null too, so that must be a text which no field holds.
+    unquoted_empty = f"null-{uuid.uuid4().hex}"
+    options = {"sep": separator, "nullValue": unquoted_empty, "multiLine": True, "recursiveFileLookup": True}
+    return spark.read.options(**_DIALECT, **options)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +32,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small marker file, or None if there is no such file."""
+    """The content of a small marker file, or None if there is none or its writing was cut short."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 
