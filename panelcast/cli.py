@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings.from_json(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"--settings: {error}")
-    if args.command == "run" and (unknown := set(dict(args.option)) - set(inspect.signature(JOBS[args.job]).parameters)):
+    if args.command == "run" and (unknown := dict(args.option).keys() - _parameters(args.job)):
         parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
     try:
         args.action(build_session(args.master), args, settings)
@@ -65,10 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    job = JOBS[args.job]
-    accepted = inspect.signature(job).parameters
-    common = {name: value for name, value in {"output_dir": args.output, "settings": settings}.items() if name in accepted}
-    result = job(spark, args.input, **common, **dict(args.option))
+    offered = {"output_dir": args.output, "settings": settings}
+    common = {name: value for name, value in offered.items() if name in _parameters(args.job)}
+    result = JOBS[args.job](spark, args.input, **common, **dict(args.option))
     if args.job not in STORED_BY_JOB:
         result = write_table(result, Outputs(args.output).path("reports", args.job))
     result.show(truncate=False)
@@ -82,6 +81,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     job.read().show(truncate=False)
 
 
+def _parameters(job: str) -> set[str]:
+    return set(inspect.signature(JOBS[job]).parameters)
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -103,7 +106,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="such as resume=true")
+    run.add_argument(
+        "--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="such as resume=true"
+    )
     run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", parents=[common], help="run a streaming job")

@@ -18,12 +18,8 @@ def year_of(label: Column | str) -> Column:
 
 def quarter_of(ym: Column | str) -> Column:
     """The quarter of a month label. An impossible month gives the bare year."""
-    month = F.substring(ym, 5, 2)
-    suffix = F.lit("")
-    for quarter in (1, 2, 3, 4):
-        months = [f"{number:02d}" for number in range(3 * quarter - 2, 3 * quarter + 1)]
-        suffix = F.when(month.isin(months), f"Q{quarter}").otherwise(suffix)
-    return F.concat(year_of(ym), suffix)
+    suffixes = ", ".join(f"'{month:02d}', 'Q{(month + 2) // 3}'" for month in range(1, 13))
+    return F.concat(year_of(ym), F.coalesce(F.expr(f"map({suffixes})")[F.substring(ym, 5, 2)], F.lit("")))
 
 
 def is_quarter(label: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.columns import OUTLET, PLACE, SEGMENT
+from panelcast.columns import OUTLET, SEGMENT
 from panelcast.operators import components, feed_quality, feeds, frame, name_matching, panel, products, sketches
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ def province_feed_checks(spark: SparkSession, input_dir: str, output_dir: str |
 def feed_loss_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for the rows and sales that read-in keeps or drops, by feed and reason."""
     estimate = Estimate.of(spark, input_dir, settings)
-    standard, inputs = feeds.attach_outlets(estimate.purchases, estimate.name_map), estimate.inputs
+    standard, inputs = feeds.attach_outlets(estimate.purchases, estimate.codes), estimate.inputs
     return feed_quality.feed_loss_funnel(
         standard, inputs["base_year_feed"], estimate.market_packs, inputs.rules.target_cities()
     )
@@ -57,15 +57,15 @@ def lookup_key_conflicts(spark: SparkSession, input_dir: str, settings: Settings
     inputs = estimate.inputs
     inputs.check("outlet_register", "outlet_covariates", "outlet_outliers", "pack_reference", "market_audit")
     by_model = inputs["outlet_outliers"].where(F.col("list_name") != frame.MANUAL_LIST)
-    named_codes = estimate.name_map.select(*PLACE, "hospital", "pchc").distinct()
     lookups = {
-        "outlet_name": named_codes.select("province", "city", "hospital"),
+        "outlet_name": estimate.codes.select("province", "city", "hospital"),
         "covariates": inputs["outlet_covariates"].select("pchc").dropna(),
         "model_outliers": by_model.select(*OUTLET).dropna(subset="pchc"),
         "segment": inputs.rules.segments().select("province", "city", frame.segment_district(settings).alias("area")),
         "factor": inputs.rules.factors().select(*SEGMENT),
         "product": estimate.master.select("pack_id"),
-        **{name: products.pack_values(inputs["pack_reference"], name).drop(name) for name in ("local_name", "pack_size")},
+        "local_name": products.pack_values(inputs["pack_reference"], "local_name").select("pack_id"),
+        "pack_size": products.pack_values(inputs["pack_reference"], "pack_size").select("pack_id"),
     }
     return feed_quality.key_conflicts(lookups)
 
@@ -93,4 +93,4 @@ def approx_pack_reach(spark: SparkSession, input_dir: str, settings: Settings =
 
 
 def _unmapped(estimate: Estimate) -> DataFrame:
-    return feed_quality.unmapped_outlets(estimate.purchases, estimate.name_map, estimate.market_packs)
+    return feed_quality.unmapped_outlets(estimate.purchases, estimate.codes, estimate.market_packs)

@@ -21,8 +21,8 @@ def outlet_income_model(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     estimate = Estimate.of(spark, input_dir)
     outputs = estimate.outputs(output_dir)
-    outlets = income.outlet_features(estimate.inputs["outlet_covariates"], estimate.inputs["outlet_register"])
-    outlets = estimate.workspace.save(outlets, "features")
+    covariates, register = estimate.inputs["outlet_covariates"], estimate.inputs["outlet_register"]
+    outlets = estimate.workspace.save(income.outlet_features(covariates, register, estimate.workspace), "features")
     model = income.IncomeModel.fit(outlets)
     predicted = model.predict_held_out(outlets)
     concurrently(

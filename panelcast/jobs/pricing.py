@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import feeds, pricing, sketches
+from panelcast.operators import feeds, pricing, sensitivity, sketches
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS, Settings
 
@@ -30,7 +30,13 @@ def price_source_mix(spark: SparkSession, input_dir: str, settings: Settings = D
     return pricing.price_source_mix(Estimate.of(spark, input_dir, settings).priced_totals)
 
 
+def price_override_impact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Set each manual price beside the average that it replaces, to see which overrides are still needed."""
+    estimate = Estimate.of(spark, input_dir, settings)
+    return sensitivity.price_override_impact(estimate.priced_totals, estimate.saved("ladder"))
+
+
 def approx_price_quantiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spread of purchase-line prices per pack, province and quarter, as a robust check on average prices."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return sketches.price_quantiles(feeds.attach_outlets(estimate.purchases, estimate.name_map))
+    return sketches.price_quantiles(feeds.attach_outlets(estimate.purchases, estimate.codes))

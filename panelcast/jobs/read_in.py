@@ -51,14 +51,14 @@ def observed_fact_incremental(
     province, city = (estimate.inputs[feed].where(is_pending) for feed in ("province_feed", "city_feed_lines"))
 
     purchases = estimate.market_purchases(province, feeds.parse_city_lines(city), keep=[load.alias("load")])
-    purchases, loads, name_map = concurrently(
+    purchases, loads, codes = concurrently(
         spark,
         partial(estimate.workspace.save, purchases, "pending_loads", partition_by=["load"]),
         union_all(feed.select(load.alias("load")) for feed in (province, city)).distinct().collect,
-        partial(estimate.saved, "name_map"),
+        partial(estimate.saved, "codes"),
     )
     for (number,) in sorted(loads):
-        store.apply(number, purchases.where(F.col("load") == number).drop("load"), name_map)
+        store.apply(number, purchases.where(F.col("load") == number).drop("load"), codes)
     return store.revisions()
 
 
@@ -72,13 +72,13 @@ def city_feed_parse(spark: SparkSession, input_dir: str, output_dir: str | None
 def city_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The city feed in the common layout: period labels, padded pack codes, no repeats, outlet codes by name."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return feeds.attach_outlets(estimate.city_purchases, estimate.name_map).select(*STANDARD_LINE)
+    return feeds.attach_outlets(estimate.city_purchases, estimate.codes).select(*STANDARD_LINE)
 
 
 def province_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The province feed in the common layout: products resolved to packs, clean places, no repeats, outlet codes."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return feeds.attach_outlets(estimate.province_purchases, estimate.name_map).select(*STANDARD_LINE)
+    return feeds.attach_outlets(estimate.province_purchases, estimate.codes).select(*STANDARD_LINE)
 
 
 def outlet_name_map(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH province_rows AS (
     SELECT NULL AS layout, yr::VARCHAR AS yr, ym::VARCHAR AS ym, qtr,
            regexp_replace(province, '[省市]', '', 'g') AS province,
            CASE city WHEN '市辖区' THEN '岚京' ELSE replace(city, '市', '') END AS city,
-           county AS district, hospital_name AS hospital, lpad(s.pack_id, greatest(7, length(s.pack_id))::INT, '0') AS pack_id,
+           county AS district, hospital_name AS hospital,
+           lpad(s.pack_id, greatest(7, length(s.pack_id))::INT, '0') AS pack_id,
            volume AS units, amount AS sales, min(load_month) AS first_load
     FROM province_rows f
     JOIN sku_lookup s ON f.prd_desc = coalesce(s.prd_desc, '无')

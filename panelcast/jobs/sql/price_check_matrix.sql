@@ -1,6 +1,7 @@
 -- The distinct whole prices per city, pack and quarter.
 WITH cells AS (
-    SELECT city, pack_id, qtr, list_sort(list_distinct(list(round_even(nullif(sales / if(units = 0, 0, units), 'NaN'), 0)))) AS prices
+    SELECT city, pack_id, qtr,
+           list_sort(list_distinct(list(round_even(nullif(sales / if(units = 0, 0, units), 'NaN'), 0)))) AS prices
     FROM market_delivery GROUP BY ALL
 )
 SELECT city, pack_id,

@@ -16,7 +16,8 @@ WITH cells AS (
     FROM offers
     QUALIFY row_number() OVER (PARTITION BY pack_id, qtr, province, city ORDER BY price_level, rule_no) = 1
 )
-SELECT p.* EXCLUDE (sales, panel_all), price, price_level, nullif(sales / if(price = 0, 0, price), 'NaN') AS units, sales, panel_all
+SELECT p.* EXCLUDE (sales, panel_all), price, price_level, nullif(sales / if(price = 0, 0, price), 'NaN') AS units,
+       sales, panel_all
 FROM projected_fact p
 LEFT JOIN chosen c ON p.pack_id IS NOT DISTINCT FROM c.pack_id
     AND p.qtr IS NOT DISTINCT FROM c.qtr

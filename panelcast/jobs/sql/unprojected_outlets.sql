@@ -1,7 +1,8 @@
 -- The outlets without projected rows, and why.
 WITH listed AS (
     SELECT pchc, bool_or(est_income > 0) AS has_income,
-           bool_or(EXISTS (FROM projection_frame p WHERE p.panel = 1 AND p.seg IS NOT DISTINCT FROM f.seg)) AS has_panel,
+           bool_or(EXISTS (FROM projection_frame p WHERE p.panel = 1 AND p.seg IS NOT DISTINCT FROM f.seg))
+               AS has_panel,
            bool_or(EXISTS (
                FROM market_rules r
                WHERE kind = 'factor' AND r.mkt = f.mkt AND r.seg IS NOT DISTINCT FROM f.seg AND rule_value IS NOT NULL

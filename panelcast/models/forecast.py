@@ -2,8 +2,9 @@
 
 For each of the last four quarters, the model learns from all series how sales typically change from there to the
 forecast quarter: for the first three from the same step a year earlier, which carries the season, and for the
-fourth from recent year-on-year growth. A series then has up to four forecasts of its own, and their median is
-used, so one missing or doubly delivered quarter doesn't throw it off.
+fourth from recent year-on-year growth. Each step is adjusted by how the series' own growth differs from the
+typical one. A series then has up to four forecasts, and their median is used, so one missing or doubly delivered
+quarter doesn't throw it off.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import total
+from panelcast.functions.numeric import is_finite, total
 from panelcast.functions.periods import shift_quarter
 from panelcast.operators.trends import SERIES
 
@@ -44,11 +45,14 @@ def learn_changes(series: DataFrame) -> dict[int, float]:
 
 def forecast_sales(series: DataFrame, changes: dict[int, float]) -> DataFrame:
     """A forecast for every series with rows in the quarter before. Without anything learned, that quarter repeats."""
-    guesses = [F.when(F.col(f"lag{lag}") > 0, F.col(f"lag{lag}") * factor) for lag, factor in changes.items()]
-    known = F.sort_array(F.array_compact(F.array(*guesses).cast("array<double>")))
+    sales = {lag: F.when(F.col(f"lag{lag}") > 0, F.col(f"lag{lag}")) for lag in LAGS}
+    own_growth = [F.try_divide(sales[later], sales[earlier]) / changes.get(4, 1.0) for later, earlier in ANALOGUES[4]]
+    guesses = [sales[lag] * factor * F.col("trend") ** (lag / 4) for lag, factor in changes.items()]
     return (
         series.where(F.isnotnull("lag1"))
-        .withColumn("guesses", known)
+        .withColumn("trends", _ascending([F.lit(1.0), *own_growth]))
+        .withColumn("trend", _median(F.col("trends")))
+        .withColumn("guesses", _ascending(guesses))
         .select(
             *SERIES,
             F.col("lag1").alias("last_sales"),
@@ -68,6 +72,10 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     ).withColumn("error_ratio", F.try_divide("forecast_error", "repeat_error"))
 
 
+def _ascending(values: list[Column]) -> Column:
+    return F.sort_array(F.filter(F.array(*values).cast("array<double>"), is_finite))
+
+
 def _median(ascending: Column) -> Column:
     size = F.size(ascending)
     return (F.get(ascending, F.shiftright(size - 1, 1)) + F.get(ascending, F.shiftright(size, 1))) / 2

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.ordering import first_known
 from panelcast.sources.outputs import small_table
+from panelcast.workspace import Workspace
 
-FEATURES = ["constant", "listed", "unlisted", "city", "district", "kind", "city_unlisted", "district_unlisted", "kind_unlisted"]
+PEER_GROUPS = {"city": ["city"], "district": ["city", "district"], "kind": ["kind"]}
+FEATURES = ["constant", "listed", "unlisted", *PEER_GROUPS, *[f"{name}_if_unlisted" for name in PEER_GROUPS]]
 FOLDS = 10
 RIDGE = 0.1
 KIND_CHARACTERS = 3
@@ -26,23 +28,26 @@ PRIOR_OUTLETS = 5
 LARGEST_LOG = 700.0
 
 
-def outlet_features(covariates: DataFrame, register: DataFrame) -> DataFrame:
+def outlet_features(covariates: DataFrame, register: DataFrame, workspace: Workspace) -> DataFrame:
     """One row per outlet of ``covariates``, with ``known_income``, ``listed_income`` and the model's ``features``."""
     kinds = register.where(F.isnotnull("pchc")).withColumn("kind", F.right("outlet_name", F.lit(KIND_CHARACTERS)))
-    typical = kinds.agg(F.avg(F.log("drug_income_k"))).first()[0] or 0.0
-    listed = kinds.groupBy("pchc").agg(
-        _positive_mean("drug_income_k").alias("listed_income"), *[first_known(c, F.col("row_no")) for c in ("district", "kind")]
-    )
+    firsts = [first_known(name, F.col("row_no")) for name in ("district", "kind")]
+    listed = kinds.groupBy("pchc").agg(_positive_mean("drug_income_k").alias("listed_income"), *firsts)
     outlets = covariates.where(F.isnotnull("pchc")).groupBy("pchc")
     outlets = outlets.agg(_positive_mean("est_income").alias("known_income"), F.min("city").alias("city"))
     outlets = outlets.join(listed, "pchc", "left")
 
-    excess, effects = F.log("drug_income_k") - typical, []
-    for group in (["city"], ["city", "district"], ["kind"]):
-        name = f"{group[-1]}_effect"
-        means = kinds.groupBy(*group).agg((F.sum(excess) / (F.count(excess) + PRIOR_OUTLETS)).alias(name))
-        outlets = outlets.join(means, group, "left")
-        effects.append(F.coalesce(name, F.lit(0.0)))
+    keys = {name: F.array(F.lit(name), *columns) for name, columns in PEER_GROUPS.items()}
+    log_income = F.log("drug_income_k")
+    peers = kinds.withColumn("peers", F.explode(F.array(*keys.values()))).groupBy("peers")
+    peers = workspace.save(peers.agg(F.sum(log_income).alias("logs"), F.count(log_income).alias("known")), "peers")
+    typical = peers.agg(F.try_divide(F.sum("logs"), F.sum("known"))).first()[0] or 0.0
+    excess = (F.col("logs") - typical * F.col("known")) / (F.col("known") + PRIOR_OUTLETS)
+    for name, key in keys.items():
+        typical_of_peers = peers.select("peers", excess.alias(f"{name}_excess"))
+        outlets = outlets.withColumn("peers", key).join(typical_of_peers, "peers", "left")
+
+    effects = [F.coalesce(f"{name}_excess", F.lit(0.0)) for name in keys]
     unlisted = F.isnull("listed_income").cast("double")
     own = F.coalesce(F.log("listed_income") - typical, F.lit(0.0))
     features = F.array(F.lit(1.0), own, unlisted, *effects, *[effect * unlisted for effect in effects])
@@ -59,7 +64,8 @@ class IncomeModel:
     @classmethod
     def fit(cls, outlets: DataFrame) -> IncomeModel:
         width = len(FEATURES)
-        rows = outlets.where(F.isnotnull("known_income")).withColumn("x", F.array_append("features", F.log("known_income")))
+        known = outlets.where(F.isnotnull("known_income"))
+        rows = known.withColumn("x", F.array_append("features", F.log("known_income")))
         products = ", ".join(f"sum(x[{min(i, j)}] * x[{max(i, j)}])" for i in range(width) for j in range(width + 1))
         equations = np.zeros((FOLDS, width, width + 1))
         for fold, sums in rows.groupBy(_fold()).agg(F.expr(f"array({products})")).collect():

@@ -1,9 +1,11 @@
 """Learning the segments, outlier list and factors that the projection takes as given.
 
-A candidate is an outlier limit and a number of segments. Each one projects the base-year panel, gets factors
-that bring it close to the delivered totals of the first three quarters, and is scored on the fourth. Outlets are
-summed to areas (cities, or the districts of split cities) once per limit; from there on all candidates are rows
-of the same small tables, whose size depends on the places and the market's packs only.
+A candidate is an outlier limit and a number of segments. Each one projects the base-year panel and gets the factors
+that bring it closest to the delivered city totals. Candidates are scored by cross-validation over packs: holding
+out a quarter instead would mostly measure how the delivered season differs from the panel's.
+
+Outlets are summed to areas (cities, or the districts of split cities) once per limit. From there on all candidates
+are rows of the same small tables, whose size depends on the places and the market's packs only.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from panelcast.workspace import Workspace, concurrently
 CANDIDATE = ["outlier_limit", "segments"]
 OUTLIER_LIMITS = (float("inf"), 3.0, 2.5, 2.0)
 SEGMENT_COUNTS = (1, 2, 3, 4, 6, 8)
+PACK_FOLDS = 5
 # How strongly a segment's factor is held to the common one, and what a further segment must gain to be worth it.
 FACTOR_RIDGE = 0.01
 SEGMENT_PENALTY = 0.01
@@ -53,8 +56,7 @@ def search_projection_model(
     """Try all candidates. ``base`` is the market's base-year fact, and ``covariates`` those of the target cities."""
     quarters = [f"{settings.base_year}Q{quarter}" for quarter in (1, 2, 3, 4)]
     sold = base.where(F.col("qtr").isin(quarters) & (F.col("units") > 0) & (F.col("sales") > 0))
-    sold = sold.groupBy("pchc", "qtr", "pack_id").agg(F.sum("sales").alias("sales"))
-    sold = workspace.save(sold.withColumn("held_out", F.col("qtr") == quarters[-1]), "sold")
+    sold = workspace.save(sold.groupBy("pchc", "qtr", "pack_id").agg(F.sum("sales").alias("sales")), "sold")
     outlets = _scored_outlets(sold, covariates, register, settings, workspace)
 
     limited = outlets.withColumn("outlier_limit", F.explode(F.lit([float(limit) for limit in outlier_limits])))
@@ -69,12 +71,11 @@ def search_projection_model(
 
     own_history = history.where((F.col("mkt") == settings.market) & F.col("qtr").isin(quarters) & (F.col("sales") > 0))
     delivered = own_history.groupBy("city", "qtr", "pack_id").agg(F.avg("sales").alias("delivered"))
-    parts = _city_parts(areas, area_sales, delivered).withColumn("held_out", F.col("qtr") == quarters[-1])
-    fitted = workspace.save(_fit_factors(parts), "factors")
+    fitted = workspace.save(_fit_factors(_city_parts(areas, area_sales, delivered)), "factors")
 
     scores = fitted.select(*CANDIDATE, "fit_error", "held_out_error").distinct()
-    cost = F.coalesce("held_out_error", "fit_error") * (1 + SEGMENT_PENALTY * F.col("segments"))
-    best = F.broadcast(scores.orderBy(F.round(cost, 9).asc_nulls_last(), "segments", F.desc("outlier_limit")).limit(1))
+    cost = F.col("held_out_error") * (1 + SEGMENT_PENALTY * F.col("segments"))
+    best = F.broadcast(scores.orderBy(F.round(cost, 9), "segments", F.desc("outlier_limit")).limit(1))
     outliers = limited.where(F.col("in_panel") & ~F.col("in_fit")).join(best, "outlier_limit")
     rules = {
         "segment": areas.join(best, CANDIDATE).select(*PLACE, "seg"),
@@ -89,16 +90,16 @@ def search_projection_model(
 def _scored_outlets(
     sold: DataFrame, covariates: DataFrame, register: DataFrame, settings: Settings, workspace: Workspace
 ) -> DataFrame:
-    """Each outlet's area and income, and by how many standard deviations its sales per income differ from its city's."""
+    """Each outlet's area and income, and the ``deviation`` of its sales per income from its city's, as a z-score."""
     sized = covariates.where(F.isnotnull("pchc") & (F.col("est_income") > 0))
     sized = sized.groupBy("pchc", "province", "city").agg(F.avg("est_income").alias("income"))
     districts = register.groupBy("pchc").agg(first_known("district", F.col("row_no")))
-    trained = sold.groupBy("pchc").agg(total("sales", where=~F.col("held_out")).alias("trained_sales"))
-    outlets = sized.join(districts, "pchc", "left").join(trained, "pchc", "left")
+    yearly = sold.groupBy("pchc").agg(F.sum("sales").alias("year_sales"))
+    outlets = sized.join(districts, "pchc", "left").join(yearly, "pchc", "left")
     derived = {
         "district": segment_district(settings),
-        "in_panel": F.isnotnull("trained_sales"),
-        "log_ratio": F.log(F.col("trained_sales") / F.col("income")),
+        "in_panel": F.isnotnull("year_sales"),
+        "log_ratio": F.log(F.col("year_sales") / F.col("income")),
     }
     outlets = workspace.save(outlets.withColumns(derived), "outlets")
     cities = outlets.groupBy("city").agg(F.avg("log_ratio").alias("mean"), F.stddev("log_ratio").alias("spread"))
@@ -114,7 +115,7 @@ def _segment_areas(limited: DataFrame, segment_counts: Sequence[int]) -> DataFra
         F.count_if(in_fit).alias("fit_outlets"),
         total("income", where=in_fit).alias("fit_income"),
         total("income", where=~F.col("in_panel")).alias("open_income"),
-        F.try_divide(total("trained_sales", where=in_fit), total("income", where=in_fit)).alias("intensity"),
+        F.try_divide(total("year_sales", where=in_fit), total("income", where=in_fit)).alias("intensity"),
     )
     all_areas = Window.partitionBy("outlier_limit")
     before = F.sum("fit_outlets").over(all_areas.orderBy("intensity", *PLACE)) - F.col("fit_outlets") / 2
@@ -127,33 +128,37 @@ def _segment_areas(limited: DataFrame, segment_counts: Sequence[int]) -> DataFra
 
 
 def _city_parts(areas: DataFrame, area_sales: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Per candidate, city, quarter and segment: actual and unscaled predicted sales of the packs delivered there."""
+    """Per candidate, city, fold and segment: actual and unscaled predicted sales in the cells that were delivered."""
     segment, cell = [*CANDIDATE, "seg"], ["qtr", "pack_id"]
     actual = join_null_safe(area_sales, areas, ["outlier_limit", *PLACE])
     pools = areas.groupBy(*segment, "city").agg(F.sum("open_income").alias("open"), F.sum("fit_income").alias("fit"))
     pools = pools.withColumn("uplift", F.try_divide("open", F.sum("fit").over(Window.partitionBy(*segment))))
     predicted = actual.groupBy(*segment, *cell).agg(F.sum("fit_sales").alias("fit_sales")).join(pools, segment)
     predicted = predicted.select(*segment, "city", *cell, F.expr("fit_sales * uplift").alias("predicted"))
-    parts = union_all([actual, predicted]).join(delivered, ["city", *cell], "left_semi").groupBy(*segment, "city", "qtr")
-    parts = parts.agg(total("actual").alias("actual"), total("predicted").alias("predicted"))
-    return parts.join(delivered.groupBy("city", "qtr").agg(F.sum("delivered").alias("delivered")), ["city", "qtr"])
+    parts = union_all([actual, predicted]).join(delivered, ["city", *cell], "left_semi")
+    fold = F.pmod(F.hash("pack_id"), F.lit(PACK_FOLDS)).alias("fold")
+    parts = parts.groupBy(*segment, "city", fold).agg(*[total(name).alias(name) for name in ("actual", "predicted")])
+    return parts.join(delivered.groupBy("city", fold).agg(F.sum("delivered").alias("delivered")), ["city", "fold"])
 
 
 def _fit_factors(parts: DataFrame) -> DataFrame:
-    """Each candidate's factors by ridge regression on relative errors. A group has a row per city, quarter and segment."""
+    """Each candidate's factors, by ridge regression on relative errors, from a row per city, fold and segment."""
+
+    def solve(predicted: np.ndarray, missing: np.ndarray) -> np.ndarray:
+        common = missing.sum() / predicted.sum() if predicted.sum() > 0 else 1.0
+        normal = predicted.T @ predicted + FACTOR_RIDGE * np.eye(predicted.shape[1])
+        shifts = np.linalg.solve(normal, predicted.T @ (missing - common * predicted.sum(axis=1)))
+        return np.maximum(common + shifts, 0.0)
 
     def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        totals = ["held_out", "city", "qtr"]
         shares = rows.assign(actual=rows.actual / rows.delivered, predicted=rows.predicted / rows.delivered)
-        design = shares.pivot_table("predicted", totals, "seg", aggfunc="sum", fill_value=0.0)
-        missing = 1 - shares.groupby(totals).actual.sum().loc[design.index].to_numpy()
-        matrix, held_out = design.to_numpy(), design.index.get_level_values("held_out").to_numpy(bool)
-        x, y = matrix[~held_out], missing[~held_out]
-        common = y.sum() / x.sum() if x.sum() > 0 else 1.0
-        shifts = np.linalg.solve(x.T @ x + FACTOR_RIDGE * np.eye(x.shape[1]), x.T @ (y - common * x.sum(axis=1)))
-        factors = np.maximum(common + shifts, 0.0)
-        squares = pd.Series((matrix @ factors - missing) ** 2)
-        errors = {"fit_error": squares[~held_out].mean() ** 0.5, "held_out_error": squares[held_out].mean() ** 0.5}
+        design = shares.pivot_table("predicted", ["fold", "city"], "seg", aggfunc="sum", fill_value=0.0)
+        predicted, folds = design.to_numpy(), design.index.get_level_values("fold").to_numpy()
+        missing = 1 - shares.groupby(["fold", "city"]).actual.sum().loc[design.index].to_numpy()
+        factors = solve(predicted, missing)
+        without = {fold: solve(predicted[folds != fold], missing[folds != fold]) for fold in set(folds)}
+        applied = {"fit_error": factors, "held_out_error": np.array([without[fold] for fold in folds])}
+        errors = {name: np.mean(((predicted * by).sum(axis=1) - missing) ** 2) ** 0.5 for name, by in applied.items()}
         return pd.DataFrame({**dict(zip(CANDIDATE, key)), "seg": design.columns, "factor": factors, **errors})
 
     columns = "outlier_limit double, segments int, seg int, factor double, fit_error double, held_out_error double"

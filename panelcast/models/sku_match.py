@@ -23,7 +23,9 @@ SHORT_MAKER = "short_maker"
 CONSISTENT_VIEWS = ["all_fields", SHORT_MAKER]
 
 
-def propose_packs(unlisted: DataFrame, spellings: DataFrame, workspace: Workspace, least_score: float = 0.6) -> DataFrame:
+def propose_packs(
+    unlisted: DataFrame, spellings: DataFrame, workspace: Workspace, least_score: float = 0.6
+) -> DataFrame:
     """Add ``proposed_pack_id`` and ``score`` to distinct spellings, or nulls where nothing fits well enough.
 
     The score is the view's learned precision times the pack's share of the votes. A pack whose spelling

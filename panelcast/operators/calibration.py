@@ -15,11 +15,12 @@ CELL = [*TABLE, "city", "pack_id"]
 
 
 def calibration_cells(history: DataFrame, audit_quarters: DataFrame) -> DataFrame:
-    """Delivered ``sales`` per market, quarter, city and pack with the pack's ``audited`` sales, where both are positive."""
+    """Delivered ``sales`` per market, quarter, city and pack beside the pack's ``audited`` sales, both positive."""
     audited = audit_quarters.groupBy("pack_id", "qtr").agg(F.sum("sales").alias("audited"))
     delivered = history.dropna(subset=["city", "pack_id"]).groupBy(*CELL).agg(F.sum("sales").alias("sales"))
     cells = delivered.join(audited, ["pack_id", "qtr"])
-    return cells.where((F.col("sales") > TOTAL_NOISE) & (F.col("audited") > TOTAL_NOISE)).select(*CELL, "sales", "audited")
+    kept = cells.where((F.col("sales") > TOTAL_NOISE) & (F.col("audited") > TOTAL_NOISE))
+    return kept.select(*CELL, "sales", "audited")
 
 
 def rake(cells: DataFrame, workspace: Workspace, passes: int = 20) -> DataFrame:

@@ -43,7 +43,10 @@ def outlet_code_clusters(register: DataFrame, base_feed: DataFrame, workspace: W
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """``node, parent`` for two columns of linked text ids: every node but the smallest of its component, with that one."""
+    """For two columns of linked text ids: each ``node`` with its component's smallest id as ``parent``.
+
+    The smallest ids themselves have no row.
+    """
     links = workspace.save(_downward(links), "links")
     while links.count() > workspace.limits.task_rows:
         if _are_stars(links):
@@ -75,7 +78,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent takes part in that one link only."""
     ends = links.select("node", F.lit(True).alias("has_parent")).union(links.select("parent", F.lit(False)))
-    return ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("links"))
+    return nodes.where("has_parent AND links > 1").isEmpty()
 
 
 def _roots(links: pd.DataFrame) -> pd.DataFrame:

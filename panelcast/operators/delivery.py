@@ -20,7 +20,7 @@ def non_panel_multiplier(settings: Settings) -> Column:
 
 
 def product_multiplier(settings: Settings) -> Column:
-    by_city = {city: value_for("prod_desc_cn", products, 1.0) for city, products in settings.product_multipliers.items()}
+    by_city = {city: value_for("prod_desc_cn", named, 1.0) for city, named in settings.product_multipliers.items()}
     return value_for("city", by_city, 1.0)
 
 
@@ -78,7 +78,8 @@ def adjustment_bridge(priced: DataFrame, catalogue: DataFrame, settings: Setting
     sales = F.col("sales")
     before = priced.withColumns({"projected": sales, "after_halving": sales * non_panel_multiplier(settings)})
     uplifted = sales * product_multiplier(settings)
-    after = reconcile_figures(describe_rows(priced, catalogue, settings).withColumn("after_lookups", sales)).withColumns(
+    described = describe_rows(priced, catalogue, settings).withColumn("after_lookups", sales)
+    after = reconcile_figures(described).withColumns(
         {"after_clamps": sales, "after_uplift": uplifted, "after_exclusion": F.when(is_deliverable(settings), uplifted)}
     )
     steps = ["projected", "after_halving", "after_lookups", "after_clamps", "after_uplift", "after_exclusion"]

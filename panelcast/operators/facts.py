@@ -7,47 +7,35 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import OUTLET, PERIOD, PLACE
 from panelcast.functions.numeric import ROW_NOISE, net_total
-from panelcast.functions.ordering import nulls_last
 from panelcast.functions.periods import quarter_of, year_of
 from panelcast.functions.text import city_name, pack_code, province_name
 from panelcast.operators.feeds import attach_outlets
 from panelcast.settings import Settings
 
-PLACE_CLAIMS = [f"{name}_claim" for name in PLACE]
 
+def located_totals(purchases: DataFrame, codes: DataFrame) -> DataFrame:
+    """Monthly totals per outlet, reported place and pack, with the number of ``lines``. Unknown senders drop out.
 
-def located_totals(purchases: DataFrame, name_map: DataFrame) -> DataFrame:
-    """Monthly totals per sender and pack, with the number of ``lines``, for the senders that have an outlet code.
-
-    Summing comes before the name lookup, so a sender with a large share of all lines enters the join, and the
-    per-outlet window after it, with no more rows than any other.
-    """
-    totals = purchases.groupBy("hospital", "pack_id", *PERIOD, *PLACE, "feed", "mkt").agg(
-        F.sum("units").alias("units"), F.sum("sales").alias("sales"), F.count("*").alias("lines")
-    )
-    return attach_outlets(totals, name_map).where(F.isnotnull("pchc"))
-
-
-def claim_places(rows: DataFrame) -> DataFrame:
-    """Add each row's claim to name its outlet's province, city and district. The least claim will win.
-
-    Earlier months rank first, and a row makes no claim on a part of the place that it leaves empty.
+    The lines are summed per sender before the lookup and per outlet after it. So neither a sender with a large
+    share of all lines nor a code with a large share of all names has more rows than any other from here on.
     """
-    rank = nulls_last("ym", *PLACE)
-    return rows.withColumns({claim: F.when(F.isnotnull(name), rank) for name, claim in zip(PLACE, PLACE_CLAIMS)})
+    cell = ["pack_id", *PERIOD, *PLACE, "mkt"]
+    sums = [F.sum(name).alias(name) for name in ("units", "sales")]
+    senders = purchases.groupBy("hospital", *cell, "feed").agg(*sums, F.count("*").alias("lines"))
+    located = attach_outlets(senders, codes).where(F.isnotnull("pchc"))
+    return located.groupBy("pchc", *cell).agg(*sums, F.sum("lines").alias("lines"))
 
 
-def settle_places(claimed: DataFrame) -> DataFrame:
-    """Give all rows of an outlet the winning claims and the place that they name."""
-    outlet = Window.partitionBy(*OUTLET)
-    winners = claimed.withColumns({claim: F.min(claim).over(outlet) for claim in PLACE_CLAIMS})
-    return winners.withColumns({name: F.col(claim)[name] for name, claim in zip(PLACE, PLACE_CLAIMS)})
+def settle_places(located: DataFrame) -> DataFrame:
+    """Give all rows of an outlet the first province, city and district that it reported, each taken on its own."""
+    by_month = Window.partitionBy(*OUTLET).orderBy(*map(F.asc_nulls_last, ["ym", *PLACE]))
+    outlet = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return located.withColumns({name: F.first(name, ignorenulls=True).over(outlet) for name in PLACE})
 
 
 def observed_fact(located: DataFrame) -> DataFrame:
     """Units and sales per market, month, outlet and pack, with one place per outlet."""
-    settled = settle_places(claim_places(located))
-    return settled.groupBy("mkt", *PERIOD, *PLACE, "pchc", "pack_id").agg(*net_measures())
+    return settle_places(located).groupBy("mkt", *PERIOD, *PLACE, "pchc", "pack_id").agg(*net_measures())
 
 
 def base_year_fact(feed: DataFrame, settings: Settings) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import OUTLET, PLACE, SPELLING
 from panelcast.functions.numeric import total
-from panelcast.operators.facts import claim_places, settle_places
+from panelcast.operators.facts import settle_places
 from panelcast.operators.feeds import attach_outlets
 from panelcast.operators.joins import join_null_safe, union_all
 
@@ -70,7 +70,9 @@ def feed_repeats(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_loss_funnel(standard: DataFrame, base_feed: DataFrame, market_packs: DataFrame, cities: DataFrame) -> DataFrame:
+def feed_loss_funnel(
+    standard: DataFrame, base_feed: DataFrame, market_packs: DataFrame, cities: DataFrame
+) -> DataFrame:
     """Rows, units and sales by feed and by the first reason for which read-in drops them, or ``kept``."""
     current = _flag_listed(_flag_listed(standard, market_packs, "pack_id", "in_market"), cities, "city", "in_cities")
     fate = (
@@ -88,14 +90,16 @@ def feed_loss_funnel(standard: DataFrame, base_feed: DataFrame, market_packs: Da
     )
 
 
-def unmapped_outlets(purchases: DataFrame, name_map: DataFrame, market_packs: DataFrame) -> DataFrame:
+def unmapped_outlets(purchases: DataFrame, codes: DataFrame, market_packs: DataFrame) -> DataFrame:
     """The senders whose name and place find no outlet code, with the sales that are lost with them."""
     flagged = _flag_listed(purchases, market_packs, "pack_id", "in_market")
     months = flagged.groupBy("feed", *PLACE, "hospital", "ym").agg(
-        F.count("*").alias("lines"), F.sum("sales").alias("sales"), total("sales", F.col("in_market")).alias("in_market")
+        F.count("*").alias("lines"),
+        F.sum("sales").alias("sales"),
+        total("sales", where=F.col("in_market")).alias("in_market"),
     )
     return (
-        attach_outlets(months, name_map)
+        attach_outlets(months, codes)
         .where(F.isnull("pchc"))
         .groupBy("feed", *PLACE, "hospital")
         .agg(
@@ -121,7 +125,10 @@ def unresolved_skus(feed: DataFrame, spellings: DataFrame) -> DataFrame:
 def key_conflicts(lookups: Mapping[str, DataFrame]) -> DataFrame:
     """The keys with several entries. Each lookup is given as its key columns alone, one row per entry."""
     keys = union_all(
-        entries.select(F.lit(name).alias("lookup_name"), F.array(*[entries[c].cast("string") for c in entries.columns]).alias("key"))
+        entries.select(
+            F.lit(name).alias("lookup_name"),
+            F.array(*[F.col(column).cast("string") for column in entries.columns]).alias("key"),
+        )
         for name, entries in lookups.items()
     )
     repeated = keys.groupBy("lookup_name", "key").agg(F.count("*").alias("entries")).where(F.col("entries") > 1)
@@ -131,7 +138,7 @@ def key_conflicts(lookups: Mapping[str, DataFrame]) -> DataFrame:
 def outlet_place_conflicts(located: DataFrame) -> DataFrame:
     """The outlets that report under several places, with the lines and sales that read-in moves to the chosen one."""
     place = F.struct(*PLACE)
-    settled = settle_places(claim_places(located.withColumn("reported", place)))
+    settled = settle_places(located.withColumn("reported", place))
     moved = F.col("reported") != place
     outlets = settled.groupBy(*OUTLET, *PLACE).agg(
         F.count_distinct("reported").alias("places"),
@@ -142,4 +149,5 @@ def outlet_place_conflicts(located: DataFrame) -> DataFrame:
 
 
 def _flag_listed(rows: DataFrame, distinct_keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return rows.join(distinct_keys.select(key, F.lit(True).alias(flag)), key, "left").withColumn(flag, F.isnotnull(flag))
+    listed = distinct_keys.select(key, F.lit(True).alias(flag))
+    return rows.join(listed, key, "left").withColumn(flag, F.isnotnull(flag))

@@ -23,7 +23,7 @@ CITY_FIELDS = ["period", "hospital", "pfc", "units", "sales"]
 PARSED_VALUES = ["ym", "hospital", "pfc", "units", "sales"]
 LINE_STATUSES = ["ok", "header", "malformed", "bad_period", "bad_number"]
 
-_MISSING = ["", "NA"]
+_MISSING = ["", "NA", '""', '"NA"']
 _HEADER_STARTS = ["period", "date"]
 _DASHED_MONTH = r"\A[0-9]{4}-[0-9]{1,2}\z"
 _COMPACT_DATE = r"\A[0-9]{6}"
@@ -32,11 +32,9 @@ _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 def parse_city_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` to every raw line, and typed values to those that are ``ok``. No line can fail the job."""
-    # Generators keep the optimizer from copying the splitting into every expression and filter that uses a field.
-    split = lines.select("*", F.explode(F.array(split_record(F.col("raw_line")))).alias("fields"))
-    texts = [unquote(F.get("fields", position)) for position in range(len(CITY_FIELDS))]
-    fields = [F.when(~text.isin(_MISSING), text).alias(name) for name, text in zip(CITY_FIELDS, texts)]
-    named = split.select("*", F.inline(F.array(F.struct(*fields))))
+    split = _computed_once(lines, split_record(F.col("raw_line")).alias("fields"))
+    fields = {name: F.get("fields", position) for position, name in enumerate(CITY_FIELDS)}
+    texts = [F.when(~field.isin(_MISSING), unquote(field)).alias(name) for name, field in fields.items()]
 
     period, monthly = F.col("period"), F.col("layout") == "monthly"
     has_period = F.when(monthly, period.rlike(_DASHED_MONTH)).otherwise(period.rlike(_COMPACT_DATE))
@@ -55,9 +53,9 @@ def parse_city_lines(lines: DataFrame) -> DataFrame:
         "units": F.col("units").try_cast("double"),
         "sales": F.col("sales").try_cast("double"),
     }
-    return named.withColumn("status", status).select(
-        *lines.columns, "status", *[F.when(F.col("status") == "ok", values[name]).alias(name) for name in PARSED_VALUES]
-    )
+    judged = _computed_once(_computed_once(split, *texts), status.alias("status"))
+    is_ok = F.col("status") == "ok"
+    return judged.select(*lines.columns, "status", *[F.when(is_ok, values[name]).alias(name) for name in PARSED_VALUES])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -115,12 +113,12 @@ def drop_repeats(purchases: DataFrame, settings: Settings) -> DataFrame:
     return purchases.distinct() if settings.drop_repeated_lines else purchases
 
 
-def attach_outlets(purchases: DataFrame, name_map: DataFrame) -> DataFrame:
-    """Add ``pchc`` by name and place: one row per outlet that fits, or one with a null code.
+def attach_outlets(purchases: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add ``pchc`` by name and place: one row per entry of ``codes`` that fits, or one with a null code.
 
     The city feed has no districts, so its lines fit namesakes in any district and take the listed one.
     """
-    listed = name_map.select(*[F.col(name).alias(f"listed_{name}") for name in [*PLACE, "hospital"]], "pchc")
+    listed = codes.select(*[F.col(name).alias(f"listed_{name}") for name in [*PLACE, "hospital"]], "pchc")
     from_city = F.col("feed") == "city"
     fits = (
         (F.col("hospital") == F.col("listed_hospital"))
@@ -129,7 +127,15 @@ def attach_outlets(purchases: DataFrame, name_map: DataFrame) -> DataFrame:
         & (from_city | F.col("district").eqNullSafe(F.col("listed_district")))
     )
     return (
-        purchases.join(listed.distinct(), fits, "left")
+        purchases.join(listed, fits, "left")
         .withColumn("district", F.when(from_city, F.col("listed_district")).otherwise(F.col("district")))
         .select(*purchases.columns, "pchc")
     )
+
+
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns through a generator, so that the optimizer can't copy their expressions into every use of them.
+
+    Such copies would parse each line many times, in generated methods too long for the JVM to compile.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*columns))))

@@ -153,7 +153,9 @@ def projection_backtest(sales: DataFrame, frame: DataFrame, workspace: Workspace
     outlets = join_null_safe(quarters, actual, [*OUTLET, "qtr"], "left").fillna(0.0, "actual_sales")
     own_sales = F.col("rows") * F.col("actual_sales")
     segments = outlets.groupBy(*SEGMENT, "qtr").agg(
-        F.sum(own_sales).alias("all_sales"), F.sum("income").alias("all_income"), F.max(F.abs("income")).alias("largest")
+        F.sum(own_sales).alias("all_sales"),
+        F.sum("income").alias("all_income"),
+        F.max(F.abs("income")).alias("largest"),
     )
 
     other_income = F.col("all_income") - F.col("income")

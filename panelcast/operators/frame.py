@@ -52,14 +52,16 @@ def exclude_outliers(frame: DataFrame, outliers: DataFrame) -> DataFrame:
     by_hand = outliers.where(is_manual).select("pchc").distinct().withColumn("by_hand", F.lit(True))
     by_model = outliers.where(~is_manual).select(*OUTLET, F.lit(True).alias("by_model"))
     panel = F.when(F.coalesce("by_hand", "by_model"), 0).otherwise(F.col("panel_all"))
-    return frame.join(by_model, OUTLET, "left").join(by_hand, "pchc", "left").select(*frame.columns, panel.alias("panel"))
+    marked = frame.join(by_model, OUTLET, "left").join(by_hand, "pchc", "left")
+    return marked.select(*frame.columns, panel.alias("panel"))
 
 
 def segment_quarter_sales(combined: DataFrame, segments: DataFrame, settings: Settings) -> DataFrame:
     """Quarterly sales per outlet and pack, tagged with the segment of the place that they were reported from."""
     keys = ["yr", "qtr", *PLACE, *OUTLET, "pack_id"]
     quarterly = combined.groupBy(*keys).agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
-    return assign_segments(quarterly, segments, settings, settings.fallback_segment).select(*keys, "seg", "units", "sales")
+    tagged = assign_segments(quarterly, segments, settings, settings.fallback_segment)
+    return tagged.select(*keys, "seg", "units", "sales")
 
 
 def panel_coverage(frame: DataFrame, observed: DataFrame) -> DataFrame:

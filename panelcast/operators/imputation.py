@@ -30,7 +30,8 @@ LIMIT_NOISE = 1e-13
 def outlet_profiles(base: DataFrame, observed: DataFrame, settings: Settings) -> DataFrame:
     """Twelve base-year months of sales per outlet and place: ``train`` if it still reports, ``test`` if imputed."""
     months = [
-        total("sales", where=F.col("ym") == ym).alias(name) for ym, name in zip(settings.base_year_months, MONTH_COLUMNS)
+        total("sales", where=F.col("ym") == ym).alias(name)
+        for ym, name in zip(settings.base_year_months, MONTH_COLUMNS)
     ]
     profiles = flag_reporting(base.groupBy(*PROFILE_KEY, "mkt").agg(*months), observed)
     role = F.when(F.col("reports"), "train").when(F.col("city") == settings.imputed_city, "test")

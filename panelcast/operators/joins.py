@@ -6,11 +6,14 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.workspace import Workspace, concurrently
 
+KEY_BUCKETS = 2**20
+MOST_TASKS_PER_CORE = 32
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. Each key appears once in the result."""
@@ -51,19 +54,31 @@ def fan_out(
     # A grid of row salts by lookup salts; these proportions copy the fewest rows in total.
     row_salts = max(1, min(tasks, round(math.sqrt(tasks * row_count / lookup_count))))
     lookup_salts = math.ceil(tasks / row_salts)
-    salted_rows = _salt(rows, spread_by, ("_row_salt", row_salts), ("_lookup_salt", lookup_salts))
-    salted_lookup = _salt(lookup, lookup.columns, ("_lookup_salt", lookup_salts), ("_row_salt", row_salts))
-    salts = ["_row_salt", "_lookup_salt"]
-    return join_null_safe(salted_rows, salted_lookup.hint("merge"), [*keys, *salts]).drop(*salts)
+    left = _in_blocks(rows, keys, F.pmod(F.hash(*spread_by), F.lit(row_salts)), _each_of(lookup_salts))
+    right = _in_blocks(lookup, keys, _each_of(row_salts), F.pmod(F.hash(*lookup.columns), F.lit(lookup_salts)))
+    left, right = left.repartition(tasks, "_block"), right.drop(*keys).repartition(tasks, "_block")
+    return left.join(right.hint("merge"), "_block").drop("_block")
+
+
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``others``, and those of a few other keys, found without shuffling ``rows``.
+
+    Only the hash buckets that ``others`` occupy are broadcast, and there are never more than ``KEY_BUCKETS``.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
+    occupied = others.select(bucket.alias("_bucket")).distinct()
+    return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "left_semi")
 
 
 def _task_count(wanted: float, cores: int) -> int:
-    return min(max(math.ceil(wanted), cores), 32 * cores)
+    return min(max(math.ceil(wanted), cores), MOST_TASKS_PER_CORE * cores)
+
+
+def _each_of(salts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
 
 
-def _salt(rows: DataFrame, by: Sequence[str], own: tuple[str, int], copied: tuple[str, int]) -> DataFrame:
-    return rows.select(
-        "*",
-        F.pmod(F.hash(*by), F.lit(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), F.lit(copied[1] - 1))).alias(copied[0]),
-    )
+def _in_blocks(rows: DataFrame, keys: Sequence[str], row_salt: Column, lookup_salt: Column) -> DataFrame:
+    """Add ``_block``, the keys and salts as one struct. Structs are equal even where both have a null field."""
+    salted = rows.select("*", row_salt.alias("_row_salt"), lookup_salt.alias("_lookup_salt"))
+    return salted.select(*rows.columns, F.struct("_row_salt", "_lookup_salt", *keys).alias("_block"))

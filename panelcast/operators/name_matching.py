@@ -22,9 +22,11 @@ def name_candidates(unmapped: DataFrame, name_map: DataFrame) -> DataFrame:
     length = F.length("hospital")
     probes = typed.withColumn("length", F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)))
 
-    pairs = _with_gap_keys(probes, F.col("hospital")).join(_with_gap_keys(names, F.col("candidate_name")), ["gap_key", "city"])
+    index = _with_gap_keys(names, F.col("candidate_name"))
+    pairs = _with_gap_keys(probes, F.col("hospital")).join(index, ["gap_key", "city"])
     pairs = pairs.select("city", "hospital", "candidate_name").distinct()
-    close = pairs.withColumn("edit_distance", F.levenshtein("hospital", "candidate_name", 1)).where("edit_distance >= 0")
+    distance = F.levenshtein("hospital", "candidate_name", threshold=1)
+    close = pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
     return close.join(listed, ["city", "candidate_name"]).select(*pairs.columns, "pchc", "edit_distance")
 
 

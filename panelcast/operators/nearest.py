@@ -29,8 +29,8 @@ from panelcast.workspace import Workspace, concurrently
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With fewer cells than this, a query's radius reaches most of them and a tree saves nothing.
-FEWEST_CELLS = 8
+# With fewer cells than this, visiting them all costs less than the second pass that a tree needs.
+FEWEST_CELLS = 16
 SAMPLE_POINTS_PER_CELL = 32
 MOST_SAMPLE_POINTS = 500_000
 QUERIES_PER_STEP = 128
@@ -69,7 +69,7 @@ def nearest_neighbours(
         return _search_blocks(queries.withColumns(layout), candidates.withColumns(layout), k)
 
     candidates = workspace.save(_first_of_identical(candidates, k), "candidates")
-    trees = workspace.spark.sparkContext.broadcast(_grow_trees(candidates, block))
+    trees = _grow_trees(candidates, block)
 
     def in_cells(points: DataFrame, reach: Column | None = None) -> DataFrame:
         schema = StructType([*points.schema, StructField("cell", LongType())])
@@ -148,14 +148,14 @@ def _grow_trees(candidates: DataFrame, cell_rows: int) -> dict[str, CellTree]:
     return trees
 
 
-def _assign_cells(batches: Iterator[pa.RecordBatch], trees) -> Iterator[pa.RecordBatch]:
+def _assign_cells(batches: Iterator[pa.RecordBatch], trees: Mapping[str, CellTree]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         reaching = "reach" in batch.schema.names
         spaces, points = batch["space"].to_numpy(zero_copy_only=False), _matrix(batch["point"])
         reach = batch["reach"].to_numpy() if reaching else None
         kept = batch.drop_columns(["reach"] if reaching else [])
         for space in set(spaces):
-            members, tree = np.flatnonzero(spaces == space), trees.value.get(space)
+            members, tree = np.flatnonzero(spaces == space), trees.get(space)
             for step in np.array_split(members, math.ceil(len(members) / QUERIES_PER_STEP) if reaching else 1):
                 rows, cells = np.arange(len(step)), np.zeros(len(step), dtype=np.int64)
                 if tree is not None:
@@ -229,11 +229,11 @@ def _closest(points: np.ndarray, others: np.ndarray, radii: np.ndarray, k: int)
     centre = others.mean(axis=0)
     near, far = points - centre, others - centre
     near_squares, far_squares = (near**2).sum(axis=1), (far**2).sum(axis=1)
-    scores = far_squares - 2 * near @ far.T
-    cutoffs = radii**2 - near_squares
-    if np.isinf(cutoffs).any():
-        kth = min(k, len(others)) - 1
-        cutoffs = np.minimum(cutoffs, np.partition(scores, kth, axis=1)[:, kth])
+    scores = (-2 * near) @ far.T
+    scores += far_squares
+    # The k-th least of the minima of some stretches is no less than the k-th least score, and far cheaper to find.
+    minima = np.minimum.reduceat(scores, np.arange(0, len(others), max(1, len(others) // (8 * k))), axis=1)
+    cutoffs = np.minimum(radii**2 - near_squares, np.sort(minima, axis=1)[:, :k].max(axis=1))
     rows, columns = np.nonzero(scores <= (cutoffs + ROUNDING_MARGIN * (near_squares + far_squares.max()))[:, None])
 
     distances = np.sqrt(((points[rows] - others[columns]) ** 2).sum(axis=1))

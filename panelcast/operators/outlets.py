@@ -29,6 +29,11 @@ def outlet_name_map(register: DataFrame) -> DataFrame:
     )
 
 
+def outlet_codes(name_map: DataFrame) -> DataFrame:
+    """The distinct codes of each name and place, whichever name column lists them."""
+    return name_map.select(*PLACE, "hospital", "pchc").distinct()
+
+
 def outlet_directory(combined: DataFrame, name_map: DataFrame) -> DataFrame:
     """The place and income of every outlet in either table, and whether it ``has_sales``. Both tables have ``mkt``.
 

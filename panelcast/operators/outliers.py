@@ -32,7 +32,7 @@ def trim_outliers(ratios: DataFrame, deviations: float = 3.0) -> DataFrame:
     cuts: dict[int | None, list[tuple[float, float]]] = {}
     remaining = ratios
     while True:
-        summaries = remaining.groupBy("seg").agg(F.count("*"), F.avg(value), F.stddev(value), F.min(value), F.max(value))
+        summaries = remaining.groupBy("seg").agg(*[of(value) for of in (F.count, F.avg, F.stddev, F.min, F.max)])
         narrowed = []
         for seg, outlets, mean, deviation, lowest, highest in summaries.collect():
             if outlets < FEWEST_OUTLETS or deviation < SMALLEST_DEVIATION:
@@ -50,4 +50,5 @@ def trim_outliers(ratios: DataFrame, deviations: float = 3.0) -> DataFrame:
     history = small_table(spark, list(cuts.items()), "seg int, cuts array<struct<low: double, high: double>>")
     outside = F.transform("cuts", lambda cut: ~value.between(cut["low"], cut["high"]))
     removed = F.nullif(F.array_position(outside, True), F.lit(0)).cast("int")
-    return join_null_safe(ratios, F.broadcast(history), ["seg"], "left").select(*ratios.columns, removed.alias("removed_round"))
+    judged = join_null_safe(ratios, F.broadcast(history), ["seg"], "left")
+    return judged.select(*ratios.columns, removed.alias("removed_round"))

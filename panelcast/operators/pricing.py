@@ -38,13 +38,18 @@ def price_ladder(facts: DataFrame) -> DataFrame:
     return counted.groupBy("price_level", *PRICE_CELL).agg(price.alias("price"))
 
 
-def choose_prices(cells: DataFrame, ladder: DataFrame, overrides: DataFrame) -> DataFrame:
+def with_overrides(ladder: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The ladder with the manual prices as its lowest level, where they beat any average."""
+    return union_all([ladder, overrides.withColumn("price_level", F.lit(OVERRIDE_LEVEL))])
+
+
+def choose_prices(cells: DataFrame, ladder: DataFrame) -> DataFrame:
     """Add ``price`` and ``price_level`` to distinct rows that name a pack, period and place.
 
-    Manual overrides are the lowest rung, so a single join and aggregate do the whole chain of fallbacks.
+    Each row asks for its rung at every level at once, so one join and one aggregate do the whole chain of fallbacks.
     """
-    known = union_all([ladder, overrides.withColumn("price_level", F.lit(OVERRIDE_LEVEL))]).dropna(subset="price")
-    prices = known.select(F.struct("price_level", *PRICE_CELL).alias("rung"), "price", "price_level")
+    rung = F.struct("price_level", *PRICE_CELL).alias("rung")
+    prices = ladder.where(F.isnotnull("price")).select(rung, "price", "price_level")
     wanted = cells.withColumn("rung", F.explode(_rungs({OVERRIDE_LEVEL: OVERRIDE_GRAIN, **PRICE_LEVELS})))
     found = wanted.join(prices, "rung", "left").groupBy(*cells.columns)
     return found.agg(F.min_by("price", "price_level").alias("price"), F.min("price_level").alias("price_level"))
@@ -61,14 +66,14 @@ def priced_fact(projected: DataFrame, cell_prices: DataFrame) -> DataFrame:
     return priced.select(*labels, "price", "price_level", "units", "sales", "panel_all")
 
 
-def priced_totals(totals: DataFrame, ladder: DataFrame, overrides: DataFrame) -> DataFrame:
+def priced_totals(totals: DataFrame, ladder: DataFrame) -> DataFrame:
     """:func:`priced_fact` summed over outlets, from projected rows or totals that carry a ``row_count``.
 
     Infinite sales are summed apart, since at an infinite price their units are unknown while all others' are 0.
     """
     cells = totals.groupBy(*PRICE_CELL, "mkt", "panel_all", is_finite("sales").alias("finite"))
     summed = cells.agg(F.sum("sales").alias("sales"), F.sum("row_count").alias("row_count"))
-    return derive_units(choose_prices(summed, ladder, overrides)).drop("finite")
+    return derive_units(choose_prices(summed, ladder)).drop("finite")
 
 
 def price_source_mix(priced: DataFrame) -> DataFrame:

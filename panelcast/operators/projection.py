@@ -58,15 +58,17 @@ def prediction() -> Column:
 def projected_fact(scaled_frame: DataFrame, sales: DataFrame, slopes: DataFrame, workspace: Workspace) -> DataFrame:
     """Positive sales per frame row, quarter and pack: the actual ones where known, and otherwise predicted."""
     unknown = scaled_frame.where(~keeps_actual_sales())
-    rows = _actual_or_predicted(scaled_frame, sales, fan_out(unknown, slopes, SEGMENT, ["pchc", "est_income"], workspace))
+    with_slopes = fan_out(unknown, slopes, SEGMENT, ["pchc", "est_income"], workspace)
+    rows = _actual_or_predicted(scaled_frame, sales, with_slopes)
     return rows.withColumn("yr", year_of("qtr")).select(*PROJECTED)
 
 
 def outlet_totals(scaled_frame: DataFrame, sales: DataFrame, frame: DataFrame) -> DataFrame:
     """:func:`projected_fact` summed over quarters and packs: a segment's slopes add up, and all have one sign."""
     pooled = sales.groupBy(*OUTLET).agg(F.sum("sales").alias("sales"))
-    slopes = selling_slopes(pooled, frame, by=SEGMENT)
-    rows = _actual_or_predicted(scaled_frame, pooled, join_null_safe(scaled_frame.where(~keeps_actual_sales()), slopes, SEGMENT))
+    slope_per_segment = selling_slopes(pooled, frame, by=SEGMENT)
+    with_slopes = join_null_safe(scaled_frame.where(~keeps_actual_sales()), F.broadcast(slope_per_segment), SEGMENT)
+    rows = _actual_or_predicted(scaled_frame, pooled, with_slopes)
     return rows.select("province", "city", "seg", *OUTLET, "sales", "panel_all")
 
 

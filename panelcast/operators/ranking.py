@@ -5,10 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelcast.operators.joins import join_null_safe
 from panelcast.workspace import Workspace
 
 MOST_SLICES = 100_000
@@ -26,25 +25,20 @@ def running_totals(
     rows = workspace.save(rows, "unordered")
     slices = min(math.ceil(rows.count() / workspace.limits.task_rows), MOST_SLICES)
     if slices <= 1:
-        return _accumulate(rows, by, order, measures)
-
-    sliced = rows.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = workspace.save(sliced, "sliced")
-    in_slice_order = Window.partitionBy(*by).orderBy("_slice")
-    earlier = in_slice_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_slice_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sliced.groupBy(*by, "_slice").agg(*[F.sum(m).alias(m) for m in measures])
-    offsets = offsets.select(
-        *by,
-        "_slice",
-        *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias(f"_before_{m}") for m in measures],
-        *[F.sum(m).over(whole).alias(f"total_{m}") for m in measures],
-    )
-    local = _accumulate(sliced, ["_slice", *by], order, measures).drop(*[f"total_{m}" for m in measures])
+        in_group = Window.partitionBy(*by).orderBy(*order)
+        return rows.select("*", *_sums(measures, "running", in_group, 0), *_sums(measures, "total", in_group))
+
+    sliced = rows.repartitionByRange(slices, *by, *order)
+    sliced = workspace.save(sliced.withColumn("_slice", F.struct(F.spark_partition_id().alias("_no"), *by)), "sliced")
+    over_slices = Window.partitionBy(*by).orderBy("_slice")
+    offsets = sliced.groupBy("_slice", *by).agg(*[F.sum(name).alias(name) for name in measures])
+    before, totals = _sums(measures, "_before", over_slices, -1), _sums(measures, "total", over_slices)
+    offsets = offsets.select("_slice", *before, *totals)
     return (
-        join_null_safe(local, offsets, ["_slice", *by])
-        .withColumns({f"running_{m}": F.col(f"_before_{m}") + F.col(f"running_{m}") for m in measures})
-        .drop("_slice", *[f"_before_{m}" for m in measures])
+        sliced.join(offsets, "_slice")
+        .select("*", *_sums(measures, "running", Window.partitionBy("_slice").orderBy(*order), 0))
+        .withColumns({f"running_{name}": F.expr(f"coalesce(_before_{name}, 0) + running_{name}") for name in measures})
+        .drop("_slice", *[f"_before_{name}" for name in measures])
     )
 
 
@@ -71,14 +65,9 @@ def exact_quantiles(
     return ranked.groupBy(*by).agg(F.array(*map(quantile, shares)).alias("quantiles"))
 
 
-def _accumulate(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
-) -> DataFrame:
-    ordered = Window.partitionBy(*by).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        *[F.sum(m).over(so_far).alias(f"running_{m}") for m in measures],
-        *[F.sum(m).over(whole).alias(f"total_{m}") for m in measures],
-    )
+def _sums(
+    measures: Sequence[str], prefix: str, window: WindowSpec, end: int = Window.unboundedFollowing
+) -> list[Column]:
+    """Sums from the start of the window to ``end`` rows after the current one."""
+    frame = window.rowsBetween(Window.unboundedPreceding, end)
+    return [F.sum(name).over(frame).alias(f"{prefix}_{name}") for name in measures]

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import DELIVERY_KEY, FIGURES
-from panelcast.functions.numeric import TOTAL_NOISE, is_positive_finite, net_total, ratio, total
+from panelcast.functions.numeric import TOTAL_NOISE, is_positive_finite, net_total, ratio, ratio_to_positive, total
 from panelcast.functions.text import trim_blanks, without_owner_tag
-from panelcast.operators.joins import union_all
+from panelcast.operators.joins import likely_matches, union_all
 from panelcast.settings import Settings
 from panelcast.sources.schemas import AUDIT_FIGURE
 
@@ -35,18 +35,19 @@ def whole_price() -> Column:
 
 def price_check_matrix(delivery: DataFrame, settings: Settings) -> DataFrame:
     """Per city and pack, one column per quarter with its distinct whole prices; null where it has no rows."""
-    prices = delivery.select("pack_id", "city", "qtr", whole_price().alias("price"))
-    cells = []
-    for quarter in settings.delivered_quarters:
-        in_quarter = F.col("qtr") == quarter
-        distinct = F.sort_array(F.collect_set(F.when(in_quarter, F.col("price"))))
-        cells.append(F.when(F.bool_or(in_quarter), distinct).alias(f"y{quarter.lower()}"))
-    matrix = prices.groupBy("pack_id", "city").agg(*cells)
-    return matrix.select("city", *matrix.drop("city").columns)
+    entry = F.struct("qtr", whole_price().alias("price"))
+    entries = F.sort_array(F.collect_set(F.when(F.col("qtr").isin(settings.delivered_quarters), entry)))
+
+    def cell(quarter: str) -> Column:
+        prices = F.filter("entries", lambda one: (one["qtr"] == quarter) & one["price"].isNotNull())["price"]
+        return F.when(F.array_contains("entries.qtr", quarter), prices).alias(f"y{quarter.lower()}")
+
+    series = delivery.groupBy("pack_id", "city").agg(entries.alias("entries"))
+    return series.select("city", "pack_id", *map(cell, settings.delivered_quarters))
 
 
 def audit_quarters(audit: DataFrame, quarters: Sequence[str]) -> DataFrame:
-    """The wide audit with one row per quarter, in ``qtr``, ``units`` and ``sales``. The column names give the quarters."""
+    """The wide audit with a row of ``qtr``, ``units`` and ``sales`` for each of ``quarters`` that its columns name."""
     figures: dict[str, dict[str, Column]] = defaultdict(dict)
     for name in audit.columns:
         if match := AUDIT_FIGURE.fullmatch(name):
@@ -105,6 +106,14 @@ def delivery_vs_audit(delivery: DataFrame, audited: DataFrame, settings: Setting
     )
 
 
+def delivery_revisions(summary: DataFrame, history: DataFrame) -> DataFrame:
+    """The cells that were delivered before, provisionally for example, with their earlier and their new figures."""
+    earlier = likely_matches(history, summary, DELIVERY_KEY)
+    compared = _side_by_side({"earlier": earlier, "new": summary}, DELIVERY_KEY, "{side}_{measure}")
+    revised = compared.where(F.isnotnull("earlier_sales") & F.isnotnull("new_sales"))
+    return revised.withColumn("sales_change", ratio_to_positive("new_sales", "earlier_sales") - 1)
+
+
 def delivery_key_conflicts(delivery: DataFrame) -> DataFrame:
     """The cells that the delivery holds more than once, with their number of distinct figures and prices."""
     versions = delivery.groupBy(*DELIVERY_KEY, *FIGURES).count()

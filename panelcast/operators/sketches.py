@@ -25,7 +25,8 @@ def price_quantiles(purchases: DataFrame, accuracy: int = 1_000) -> DataFrame:
 def pack_reach(observed: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Each pack's buying outlets at three grains, to about 1%. Coarser grains merge the finest one's sketches."""
     finest = observed.where(F.col("units") > 0).groupBy("pack_id", "city", "qtr")
-    finest = finest.agg(F.sum("units").alias("units"), F.hll_sketch_agg(F.xxhash64("pchc"), precision_bits).alias("buyers"))
+    buyers = F.hll_sketch_agg(F.xxhash64("pchc"), precision_bits)
+    finest = finest.agg(F.sum("units").alias("units"), buyers.alias("buyers"))
     grains = [
         F.struct(F.lit(grain).alias("grain"), *[F.when(F.lit(c in kept), F.col(c)).alias(c) for c in ("city", "qtr")])
         for grain, kept in REACH_GRAINS.items()

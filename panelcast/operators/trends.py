@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import PACK_ATTRIBUTES
 from panelcast.functions.numeric import is_finite, is_positive_finite, ratio_to_positive, total
 from panelcast.functions.ordering import nulls_last
-from panelcast.functions.periods import is_quarter, quarter_index
+from panelcast.functions.periods import is_quarter, quarter_index, year_of
 from panelcast.operators.joins import join_null_safe
 from panelcast.operators.ranking import running_totals
 from panelcast.workspace import Workspace
@@ -19,8 +19,8 @@ RANK_DECIMALS = 4
 
 def price_jumps(delivery: DataFrame, limit: float = 0.2) -> DataFrame:
     """The cities, packs and quarters whose price differs by more than ``limit`` from the calendar quarter before."""
-    usable = delivery.where(is_positive_finite("sales") & is_positive_finite("units") & is_quarter("qtr"))
-    prices = usable.groupBy("city", "pack_id", "qtr").agg((F.sum("sales") / F.sum("units")).alias("price"))
+    quarters = _priced_rows(delivery).groupBy("city", "pack_id", "qtr")
+    prices = quarters.agg((F.sum("sales") / F.sum("units")).alias("price"))
     quarter_before = Window.partitionBy("pack_id", "city").orderBy(quarter_index("qtr")).rangeBetween(-1, -1)
     return (
         prices.withColumn("previous_price", F.max("price").over(quarter_before))
@@ -46,6 +46,36 @@ def moving_annual_sales(history: DataFrame) -> DataFrame:
     )
 
 
+def price_volume_bridge(delivery: DataFrame) -> DataFrame:
+    """Split each market's change on the same quarter a year earlier, per city, into four effects that add up to it.
+
+    For packs sold in both quarters, volume is valued at the earlier price and price at the later volume. The other
+    packs were launched or withdrawn.
+    """
+    packs = _priced_rows(delivery).groupBy(*SERIES, "qtr").agg(*[F.sum(c).alias(c) for c in ("sales", "units")])
+    next_year = F.format_string("%04d%s", year_of("qtr").cast("int") + 1, F.substring("qtr", 5, 2))
+    roles = F.array(
+        F.struct("qtr", F.lit(True).alias("later")), F.struct(next_year.alias("qtr"), F.lit(False).alias("later"))
+    )
+    later = F.col("later")
+    pairs = packs.select(*SERIES, "sales", "units", F.inline(roles)).groupBy(*SERIES, "qtr")
+    pairs = pairs.agg(
+        total("sales", where=~later).alias("before"),
+        total("sales", where=later).alias("after"),
+        F.try_divide(F.sum(F.when(later, F.col("units"))), total("units", where=~later)).alias("volume_growth"),
+    )
+    before, after, growth = F.col("before"), F.col("after"), F.col("volume_growth")
+    markets = pairs.groupBy("mkt", "city", "qtr").agg(
+        total(before).alias("year_ago_sales"),
+        total(before * (growth - 1)).alias("volume_effect"),
+        total(after - before * growth).alias("price_effect"),
+        total(after, where=before == 0).alias("launches"),
+        total(-before, where=after == 0).alias("withdrawals"),
+        total(after).alias("sales"),
+    )
+    return markets.where((F.col("year_ago_sales") > 0) & (F.col("sales") > 0))
+
+
 def corporation_share(delivery: DataFrame, workspace: Workspace) -> DataFrame:
     """Each owner's sales, share and rank per market, city and quarter. Owners that tie share a rank."""
     market = ["mkt", "city", "qtr"]
@@ -65,7 +95,8 @@ def corporation_share(delivery: DataFrame, workspace: Workspace) -> DataFrame:
 def pack_attribute_versions(history: DataFrame) -> DataFrame:
     """Each pack's attributes as dated versions; ``valid_to`` is the next version's first quarter."""
     dated = history.where(F.isnotnull("pack_id") & is_quarter("qtr"))
-    first_rows = dated.groupBy("pack_id", "qtr").agg(F.min(nulls_last("province", "city", *PACK_ATTRIBUTES)).alias("row"))
+    first_row = F.min(nulls_last("province", "city", *PACK_ATTRIBUTES))
+    first_rows = dated.groupBy("pack_id", "qtr").agg(first_row.alias("row"))
     attributes = F.struct(*[f"row.{name}" for name in PACK_ATTRIBUTES])
     calendar = Window.partitionBy("pack_id").orderBy("qtr")
     starts = first_rows.withColumn("changed", ~attributes.eqNullSafe(F.lag(attributes).over(calendar))).where("changed")
@@ -76,3 +107,7 @@ def pack_attribute_versions(history: DataFrame) -> DataFrame:
         F.lead("qtr").over(calendar).alias("valid_to"),
         *[f"row.{name}" for name in PACK_ATTRIBUTES],
     )
+
+
+def _priced_rows(delivery: DataFrame) -> DataFrame:
+    return delivery.where(is_positive_finite("sales") & is_positive_finite("units") & is_quarter("qtr"))

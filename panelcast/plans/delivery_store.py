@@ -43,7 +43,7 @@ class DeliveryStore:
         return self._stored().drop("period")
 
     def merge(self, summary: DataFrame) -> None:
-        """For every key in ``summary``, replace all stored rows by all its rows. ``summary`` is scanned several times."""
+        """For every key in ``summary``, which is scanned several times, replace all stored rows by all of its rows."""
         new = _labelled(summary, "summary")
         periods = [row.period for row in new.select("period").distinct().collect()]
         stored = self._stored().where(F.col("period").isin(periods))

@@ -80,6 +80,10 @@ class Estimate:
     def name_map(self) -> DataFrame:
         return outlets.outlet_name_map(self.inputs["outlet_register"])
 
+    @cached_property
+    def codes(self) -> DataFrame:
+        return outlets.outlet_codes(self.name_map)
+
     @cached_property
     def spellings(self) -> DataFrame:
         return products.pack_spellings(self.inputs["sku_lookup"])
@@ -121,7 +125,9 @@ class Estimate:
     def purchases(self) -> DataFrame:
         return self.province_purchases.unionByName(self.city_purchases)
 
-    def market_purchases(self, province_feed: DataFrame, city_lines: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    def market_purchases(
+        self, province_feed: DataFrame, city_lines: DataFrame, keep: Sequence[Column] = ()
+    ) -> DataFrame:
         """The purchase lines in scope, repeats included, from the province feed and the parsed city lines.
 
         The market's few spellings are saved first. Knowing their size, Spark can broadcast them and drop the lines
@@ -135,7 +141,7 @@ class Estimate:
     def located(self) -> DataFrame:
         self.inputs.check("province_feed", "city_feed_lines", "outlet_register", "sku_lookup", "market_rules")
         purchases = self.market_purchases(self.inputs["province_feed"], self.parsed_city_lines)
-        return facts.located_totals(feeds.drop_repeats(purchases, self.settings), self.name_map)
+        return facts.located_totals(feeds.drop_repeats(purchases, self.settings), self.codes)
 
     @cached_property
     def observed(self) -> DataFrame:
@@ -181,7 +187,8 @@ class Estimate:
 
     @cached_property
     def directory(self) -> DataFrame:
-        return outlets.outlet_directory(self.combined, for_each_market(self.name_map, self.markets))
+        name_map, _ = self.saved_together("name_map", "imputed")
+        return outlets.outlet_directory(self.combined, for_each_market(name_map, self.markets))
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -233,11 +240,14 @@ class Estimate:
 
     @cached_property
     def priced_totals(self) -> DataFrame:
-        return pricing.priced_totals(self.projected_totals, self.ladder, self.inputs.rules.price_overrides())
+        *_, ladder = self.sales_and_frame("ladder")
+        prices = pricing.with_overrides(ladder, self.inputs.rules.price_overrides())
+        return pricing.priced_totals(self.projected_totals, prices)
 
     @cached_property
     def priced(self) -> DataFrame:
-        prices = self.saved("priced_totals").select(*pricing.PRICE_CELL, "price", "price_level").distinct()
+        totals, _ = self.saved_together("priced_totals", "slopes")
+        prices = totals.select(*pricing.PRICE_CELL, "price", "price_level").distinct()
         return pricing.priced_fact(self.projected, prices)
 
     # Delivery
@@ -245,7 +255,8 @@ class Estimate:
     @cached_property
     def adjusted(self) -> DataFrame:
         """Outlet-level rows ready to deliver. Only the part of the catalogue that they need is joined to them."""
-        in_use = self.catalogue.join(self.saved("priced_totals"), "pack_id", "left_semi")
+        catalogue, totals, _ = self.saved_together("catalogue", "priced_totals", "slopes")
+        in_use = catalogue.join(totals, "pack_id", "left_semi")
         return delivery.adjusted_rows(self.priced, self.workspace.save(in_use, "catalogue"), self.settings)
 
     @cached_property
@@ -275,7 +286,8 @@ class Estimate:
 
     @cached_property
     def refreshed(self) -> DataFrame:
-        return review.delivery_refreshed(self.delivery, self.audited)
+        audited, _ = self.saved_together("audited", "summary")
+        return review.delivery_refreshed(self.delivery, audited)
 
 
 class MultiMarketEstimate(Estimate):

@@ -28,7 +28,8 @@ _DIALECT = {
 def write_delimited(rows: DataFrame, path: str, separator: str = ",", folders: Sequence[str] = ()) -> None:
     """Write ``rows`` in place of everything an earlier call left at ``path``, split by the ``folders`` columns."""
     writer = rows.write.mode("overwrite").partitionBy(*folders)
-    writer.options(**_DIALECT, sep=separator, maxRecordsPerFile=ROWS_PER_FILE, partitionOverwriteMode="static").csv(path)
+    options = {"sep": separator, "maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": "static"}
+    writer.options(**_DIALECT, **options).csv(path)
 
 
 def header_names(spark: SparkSession, path: str, separator: str = ",") -> list[str]:

@@ -40,16 +40,16 @@ class PriceAlerts:
     def start(self, province_feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         estimate, settings = self.estimate, self.estimate.settings
         usual = yearly_prices(estimate.inputs["delivery_history"], settings.target_year - 1)
-        usual, spellings, name_map = concurrently(
+        usual, spellings, codes = concurrently(
             estimate.spark,
             partial(estimate.workspace.save, usual, "usual_prices"),
             partial(estimate.saved, "spellings"),
-            partial(estimate.saved, "name_map"),
+            partial(estimate.saved, "codes"),
         )
         purchases = feeds.province_purchases(province_feed, spellings, settings).where("units > 0 AND sales > 0")
         priced = purchases.withColumn("price", F.try_divide("sales", "units")).join(usual, "pack_id")
         odd = priced.where(~F.try_divide("price", "reference_price").between(1 / self.factor, self.factor))
-        alerts = feeds.attach_outlets(feeds.drop_repeats(odd, settings), name_map).select(*_COLUMNS)
+        alerts = feeds.attach_outlets(feeds.drop_repeats(odd, settings), codes).select(*_COLUMNS)
         writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
         return [start_query(writer, f"{self.folder}/progress", interval)]
 

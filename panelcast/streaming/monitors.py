@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from panelcast.functions.numeric import total
 from panelcast.functions.periods import month_end, utc_date
 from panelcast.operators import feeds
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import likely_matches
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.batches import BatchTable, KeyedTable
 from panelcast.streaming.uploads import start_query
@@ -52,7 +52,11 @@ class UploadStatus:
             *[F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in feeds.LINE_STATUSES],
             total("sales").alias("ok_sales"),
         )
-        routes = {self.parsed: lines.where("status = 'ok'"), self.quarantine: feeds.rejected_lines(lines), self._tallies: tally}
+        routes = {
+            self.parsed: lines.where("status = 'ok'"),
+            self.quarantine: feeds.rejected_lines(lines),
+            self._tallies: tally,
+        }
         try:
             concurrently(self.spark, *[partial(table.write, rows, batch) for table, rows in routes.items()])
         finally:
@@ -73,7 +77,10 @@ class ArrivalWindows:
         self.grace_days = grace_days
         day, sums = "arrival_day date, province string", "late_rows bigint, amount double, late_amount double"
         self._senders = KeyedTable(
-            spark, f"{folder}/senders", f"{day}, hospital_name string, row_count bigint, {sums}", ["hospital_name", *self.DAY]
+            spark,
+            f"{folder}/senders",
+            f"{day}, hospital_name string, row_count bigint, {sums}",
+            ["hospital_name", *self.DAY],
         )
         self._days = KeyedTable(spark, f"{folder}/days", f"{day}, row_count bigint, senders bigint, {sums}", self.DAY)
 
@@ -142,7 +149,7 @@ def _keep_rolled_up(
     """Store a streaming aggregate's changed rows in ``details``, and renew the ``summary`` rows that they belong to."""
 
     def store(changed: DataFrame, batch: int) -> None:
-        touched = details.write(changed, batch).select(*summary.key).distinct()
-        summary.write(roll_up(join_null_safe(details.read(), touched, summary.key, "left_semi")), batch)
+        written = details.write(changed, batch)
+        summary.write(roll_up(likely_matches(details.read(), written, summary.key)), batch)
 
     return updates.writeStream.outputMode("update").foreachBatch(store)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -29,7 +30,9 @@ def spark(tmp_path_factory) -> SparkSession:
         # The tests run thousands of tiny stages, for which quick compilation beats thorough compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", options)
+    # Started from elsewhere, the Python workers can't import the package, just as on a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

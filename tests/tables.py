@@ -62,7 +62,8 @@ def roughened_copy(input_dir: str, folder: Path) -> str:
 
     # One city's panel has no income at all, which makes its slopes infinite, and another's incomes are negative.
     names = {row["hospital_name"] for row in tables["province_feed"]}
-    senders = {row["pchc"] for row in tables["outlet_register"] if names & {row["outlet_name"], row["alt_name"]} - {None}}
+    names.discard(None)
+    senders = {row["pchc"] for row in tables["outlet_register"] if names & {row["outlet_name"], row["alt_name"]}}
     for row in tables["outlet_covariates"]:
         if row["city"] == "荻川" and row["pchc"] in senders:
             row["est_income"] = 0.0

@@ -21,7 +21,8 @@ def test_a_job_takes_settings_and_options(spark, small_dir, tmp_path):
 
 
 def test_a_stream_catches_up_and_ends(spark, tmp_path, capsys):
-    write_rows(tmp_path / "province_feed" / "1.parquet", "province_feed", [{"hospital_name": "东站", "received_at": utc(2)}])
+    upload = [{"hospital_name": "东站", "received_at": utc(2)}]
+    write_rows(tmp_path / "province_feed" / "1.parquet", "province_feed", upload)
     main(["stream", "outlet_status", "--input", str(tmp_path), "--uploads", str(tmp_path), "--output", str(tmp_path)])
     assert "东站" in capsys.readouterr().out
 

@@ -17,7 +17,8 @@ from tests.tables import write_inputs
 @pytest.fixture
 def delivered(table):
     """Make delivery rows from the columns that matter to a test."""
-    return lambda *rows: table(INPUT_SCHEMAS["delivery_history"], *[[row.get(name) for name in DELIVERY] for row in rows])
+    schema = INPUT_SCHEMAS["delivery_history"]
+    return lambda *rows: table(schema, *[[row.get(name) for name in DELIVERY] for row in rows])
 
 
 def test_the_lowest_level_with_a_price_wins(table):
@@ -27,7 +28,8 @@ def test_the_lowest_level_with_a_price_wins(table):
     rungs = [(1, pack, None, "2020Q1", None, "c", price) for pack, price in finest.items()]
     rungs += [(6, pack, "2020", None, None, None, 3.0) for pack in finest]
     overrides = table("qtr string, city string, pack_id string, price double", ("2020Q1", "c", "manual", 41.5))
-    priced = pricing.choose_prices(cells, table(f"price_level int, {cell}, price double", *rungs), overrides)
+    ladder = table(f"price_level int, {cell}, price double", *rungs)
+    priced = pricing.choose_prices(cells, pricing.with_overrides(ladder, overrides))
     expected = [("gap", 3.0, 6), ("infinite", math.inf, 1), ("manual", 41.5, 0), ("unknown", None, None)]
     assert_rows(priced.select("pack_id", "price", "price_level"), expected)
 
@@ -51,7 +53,8 @@ def test_the_manual_corrections_are_settings(delivered):
 
 def test_audit_quarters_come_from_the_column_names(table):
     audit = table("pack_id string, y2031q4_renminbi double, Y2031Q4_UNIT double, y2032q1_unit double", ("1", 3, 2, 9))
-    assert_rows(review.audit_quarters(audit, ["2031Q4", "2032Q1"]), [("1", "2031Q4", 2.0, 3.0), ("1", "2032Q1", 9.0, None)])
+    expected = [("1", "2031Q4", 2.0, 3.0), ("1", "2032Q1", 9.0, None)]
+    assert_rows(review.audit_quarters(audit, ["2031Q4", "2032Q1"]), expected)
     assert review.audit_quarters(audit, ["1999Q1"]).isEmpty()
 
 

@@ -16,7 +16,8 @@ def test_weights_fall_with_distance_and_constant_months_are_ignored(table, works
     months = ", ".join(f"{name} double" for name in imputation.MONTH_COLUMNS)
     schema = f"mkt string, panel_role string, province string, city string, district string, pchc string, {months}"
     januaries = [("train", "A", 0.0), ("train", "B", 10.0), ("train", "C", 20.0), ("test", "T", -10.0)]
-    rows = [("CA", role, None, "x", None, code, m01, *[0.1 if role == "train" else 99.0] * 11) for role, code, m01 in januaries]
+    other_months = {"train": [0.1] * 11, "test": [99.0] * 11}
+    rows = [("CA", role, None, "x", None, code, january, *other_months[role]) for role, code, january in januaries]
     found = imputation.outlet_neighbours(table(schema, *rows), DEFAULTS, workspace)
     expected = [(1, "A", 1.0, 6 / 13), (2, "B", 2.0, 4 / 13), (3, "C", 3.0, 3 / 13)]
     assert_rows(found.select("knn_level", "knn_pchc", "distance", "weight"), expected)
@@ -36,13 +37,15 @@ def test_top_growth_becomes_the_central_mean_of_its_own_market(table, workspace)
 
 def test_other_years_give_the_same_figures(spark, small_dir, tmp_path):
     def later(value):
-        return value.replace("2020", "2024", 1).replace("2018", "2023", 1) if value and value.startswith("20") else value
+        return value and {"2020": "2024", "2018": "2023"}.get(value[:4], value[:4]) + value[4:]
 
     province = read_rows(small_dir, "province_feed")
     shifted = write_inputs(
         tmp_path,
         like=small_dir,
-        province_feed=[row | {"yr": row["yr"] + 4, "ym": row["ym"] + 400, "qtr": later(row["qtr"])} for row in province],
+        province_feed=[
+            row | {"yr": row["yr"] + 4, "ym": row["ym"] + 400, "qtr": later(row["qtr"])} for row in province
+        ],
         city_feed_lines=[row | {"raw_line": later(row["raw_line"])} for row in read_rows(small_dir, "city_feed_lines")],
         base_year_feed=[row | {"ym": later(row["ym"])} for row in read_rows(small_dir, "base_year_feed")],
     )
@@ -58,13 +61,16 @@ def test_the_backtest_imputes_as_if_the_city_had_not_reported(spark, rough_dir,
         db.execute(f"CREATE TABLE imputed AS {sql.statement('imputed_rows', ['observed_fact']).replace('澜浦', '杏洲')}")
         expected = db.sql("""
             SELECT pchc, q,
-                (SELECT coalesce(sum(sales), 0) FROM reported WHERE pchc = o.pchc AND qtr = q AND units > 0 AND sales > 0),
-                (SELECT coalesce(sum(sales), 0) FROM imputed WHERE pchc = o.pchc AND qtr = q AND units > 0 AND sales > 0)
+                (SELECT coalesce(sum(sales), 0) FROM reported
+                 WHERE pchc = o.pchc AND qtr = q AND units > 0 AND sales > 0),
+                (SELECT coalesce(sum(sales), 0) FROM imputed
+                 WHERE pchc = o.pchc AND qtr = q AND units > 0 AND sales > 0)
             FROM (SELECT pchc FROM reported WHERE city = '杏洲' INTERSECT SELECT pchc FROM imputed) o,
                  (VALUES ('2020Q1'), ('2020Q2')) quarters(q)
         """).fetchall()
     assert expected
-    assert_rows(jobs.imputation_backtest(spark, rough_dir), [(*row, row[3] / row[2] if row[2] else None) for row in expected])
+    with_ratios = [(*row, row[3] / row[2] if row[2] else None) for row in expected]
+    assert_rows(jobs.imputation_backtest(spark, rough_dir), with_ratios)
 
 
 def test_approximate_neighbours_are_nearly_the_exact_ones(spark, rough_dir, shared_stages, large_plans):
@@ -86,4 +92,5 @@ def test_approximate_cutoffs_lie_near_their_rank(spark, data_dir, shared_stages)
     cutoffs = jobs.approx_growth_cutoffs(spark, data_dir).collect()
     assert [(row.pct, row.row_count) for row in cutoffs] == [(pct, len(values)) for pct in (25, 75, 90)]
     for pct, count, cutoff in cutoffs:
-        assert values[math.floor((pct - 0.5) / 100 * count) - 1] <= cutoff <= values[math.ceil((pct + 0.5) / 100 * count)]
+        first, last = math.floor((pct - 0.5) / 100 * count), math.ceil((pct + 0.5) / 100 * count) + 1
+        assert values[first - 1] <= cutoff <= values[last - 1]

@@ -20,14 +20,16 @@ def edit_distance(one, other):
 def test_name_candidates_are_all_pairs_within_one_edit(table):
     short = ["".join(letters) for length in range(4) for letters in itertools.product("a𠀀 ", repeat=length)]
     long = "卫生服务站abc" * 9
-    slips = [long[:at] + new + long[at + cut :] for at in range(len(long) + 1) for new in ("", "x", "xx") for cut in (0, 1)]
+    edits = itertools.product(range(len(long) + 1), ("", "x", "xx"), (0, 1))
+    slips = [long[:at] + new + long[at + cut :] for at, new, cut in edits]
     typed, listed = set(short + slips), [*short, long]
     name_map = [("c", name, "H1") for name in listed] + [("c", long, "H2"), ("other", "a", "H3"), (None, "a", "H4")]
     found = name_candidates(
         table("city string, hospital string", (None, "a"), ("c", None), *[("c", name) for name in typed]),
         table("city string, hospital string, pchc string", *name_map),
     )
-    pairs = [("c", name, other, code, edit_distance(name, other)) for name in typed for city, other, code in name_map if city == "c"]
+    in_city = [(other, code) for city, other, code in name_map if city == "c"]
+    pairs = [("c", name, other, code, edit_distance(name, other)) for name in typed for other, code in in_city]
     assert_rows(found, [pair for pair in pairs if pair[-1] <= 1])
 
 

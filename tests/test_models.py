@@ -1,3 +1,4 @@
+import itertools
 import math
 import unicodedata
 from collections import defaultdict
@@ -35,7 +36,8 @@ def test_the_income_model_beats_the_baseline_and_can_be_reloaded(spark, data_dir
 
     inputs = Inputs(spark, data_dir)
     model = income.IncomeModel.from_table(spark.read.parquet(f"{tmp_path}/models/outlet_income"))
-    scored = model.predict(income.outlet_features(inputs["outlet_covariates"], inputs["outlet_register"]))
+    features = income.outlet_features(inputs["outlet_covariates"], inputs["outlet_register"], Workspace(spark))
+    scored = model.predict(features)
     assert income.income_errors(scored).first().model_error <= errors[0]
 
 
@@ -59,7 +61,8 @@ def test_profile_clusters_are_tight_and_independent_of_row_order(spark, data_dir
 
     found = learning.outlet_profile_clusters(spark, data_dir, tmp_path).collect()
     assert_rows([row[:2] for row in found], [(code, float(sums.sum())) for code, sums in months.items()])
-    shapes, labels = np.array([months[row.pchc] / row.year_sales for row in found]), np.array([row[2] - 1 for row in found])
+    shapes = np.array([months[row.pchc] / row.year_sales for row in found])
+    labels = np.array([row.cluster_no - 1 for row in found])
     distances = np.stack([np.linalg.norm(shapes - shapes[labels == c].mean(axis=0), axis=1) for c in range(6)], axis=1)
     own = distances[np.arange(len(found)), labels]
     assert [row.distance for row in found] == pytest.approx(list(own))
@@ -67,8 +70,9 @@ def test_profile_clusters_are_tight_and_independent_of_row_order(spark, data_dir
     assert (own**2).sum() <= 0.65 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
     means = spark.read.parquet(f"{tmp_path}/models/profile_cluster_means")
-    assigned = profile_clusters.assign_clusters(profile_clusters.sales_shapes(Estimate.of(spark, data_dir).base, DEFAULTS), means)
-    assert_rows(assigned.select("pchc", "cluster_no"), zip([row.pchc for row in found], (distances.argmin(axis=1) + 1).tolist()))
+    as_new = profile_clusters.sales_shapes(Estimate.of(spark, data_dir).base, DEFAULTS)
+    nearest = zip([row.pchc for row in found], (distances.argmin(axis=1) + 1).tolist())
+    assert_rows(profile_clusters.assign_clusters(as_new, means).select("pchc", "cluster_no"), nearest)
     backwards = write_inputs(tmp_path / "in", base_year_feed=read_rows(data_dir, "base_year_feed")[::-1])
     assert_rows(learning.outlet_profile_clusters(spark, backwards), found)
 
@@ -79,14 +83,17 @@ def test_misspelt_products_get_the_pack_that_fits(spark, rough_dir):
         return [text and "".join(unicodedata.normalize("NFKC", text).split()).casefold() for text in fields]
 
     proposals = learning.sku_match_model(spark, rough_dir).collect()
-    unlisted = [tuple(row.values())[:6] for row in sql_rows(rough_dir, "unresolved_skus") if row["reason"] == "not_listed"]
+    unresolved = sql_rows(rough_dir, "unresolved_skus")
+    unlisted = [[row[name] for name in SPELLING] for row in unresolved if row["reason"] == "not_listed"]
     assert_rows([row[:6] for row in proposals], unlisted)
-    examples = [(clean(row), row["pack_id"].rjust(7, "0")) for row in read_rows(rough_dir, "sku_lookup") if row["pack_id"] is not None]
+    labelled = [row for row in read_rows(rough_dir, "sku_lookup") if row["pack_id"] is not None]
+    examples = [(clean(row), row["pack_id"].rjust(7, "0")) for row in labelled]
     checked = 0
     for row in proposals:
         assert (row.score is None) == (row.proposed_pack_id is None) and 0 <= (row.score or 0) <= 1
         *others, maker = clean(row)
-        fitting = {pack for (*theirs, whole), pack in examples if maker and theirs == others and (whole or "").startswith(maker)}
+        alike = [(whole or "", pack) for (*theirs, whole), pack in examples if theirs == others]
+        fitting = {pack for whole, pack in alike if maker and whole.startswith(maker)}
         if len(fitting) == 1:
             assert {row.proposed_pack_id} == fitting
             checked += 1
@@ -96,7 +103,8 @@ def test_misspelt_products_get_the_pack_that_fits(spark, rough_dir):
 def test_the_matcher_learns_which_fields_tell_packs_apart(spark, table):
     fields = ", ".join(f"{name} string" for name in SPELLING)
     # In this list the form's wording never changes the pack, while the strength always does.
-    listed = [(f"m{n}", "无", spec, form, "10", "maker", f"{n}{spec}") for n in range(9) for spec in ("1g", "2g") for form in ("片", "片剂")]
+    variants = itertools.product(range(9), ("1g", "2g"), ("片", "片剂"))
+    listed = [(f"m{n}", "无", spec, form, "10", "maker", f"{n}{spec}") for n, spec, form in variants]
     typed = [("m1", "无", "1g", "薄片", "10", "maker"), ("m1", "无", "3g", "片", "10", "maker"), (None,) * 6]
     found = propose_packs(table(fields, *typed), table(f"{fields}, pack_id string", *listed), Workspace(spark))
     assert_rows(found.drop("score"), [(*spelling, pack) for spelling, pack in zip(typed, ["11g", None, None])])
@@ -123,17 +131,22 @@ def test_the_forecast_beats_repeating_and_never_sees_its_quarter(spark, data_dir
 def test_the_model_search_finds_planted_segments_outliers_and_factors(spark, tmp_path):
     """Two kinds of city differ in sales per income, outlets outside the panel buy a fifth less, and one is far out."""
     intensity = {"a": 0.01, "b": 0.01, "c": 0.05, "d": 0.05}
+    packs = [f"{number:07d}" for number in range(8)]
     covariates, base, history = [], [], []
     for city, rate in intensity.items():
         covariates += [{"pchc": f"{city}{n}", "city": city, "est_income": 1000.0} for n in range(60)]
-        bought = {f"{city}{n}": 1000 * rate * (0.9 if n % 2 else 1.1) for n in range(20)} | ({"a20": 900.0} if city == "a" else {})
+        bought = {f"{city}{n}": 1000 * rate * (0.9 if n % 2 else 1.1) for n in range(20)}
+        bought |= {"a20": 900.0} if city == "a" else {}
         delivered = sum(bought.values()) + 0.8 * (60 - len(bought)) * 1000 * rate
-        for quarter in (1, 2, 3, 4):
-            line = {"ym": f"2018{3 * quarter:02d}", "pfc": "1", "prd_desc": "X", "units": 1.0}
+        for quarter, pack in itertools.product((1, 2, 3, 4), packs):
+            line = {"ym": f"2018{3 * quarter:02d}", "pfc": pack, "prd_desc": "X", "units": 1.0}
             base += [line | {"pchc": code, "amount": amount} for code, amount in bought.items()]
-            history.append({"mkt": "CA", "city": city, "qtr": f"2018Q{quarter}", "pack_id": "0000001", "sales": delivered})
-    rules = [{"kind": "market_pack", "pack_id": "0000001"}] + [{"kind": "target_city", "city": city} for city in intensity]
-    inputs = write_inputs(tmp_path / "in", outlet_covariates=covariates, base_year_feed=base, delivery_history=history, market_rules=rules)
+            history.append({"mkt": "CA", "city": city, "qtr": f"2018Q{quarter}", "pack_id": pack, "sales": delivered})
+    rules = [{"kind": "market_pack", "pack_id": pack} for pack in packs]
+    rules += [{"kind": "target_city", "city": city} for city in intensity]
+    inputs = write_inputs(
+        tmp_path / "in", outlet_covariates=covariates, base_year_feed=base, delivery_history=history, market_rules=rules
+    )
 
     proposal = learning.projection_model_search(spark, inputs, tmp_path)
     assert_rows(proposal.where("kind = 'segment'").select("city", "seg"), [("a", 1), ("b", 1), ("c", 2), ("d", 2)])

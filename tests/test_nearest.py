@@ -37,7 +37,10 @@ def test_the_search_is_exact(table, workspace):
     rng = np.random.default_rng(1)
     a_third_identical = np.vstack([profiles(rng, 200), np.zeros((100, 12))])
     spaces = {
-        "skewed": (np.vstack([profiles(rng, 30), np.zeros((20, 12)), np.full((1, 12), 1e9)]), rng.permutation(a_third_identical)),
+        "skewed": (
+            np.vstack([profiles(rng, 30), np.zeros((20, 12)), np.full((1, 12), 1e9)]),
+            rng.permutation(a_third_identical),
+        ),
         "many ties": (rng.integers(0, 2, (20, 12)) * 1.0, rng.integers(0, 2, (100, 12)) * 1.0),
         "far from zero": (1e8 + rng.normal(size=(10, 12)), 1e8 + rng.normal(size=(50, 12))),
         "too few": (profiles(rng, 3), profiles(rng, 2)),

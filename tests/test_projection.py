@@ -29,10 +29,17 @@ def test_actual_sales_come_before_predictions(table, workspace):
         "panel without factor": (10.0, 3, 1, 1),
         "no factor": (10.0, 3, 0, 0),
     }
-    bought = {"panel": 7.0, "outlier": 900.0, "no income but sales": 4.0, "panel without income": 1.0, "panel without factor": 2.0}
+    bought = {
+        "panel": 7.0,
+        "outlier": 900.0,
+        "no income but sales": 4.0,
+        "panel without income": 1.0,
+        "panel without factor": 2.0,
+    }
     frame = table(FRAME, *[(code, "p", "c", income, "CA", *flags) for code, (income, *flags) in outlets.items()])
     sales = table(SALES, *[(code, "CA", "2020Q1", "1", False, amount) for code, amount in bought.items()])
-    scaled = projection.with_factors(frame, table("mkt string, seg int, factor double", ("CA", 1, 2.0), ("CA", None, 1.0)))
+    factors = table("mkt string, seg int, factor double", ("CA", 1, 2.0), ("CA", None, 1.0))
+    scaled = projection.with_factors(frame, factors)
     projected = projection.projected_fact(scaled, sales, projection.selling_slopes(sales, frame), workspace)
     assert_rows(projected.select("pchc", "sales"), [*bought.items(), ("predicted", 6.0), ("infinite", math.inf)])
 
@@ -49,16 +56,19 @@ def projected_in_sql(input_dir, select, given=(), **replaced):
 
 def test_each_market_is_projected_as_if_it_were_alone(spark, rough_dir):
     expected = []
-    for market in {"CA"} | {row["mkt"] for row in read_rows(rough_dir, "market_rules") if row["kind"] == "other_pack"} - {None}:
+    others = {row["mkt"] for row in read_rows(rough_dir, "market_rules") if row["kind"] == "other_pack"} - {None}
+    for market in {"CA", *others}:
         own_pack = f"(kind = 'other_pack' AND mkt = '{market}' OR kind = 'market_pack' AND '{market}' = 'CA')"
         as_main = f"if(mkt = '{market}', 'CA', NULL) AS mkt"
+        kind = f"if({own_pack}, 'market_pack', nullif(kind, 'market_pack')) AS kind"
+        packs = f"SELECT pack_id FROM market_rules WHERE {own_pack}"
         expected += projected_in_sql(
             rough_dir,
             f"'{market}', province, city, qtr, pack_id, count(*), sum(sales)",
             given=["base_year_fact"],
-            market_rules=f"SELECT * REPLACE (if({own_pack}, 'market_pack', nullif(kind, 'market_pack')) AS kind, {as_main}) FROM market_rules",
+            market_rules=f"SELECT * REPLACE ({kind}, {as_main}) FROM market_rules",
             outlet_outliers=f"SELECT * REPLACE ({as_main}) FROM outlet_outliers",
-            base_year_fact=f"FROM ({sql.statement('base_year_fact')}) SEMI JOIN (FROM market_rules WHERE {own_pack}) USING (pack_id)",
+            base_year_fact=f"FROM ({sql.statement('base_year_fact')}) WHERE pack_id IN ({packs})",
         )
     assert len({row[0] for row in expected}) >= 3
     assert_rows(jobs.multi_market_projection(spark, rough_dir), expected)
@@ -68,7 +78,8 @@ def test_one_market_can_be_replaced_alone_even_by_nothing(spark, small_dir, tmp_
     before = rows_of(jobs.multi_market_projection(spark, small_dir, tmp_path))
     assert "CA" in {row[0] for row in before}
     rules = [row for row in read_rows(small_dir, "market_rules") if row["kind"] != "market_pack"]
-    jobs.multi_market_projection(spark, write_inputs(tmp_path / "in", small_dir, market_rules=rules), tmp_path, markets=["CA"])
+    without_packs = write_inputs(tmp_path / "in", small_dir, market_rules=rules)
+    jobs.multi_market_projection(spark, without_packs, tmp_path, markets=["CA"])
     assert_rows(spark.read.parquet(f"{tmp_path}/results/market_totals/*"), [row for row in before if row[0] != "CA"])
 
 
@@ -84,7 +95,9 @@ def test_each_scenario_changes_one_thing(spark, rough_dir, shared_stages):
         "unit_factors": {"market_rules": unit_factors},
         "no_imputation": {"given": ["imputed_rows"], "imputed_rows": f"{sql.statement('imputed_rows')} LIMIT 0"},
     }
-    sums = [row for name, change in changes.items() for row in projected_in_sql(rough_dir, f"'{name}', city, qtr, sum(sales)", **change)]
+    sums = []
+    for name, change in changes.items():
+        sums += projected_in_sql(rough_dir, f"'{name}', city, qtr, sum(sales)", **change)
     base = {row[1:3]: row[3] for row in sums if row[0] == "base" and math.isfinite(row[3])}
     expected = [(*row, row[3] / base[row[1:3]] if row[1:3] in base else None) for row in sums]
     assert_rows(jobs.projection_scenarios(spark, rough_dir), expected)
@@ -100,7 +113,8 @@ def test_bootstrap_intervals_agree_with_the_standard_errors(spark, data_dir, sha
     def agrees(row):
         error = errors[row[:4]]["slope_se"]
         width = row.slope_high - row.slope_low
-        return row.slope_low <= row.slope <= row.slope_high and abs(row.bootstrap_se / error - 1) <= 0.25 and 2.8 <= width / error <= 5
+        covers = row.slope_low <= row.slope <= row.slope_high
+        return covers and abs(row.bootstrap_se / error - 1) <= 0.25 and 2.8 <= width / error <= 5
 
     well_covered = [row for row in intervals if row.selling_rows >= 30]
     assert sum(map(agrees, well_covered)) >= 0.9 * len(well_covered) > 0
@@ -129,7 +143,8 @@ def test_trimming_goes_on_until_nothing_is_removed(table):
     segments = {1: [0.0, 1.0] * 15 + [8.0**power for power in range(1, 9)], None: [0.1] * 20 + [9.0], 2: [0.0, 99.0]}
     rows = table("seg int, log_ratio double", *[(seg, value) for seg, values in segments.items() for value in values])
     assert max(filter(None, trimmed(segments[1]))) == 8
-    assert_rows(trim_outliers(rows), [(seg, *pair) for seg, values in segments.items() for pair in zip(values, trimmed(values))])
+    expected = [(seg, *pair) for seg, values in segments.items() for pair in zip(values, trimmed(values))]
+    assert_rows(trim_outliers(rows), expected)
 
 
 def test_outlier_trimming(spark, rough_dir, shared_stages):

@@ -42,12 +42,14 @@ def test_every_city_line_gets_a_verdict(table):
 
 def test_labels_keep_repeats_and_put_unnamed_molecules_last(table):
     rows = [("1", "b"), ("01", "a"), ("1", None), ("1", "a"), (None, "Z"), (None, "")]
-    assert_rows(molecule_labels(table("pack_id string, molecule_desc string", *rows)), [("0000001", "a+a+b+NA"), (None, "+Z")])
+    labels = molecule_labels(table("pack_id string, molecule_desc string", *rows))
+    assert_rows(labels, [("0000001", "a+a+b+NA"), (None, "+Z")])
 
 
 def purchase(ym, county, amount, received):
     place = {"hospital_name": "东站", "province": "溪原省", "city": "杏洲市", "county": county}
-    return {**place, "yr": 2020, "ym": ym, "qtr": "2020Q1", "prd_desc": "无", "volume": 1.0, "amount": amount, "received_at": received}
+    period = {"yr": 2020, "ym": ym, "qtr": "2020Q1", "received_at": received}
+    return {**place, **period, "prd_desc": "无", "volume": 1.0, "amount": amount}
 
 
 @pytest.fixture
@@ -62,7 +64,9 @@ def late_uploads(tmp_path):
             purchase(202002, "南区", 5.0, utc(5)),
             purchase(202001, "北区", 7.0, utc(7)),
         ],
-        city_feed_lines=[{"line_id": 1, "file_name": "a.csv", "layout": "daily", "raw_line": "?", "received_at": utc(2)}],
+        city_feed_lines=[
+            {"line_id": 1, "file_name": "a.csv", "layout": "daily", "raw_line": "?", "received_at": utc(2)},
+        ],
         outlet_register=[{"row_no": 1, "district": "南区", **listed}, {"row_no": 2, "district": "北区", **listed}],
         sku_lookup=[{"pack_id": "12"}, {"pack_id": "13"}],
         market_rules=[

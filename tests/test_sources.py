@@ -10,7 +10,8 @@ from panelcast.workspace import Workspace
 from tests.compare import assert_rows
 
 # Made up to trip a CSV writer or reader.
-AWKWARD_TEXTS = [None, "", " ", " 骨澄\t", '"', '""', 'a"|"b', "a\nb", "a\r\nb", "\r", "\\", 'x\\"', "#1", "NA", "a,b", "pack_id"]
+AWKWARD_TEXTS = [None, "", " ", " 骨澄\t", '"', '""', 'a"|"b', "a,b", "\\", 'x\\"']
+AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r", "#1", "NA", "pack_id"]
 
 
 @pytest.mark.parametrize("name, separator", [("pack_reference.txt", "|"), ("pack_reference.csv", ",")])
@@ -38,7 +39,8 @@ def test_a_file_with_another_header_is_rejected(spark, tmp_path, header):
 
 
 def test_a_bad_input_is_named_with_all_its_faults(spark, table, tmp_path):
-    table("pchc int, province string, city string", (1, "a", "b")).write.parquet(f"{tmp_path}/outlet_covariates.parquet")
+    faulty = table("pchc int, province string, city string", (1, "a", "b"))
+    faulty.write.parquet(f"{tmp_path}/outlet_covariates.parquet")
     faults = "outlet_covariates: column pchc is int, expected string; column est_income is missing"
     with pytest.raises(SchemaError, match=faults):
         Inputs(spark, tmp_path).check("outlet_covariates")

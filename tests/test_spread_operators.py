@@ -28,7 +28,8 @@ def test_running_totals(table, workspace):
     groups = {"hot": list(range(150)), None: list(range(50)), "one": [5]}
     rows = table("g string, x int", *[(group, x) for group, values in groups.items() for x in values])
     result = running_totals(rows, ["g"], [F.desc("x")], ["x"], workspace).select("g", "x", "running_x", "total_x")
-    assert_rows(result, [(g, x, sum(v for v in values if v >= x), sum(values)) for g, values in groups.items() for x in values])
+    expected = [(g, x, sum(v for v in values if v >= x), sum(values)) for g, values in groups.items() for x in values]
+    assert_rows(result, expected)
 
 
 def test_exact_quantiles(table, workspace):
@@ -89,7 +90,8 @@ def raked(cells, passes):
 
 def test_raking(table, workspace):
     rng = random.Random(0)
-    cells = [("A", "2019Q1", f"c{c}", f"p{p}", rng.uniform(1, 99), 1.0 + p) for c in range(5) for p in range(20) if (c + p) % 4]
+    present = [(city, pack) for city in range(5) for pack in range(20) if (city + pack) % 4]
+    cells = [("A", "2019Q1", f"c{city}", f"p{pack}", rng.uniform(1, 99), 1.0 + pack) for city, pack in present]
     cells += [("B", "2019Q1", "c0", "p0", 3.0, 1.0), ("B", "2019Q1", "c1", "p1", 5.0, 100.0)]
     columns = "mkt string, qtr string, city string, pack_id string, sales double, audited double"
     assert_rows(rake(table(columns, *cells), workspace, passes=3), raked(cells, 3))
