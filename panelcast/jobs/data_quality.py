@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import OUTLET, SEGMENT
-from panelcast.operators import components, feed_quality, feeds, frame, name_matching, panel, products, sketches
+from panelcast.operators import components, feed_quality, frame, name_matching, panel, products, sketches
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS, Settings
 
@@ -22,10 +22,8 @@ def province_feed_checks(spark: SparkSession, input_dir: str, output_dir: str |
 def feed_loss_funnel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for the rows and sales that read-in keeps or drops, by feed and reason."""
     estimate = Estimate.of(spark, input_dir, settings)
-    standard, inputs = feeds.attach_outlets(estimate.purchases, estimate.codes), estimate.inputs
-    return feed_quality.feed_loss_funnel(
-        standard, inputs["base_year_feed"], estimate.market_packs, inputs.rules.target_cities()
-    )
+    base_feed, cities = estimate.inputs["base_year_feed"], estimate.inputs.rules.target_cities()
+    return feed_quality.feed_loss_funnel(estimate.purchases, estimate.codes, base_feed, estimate.market_packs, cities)
 
 
 def feed_repeats(spark: SparkSession, input_dir: str) -> DataFrame:

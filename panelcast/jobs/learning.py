@@ -46,8 +46,8 @@ def outlet_profile_clusters(
     Saves the cluster means as ``models/profile_cluster_means``.
     """
     estimate = Estimate.of(spark, input_dir, settings)
-    shapes = estimate.workspace.save(profile_clusters.sales_shapes(estimate.base, settings), "shapes")
-    clustered = profile_clusters.cluster_shapes(shapes, estimate.workspace, clusters, seed)
+    shapes = estimate.workspace.save(profile_clusters.sales_shapes(estimate.base_lines, settings), "shapes")
+    clustered = profile_clusters.cluster_shapes(shapes, clusters, seed)
     means = estimate.outputs(output_dir).model(profile_clusters.cluster_means(clustered), "profile_cluster_means")
     return profile_clusters.with_distances(clustered, means)
 

@@ -39,4 +39,5 @@ def price_override_impact(spark: SparkSession, input_dir: str, settings: Setting
 def approx_price_quantiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The spread of purchase-line prices per pack, province and quarter, as a robust check on average prices."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return sketches.price_quantiles(feeds.attach_outlets(estimate.purchases, estimate.codes))
+    hot_senders = feeds.frequent_senders(estimate.inputs["province_feed"])
+    return sketches.price_quantiles(feeds.attach_outlets(estimate.purchases, estimate.codes, hot_senders))

@@ -57,8 +57,7 @@ def observed_fact_incremental(
         union_all(feed.select(load.alias("load")) for feed in (province, city)).distinct().collect,
         partial(estimate.saved, "codes"),
     )
-    for (number,) in sorted(loads):
-        store.apply(number, purchases.where(F.col("load") == number).drop("load"), codes)
+    store.apply({number: purchases.where(F.col("load") == number).drop("load") for (number,) in loads}, codes)
     return store.revisions()
 
 
@@ -78,7 +77,8 @@ def city_feed_standard(spark: SparkSession, input_dir: str, settings: Settings =
 def province_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The province feed in the common layout: products resolved to packs, clean places, no repeats, outlet codes."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return feeds.attach_outlets(estimate.province_purchases, estimate.codes).select(*STANDARD_LINE)
+    hot_senders = feeds.frequent_senders(estimate.inputs["province_feed"])
+    return feeds.attach_outlets(estimate.province_purchases, estimate.codes, hot_senders).select(*STANDARD_LINE)
 
 
 def outlet_name_map(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import TOTAL_NOISE, total
 from panelcast.settings import Settings
-from panelcast.workspace import Workspace
 
 MOST_ITERATIONS = 50
+OUTLETS_PER_PARTITION = 10_000
+MOST_PARTITIONS = 8_192
 
 
 def sales_shapes(base: DataFrame, settings: Settings) -> DataFrame:
@@ -26,7 +27,7 @@ def sales_shapes(base: DataFrame, settings: Settings) -> DataFrame:
     return outlets.where(F.col("year_sales") > 0).select("pchc", "year_sales", shape.alias("shape"))
 
 
-def cluster_shapes(shapes: DataFrame, workspace: Workspace, clusters: int = 6, seed: int = 0) -> DataFrame:
+def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Add ``cluster_no``, from 1, by k-means. ``shapes`` should be cheap to scan.
 
     The seeding of k-means draws per partition, so the rows are first laid out in a way that only they determine.
@@ -35,7 +36,8 @@ def cluster_shapes(shapes: DataFrame, workspace: Workspace, clusters: int = 6, s
     if outlets < 2 or clusters < 2:
         return shapes.withColumn("cluster_no", F.lit(1))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    laid_out = points.repartition(math.ceil(outlets / workspace.limits.task_rows), "pchc").sortWithinPartitions("pchc")
+    partitions = min(math.ceil(outlets / OUTLETS_PER_PARTITION), MOST_PARTITIONS)
+    laid_out = points.repartition(partitions, "pchc").sortWithinPartitions("pchc")
     model = KMeans(k=clusters, seed=seed, maxIter=MOST_ITERATIONS).fit(laid_out)
     return model.transform(points).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster_no"))
 

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import TOTAL_NOISE
+from panelcast.operators.joins import likely_matches
+from panelcast.operators.review import audit_quarters
 from panelcast.workspace import Workspace
 
 TABLE = ["mkt", "qtr"]
 CELL = [*TABLE, "city", "pack_id"]
 
 
-def calibration_cells(history: DataFrame, audit_quarters: DataFrame) -> DataFrame:
+def calibration_cells(history: DataFrame, audit: DataFrame, quarters: Sequence[str]) -> DataFrame:
     """Delivered ``sales`` per market, quarter, city and pack beside the pack's ``audited`` sales, both positive."""
-    audited = audit_quarters.groupBy("pack_id", "qtr").agg(F.sum("sales").alias("audited"))
+    audited = audit_quarters(likely_matches(audit, history, ["pack_id"]), quarters)
+    audited = audited.groupBy("pack_id", "qtr").agg(F.sum("sales").alias("audited"))
     delivered = history.dropna(subset=["city", "pack_id"]).groupBy(*CELL).agg(F.sum("sales").alias("sales"))
     cells = delivered.join(audited, ["pack_id", "qtr"])
     kept = cells.where((F.col("sales") > TOTAL_NOISE) & (F.col("audited") > TOTAL_NOISE))

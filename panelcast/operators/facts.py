@@ -38,11 +38,13 @@ def observed_fact(located: DataFrame) -> DataFrame:
     return settle_places(located).groupBy("mkt", *PERIOD, *PLACE, "pchc", "pack_id").agg(*net_measures())
 
 
-def base_year_fact(feed: DataFrame, settings: Settings) -> DataFrame:
-    """Units and sales per month, place, outlet and pack, from the rows that name an outlet and a product."""
+def base_year_lines(feed: DataFrame, settings: Settings) -> DataFrame:
+    """The base-year rows that name an outlet and a product, in the fact's columns."""
     ym = F.col("ym")
     cleaned = feed.where(F.isnotnull("prd_desc")).select(
-        "ym",
+        year_of(ym).alias("yr"),
+        ym,
+        F.when(ym.isin(settings.base_year_months), quarter_of(ym)).otherwise(str(settings.base_year)).alias("qtr"),
         province_name("province").alias("province"),
         city_name("city").alias("city"),
         "district",
@@ -51,9 +53,15 @@ def base_year_fact(feed: DataFrame, settings: Settings) -> DataFrame:
         "units",
         F.col("amount").alias("sales"),
     )
-    summed = cleaned.where(F.isnotnull("pchc")).groupBy("ym", *PLACE, "pchc", "pack_id").agg(*net_measures())
-    quarter = F.when(ym.isin(settings.base_year_months), quarter_of(ym)).otherwise(str(settings.base_year))
-    return summed.withColumns({"yr": year_of(ym), "qtr": quarter})
+    return cleaned.where(F.isnotnull("pchc"))
+
+
+def base_year_fact(lines: DataFrame) -> DataFrame:
+    """Units and sales per market, month, place, outlet and pack.
+
+    This grain is nearly as fine as the lines, so steps that sum to a coarser one read the lines and save a shuffle.
+    """
+    return lines.groupBy("mkt", *PERIOD, *PLACE, "pchc", "pack_id").agg(*net_measures())
 
 
 def net_measures() -> list[Column]:

@@ -71,23 +71,24 @@ def feed_repeats(feed: DataFrame) -> DataFrame:
 
 
 def feed_loss_funnel(
-    standard: DataFrame, base_feed: DataFrame, market_packs: DataFrame, cities: DataFrame
+    purchases: DataFrame, codes: DataFrame, base_feed: DataFrame, market_packs: DataFrame, cities: DataFrame
 ) -> DataFrame:
     """Rows, units and sales by feed and by the first reason for which read-in drops them, or ``kept``."""
-    current = _flag_listed(_flag_listed(standard, market_packs, "pack_id", "in_market"), cities, "city", "in_cities")
-    fate = (
+    flagged = _flag_listed(_flag_listed(purchases, market_packs, "pack_id", "in_market"), cities, "city", "in_cities")
+    out_of_scope = (
         F.when(~F.col("in_cities"), "outside_cities")
         .when(F.isnull("pack_id"), "no_pack")
         .when(~F.col("in_market"), "outside_market")
-        .when(F.isnull("pchc"), "no_outlet")
     )
+    sums = [total(name).alias(name) for name in ("units", "sales")]
+    senders = flagged.groupBy("hospital", *PLACE, "feed", out_of_scope.alias("fate"))
+    current = attach_outlets(senders.agg(F.count("*").alias("row_count"), *sums), codes)
+    fate = F.coalesce("fate", F.when(F.isnull("pchc"), "no_outlet").otherwise("kept"))
     base_fate = F.when(F.coalesce("pchc", "pchc_v2").isNull(), "no_outlet").when(F.isnull("prd_desc"), "no_pack")
-    rows = current.select("feed", fate.otherwise("kept").alias("fate"), "units", "sales").union(
-        base_feed.select(F.lit("base_year"), base_fate.otherwise("kept"), "units", "amount")
-    )
-    return rows.groupBy("feed", "fate").agg(
-        F.count("*").alias("row_count"), total("units").alias("units"), total("sales").alias("sales")
+    rows = current.select("feed", fate.alias("fate"), "row_count", "units", "sales").union(
+        base_feed.select(F.lit("base_year"), base_fate.otherwise("kept"), F.lit(1), "units", "amount")
     )
+    return rows.groupBy("feed", "fate").agg(F.sum("row_count").alias("row_count"), *sums)
 
 
 def unmapped_outlets(purchases: DataFrame, codes: DataFrame, market_packs: DataFrame) -> DataFrame:

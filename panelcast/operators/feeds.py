@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import PLACE, SPELLING
+from panelcast.columns import SPELLING
 from panelcast.functions.csv_records import split_record, unquote
 from panelcast.functions.periods import quarter_of, year_of
 from panelcast.functions.text import city_name, pack_code, province_name
@@ -23,6 +23,9 @@ CITY_FIELDS = ["period", "hospital", "pfc", "units", "sales"]
 PARSED_VALUES = ["ym", "hospital", "pfc", "units", "sales"]
 LINE_STATUSES = ["ok", "header", "malformed", "bad_period", "bad_number"]
 
+HOT_SHARE = 0.01
+HOT_SALTS = 256
+
 _MISSING = ["", "NA", '""', '"NA"']
 _HEADER_STARTS = ["period", "date"]
 _DASHED_MONTH = r"\A[0-9]{4}-[0-9]{1,2}\z"
@@ -104,8 +107,8 @@ def province_purchases(
 
 
 def in_scope(purchases: DataFrame, market_packs: DataFrame, cities: DataFrame) -> DataFrame:
-    """The lines of the target cities, once for each market (``mkt``) that their pack belongs to."""
-    return purchases.join(cities, "city", "left_semi").join(market_packs, "pack_id")
+    """The lines of the distinct ``cities``, once for each market (``mkt``) that their pack belongs to."""
+    return purchases.join(cities, "city").join(market_packs, "pack_id")
 
 
 def drop_repeats(purchases: DataFrame, settings: Settings) -> DataFrame:
@@ -113,12 +116,19 @@ def drop_repeats(purchases: DataFrame, settings: Settings) -> DataFrame:
     return purchases.distinct() if settings.drop_repeated_lines else purchases
 
 
-def attach_outlets(purchases: DataFrame, codes: DataFrame) -> DataFrame:
+def frequent_senders(province_feed: DataFrame) -> list[str | None]:
+    """A short list that includes every name with at least ``HOT_SHARE`` of the rows, from a scan of one column."""
+    return province_feed.freqItems(["hospital_name"], HOT_SHARE).first()[0]
+
+
+def attach_outlets(purchases: DataFrame, codes: DataFrame, hot_senders: Sequence[str | None] = ()) -> DataFrame:
     """Add ``pchc`` by name and place: one row per entry of ``codes`` that fits, or one with a null code.
 
     The city feed has no districts, so its lines fit namesakes in any district and take the listed one.
+
+    Where ``purchases`` are single lines and not sums, name the ``hot_senders``. Their lines are salted by their
+    amounts, and only their few entries in ``codes`` are copied for each salt.
     """
-    listed = codes.select(*[F.col(name).alias(f"listed_{name}") for name in [*PLACE, "hospital"]], "pchc")
     from_city = F.col("feed") == "city"
     fits = (
         (F.col("hospital") == F.col("listed_hospital"))
@@ -126,8 +136,15 @@ def attach_outlets(purchases: DataFrame, codes: DataFrame) -> DataFrame:
         & F.col("city").eqNullSafe(F.col("listed_city"))
         & (from_city | F.col("district").eqNullSafe(F.col("listed_district")))
     )
+    lines = purchases
+    if hot_senders:
+        salts = F.when(F.isnull("hospital") | F.col("hospital").isin(list(hot_senders)), HOT_SALTS).otherwise(1)
+        lines = lines.withColumn("salt", F.pmod(F.hash("ym", "pack_id", "units", "sales"), salts))
+        codes = codes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        fits &= F.col("salt") == F.col("listed_salt")
+    listed = codes.withColumnsRenamed({name: f"listed_{name}" for name in codes.columns if name != "pchc"})
     return (
-        purchases.join(listed, fits, "left")
+        lines.join(listed, fits, "left")
         .withColumn("district", F.when(from_city, F.col("listed_district")).otherwise(F.col("district")))
         .select(*purchases.columns, "pchc")
     )

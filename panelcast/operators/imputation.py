@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import FACT, OUTLET, PLACE
-from panelcast.functions.numeric import total
+from panelcast.functions.numeric import ROW_NOISE, net_total
 from panelcast.functions.ordering import nulls_last
 from panelcast.functions.text import value_for
 from panelcast.operators.joins import join_null_safe, union_all
@@ -27,13 +27,16 @@ GROWTH_NOISE = 1e-9
 LIMIT_NOISE = 1e-13
 
 
-def outlet_profiles(base: DataFrame, observed: DataFrame, settings: Settings) -> DataFrame:
-    """Twelve base-year months of sales per outlet and place: ``train`` if it still reports, ``test`` if imputed."""
-    months = [
-        total("sales", where=F.col("ym") == ym).alias(name)
-        for ym, name in zip(settings.base_year_months, MONTH_COLUMNS)
-    ]
-    profiles = flag_reporting(base.groupBy(*PROFILE_KEY, "mkt").agg(*months), observed)
+def monthly_profiles(base: DataFrame, settings: Settings) -> DataFrame:
+    """The twelve base-year months of sales of each outlet and place, as columns."""
+    sums = {name: f"sum(IF(ym = '{ym}', sales, 0))" for name, ym in zip(MONTH_COLUMNS, settings.base_year_months)}
+    months = [F.expr(f"IF(abs({summed}) >= {ROW_NOISE}, {summed}, 0) AS {name}") for name, summed in sums.items()]
+    return base.groupBy(*PROFILE_KEY, "mkt").agg(*months)
+
+
+def outlet_profiles(monthly: DataFrame, observed: DataFrame, settings: Settings) -> DataFrame:
+    """The profiles of the outlets that still report (``train``) and of those to impute (``test``)."""
+    profiles = flag_reporting(monthly, observed)
     role = F.when(F.col("reports"), "train").when(F.col("city") == settings.imputed_city, "test")
     return profiles.select("mkt", role.alias("panel_role"), *PROFILE_KEY, *MONTH_COLUMNS).dropna(subset="panel_role")
 
@@ -45,13 +48,13 @@ def outlet_neighbours(profiles: DataFrame, settings: Settings, workspace: Worksp
     vary is ignored. ``profiles`` is scanned several times. For ``slack``, see :func:`nearest_neighbours`.
     """
     is_train = F.col("panel_role") == "train"
-    trained = [F.when(is_train, F.col(name)) for name in MONTH_COLUMNS]
-    spreads = F.array(*[F.when(F.min(month) < F.max(month), F.stddev_samp(month)).otherwise(0.0) for month in trained])
+    trained = [f"IF(panel_role = 'train', {name}, NULL)" for name in MONTH_COLUMNS]
+    spreads = F.array(*[F.expr(f"IF(min({month}) < max({month}), stddev_samp({month}), 0)") for month in trained])
     markets = profiles.groupBy("mkt").agg(F.count_if(~is_train), F.count_if(is_train), spreads).collect()
     sizes = {market: SpaceSize(tests, trains) for market, tests, trains, _ in markets}
     spread = value_for("mkt", {market: F.lit(values) for market, _, _, values in markets}).cast("array<double>")
 
-    scaled = [F.coalesce(F.try_divide(name, F.col("spread")[at]), F.lit(0.0)) for at, name in enumerate(MONTH_COLUMNS)]
+    scaled = [F.expr(f"coalesce(try_divide({name}, spread[{at}]), 0)") for at, name in enumerate(MONTH_COLUMNS)]
     point = [F.col("mkt").alias("space"), nulls_last(*PROFILE_KEY).alias("key"), F.array(*scaled).alias("point")]
     profiles = profiles.withColumn("spread", spread)
     queries, candidates = profiles.where(~is_train).select(point), profiles.where(is_train).select(point)
@@ -80,7 +83,7 @@ def neighbour_growth(
     donors = (
         join_null_safe(sales.where(F.col("qtr").isin(quarters)), labels, ["pack_id"], "left")
         .groupBy(F.col("pchc").alias("knn_pchc"), "mkt", "molecule_desc")
-        .agg(*[total("sales", where=F.col("qtr") == quarter).alias(quarter) for quarter in quarters])
+        .agg(*[net_total("sales", ROW_NOISE, where=F.col("qtr") == quarter).alias(quarter) for quarter in quarters])
     )
     # An outlet with profiles in two districts of a city gives each neighbour the weight of both at that level.
     level = Window.partitionBy(*OUTLET, "province", "city", "knn_level")

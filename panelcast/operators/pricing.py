@@ -43,16 +43,22 @@ def with_overrides(ladder: DataFrame, overrides: DataFrame) -> DataFrame:
     return union_all([ladder, overrides.withColumn("price_level", F.lit(OVERRIDE_LEVEL))])
 
 
-def choose_prices(cells: DataFrame, ladder: DataFrame) -> DataFrame:
-    """Add ``price`` and ``price_level`` to distinct rows that name a pack, period and place.
+def choose_prices(cells: DataFrame, ladder: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Add ``price`` and ``price_level`` to rows that name a pack, period and place.
 
-    Each row asks for its rung at every level at once, so one join and one aggregate do the whole chain of fallbacks.
+    Each row asks for its rung at every level at once, so one join and one aggregate do the whole chain of
+    fallbacks. Rows must be distinct without their ``carried`` columns. Sums belong among those: a task that is run
+    again may round them otherwise, so they are not safe to group by.
     """
     rung = F.struct("price_level", *PRICE_CELL).alias("rung")
     prices = ladder.where(F.isnotnull("price")).select(rung, "price", "price_level")
     wanted = cells.withColumn("rung", F.explode(_rungs({OVERRIDE_LEVEL: OVERRIDE_GRAIN, **PRICE_LEVELS})))
-    found = wanted.join(prices, "rung", "left").groupBy(*cells.columns)
-    return found.agg(F.min_by("price", "price_level").alias("price"), F.min("price_level").alias("price_level"))
+    found = wanted.join(prices, "rung", "left").groupBy(*[name for name in cells.columns if name not in carried])
+    return found.agg(
+        *[F.max(name).alias(name) for name in carried],
+        F.min_by("price", "price_level").alias("price"),
+        F.min("price_level").alias("price_level"),
+    )
 
 
 def derive_units(priced: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def priced_totals(totals: DataFrame, ladder: DataFrame) -> DataFrame:
     """
     cells = totals.groupBy(*PRICE_CELL, "mkt", "panel_all", is_finite("sales").alias("finite"))
     summed = cells.agg(F.sum("sales").alias("sales"), F.sum("row_count").alias("row_count"))
-    return derive_units(choose_prices(summed, ladder)).drop("finite")
+    return derive_units(choose_prices(summed, ladder, carried=["sales", "row_count"])).drop("finite")
 
 
 def price_source_mix(priced: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def _rungs(levels: Mapping[int, Sequence[str]]) -> Column:
     """A row's key at each of ``levels``, with null in the columns that the level doesn't group by."""
 
     def rung(level: int, kept: Sequence[str]) -> Column:
-        grain = [name if name in kept else F.lit(None).cast("string").alias(name) for name in GRAIN]
-        return F.struct(F.lit(level).alias("price_level"), "pack_id", *grain)
+        grain = ", ".join(name if name in kept else f"CAST(NULL AS STRING) AS {name}" for name in GRAIN)
+        return F.expr(f"struct({level} AS price_level, pack_id, {grain})")
 
     return F.array(*[rung(level, kept) for level, kept in levels.items()])

@@ -70,7 +70,7 @@ def price_override_impact(priced: DataFrame, ladder: DataFrame) -> DataFrame:
     """For each manual price in use: the price that the ladder would give, and the units under either."""
     manual = priced.where((F.col("price_level") == pricing.OVERRIDE_LEVEL) & is_finite("sales"))
     cells = manual.groupBy(*pricing.PRICE_CELL, F.col("price").alias("manual_price")).agg(F.sum("sales").alias("sales"))
-    return pricing.choose_prices(cells, ladder).select(
+    return pricing.choose_prices(cells, ladder, carried=["sales"]).select(
         "province",
         "city",
         "qtr",

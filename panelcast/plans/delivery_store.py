@@ -27,17 +27,16 @@ class DeliveryStore:
         self.spark = spark
         self.folder = folder
         self.table = f"{folder}/table"
-        # Exists from the moment that the table is complete, and names the staged rows while a merge is under way.
+        # Names the staged rows while a merge is under way.
         self._pending = f"{folder}/pending"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._pending)
+        return files.exists(self.spark, f"{self.table}/_SUCCESS")
 
     def create(self, history: DataFrame) -> None:
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds a delivery table")
         write_table(_labelled(history, "history").hint("rebalance", "period"), self.table, ["period"])
-        files.write_text(self.spark, self._pending, "")
 
     def read(self) -> DataFrame:
         return self._stored().drop("period")

@@ -90,7 +90,13 @@ class Estimate:
 
     @cached_property
     def market_spellings(self) -> DataFrame:
-        return self.spellings.join(self.market_packs, "pack_id", "left_semi")
+        """The few spellings of the market's packs.
+
+        Those of a large SKU list are saved. Knowing their size, Spark can then broadcast them and drop other
+        markets' lines as it scans the feed, where a join with the whole list would shuffle the raw feed.
+        """
+        spellings = self.spellings.join(self.market_packs, "pack_id", "left_semi")
+        return spellings if self.inputs.is_small("sku_lookup") else self.workspace.save(spellings, "market_spellings")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -128,12 +134,8 @@ class Estimate:
     def market_purchases(
         self, province_feed: DataFrame, city_lines: DataFrame, keep: Sequence[Column] = ()
     ) -> DataFrame:
-        """The purchase lines in scope, repeats included, from the province feed and the parsed city lines.
-
-        The market's few spellings are saved first. Knowing their size, Spark can broadcast them and drop the lines
-        of other markets in the scan, where a join with the whole SKU list would shuffle the raw feed.
-        """
-        province = feeds.province_purchases(province_feed, self.saved("market_spellings"), self.settings, keep)
+        """The purchase lines in scope, repeats included, from the province feed and the parsed city lines."""
+        province = feeds.province_purchases(province_feed, self.market_spellings, self.settings, keep)
         both = province.unionByName(feeds.city_purchases(city_lines, self.settings, keep))
         return feeds.in_scope(both, self.market_packs, self.inputs.rules.target_cities())
 
@@ -149,15 +151,23 @@ class Estimate:
 
     # Imputation
 
+    @cached_property
+    def base_lines(self) -> DataFrame:
+        """The base year's lines. All their packs count for the delivered market, even those that no rule names."""
+        lines = facts.base_year_lines(self.inputs["base_year_feed"], self.settings)
+        return lines.withColumn("mkt", F.lit(self.settings.market))
+
     @cached_property
     def base(self) -> DataFrame:
-        """The base-year fact. All its packs count for the delivered market, even those that no rule names."""
-        base = facts.base_year_fact(self.inputs["base_year_feed"], self.settings)
-        return base.withColumn("mkt", F.lit(self.settings.market))
+        return facts.base_year_fact(self.base_lines)
+
+    @cached_property
+    def monthly_profiles(self) -> DataFrame:
+        return imputation.monthly_profiles(self.base_lines, self.settings)
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return imputation.outlet_profiles(*self.saved_together("base", "observed"), self.settings)
+        return imputation.outlet_profiles(*self.saved_together("monthly_profiles", "observed"), self.settings)
 
     @cached_property
     def neighbours(self) -> DataFrame:
@@ -165,13 +175,13 @@ class Estimate:
 
     @cached_property
     def growth(self) -> DataFrame:
-        observed, base, labels = self.saved_together("observed", "base", "labels")
-        return imputation.neighbour_growth(self.neighbours, observed, base, labels, self.settings)
+        observed, labels, _ = self.saved_together("observed", "labels", "profiles")
+        return imputation.neighbour_growth(self.neighbours, observed, self.base_lines, labels, self.settings)
 
     @cached_property
     def carried(self) -> DataFrame:
         growth = self.growth
-        return imputation.carried_rows(*map(self.saved, ["base", "profiles", "labels"]), growth, self.settings)
+        return imputation.carried_rows(self.base, self.saved("profiles"), self.saved("labels"), growth, self.settings)
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -309,5 +319,5 @@ class MultiMarketEstimate(Estimate):
         return packs if self.only is None else packs.where(F.col("mkt").isin(list(self.only)))
 
     @cached_property
-    def base(self) -> DataFrame:
-        return facts.base_year_fact(self.inputs["base_year_feed"], self.settings).join(self.market_packs, "pack_id")
+    def base_lines(self) -> DataFrame:
+        return facts.base_year_lines(self.inputs["base_year_feed"], self.settings).join(self.market_packs, "pack_id")

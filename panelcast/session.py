@@ -12,6 +12,8 @@ RECOMMENDED = {
     # Split a hot join partition even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judge a Parquet table by its size in memory, not on disk, before broadcasting it.
+    "spark.sql.sources.fileCompressionFactor": "4",
     # A full run compiles several hundred classes, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every expression takes longer than building the expression.

@@ -12,7 +12,7 @@ from panelcast.sources.schemas import SchemaError, check_schema, declared_schema
 from panelcast.workspace import concurrently
 
 TEXT_SEPARATORS = {"csv": ",", "txt": "|"}
-LARGEST_BROADCAST_RULES_BYTES = 4 * 1024 * 1024
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 
 class Inputs:
@@ -42,10 +42,13 @@ class Inputs:
                 return path
         raise SchemaError(f"{table}: no such table in {self.folder}")
 
+    def is_small(self, table: str) -> bool:
+        """Whether the table's files are small enough for any part of it to be broadcast."""
+        return files.size_in_bytes(self.spark, self.path(table)) <= SMALL_TABLE_BYTES
+
     @cached_property
     def rules(self) -> Rules:
-        size = files.size_in_bytes(self.spark, self.path("market_rules"))
-        return Rules(self["market_rules"], small=size <= LARGEST_BROADCAST_RULES_BYTES)
+        return Rules(self["market_rules"], small=self.is_small("market_rules"))
 
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)
@@ -56,4 +59,4 @@ class Inputs:
         stored = self.spark.read.parquet(path)
         schema = declared_schema(table, stored.columns)
         check_schema(table, stored.schema, schema)
-        return stored.select(*schema.names)
+        return stored if stored.columns == schema.names else stored.select(*schema.names)

@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelcast.jobs import sql
@@ -26,15 +27,16 @@ def sql_rows(input_dir: str, name: str) -> list[dict]:
         return connection.sql(sql.statement(name)).to_arrow_table().to_pylist()
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in result.toArrow().to_pylist()]
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    return [tuple(row.values()) for row in _collected(result).to_pylist()]
 
 
-def assert_matches_sql(result: DataFrame, input_dir: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, input_dir: str, statement: str) -> None:
     with connect(input_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_rows(result, [tuple(row.values()) for row in expected.to_pylist()])
+    found = _collected(result)
+    assert found.column_names == expected.column_names
+    assert_rows(rows_of(found), rows_of(expected))
 
 
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
@@ -55,6 +57,10 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: DataFrame | It
     )
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _by_exact_values(rows: Iterable[Sequence]) -> dict[str, list[Sequence]]:
     groups = defaultdict(list)
     for row in rows:

@@ -8,15 +8,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from panelcast import build_session
-from panelcast.plans.estimate import Estimate
-from panelcast.settings import DEFAULTS
 from panelcast.sources.outputs import small_table
 from panelcast.workspace import Limits, Workspace
+from tests.sessions import TINY_LIMITS, sharing_stages
 from tests.tables import roughened_copy, write_inputs
 
-# Limits so low that a few hundred rows take the plans that are meant for very large tables.
-TINY_LIMITS = Limits(broadcast_rows=3, task_rows=40, output_rows=500, cell_rows=8)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -63,29 +59,9 @@ def estimates() -> dict:
 
 
 @pytest.fixture
-def shared_stages(estimates, monkeypatch) -> None:
-    """Let jobs on the same inputs and settings share their saved stages, so that the suite computes each once."""
-    fresh = Estimate.of
-
-    def shared(spark, input_dir, settings=DEFAULTS):
-        key = (input_dir, settings.to_json(), Limits.of(spark))
-        if key not in estimates:
-            estimates[key] = fresh(spark, input_dir, settings)
-        return estimates[key]
-
-    monkeypatch.setattr(Estimate, "of", shared)
-
-
-@pytest.fixture
-def large_plans(spark) -> Iterator[None]:
-    """Make the session treat every table as too large to broadcast or to sort in one task."""
-    options = {f"spark.panelcast.{name}": limit for name, limit in vars(TINY_LIMITS).items()}
-    options |= {"spark.panelcast.task_rows": 200, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    yield
-    for name in options:
-        spark.conf.unset(name)
+def shared_stages(estimates) -> Iterator[None]:
+    with sharing_stages(estimates):
+        yield
 
 
 @pytest.fixture(params=[Limits(), TINY_LIMITS], ids=["simple plan", "spread plan"])

@@ -9,6 +9,7 @@ from panelcast.jobs import sql
 from panelcast.operators import imputation
 from panelcast.settings import DEFAULTS
 from tests.compare import assert_matches_sql, assert_rows, connect, sql_rows
+from tests.sessions import with_large_plans
 from tests.tables import read_rows, write_inputs
 
 
@@ -70,10 +71,10 @@ def test_the_backtest_imputes_as_if_the_city_had_not_reported(spark, rough_dir,
         """).fetchall()
     assert expected
     with_ratios = [(*row, row[3] / row[2] if row[2] else None) for row in expected]
-    assert_rows(jobs.imputation_backtest(spark, rough_dir), with_ratios)
+    assert_rows(jobs.imputation_backtest(with_large_plans(spark), rough_dir), with_ratios)
 
 
-def test_approximate_neighbours_are_nearly_the_exact_ones(spark, rough_dir, shared_stages, large_plans):
+def test_approximate_neighbours_are_nearly_the_exact_ones(spark, rough_dir, shared_stages):
     def distances(rows):
         per_profile = defaultdict(list)
         for row in sorted(rows, key=lambda row: row["knn_level"]):
@@ -81,7 +82,7 @@ def test_approximate_neighbours_are_nearly_the_exact_ones(spark, rough_dir, shar
         return per_profile
 
     exact = distances(sql_rows(rough_dir, "outlet_neighbours"))
-    found = distances(jobs.approx_outlet_neighbours(spark, rough_dir).collect())
+    found = distances(jobs.approx_outlet_neighbours(with_large_plans(spark), rough_dir).collect())
     assert {key: len(three) for key, three in found.items()} == dict.fromkeys(exact, 3)
     assert sum(d <= exact[key][-1] + 1e-9 for key, three in found.items() for d in three) >= 0.9 * 3 * len(exact)
     assert sum(map(sum, found.values())) <= 1.05 * sum(map(sum, exact.values()))

@@ -1,26 +1,49 @@
-"""Every job with an exact result against its restatement in SQL."""
+"""Every job with an exact result against its restatement in SQL, and every job on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from panelcast.jobs import JOBS, sql
 from tests.compare import assert_matches_sql
-
-pytestmark = pytest.mark.usefixtures("shared_stages")
+from tests.sessions import sharing_stages, with_large_plans
 
 EXACT_JOBS = [name for name in JOBS if name in sql.names()]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, estimates, data_dir, rough_dir, empty_dir):
+    """Start the jobs of all selected tests, a few at a time: on such small tables, one job leaves most cores idle."""
+    arguments = {
+        test_on_supplied_tables: (spark, data_dir),
+        test_on_corrupted_tables_with_the_plans_for_large_data: (with_large_plans(spark), rough_dir),
+        test_on_empty_tables: (spark, empty_dir),
+    }
+
+    def run(test):
+        return JOBS[test.callspec.params["name"]](*arguments[test.function]).toArrow()
+
+    with sharing_stages(estimates), ThreadPoolExecutor(4) as pool:
+        yield {test: pool.submit(run, test) for test in request.session.items if test.function in arguments}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, results):
+    return results[request.node].result()
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_supplied_tables(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql.statement(name))
+def test_on_supplied_tables(result, data_dir, name):
+    assert_matches_sql(result, data_dir, sql.statement(name))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_corrupted_tables_with_the_plans_for_large_data(spark, rough_dir, large_plans, name):
-    assert_matches_sql(JOBS[name](spark, rough_dir), rough_dir, sql.statement(name))
+def test_on_corrupted_tables_with_the_plans_for_large_data(result, rough_dir, name):
+    assert_matches_sql(result, rough_dir, sql.statement(name))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(result, name):
     always_present = {"quarterly_run": 10, "projection_totals_check": 1, "approx_growth_cutoffs": 3}
-    assert len(JOBS[name](spark, empty_dir).collect()) == always_present.get(name, 0)
+    assert result.num_rows == always_present.get(name, 0)

@@ -9,6 +9,7 @@ from panelcast.operators.bootstrap import slope_intervals
 from panelcast.operators.outliers import trim_outliers
 from panelcast.plans.estimate import Estimate
 from tests.compare import assert_rows, connect, rows_of, sql_rows
+from tests.sessions import with_large_plans
 from tests.tables import read_rows, write_inputs
 
 FRAME = "pchc string, province string, city string, est_income double, mkt string, seg int, panel_all int, panel int"
@@ -100,7 +101,7 @@ def test_each_scenario_changes_one_thing(spark, rough_dir, shared_stages):
         sums += projected_in_sql(rough_dir, f"'{name}', city, qtr, sum(sales)", **change)
     base = {row[1:3]: row[3] for row in sums if row[0] == "base" and math.isfinite(row[3])}
     expected = [(*row, row[3] / base[row[1:3]] if row[1:3] in base else None) for row in sums]
-    assert_rows(jobs.projection_scenarios(spark, rough_dir), expected)
+    assert_rows(jobs.projection_scenarios(with_large_plans(spark), rough_dir), expected)
 
 
 def test_bootstrap_intervals_agree_with_the_standard_errors(spark, data_dir, shared_stages):
@@ -158,4 +159,4 @@ def test_outlier_trimming(spark, rough_dir, shared_stages):
     for seg, outlets in incomes.items():
         ratios = [math.log(sales[code] / statistics.fmean(values)) for code, values in outlets.items()]
         expected += [(seg, *row) for row in zip(outlets, ratios, trimmed(ratios))]
-    assert_rows(fit_checks.outlier_trimming(spark, rough_dir), expected)
+    assert_rows(fit_checks.outlier_trimming(with_large_plans(spark), rough_dir), expected)
