@@ -2,7 +2,8 @@
 
 Each statistic is defined on the grid of all panel rows, quarters and packs, with zero sales where nothing was
 bought. Only :func:`panel_sales_grid` builds that grid. The others read the rows that sold, and add the zeros'
-share from the segment's totals.
+share from the segment's totals. Those totals are broadcast: there is one row per segment, and the segments are
+those that the rules and the settings name.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import FIT, OUTLET, SEGMENT
 from panelcast.functions.numeric import is_finite, ratio
 from panelcast.operators.joins import fan_out, join_null_safe
-from panelcast.operators.projection import panel_outlets
+from panelcast.operators.projection import panel_outlets, panel_rows
 from panelcast.operators.ranking import running_totals
 from panelcast.workspace import Workspace
 
@@ -31,7 +32,7 @@ def grid_cells(combined: DataFrame) -> DataFrame:
 
 def panel_sales_grid(sales: DataFrame, frame: DataFrame, cells: DataFrame, workspace: Workspace) -> DataFrame:
     """The modelling table itself, for tools that need the zeros spelled out."""
-    panel = frame.where(F.col("panel") == 1).select(*OUTLET, "seg", "est_income")
+    panel = panel_rows(frame).select(*OUTLET, "seg", "est_income")
     grid = fan_out(panel, cells, ["mkt"], ["pchc", "est_income"], workspace)
     filled = join_null_safe(grid, sales, [*OUTLET, "qtr", "pack_id"], "left")
     return filled.select(*panel.columns, "qtr", "pack_id", F.coalesce("sales", F.lit(0.0)).alias("sales"))
@@ -40,7 +41,7 @@ def panel_sales_grid(sales: DataFrame, frame: DataFrame, cells: DataFrame, works
 def segment_incomes(frame: DataFrame) -> DataFrame:
     """The number of panel rows in each segment, and the moments of their incomes."""
     income = F.col("est_income")
-    segments = frame.where(F.col("panel") == 1).groupBy(*SEGMENT)
+    segments = panel_rows(frame).groupBy(*SEGMENT)
     return segments.agg(
         F.count("*").alias("panel_rows"),
         F.sum(income).alias("income"),
@@ -70,16 +71,15 @@ def slope_standard_errors(sales: DataFrame, frame: DataFrame, cells: DataFrame)
 
 def segment_regression(sales: DataFrame, frame: DataFrame, cells: DataFrame) -> DataFrame:
     """Least squares of sales on income with a free intercept, as a test of the ratio estimator's zero intercept."""
-    incomes = F.broadcast(segment_incomes(frame))
-    centred = F.col("est_income") - F.col("income") / F.col("panel_rows")
-    panel = join_null_safe(panel_outlets(frame), incomes, SEGMENT).select(*OUTLET, "seg", "copies", centred.alias("x"))
+    means = panel_rows(frame).groupBy(*SEGMENT).agg(F.avg("est_income").alias("mean_income"))
+    panel = join_null_safe(panel_outlets(frame), F.broadcast(means), SEGMENT)
     # var_pop is stable but takes no weights, so rows of equal weight are summarised first and then pooled.
     parts = sales.join(panel, OUTLET).groupBy(*FIT, "copies")
     parts = parts.agg(
         F.sum("copies").alias("rows"),
         F.avg("sales").alias("mean"),
         F.var_pop("sales").alias("variance"),
-        F.sum(F.expr("copies * sales * x")).alias("covariation"),
+        F.sum(F.expr("sales * (income - copies * mean_income)")).alias("covariation"),
         F.min("sales").alias("lowest"),
         F.max("sales").alias("highest"),
     )
@@ -113,15 +113,16 @@ def segment_rank_correlation(sales: DataFrame, frame: DataFrame, cells: DataFram
     Predictions rank like incomes, so those are ranked once per segment. All rows without sales share one rank,
     and since centred ranks sum to zero, their part in the covariance follows from the rows that sold.
     """
-    panel = panel_outlets(frame)
-    incomes = panel.groupBy(*SEGMENT, "est_income").agg(F.sum("copies").alias("ties"))
+    panel = panel_rows(frame)
+    incomes = panel.groupBy(*SEGMENT, "est_income").agg(F.count("*").alias("ties"))
     incomes = running_totals(incomes, SEGMENT, ["est_income"], ["ties"], workspace)
     incomes = incomes.select(*SEGMENT, "est_income", "ties", _centred_rank().alias("x"))
     income_spreads = incomes.groupBy(*SEGMENT).agg(F.sum(F.expr("ties * x * x")).alias("x_spread"))
 
-    ranked_panel = join_null_safe(panel, incomes.drop("ties"), ["est_income", *SEGMENT])
-    levels = sales.join(ranked_panel, OUTLET).groupBy(*FIT, F.round("sales", TIE_DECIMALS).alias("level"))
-    levels = levels.agg(F.sum("copies").alias("ties"), F.sum(F.expr("copies * x")).alias("x")).where("level > 0")
+    outlets = join_null_safe(panel, incomes, ["est_income", *SEGMENT]).groupBy(*OUTLET, "seg")
+    outlets = outlets.agg(F.count("*").alias("copies"), F.sum("x").alias("x"))
+    levels = sales.join(outlets, OUTLET).groupBy(*FIT, F.round("sales", TIE_DECIMALS).alias("level"))
+    levels = levels.agg(F.sum("copies").alias("ties"), F.sum("x").alias("x")).where("level > 0")
     levels = running_totals(levels, FIT, ["level"], ["ties"], workspace).withColumn("y", _centred_rank())
     selling = levels.groupBy(*FIT).agg(
         F.sum("ties").cast("double").alias("sold"),
@@ -146,12 +147,10 @@ def projection_backtest(sales: DataFrame, frame: DataFrame, workspace: Workspace
 
     The left-out slope is the segment's totals less the outlet's own part, so no outlet is paired with another.
     """
-    panel = frame.where(F.col("panel") == 1).groupBy(*OUTLET, "seg")
-    panel = panel.agg(F.count("*").alias("rows"), F.sum("est_income").alias("income"))
     actual = workspace.save(sales.groupBy(*OUTLET, "qtr").agg(F.sum("sales").alias("actual_sales")), "actual")
-    quarters = fan_out(panel, actual.select("mkt", "qtr").distinct(), ["mkt"], ["pchc"], workspace)
+    quarters = fan_out(panel_outlets(frame), actual.select("mkt", "qtr").distinct(), ["mkt"], ["pchc"], workspace)
     outlets = join_null_safe(quarters, actual, [*OUTLET, "qtr"], "left").fillna(0.0, "actual_sales")
-    own_sales = F.col("rows") * F.col("actual_sales")
+    own_sales = F.col("copies") * F.col("actual_sales")
     segments = outlets.groupBy(*SEGMENT, "qtr").agg(
         F.sum(own_sales).alias("all_sales"),
         F.sum("income").alias("all_income"),
@@ -160,7 +159,7 @@ def projection_backtest(sales: DataFrame, frame: DataFrame, workspace: Workspace
 
     other_income = F.col("all_income") - F.col("income")
     slope = F.try_divide(F.col("all_sales") - own_sales, other_income)
-    predicted = F.greatest(slope * F.col("income") / F.col("rows") + 0.0, F.lit(0.0))
+    predicted = F.greatest(slope * F.col("income") / F.col("copies") + 0.0, F.lit(0.0))
     predicted = F.when(F.abs(other_income) > CANCELLATION_NOISE * F.col("largest"), predicted)
     return (
         join_null_safe(outlets, segments, [*SEGMENT, "qtr"])
@@ -175,14 +174,13 @@ def _ratio_fits(sales: DataFrame, frame: DataFrame, cells: DataFrame) -> DataFra
         F.sum("copies").alias("selling_rows"),
         F.sum(F.expr("copies * sales")).alias("sales"),
         F.sum(F.expr("copies * sales * sales")).alias("sales_squares"),
-        F.sum(F.expr("copies * sales * est_income")).alias("cross_products"),
+        F.sum(F.expr("sales * income")).alias("cross_products"),
     )
     return _for_all_fits(selling, frame, cells).withColumn("slope", ratio("sales", "income"))
 
 
 def _for_all_fits(selling: DataFrame, frame: DataFrame, cells: DataFrame) -> DataFrame:
     """Sums over the rows that sold, as 0 for the fits without any, beside the segment's income moments."""
-    # One row per segment, and the segments are those that the rules and the settings name.
     fits = cells.join(F.broadcast(segment_incomes(frame)), "mkt")
     return join_null_safe(fits, selling, FIT, "left").fillna(0, [name for name in selling.columns if name not in FIT])
 

@@ -47,6 +47,16 @@ def molecule_labels(pack_molecules: DataFrame) -> DataFrame:
     return names.groupBy("pack_id").agg(F.array_join(runs["run"], "+").alias("molecule_desc"))
 
 
+def label_keys(labels: DataFrame) -> DataFrame:
+    """The labels as numbers, for steps that only group by them and shouldn't carry long texts on every row."""
+    return labels.withColumn("molecule_desc", F.xxhash64("molecule_desc"))
+
+
+def of_packs(lookup: DataFrame, packs: DataFrame) -> DataFrame:
+    """The rows of a lookup whose code, padded or not, is a ``pack_id`` of ``packs``."""
+    return lookup.join(packs.select(F.col("pack_id").alias("used")), pack_code("pack_id") == F.col("used"), "left_semi")
+
+
 def pack_values(pack_reference: DataFrame, column: str) -> DataFrame:
     """The distinct pairs of a padded code and one other column of the pack code list."""
     coded = pack_reference.where(F.isnotnull("pack_id"))

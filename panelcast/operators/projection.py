@@ -27,14 +27,22 @@ def outlet_sales(combined: DataFrame) -> DataFrame:
     return combined.groupBy(*OUTLET, "qtr", "pack_id", "imputed").agg(F.sum("sales").alias("sales"))
 
 
+def panel_rows(frame: DataFrame) -> DataFrame:
+    return frame.where(F.col("panel") == 1)
+
+
 def panel_outlets(frame: DataFrame) -> DataFrame:
-    """The outlets of the fit, per segment and income. ``copies`` counts their frame rows, each of which weighs in."""
-    return frame.where(F.col("panel") == 1).groupBy(*OUTLET, "seg", "est_income").agg(F.count("*").alias("copies"))
+    """The outlets of the fit per segment, with the number (``copies``) and summed ``income`` of their frame rows.
+
+    Every frame row weighs in, but an outlet's sales are joined only once, however often it is listed.
+    """
+    outlets = panel_rows(frame).groupBy(*OUTLET, "seg")
+    return outlets.agg(F.count("*").alias("copies"), F.sum("est_income").alias("income"))
 
 
 def selling_slopes(sales: DataFrame, frame: DataFrame, by: Sequence[str] = tuple(FIT)) -> DataFrame:
     """Sales per unit of panel income for each quarter, pack and segment in which the panel bought anything."""
-    incomes = frame.where(F.col("panel") == 1).groupBy(*SEGMENT).agg(F.sum("est_income").alias("income"))
+    incomes = panel_rows(frame).groupBy(*SEGMENT).agg(F.sum("est_income").alias("income"))
     sold = sales.join(panel_outlets(frame), OUTLET).groupBy(*by).agg(F.sum(F.expr("sales * copies")).alias("sales"))
     return join_null_safe(sold, incomes, SEGMENT).select(*by, ratio("sales", "income").alias("slope"))
 

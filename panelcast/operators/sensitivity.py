@@ -42,10 +42,8 @@ def outlet_influence(sales: DataFrame, frame: DataFrame) -> DataFrame:
 
     ``slope_change`` is relative: -0.2 means that the segment's predictions would be a fifth lower.
     """
-    panel = frame.where(F.col("panel") == 1).groupBy(*OUTLET, "seg")
-    panel = panel.agg(F.count("*").alias("rows"), F.sum("est_income").alias("income"))
-    outlets = panel.join(sales.groupBy(*OUTLET).agg(F.sum("sales").alias("bought")), OUTLET)
-    outlets = outlets.withColumn("sales", F.col("rows") * F.col("bought"))
+    bought = sales.groupBy(*OUTLET).agg(F.sum("sales").alias("bought"))
+    outlets = projection.panel_outlets(frame).join(bought, OUTLET).withColumn("sales", F.expr("copies * bought"))
     # One row per segment.
     segments = outlets.groupBy(*SEGMENT).agg(*[F.sum(name).alias(f"all_{name}") for name in ("sales", "income")])
     shares = [F.try_divide(name, f"all_{name}").alias(f"{name}_share") for name in ("sales", "income")]

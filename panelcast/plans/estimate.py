@@ -53,6 +53,7 @@ class Estimate:
         return Outputs(str(output_dir) if output_dir else self.workspace.new_path("output"))
 
     def saved(self, stage: str) -> DataFrame:
+        """The named stage as a stored table. Whoever asks first computes it; others wait and read the same table."""
         with self._locks.setdefault(stage, Lock()):
             if stage not in self._saved:
                 self.use(stage, self.workspace.save(getattr(self, stage), stage))
@@ -103,12 +104,12 @@ class Estimate:
         return products.molecule_labels(self.inputs["pack_molecules"])
 
     @cached_property
-    def master(self) -> DataFrame:
-        return products.product_master(self.inputs["market_audit"], self.inputs["pack_reference"])
+    def label_keys(self) -> DataFrame:
+        return products.label_keys(self.labels)
 
     @cached_property
-    def catalogue(self) -> DataFrame:
-        return products.product_catalogue(self.master, self.inputs["pack_reference"])
+    def master(self) -> DataFrame:
+        return products.product_master(self.inputs["market_audit"], self.inputs["pack_reference"])
 
     # Read-in
 
@@ -173,15 +174,14 @@ class Estimate:
     def neighbours(self) -> DataFrame:
         return imputation.outlet_neighbours(self.saved("profiles"), self.settings, self.workspace)
 
-    @cached_property
-    def growth(self) -> DataFrame:
-        observed, labels, _ = self.saved_together("observed", "labels", "profiles")
-        return imputation.neighbour_growth(self.neighbours, observed, self.base_lines, labels, self.settings)
+    def growth(self, labels: DataFrame) -> DataFrame:
+        neighbours = self.neighbours
+        return imputation.neighbour_growth(neighbours, self.saved("observed"), self.base_lines, labels, self.settings)
 
     @cached_property
     def carried(self) -> DataFrame:
-        growth = self.growth
-        return imputation.carried_rows(self.base, self.saved("profiles"), self.saved("labels"), growth, self.settings)
+        profiles, labels = self.saved_together("profiles", "label_keys")
+        return imputation.carried_rows(self.base, profiles, labels, self.growth(labels), self.settings)
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -262,12 +262,20 @@ class Estimate:
 
     # Delivery
 
+    def product_lists(self) -> list[DataFrame]:
+        """The audit and the pack code list, cut down to the few packs with sales before anything is joined."""
+        ladder = self.saved("ladder")
+        return [products.of_packs(self.inputs[table], ladder) for table in ("market_audit", "pack_reference")]
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        audit, pack_list = self.product_lists()
+        return products.product_catalogue(products.product_master(audit, pack_list), pack_list)
+
     @cached_property
     def adjusted(self) -> DataFrame:
-        """Outlet-level rows ready to deliver. Only the part of the catalogue that they need is joined to them."""
-        catalogue, totals, _ = self.saved_together("catalogue", "priced_totals", "slopes")
-        in_use = catalogue.join(totals, "pack_id", "left_semi")
-        return delivery.adjusted_rows(self.priced, self.workspace.save(in_use, "catalogue"), self.settings)
+        catalogue, *_ = self.saved_together("catalogue", "priced_totals", "slopes")
+        return delivery.adjusted_rows(self.priced, catalogue, self.settings)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -283,8 +291,8 @@ class Estimate:
 
     @cached_property
     def rates(self) -> DataFrame:
-        priced = self.saved("priced_totals")
-        return review.projection_rates(self.saved("observed"), self.combined, priced, self.master)
+        priced, master = self.priced_totals, products.product_master(*self.product_lists())
+        return review.projection_rates(self.saved("observed"), self.combined, priced, master)
 
     @cached_property
     def price_matrix(self) -> DataFrame:

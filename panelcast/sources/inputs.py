@@ -59,4 +59,4 @@ class Inputs:
         stored = self.spark.read.parquet(path)
         schema = declared_schema(table, stored.columns)
         check_schema(table, stored.schema, schema)
-        return stored if stored.columns == schema.names else stored.select(*schema.names)
+        return stored.selectExpr(*[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema])

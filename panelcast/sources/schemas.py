@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql.types import (
     DataType,
     DoubleType,
+    FractionalType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -20,6 +22,9 @@ from panelcast.columns import DELIVERY_LABELS, FIGURES, PLACE, SPELLING
 
 TEXT, INT, LONG, DOUBLE, INSTANT = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
 
+# The stored types that each declared type accepts. A number is never taken for text, since it has lost its zeros.
+READABLE_AS = {TEXT: StringType, INT: IntegralType, LONG: IntegralType, DOUBLE: FractionalType, INSTANT: TimestampType}
+
 # The audit has one column per quarter and measure, such as y2020q1_unit, and gains two with every new quarter.
 AUDIT_FIGURE = re.compile(r"y(?P<year>[0-9]{4})q(?P<quarter>[1-4])_(?P<measure>unit|renminbi)", re.IGNORECASE)
 AUDIT_DESCRIPTION = [
@@ -91,7 +96,7 @@ def check_schema(table: str, stored: StructType, declared: StructType) -> None:
     for column in declared:
         if column.name not in types:
             problems.append(f"column {column.name} is missing")
-        elif types[column.name] != column.dataType:
+        elif not isinstance(types[column.name], READABLE_AS[column.dataType]):
             found, expected = types[column.name].simpleString(), column.dataType.simpleString()
             problems.append(f"column {column.name} is {found}, expected {expected}")
     if problems:

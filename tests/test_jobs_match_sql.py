@@ -1,8 +1,11 @@
 """Every job with an exact result against its restatement in SQL, and every job on empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from panelcast.jobs import JOBS, sql
 from tests.compare import assert_matches_sql
@@ -12,7 +15,25 @@ EXACT_JOBS = [name for name in JOBS if name in sql.names()]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, estimates, data_dir, rough_dir, empty_dir):
+def plans():
+    """The physical plans of everything that is written or collected while this module's tests run."""
+    recorded = []
+
+    def recording(action, rows_of):
+        def record_and_act(subject, *args, **kwargs):
+            recorded.append(rows_of(subject)._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *args, **kwargs)
+
+        return record_and_act
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+        patched.setattr(DataFrame, "toArrow", recording(DataFrame.toArrow, lambda rows: rows))
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, estimates, plans, data_dir, rough_dir, empty_dir):
     """Start the jobs of all selected tests, a few at a time: on such small tables, one job leaves most cores idle."""
     arguments = {
         test_on_supplied_tables: (spark, data_dir),
@@ -47,3 +68,12 @@ def test_on_corrupted_tables_with_the_plans_for_large_data(result, rough_dir, na
 def test_on_empty_tables(result, name):
     always_present = {"quarterly_run": 10, "projection_totals_check": 1, "approx_growth_cutoffs": 3}
     assert result.num_rows == always_present.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    ["CartesianProduct|NestedLoopJoin", r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", "BatchEvalPython"],
+    ids=["all pairs", "window over a whole table", "row-at-a-time Python"],
+)
+def test_no_job_above_had_a_step_that_cannot_scale(plans, pattern):
+    assert [plan[:300] for plan in plans if re.search(pattern, plan)] == []

@@ -48,6 +48,14 @@ def test_a_bad_input_is_named_with_all_its_faults(spark, table, tmp_path):
         Inputs(spark, tmp_path).check("sku_lookup")
 
 
+def test_numbers_of_another_width_and_extra_columns_are_accepted(spark, table, tmp_path):
+    stored = table("note string, molecule_desc string, molecule_id smallint, pack_id string", ("x", "A", 7, "012"))
+    stored.write.parquet(f"{tmp_path}/pack_molecules.parquet")
+    read = Inputs(spark, tmp_path)["pack_molecules"]
+    assert read.schema == INPUT_SCHEMAS["pack_molecules"]
+    assert_rows(read, [("012", 7, "A")])
+
+
 def test_repeated_and_unfinished_batches_do_no_harm(spark, table, tmp_path):
     stored = BatchTable(spark, str(tmp_path), "x int")
     assert stored.read().isEmpty()
