@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def start_of_next_month(ym: int) -> datetime:
+    year, month = divmod(ym, 100)
+    return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
+
+
 def month_end(ym: Column) -> Column:
     """The last day of a month given as a number such as 202001, or null if there is no such month."""
     valid = ym.between(100_000, 999_999) & (ym % 100).between(1, 12)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import FACT, STANDARD_LINE
-from panelcast.functions.periods import utc_month
+from panelcast.functions.periods import start_of_next_month, utc_month
 from panelcast.functions.text import pack_code
 from panelcast.operators import feeds, products
 from panelcast.operators.joins import union_all
@@ -41,23 +41,22 @@ def observed_fact_incremental(
 ) -> DataFrame:
     """Apply each month's arrivals to a stored observed fact, and show how every load revised every month.
 
-    A load is all rows received in one UTC month. Loads that the store under ``stores/observed_fact`` already has
-    are skipped, so give ``last_load`` (such as 202006) to leave out a month that is still receiving uploads.
+    A load is all rows received in one UTC month. The job goes on after the last load that the store under
+    ``stores/observed_fact`` has, so give ``last_load`` (such as 202006) to leave out a month that is not over yet.
     """
     estimate = Estimate.of(spark, input_dir, settings)
     store = FactStore(spark, estimate.outputs(output_dir).path("stores", "observed_fact"), settings)
     load = utc_month("received_at")
-    is_pending = ~load.isin(store.applied_loads()) & (F.lit(True) if last_load is None else load <= last_load)
-    province, city = (estimate.inputs[feed].where(is_pending) for feed in ("province_feed", "city_feed_lines"))
+    province, city = estimate.inputs["province_feed"], estimate.inputs["city_feed_lines"]
+    if applied := store.applied_loads():
+        # A plain comparison reaches the scan, which then skips the files of earlier loads.
+        is_later = F.col("received_at") >= start_of_next_month(applied[-1])
+        province, city = province.where(is_later), city.where(is_later)
+    arrivals = union_all(feed.select(load.alias("load")) for feed in (province, city)).distinct()
+    months, codes = concurrently(spark, arrivals.collect, partial(estimate.saved, "codes"))
 
     purchases = estimate.market_purchases(province, feeds.parse_city_lines(city), keep=[load.alias("load")])
-    purchases, loads, codes = concurrently(
-        spark,
-        partial(estimate.workspace.save, purchases, "pending_loads", partition_by=["load"]),
-        union_all(feed.select(load.alias("load")) for feed in (province, city)).distinct().collect,
-        partial(estimate.saved, "codes"),
-    )
-    store.apply({number: purchases.where(F.col("load") == number).drop("load") for (number,) in loads}, codes)
+    store.apply(purchases, [month for (month,) in months if last_load is None or month <= last_load], codes)
     return store.revisions()
 
 

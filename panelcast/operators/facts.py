@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ from panelcast.operators.feeds import attach_outlets
 from panelcast.settings import Settings
 
 
-def located_totals(purchases: DataFrame, codes: DataFrame) -> DataFrame:
+def located_totals(purchases: DataFrame, codes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Monthly totals per outlet, reported place and pack, with the number of ``lines``. Unknown senders drop out.
 
     The lines are summed per sender before the lookup and per outlet after it. So neither a sender with a large
     share of all lines nor a code with a large share of all names has more rows than any other from here on.
     """
-    cell = ["pack_id", *PERIOD, *PLACE, "mkt"]
+    cell = ["pack_id", *PERIOD, *PLACE, "mkt", *by]
     sums = [F.sum(name).alias(name) for name in ("units", "sales")]
     senders = purchases.groupBy("hospital", *cell, "feed").agg(*sums, F.count("*").alias("lines"))
     located = attach_outlets(senders, codes).where(F.isnotnull("pchc"))

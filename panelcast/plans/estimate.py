@@ -97,7 +97,9 @@ class Estimate:
         markets' lines as it scans the feed, where a join with the whole list would shuffle the raw feed.
         """
         spellings = self.spellings.join(self.market_packs, "pack_id", "left_semi")
-        return spellings if self.inputs.is_small("sku_lookup") else self.workspace.save(spellings, "market_spellings")
+        if self.inputs.is_small("sku_lookup"):
+            return F.broadcast(spellings)
+        return self.workspace.save(spellings, "market_spellings")
 
     @cached_property
     def labels(self) -> DataFrame:

@@ -93,13 +93,19 @@ def test_loads_revise_the_stored_fact_and_survive_a_stop(spark, late_uploads, tm
     read_in.observed_fact_incremental(spark, late_uploads, tmp_path, last_load=202004)
     assert_rows(store.read().select("ym", "district", "sales"), [("202002", "南区", 10.0)])
 
-    def stop(*_):
-        raise InterruptedError
+    write = KeyedTable.write
+
+    def stop(table, rows, load):
+        """Fail after the load has reached the sums, but not the places."""
+        if table.folder.endswith("places"):
+            raise InterruptedError
+        return write(table, rows, load)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(KeyedTable, "write", stop)
         read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
     assert store.applied_loads() == [202002, 202003, 202004]
+    assert_rows(store.read().select("ym", "district", "sales"), [("202002", "南区", 10.0)])
 
     for _ in range(2):
         revisions = read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
