@@ -46,8 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:27} {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:27} {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

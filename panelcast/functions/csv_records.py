@@ -18,5 +18,6 @@ def split_record(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """The text of a well-formed field."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

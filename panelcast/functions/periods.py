@@ -24,6 +24,7 @@ def quarter_of(ym: Column | str) -> Column:
 
 
 def is_quarter(label: Column | str) -> Column:
+    """Whether a label is exactly four digits, Q, and 1 to 4."""
     return as_column(label).rlike(r"\A[0-9]{4}Q[1-4]\z")
 
 
@@ -33,6 +34,7 @@ def quarter_index(label: Column | str) -> Column:
 
 
 def shift_quarter(label: str, quarters: int) -> str:
+    """The label of the quarter that lies ``quarters`` after another, or before it if negative."""
     year, quarter = divmod(int(label[:4]) * 4 + int(label[5]) - 1 + quarters, 4)
     return f"{year}Q{quarter + 1}"
 
@@ -49,6 +51,7 @@ def utc_month(instant: Column | str) -> Column:
 
 
 def start_of_next_month(ym: int) -> datetime:
+    """The UTC instant at which a month such as 202001 ends."""
     year, month = divmod(ym, 100)
     return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
 

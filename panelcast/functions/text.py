@@ -24,6 +24,7 @@ def pack_code(code: Column | str) -> Column:
 
 
 def province_name(province: Column | str) -> Column:
+    """A province without its administrative marks."""
     for mark in PROVINCE_MARKS:
         province = F.replace(province, F.lit(mark))
     return province
@@ -36,6 +37,7 @@ def city_name(city: Column | str, capital: str | None = None) -> Column:
 
 
 def without_owner_tag(description: Column | str) -> Column:
+    """An audit's product description without the letters at its end that name the owner."""
     return F.left(description, F.length(description) - OWNER_TAG_LENGTH)
 
 

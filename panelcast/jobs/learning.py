@@ -81,7 +81,8 @@ def projection_model_search(
     """Learn the segments, factors and outliers with which the base-year panel best reproduces the delivered totals.
 
     Returns one row per proposed rule; an outlier's ``rule_value`` is its deviation. The rules are saved as
-    ``models/projection_rules``, and every candidate's errors as ``review/projection_candidates``.
+    ``models/projection_rules``, and in ``models/proposed_inputs`` as two tables that can replace those of the input
+    folder. Every candidate's errors go to ``review/projection_candidates``.
     """
     estimate = Estimate.of(spark, input_dir, settings)
     inputs, outputs = estimate.inputs, estimate.outputs(output_dir)
@@ -94,8 +95,11 @@ def projection_model_search(
         settings,
         estimate.workspace,
     )
-    return concurrently(
+    proposal = outputs.model(found.proposal, "projection_rules")
+    replacements = projection_search.proposed_inputs(proposal, inputs["market_rules"], settings)
+    concurrently(
         spark,
-        partial(outputs.model, found.proposal, "projection_rules"),
         partial(outputs.review, found.scores, "projection_candidates"),
-    )[0]
+        *[partial(outputs.model, rows, f"proposed_inputs/{table}.parquet") for table, rows in replacements.items()],
+    )
+    return proposal

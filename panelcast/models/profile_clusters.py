@@ -43,6 +43,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 0) -> DataF
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
+    """Each cluster's mean shape and size."""
     mean = F.array(*[F.avg(F.col("shape")[month]) for month in range(12)])
     return clustered.groupBy("cluster_no").agg(mean.alias("mean_shape"), F.count("*").alias("outlets"))
 

@@ -87,6 +87,25 @@ def search_projection_model(
     return SearchResult(scores, proposal.select(columns))
 
 
+def proposed_inputs(proposal: DataFrame, rules: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+    """The ``market_rules`` and ``outlet_outliers`` tables with which a run would use the proposal.
+
+    All segment rules and the market's factors are replaced; the other rules stay as they are.
+    """
+    kind = F.col("kind")
+    replaced = (kind == "segment") | ((kind == "factor") & F.col("mkt").eqNullSafe(settings.market))
+    last_number = rules.agg(F.max("rule_no")).first()[0] or 0
+    # There is one rule per area or segment, so a single task can number them.
+    number = F.row_number().over(Window.partitionBy("mkt").orderBy(kind.desc(), *PLACE, "seg")).cast("long")
+    learned = proposal.where(kind != "outlier").withColumn("rule_no", number + last_number)
+    learned = learned.withColumn("mkt", F.when(kind == "factor", F.col("mkt")))
+    outliers = proposal.where(kind == "outlier").select("pchc", F.lit("search").alias("list_name"), "mkt")
+    return {
+        "market_rules": union_all([rules.where(~replaced), learned]).select(*rules.columns),
+        "outlet_outliers": outliers.distinct(),
+    }
+
+
 def _scored_outlets(
     sold: DataFrame, covariates: DataFrame, register: DataFrame, settings: Settings, workspace: Workspace
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A spelling is compared with the listed ones under several views: all fields after cleaning, a maker's name cut
 short, and each field left out in turn. Listed spellings vote for their pack within each view's key, so matching is
 an aggregate and an equi-join, and never a pairing of spellings. How far a view can be trusted is learned from the
-list itself, by predicting each listed spelling from the others.
+list itself.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import SPELLING
+from panelcast.functions.numeric import total
 from panelcast.operators.products import NO_BRAND
 from panelcast.workspace import Workspace, concurrently
 
@@ -28,7 +29,7 @@ def propose_packs(
 ) -> DataFrame:
     """Add ``proposed_pack_id`` and ``score`` to distinct spellings, or nulls where nothing fits well enough.
 
-    The score is the view's learned precision times the pack's share of the votes. A pack whose spelling
+    The score is the view's learned reliability times the pack's share of the votes. A pack whose spelling
     contradicts one field is proposed only with at least ``least_score``.
     """
     queries, examples = concurrently(
@@ -43,21 +44,28 @@ def propose_packs(
     matches = _under_views(queries).unionByName(short_makers).join(votes, ["key", "view"], "left")
     # A cut name says less than a whole one, so it is credited with no more than leaving the maker out.
     judged_as = F.when(F.col("view") == SHORT_MAKER, f"without_{MAKER}").otherwise(F.col("view"))
-    scored = matches.join(F.broadcast(view_precision(votes)), judged_as == F.col("judged_view"), "left")
+    scored = matches.join(F.broadcast(view_reliability(votes)), judged_as == F.col("judged_view"), "left")
 
-    score = F.col("precision") * F.col("top_votes") / F.col("votes")
     tier = F.array_position(F.lit(CONSISTENT_VIEWS[::-1]), F.col("view"))
+    score = F.when(tier > 0, F.col("uniqueness")).otherwise(F.col("precision")) * F.col("top_votes") / F.col("votes")
     proposal = F.struct(tier, score.alias("score"), F.col("pack_id").alias("proposed_pack_id"))
     best = F.max(F.when(score >= F.when(tier > 0, 0.0).otherwise(least_score), proposal))
     return scored.groupBy(*SPELLING).agg(best.alias("best")).select(*SPELLING, "best.proposed_pack_id", "best.score")
 
 
-def view_precision(votes: DataFrame) -> DataFrame:
-    """Per view: when all other spellings under a listed one's key agree on a pack, how often it is the right one."""
+def view_reliability(votes: DataFrame) -> DataFrame:
+    """Two smoothed rates per view.
+
+    ``uniqueness`` is how often a listed spelling's key leads to one pack only; it judges a match that contradicts
+    nothing. ``precision`` is how often the other spellings under its key, where they agree, name its own pack; it
+    judges a match with a spelling that differs.
+    """
     packs, top = F.col("packs"), F.col("top_votes")
-    hits = F.sum(F.when((packs == 1) & (top > 1), top).otherwise(0))
-    misses = F.sum(F.when(packs == 2, F.col("lone_packs")).otherwise(0))
-    return votes.groupBy(F.col("view").alias("judged_view")).agg(((hits + 1) / (hits + misses + 2)).alias("precision"))
+    hits, misses = total(top, where=(packs == 1) & (top > 1)), total("lone_packs", where=packs == 2)
+    return votes.groupBy(F.col("view").alias("judged_view")).agg(
+        ((total(top, where=packs == 1) + 1) / (F.sum("votes") + 2)).alias("uniqueness"),
+        ((hits + 1) / (hits + misses + 2)).alias("precision"),
+    )
 
 
 def _cleaned(rows: DataFrame) -> DataFrame:

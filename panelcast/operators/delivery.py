@@ -16,10 +16,12 @@ DELIVERED_DECIMALS = {"sales": 2, "units": 0, "dosage_units": 0}
 
 
 def non_panel_multiplier(settings: Settings) -> Column:
+    """The manual correction of a row, for cities whose predictions are known to be off."""
     return F.when(F.col("panel_all") == 0, value_for("city", settings.non_panel_multipliers, 1.0)).otherwise(1.0)
 
 
 def product_multiplier(settings: Settings) -> Column:
+    """The manual correction of a row, for products whose sales in a city the panel is known to misstate."""
     by_city = {city: value_for("prod_desc_cn", named, 1.0) for city, named in settings.product_multipliers.items()}
     return value_for("city", by_city, 1.0)
 

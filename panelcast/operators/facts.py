@@ -67,4 +67,5 @@ def base_year_fact(lines: DataFrame) -> DataFrame:
 
 
 def net_measures() -> list[Column]:
+    """Aggregates: units and sales, exactly 0 where purchases and returns cancel."""
     return [net_total(name, ROW_NOISE).alias(name) for name in ("units", "sales")]

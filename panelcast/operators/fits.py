@@ -18,8 +18,9 @@ from panelcast.operators.projection import panel_outlets, panel_rows
 from panelcast.operators.ranking import running_totals
 from panelcast.workspace import Workspace
 
-# Sales that agree to this many decimals tie; a relative error below this is rounding in the sums of squares.
+# Sales that agree to this many decimals tie.
 TIE_DECIMALS = 6
+# Relative sizes below which a standard error, or a total less one of its parts, is only rounding.
 SMALLEST_RELATIVE_ERROR = 1e-6
 CANCELLATION_NOISE = 1e-14
 

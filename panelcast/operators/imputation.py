@@ -50,6 +50,7 @@ def outlet_neighbours(profiles: DataFrame, settings: Settings, workspace: Worksp
     is_train = F.col("panel_role") == "train"
     trained = [f"IF(panel_role = 'train', {name}, NULL)" for name in MONTH_COLUMNS]
     spreads = F.array(*[F.expr(f"IF(min({month}) < max({month}), stddev_samp({month}), 0)") for month in trained])
+    # One row per market: the sizes decide how the search is laid out.
     markets = profiles.groupBy("mkt").agg(F.count_if(~is_train), F.count_if(is_train), spreads).collect()
     sizes = {market: SpaceSize(tests, trains) for market, tests, trains, _ in markets}
     spread = value_for("mkt", {market: F.lit(values) for market, _, _, values in markets}).cast("array<double>")
@@ -101,6 +102,7 @@ def neighbour_growth(
 
 
 def plausible_growth(after: Column, before: Column, settings: Settings) -> Column:
+    """``after / before``, or 1 where that is undefined or outside the plausible range."""
     lowest, highest = settings.plausible_growth
     growth = F.try_divide(after, before)
     return F.when(growth.between(lowest * (1 - LIMIT_NOISE), highest * (1 + LIMIT_NOISE)), growth).otherwise(1.0)

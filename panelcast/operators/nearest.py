@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -39,6 +39,8 @@ ROUNDING_MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class SpaceSize:
+    """The number of points on either side of one space."""
+
     queries: int
     candidates: int
 
@@ -71,16 +73,15 @@ def nearest_neighbours(
     candidates = workspace.save(_first_of_identical(candidates, k), "candidates")
     trees = _grow_trees(candidates, block)
 
-    def in_cells(points: DataFrame, reach: Column | None = None) -> DataFrame:
+    def in_cells(points: DataFrame, reach: float | None = None) -> DataFrame:
         schema = StructType([*points.schema, StructField("cell", LongType())])
-        points = points if reach is None else points.withColumn("reach", reach)
-        return workspace.save(points.mapInArrow(partial(_assign_cells, trees=trees), schema), "cells")
+        return workspace.save(points.mapInArrow(partial(_assign_cells, trees=trees, reach=reach), schema), "cells")
 
     placed, at_home = concurrently(workspace.spark, partial(in_cells, candidates), partial(in_cells, queries))
     kth_at_home = _search_cells(at_home, placed, k, block).where(F.col("rank") == k).select("space", "key", "distance")
     bounded = queries.join(kth_at_home, ["space", "key"], "left")
     bounded = bounded.withColumn("radius", F.least("radius", "distance")).drop("distance")
-    return _search_cells(in_cells(bounded, F.col("radius") / (1 + slack)), placed, k, block)
+    return _search_cells(in_cells(bounded, reach=1 / (1 + slack)), placed, k, block)
 
 
 @dataclass(frozen=True)
@@ -148,19 +149,21 @@ def _grow_trees(candidates: DataFrame, cell_rows: int) -> dict[str, CellTree]:
     return trees
 
 
-def _assign_cells(batches: Iterator[pa.RecordBatch], trees: Mapping[str, CellTree]) -> Iterator[pa.RecordBatch]:
+def _assign_cells(
+    batches: Iterator[pa.RecordBatch], trees: Mapping[str, CellTree], reach: float | None
+) -> Iterator[pa.RecordBatch]:
+    """Add each point's own ``cell``, or with ``reach``, repeat it for every cell within that part of its radius."""
     for batch in batches:
-        reaching = "reach" in batch.schema.names
         spaces, points = batch["space"].to_numpy(zero_copy_only=False), _matrix(batch["point"])
-        reach = batch["reach"].to_numpy() if reaching else None
-        kept = batch.drop_columns(["reach"] if reaching else [])
+        radii = None if reach is None else reach * batch["radius"].to_numpy()
         for space in set(spaces):
-            members, tree = np.flatnonzero(spaces == space), trees.get(space)
-            for step in np.array_split(members, math.ceil(len(members) / QUERIES_PER_STEP) if reaching else 1):
+            members = np.flatnonzero(spaces == space)
+            for step in np.array_split(members, math.ceil(len(members) / QUERIES_PER_STEP)):
+                # A space so small that the sample missed it is one cell.
                 rows, cells = np.arange(len(step)), np.zeros(len(step), dtype=np.int64)
-                if tree is not None:
-                    rows, cells = tree.cells(points[step], reach[step] if reaching else None)
-                yield kept.take(step[rows]).append_column("cell", pa.array(cells))
+                if space in trees:
+                    rows, cells = trees[space].cells(points[step], None if radii is None else radii[step])
+                yield batch.take(step[rows]).append_column("cell", pa.array(cells))
 
 
 def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block: int) -> DataFrame:
@@ -176,7 +179,7 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block: int)
 def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Compare each part of a cell's queries with each part of its candidates, and keep every query's best k."""
 
-    def blocks(points: DataFrame, side: str, other: str, *values: str):
+    def blocks(points: DataFrame, side: str, other: str, *values: str) -> GroupedData:
         numbered = points.select(
             "space",
             "cell",

@@ -62,6 +62,7 @@ def choose_prices(cells: DataFrame, ladder: DataFrame, carried: Sequence[str] =
 
 
 def derive_units(priced: DataFrame) -> DataFrame:
+    """Add ``units``: unknown without a price, infinite at a price of zero, and zero at an infinite one."""
     return priced.withColumn("units", ratio("sales", "price"))
 
 

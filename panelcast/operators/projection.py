@@ -28,6 +28,7 @@ def outlet_sales(combined: DataFrame) -> DataFrame:
 
 
 def panel_rows(frame: DataFrame) -> DataFrame:
+    """The frame rows that enter the fit."""
     return frame.where(F.col("panel") == 1)
 
 

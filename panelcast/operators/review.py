@@ -30,6 +30,7 @@ def projection_rates(observed: DataFrame, combined: DataFrame, priced: DataFrame
 
 
 def whole_price() -> Column:
+    """A delivered row's unit price, rounded half to even so that small differences don't count as two prices."""
     return F.bround(ratio("sales", "units"))
 
 

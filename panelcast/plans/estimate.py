@@ -28,12 +28,20 @@ from panelcast.sources.inputs import Inputs
 from panelcast.sources.outputs import Outputs
 from panelcast.workspace import Workspace, concurrently
 
+# The inputs behind each group of stages. They are checked before the first of those stages starts.
+READ_IN = ("province_feed", "city_feed_lines", "outlet_register", "sku_lookup", "market_rules")
+IMPUTATION = (*READ_IN, "base_year_feed", "pack_molecules")
+PROJECTION = (*IMPUTATION, "outlet_covariates", "outlet_outliers")
+SUMMARY = (*PROJECTION, "pack_reference", "market_audit")
+EVERYTHING = (*SUMMARY, "delivery_history")
+
 
 class Estimate:
     """One run's view of every stage. A stage is built when first asked for, from the stages that it needs.
 
-    Stages are plain, lazy DataFrames. :meth:`saved` computes a stage once, into the workspace, for the steps that
-    would otherwise repeat its work. Nothing is kept from one ``Estimate`` to the next.
+    A stage is a lazy DataFrame, but building it can start Spark jobs: :meth:`saved` computes an earlier stage once,
+    into the workspace, where several steps would otherwise repeat its work. Nothing is kept from one ``Estimate``
+    to the next.
     """
 
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS, workspace: Workspace | None = None) -> None:
@@ -144,7 +152,7 @@ class Estimate:
 
     @cached_property
     def located(self) -> DataFrame:
-        self.inputs.check("province_feed", "city_feed_lines", "outlet_register", "sku_lookup", "market_rules")
+        self.inputs.check(*READ_IN)
         purchases = self.market_purchases(self.inputs["province_feed"], self.parsed_city_lines)
         return facts.located_totals(feeds.drop_repeats(purchases, self.settings), self.codes)
 
@@ -182,6 +190,7 @@ class Estimate:
 
     @cached_property
     def carried(self) -> DataFrame:
+        self.inputs.check(*IMPUTATION)
         profiles, labels = self.saved_together("profiles", "label_keys")
         return imputation.carried_rows(self.base, profiles, labels, self.growth(labels), self.settings)
 
@@ -221,6 +230,7 @@ class Estimate:
 
     def sales_and_frame(self, *also: str) -> list[DataFrame]:
         """The two saved tables that every fit starts from, followed by the stages named in ``also``."""
+        self.inputs.check(*PROJECTION)
         return self.saved_together("sales", "frame", *also)
 
     @cached_property
@@ -281,13 +291,14 @@ class Estimate:
 
     @cached_property
     def summary(self) -> DataFrame:
+        self.inputs.check(*SUMMARY)
         adjusted = delivery.adjusted_rows(*self.saved_together("priced_totals", "catalogue"), self.settings)
         return delivery.market_summary(adjusted, self.settings)
 
     @cached_property
     def delivery(self) -> DataFrame:
-        history = self.inputs["delivery_history"]
-        return delivery.market_delivery(self.saved("summary"), history, self.settings)
+        self.inputs.check(*EVERYTHING)
+        return delivery.market_delivery(self.saved("summary"), self.inputs["delivery_history"], self.settings)
 
     # Review
 

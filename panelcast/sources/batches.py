@@ -52,6 +52,7 @@ class KeyedTable(BatchTable):
     """A table with one row per key. A batch writes only the rows that it adds or changes, and the latest one wins.
 
     Every so often a batch is written as a full snapshot, so that reading never has to merge a long run of batches.
+    The batches before it are kept as history, and are no longer read for the current rows.
     """
 
     def __init__(

@@ -54,7 +54,10 @@ class Inputs:
         path = self.path(table)
         separator = TEXT_SEPARATORS.get(path.rpartition(".")[2])
         if separator:
-            schema = declared_schema(table, delimited.header_names(self.spark, path, separator))
+            header = delimited.header_names(self.spark, path, separator)
+            schema = declared_schema(table, header)
+            if header != schema.names:
+                raise SchemaError(f"{table}: the header is {header}, expected {schema.names}")
             return delimited.read_delimited(self.spark, path, schema, separator)
         stored = self.spark.read.parquet(path)
         schema = declared_schema(table, stored.columns)

@@ -153,3 +153,8 @@ def test_the_model_search_finds_planted_segments_outliers_and_factors(spark, tmp
     assert_rows(proposal.where("kind = 'factor'").select("seg", "rule_value"), [(1, 0.8), (2, 0.8)])
     assert_rows(proposal.where("kind = 'outlier'").select("pchc"), [("a20",)])
     assert spark.read.parquet(f"{tmp_path}/review/projection_candidates").count() == 24
+
+    proposed = Inputs(spark, f"{tmp_path}/models/proposed_inputs")
+    assert_rows(proposed.rules.factors(), [("CA", 1, 0.8), ("CA", 2, 0.8)])
+    assert_rows(proposed["outlet_outliers"], [("a20", "search", "CA")])
+    assert proposed.rules.segments().count() == proposed.rules.target_cities().count() == 4
