@@ -51,8 +51,8 @@ def trim_blanks(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def value_for(key: Column | str, values: Mapping[str, object], default: object = None) -> Column:
-    """Look ``key`` up in a handful of settings. A null or unlisted key gives ``default``."""
+def value_for(key: Column | str, values: Mapping, default: object = None) -> Column:
+    """Look ``key`` up in a handful of values. A null or unlisted key gives ``default``."""
     result = F.lit(default)
     for name, value in values.items():
         result = F.when(as_column(key) == name, value).otherwise(result)

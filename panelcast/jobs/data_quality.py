@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import OUTLET, SEGMENT
-from panelcast.operators import components, feed_quality, frame, name_matching, panel, products, sketches
+from panelcast.operators import components, feed_quality, feeds, frame, name_matching, panel, products, sketches
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS, Settings
 
@@ -23,7 +23,8 @@ def feed_loss_funnel(spark: SparkSession, input_dir: str, settings: Settings = D
     """Account for the rows and sales that read-in keeps or drops, by feed and reason."""
     estimate = Estimate.of(spark, input_dir, settings)
     base_feed, cities = estimate.inputs["base_year_feed"], estimate.inputs.rules.target_cities()
-    return feed_quality.feed_loss_funnel(estimate.purchases, estimate.codes, base_feed, estimate.market_packs, cities)
+    purchases = feeds.drop_repeats(estimate.purchases, settings)
+    return feed_quality.feed_loss_funnel(purchases, estimate.codes, base_feed, estimate.market_packs, cities)
 
 
 def feed_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,14 +34,16 @@ def feed_repeats(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def unmapped_outlets(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The outlet names in the feeds that find no code, with the sales lost, so that the register can be completed."""
-    return _unmapped(Estimate.of(spark, input_dir, settings))
+    estimate = Estimate.of(spark, input_dir, settings)
+    senders = estimate.workspace.save(feed_quality.unmapped_senders(estimate.purchases, estimate.codes), "senders")
+    return feed_quality.unmapped_outlets(estimate.purchases, senders, estimate.market_packs, settings)
 
 
 def outlet_name_candidates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Propose codes for unmapped names that are at most one typing slip from a listed name in the same city."""
     estimate = Estimate.of(spark, input_dir, settings)
     name_map = estimate.saved("name_map")
-    return name_matching.name_candidates(_unmapped(estimate), name_map)
+    return name_matching.name_candidates(feed_quality.unmapped_senders(estimate.purchases, estimate.codes), name_map)
 
 
 def unresolved_skus(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,7 +91,3 @@ def reporting_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEF
 def approx_pack_reach(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate how many panel outlets buy each pack, to show how many outlets each figure rests on."""
     return sketches.pack_reach(Estimate.of(spark, input_dir, settings).observed)
-
-
-def _unmapped(estimate: Estimate) -> DataFrame:
-    return feed_quality.unmapped_outlets(estimate.purchases, estimate.codes, estimate.market_packs)

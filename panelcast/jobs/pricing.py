@@ -40,4 +40,5 @@ def approx_price_quantiles(spark: SparkSession, input_dir: str, settings: Settin
     """The spread of purchase-line prices per pack, province and quarter, as a robust check on average prices."""
     estimate = Estimate.of(spark, input_dir, settings)
     hot_senders = feeds.frequent_senders(estimate.inputs["province_feed"])
-    return sketches.price_quantiles(feeds.attach_outlets(estimate.purchases, estimate.codes, hot_senders))
+    purchases = feeds.drop_repeats(estimate.purchases, settings)
+    return sketches.price_quantiles(feeds.attach_outlets(purchases, estimate.codes, hot_senders))

@@ -16,6 +16,7 @@ from panelcast.plans.estimate import Estimate
 from panelcast.plans.fact_store import FactStore
 from panelcast.plans.quarterly import quarantine_city_lines
 from panelcast.settings import DEFAULTS, Settings
+from panelcast.sources.inputs import Inputs
 from panelcast.workspace import concurrently
 
 
@@ -70,14 +71,16 @@ def city_feed_parse(spark: SparkSession, input_dir: str, output_dir: str | None
 def city_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The city feed in the common layout: period labels, padded pack codes, no repeats, outlet codes by name."""
     estimate = Estimate.of(spark, input_dir, settings)
-    return feeds.attach_outlets(estimate.city_purchases, estimate.codes).select(*STANDARD_LINE)
+    purchases = feeds.drop_repeats(estimate.city_purchases, settings)
+    return feeds.attach_outlets(purchases, estimate.codes).select(*STANDARD_LINE)
 
 
 def province_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The province feed in the common layout: products resolved to packs, clean places, no repeats, outlet codes."""
     estimate = Estimate.of(spark, input_dir, settings)
     hot_senders = feeds.frequent_senders(estimate.inputs["province_feed"])
-    return feeds.attach_outlets(estimate.province_purchases, estimate.codes, hot_senders).select(*STANDARD_LINE)
+    purchases = feeds.drop_repeats(estimate.province_purchases, settings)
+    return feeds.attach_outlets(purchases, estimate.codes, hot_senders).select(*STANDARD_LINE)
 
 
 def outlet_name_map(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,12 +95,12 @@ def product_master(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def pack_reference_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the pack code list, typically pipe-delimited ``pack_reference.txt``, with padded codes and no repeats."""
-    return products.distinct_packs(Estimate.of(spark, input_dir).inputs["pack_reference"])
+    return products.distinct_packs(Inputs(spark, input_dir)["pack_reference"])
 
 
 def molecule_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each pack one label that lists its molecules in order, such as ``A+B``."""
-    return Estimate.of(spark, input_dir).labels
+    return products.molecule_labels(Inputs(spark, input_dir)["pack_molecules"])
 
 
 def market_pack_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import TOTAL_NOISE, total
+from panelcast.functions.text import value_for
 from panelcast.settings import Settings
 
 MOST_ITERATIONS = 50
@@ -49,20 +50,26 @@ def cluster_means(clustered: DataFrame) -> DataFrame:
 
 
 def with_distances(clustered: DataFrame, means: DataFrame) -> DataFrame:
-    """Each outlet's distance to the mean of its cluster. ``means`` has one row per cluster."""
-    distance = _distance(F.col("mean_shape")).alias("distance")
-    return clustered.join(F.broadcast(means), "cluster_no").select("pchc", "year_sales", "cluster_no", distance)
+    """Each outlet's distance to the mean of its cluster."""
+    distance = value_for("cluster_no", _distances(means)).cast("double")
+    return clustered.select("pchc", "year_sales", "cluster_no", distance.alias("distance"))
 
 
 def assign_clusters(shapes: DataFrame, means: DataFrame) -> DataFrame:
     """Put new outlets into the cluster whose saved mean is nearest."""
     options = [
-        F.struct(_distance(F.lit(row.mean_shape)).alias("distance"), F.lit(row.cluster_no).alias("cluster_no"))
-        for row in means.collect()
+        F.struct(distance.alias("distance"), F.lit(number).alias("cluster_no"))
+        for number, distance in _distances(means).items()
     ]
     nearest = shapes.withColumn("nearest", F.array_min(F.array(*options)))
     return nearest.select("pchc", "year_sales", "nearest.cluster_no", "nearest.distance")
 
 
-def _distance(mean: Column) -> Column:
-    return F.sqrt(sum((F.col("shape")[month] - mean[month]) ** 2 for month in range(12)))
+def _distances(means: DataFrame) -> dict[int, Column]:
+    """For each of the few clusters, the distance from a row's ``shape`` to its mean."""
+
+    def distance_to(mean: list[float]) -> Column:
+        squares = F.zip_with("shape", F.lit(mean), lambda own, usual: (own - usual) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda summed, square: summed + square))
+
+    return {row.cluster_no: distance_to(row.mean_shape) for row in means.collect()}

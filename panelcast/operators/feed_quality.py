@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from panelcast.columns import OUTLET, PLACE, SPELLING
 from panelcast.functions.numeric import total
 from panelcast.operators.facts import settle_places
-from panelcast.operators.feeds import attach_outlets
-from panelcast.operators.joins import join_null_safe, union_all
+from panelcast.operators.feeds import attach_outlets, drop_repeats
+from panelcast.operators.joins import join_null_safe, likely_matches, union_all
+from panelcast.settings import Settings
+
+SENDER = ["feed", *PLACE, "hospital"]
 
 
 def province_defects() -> dict[str, Column]:
@@ -91,26 +94,25 @@ def feed_loss_funnel(
     return rows.groupBy("feed", "fate").agg(F.sum("row_count").alias("row_count"), *sums)
 
 
-def unmapped_outlets(purchases: DataFrame, codes: DataFrame, market_packs: DataFrame) -> DataFrame:
-    """The senders whose name and place find no outlet code, with the sales that are lost with them."""
-    flagged = _flag_listed(purchases, market_packs, "pack_id", "in_market")
-    months = flagged.groupBy("feed", *PLACE, "hospital", "ym").agg(
-        F.count("*").alias("lines"),
-        F.sum("sales").alias("sales"),
-        total("sales", where=F.col("in_market")).alias("in_market"),
-    )
-    return (
-        attach_outlets(months, codes)
-        .where(F.isnull("pchc"))
-        .groupBy("feed", *PLACE, "hospital")
-        .agg(
-            F.sum("lines").alias("row_count"),
-            F.min("ym").alias("first_ym"),
-            F.max("ym").alias("last_ym"),
-            total("sales").alias("sales"),
-            total("in_market").alias("market_sales"),
-        )
+def unmapped_senders(purchases: DataFrame, codes: DataFrame) -> DataFrame:
+    """The distinct senders whose name and place find no outlet code."""
+    return attach_outlets(purchases.select(*SENDER).distinct(), codes).where(F.isnull("pchc")).drop("pchc")
+
+
+def unmapped_outlets(
+    purchases: DataFrame, senders: DataFrame, market_packs: DataFrame, settings: Settings
+) -> DataFrame:
+    """The lines and sales that are lost with ``senders``. Few other lines are shuffled to drop the repeats."""
+    lost = drop_repeats(likely_matches(purchases, senders, SENDER), settings)
+    per_sender = _flag_listed(lost, market_packs, "pack_id", "in_market").groupBy(*SENDER)
+    totals = per_sender.agg(
+        F.count("*").alias("row_count"),
+        F.min("ym").alias("first_ym"),
+        F.max("ym").alias("last_ym"),
+        total("sales").alias("sales"),
+        total("sales", where=F.col("in_market")).alias("market_sales"),
     )
+    return join_null_safe(totals, senders, SENDER)
 
 
 def unresolved_skus(feed: DataFrame, spellings: DataFrame) -> DataFrame:

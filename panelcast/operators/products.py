@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import SPELLING
 from panelcast.functions.numeric import total
 from panelcast.functions.text import pack_code, trim_end, without_owner_tag
-from panelcast.operators.joins import union_all
+from panelcast.operators.joins import likely_matches, union_all
 from panelcast.sources.schemas import AUDIT_DESCRIPTION
 
 # What the feeds write for a product without a brand, and what a label shows for a molecule without a name.
@@ -47,6 +47,11 @@ def molecule_labels(pack_molecules: DataFrame) -> DataFrame:
     return names.groupBy("pack_id").agg(F.array_join(runs["run"], "+").alias("molecule_desc"))
 
 
+def molecules_of(pack_molecules: DataFrame, packs: DataFrame) -> DataFrame:
+    """The molecule rows of all ``packs``, and of few others."""
+    return likely_matches(pack_molecules.withColumn("pack_id", pack_code("pack_id")), packs, ["pack_id"])
+
+
 def label_keys(labels: DataFrame) -> DataFrame:
     """The labels as numbers, for steps that only group by them and shouldn't carry long texts on every row."""
     return labels.withColumn("molecule_desc", F.xxhash64("molecule_desc"))

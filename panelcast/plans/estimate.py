@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.columns import SPELLING
 from panelcast.operators import (
     delivery,
     facts,
@@ -22,7 +23,7 @@ from panelcast.operators import (
     projection,
     review,
 )
-from panelcast.operators.joins import for_each_market
+from panelcast.operators.joins import for_each_market, likely_matches
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.outputs import Outputs
@@ -111,7 +112,9 @@ class Estimate:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return products.molecule_labels(self.inputs["pack_molecules"])
+        """The molecule labels that the facts need. They are few, so once saved they reach a fact without a shuffle."""
+        in_use = self.base_lines.select("pack_id").union(self.market_packs.select("pack_id"))
+        return products.molecule_labels(products.molecules_of(self.inputs["pack_molecules"], in_use))
 
     @cached_property
     def label_keys(self) -> DataFrame:
@@ -129,17 +132,20 @@ class Estimate:
 
     @cached_property
     def city_purchases(self) -> DataFrame:
-        """The city feed's lines of all markets, without repeats."""
-        return feeds.drop_repeats(feeds.city_purchases(self.parsed_city_lines, self.settings), self.settings)
+        return feeds.city_purchases(self.parsed_city_lines, self.settings)
 
     @cached_property
     def province_purchases(self) -> DataFrame:
-        """The province feed's lines of all markets and cities, without repeats."""
-        purchases = feeds.province_purchases(self.inputs["province_feed"], self.spellings, self.settings)
-        return feeds.drop_repeats(purchases, self.settings)
+        """A large SKU list is first cut down to the spellings that the feed uses, so that it can be broadcast."""
+        feed, spellings = self.inputs["province_feed"], self.spellings
+        if not self.inputs.is_small("sku_lookup"):
+            spellings = self.workspace.save(likely_matches(spellings, feed, SPELLING), "used_spellings")
+        return feeds.province_purchases(feed, spellings, self.settings)
 
     @cached_property
     def purchases(self) -> DataFrame:
+        """The lines of both feeds, of all markets and cities, repeats included."""
+        self.inputs.check("province_feed", "city_feed_lines", "outlet_register", "sku_lookup")
         return self.province_purchases.unionByName(self.city_purchases)
 
     def market_purchases(

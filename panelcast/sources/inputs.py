@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources import delimited, files
 from panelcast.sources.rules import Rules
 from panelcast.sources.schemas import SchemaError, check_schema, declared_schema
-from panelcast.workspace import concurrently
+from panelcast.workspace import Limits, concurrently
 
 TEXT_SEPARATORS = {"csv": ",", "txt": "|"}
-SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 
 class Inputs:
@@ -44,7 +43,7 @@ class Inputs:
 
     def is_small(self, table: str) -> bool:
         """Whether the table's files are small enough for any part of it to be broadcast."""
-        return files.size_in_bytes(self.spark, self.path(table)) <= SMALL_TABLE_BYTES
+        return files.size_in_bytes(self.spark, self.path(table)) <= Limits.of(self.spark).broadcast_bytes
 
     @cached_property
     def rules(self) -> Rules:

@@ -18,13 +18,14 @@ from panelcast.sources.outputs import write_table
 
 @dataclass(frozen=True)
 class Limits:
-    """Row counts at which an operator changes from its simple plan to the one that spreads the work.
+    """Sizes at which an operator changes from its simple plan to the one that spreads the work.
 
     They never change a result. Each can be set on the session as ``spark.panelcast.<name>``.
     """
 
-    # The most rows of a counted table that are sent to every executor.
+    # The most rows of a counted table, and the most bytes of an input's files, that are sent to every executor.
     broadcast_rows: int = 500_000
+    broadcast_bytes: int = 4 * 1024 * 1024
     # The most rows of one group that a task may sort or hold.
     task_rows: int = 250_000
     # The rows that one task should produce in a join that multiplies its input.

@@ -15,7 +15,7 @@ from panelcast.workspace import Limits
 
 # Limits so low that a few hundred rows take the plans that are meant for very large tables.
 TINY_LIMITS = Limits(broadcast_rows=3, task_rows=40, output_rows=500, cell_rows=8)
-LOW_LIMITS = Limits(broadcast_rows=3, task_rows=200, output_rows=20_000, cell_rows=8)
+LOW_LIMITS = Limits(broadcast_rows=3, broadcast_bytes=0, task_rows=200, output_rows=20_000, cell_rows=8)
 
 
 @cache
