@@ -106,6 +106,9 @@ def test_loads_revise_the_stored_fact_and_survive_a_stop(spark, late_uploads, tm
         read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
     assert store.applied_loads() == [202002, 202003, 202004]
     assert_rows(store.read().select("ym", "district", "sales"), [("202002", "南区", 10.0)])
+    for out_of_turn in (202001, 202007):
+        with pytest.raises(ValueError, match="applied"):
+            store.apply(spark.range(0), [out_of_turn], spark.range(0))
 
     for _ in range(2):
         revisions = read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
