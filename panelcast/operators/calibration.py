@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import TOTAL_NOISE
-from panelcast.operators.joins import likely_matches
+from panelcast.operators.joins import join_skewed, likely_matches
 from panelcast.operators.review import audit_quarters
 from panelcast.workspace import Workspace
 
@@ -40,8 +40,8 @@ def rake(cells: DataFrame, workspace: Workspace, passes: int = 20) -> DataFrame:
     large = cells.groupBy(*TABLE).count().where(F.col("count") > workspace.limits.task_rows)
     if large.isEmpty():
         return _rake_in_tasks(cells, passes)
-    small_tables = _rake_in_tasks(cells.join(large, TABLE, "left_anti"), passes)
-    return small_tables.unionByName(_rake_across_tasks(cells.join(large, TABLE, "left_semi"), passes, workspace))
+    in_small, in_large = (join_skewed(cells, large, TABLE, how) for how in ("left_anti", "left_semi"))
+    return _rake_in_tasks(in_small, passes).unionByName(_rake_across_tasks(in_large, passes, workspace))
 
 
 def _rake_in_tasks(cells: DataFrame, passes: int) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
+from panelcast.operators.joins import join_skewed
 from panelcast.operators.outlets import listed_names
 from panelcast.workspace import Workspace
 
@@ -29,17 +30,14 @@ def outlet_code_clusters(register: DataFrame, base_feed: DataFrame, workspace: W
     names = listed_names(register).dropna(subset=PLACE).select("hospital", *PLACE, "pchc")
     # Linking each code to the smallest one of its name connects a name's codes without pairing them all.
     smallest = names.groupBy("hospital", *PLACE).agg(F.min("pchc").alias("pchc_v2"))
-    links = codings.union(names.join(smallest, ["hospital", *PLACE]).select("pchc", "pchc_v2"))
+    links = codings.union(join_skewed(names, smallest, ["hospital", *PLACE]).select("pchc", "pchc_v2"))
 
     roots = connected_components(links, workspace).toDF("pchc", "root")
     sizes = roots.groupBy(F.col("root").alias("cluster_pchc")).agg(F.count("*").alias("others"))
     codes = register.select("pchc").union(codings.select(F.explode(F.array("pchc", "pchc_v2")))).dropna().distinct()
-    return (
-        codes.join(roots, "pchc", "left")
-        .withColumn("cluster_pchc", F.coalesce("root", "pchc"))
-        .join(sizes, "cluster_pchc", "left")
-        .select("pchc", "cluster_pchc", (F.coalesce("others", F.lit(0)) + 1).alias("cluster_size"))
-    )
+    clustered = codes.join(roots, "pchc", "left").select("pchc", F.coalesce("root", "pchc").alias("cluster_pchc"))
+    size = (F.coalesce("others", F.lit(0)) + 1).alias("cluster_size")
+    return join_skewed(clustered, sizes, ["cluster_pchc"], "left").select(*clustered.columns, size)
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
@@ -51,7 +49,7 @@ def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
     while links.count() > workspace.limits.task_rows:
         if _are_stars(links):
             return links
-        links = workspace.save(_small_star(workspace.save(_large_star(links), "links")), "links")
+        links = workspace.save(small_star(workspace.save(large_star(links), "links")), "links")
     # What is left was counted and is small, so one task ends it sooner than further passes would.
     return workspace.save(links.groupBy(F.lit("all")).applyInPandas(_roots, links.schema), "roots")
 
@@ -62,17 +60,16 @@ def _downward(links: DataFrame) -> DataFrame:
     return proper.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent")).distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of itself and its neighbours."""
-    lowest = links.groupBy(F.col("node").alias("hub")).agg(F.min("parent").alias("lowest"))
-    moved = links.join(lowest, F.col("parent") == F.col("hub"), "left")
-    return _downward(moved.select("node", F.coalesce("lowest", "parent")))
+    lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
+    return _downward(join_skewed(links, lowest, ["parent"], "left").select("node", F.coalesce("lowest", "parent")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return _downward(links.join(lowest, "node").select("parent", "lowest").union(lowest))
+    return _downward(join_skewed(links, lowest, ["node"]).select("parent", "lowest").union(lowest))
 
 
 def _are_stars(links: DataFrame) -> bool:

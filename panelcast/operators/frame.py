@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import OUTLET, PLACE
 from panelcast.functions.numeric import total
 from panelcast.functions.text import value_for
-from panelcast.operators.joins import join_null_safe, union_all
+from panelcast.operators.joins import join_null_safe, join_skewed, union_all
 from panelcast.operators.outlets import flag_reporting, is_fully_known
 from panelcast.settings import Settings
 
@@ -36,7 +36,7 @@ def projection_frame(
 ) -> DataFrame:
     """The covariate rows (with ``mkt``) of the target cities. ``panel_all`` marks those with sales and an income."""
     known = directory.select(*OUTLET, F.when(is_fully_known(), F.col("district")).alias("district"), "has_sales")
-    outlets = covariates.join(cities, "city", "left_semi").join(known, OUTLET, "left")
+    outlets = join_skewed(covariates.join(cities, "city", "left_semi"), known, OUTLET, "left")
     in_panel = F.col("has_sales").eqNullSafe(True) & F.isnotnull("est_income")
     return assign_segments(outlets, segments, settings).select(
         "pchc", *PLACE, "est_income", "mkt", "seg", in_panel.cast("int").alias("panel_all")
@@ -52,7 +52,7 @@ def exclude_outliers(frame: DataFrame, outliers: DataFrame) -> DataFrame:
     by_hand = outliers.where(is_manual).select("pchc").distinct().withColumn("by_hand", F.lit(True))
     by_model = outliers.where(~is_manual).select(*OUTLET, F.lit(True).alias("by_model"))
     panel = F.when(F.coalesce("by_hand", "by_model"), 0).otherwise(F.col("panel_all"))
-    marked = frame.join(by_model, OUTLET, "left").join(by_hand, "pchc", "left")
+    marked = join_skewed(join_skewed(frame, by_model, OUTLET, "left"), by_hand, ["pchc"], "left")
     return marked.select(*frame.columns, panel.alias("panel"))
 
 

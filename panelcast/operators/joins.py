@@ -1,4 +1,4 @@
-"""Joins on keys that may be null, and joins that multiply their input."""
+"""Joins on keys that may be null or hot, and joins that multiply their input."""
 
 from __future__ import annotations
 
@@ -22,6 +22,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join whose hot keys on the left adaptive execution is able to split.
+
+    It splits a partition only if both sides come straight from a shuffle. A side that was just grouped or joined on
+    the same keys would keep its partitioning and prevent that, so this joins on a new column made of the keys.
+    """
+    key = F.struct(*keys)
+    lookup = right.dropna(subset=list(keys)).withColumn("_key", key).drop(*keys)
+    return left.withColumn("_key", key).join(lookup, "_key", how).drop("_key")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A part gets nulls in the columns that it lacks."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

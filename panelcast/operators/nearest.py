@@ -172,7 +172,8 @@ def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block: int)
     def parts(points: DataFrame, name: str) -> DataFrame:
         return points.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias(name))
 
-    layout = parts(queries, "query_parts").join(parts(candidates, "candidate_parts"), cell)
+    # One row per cell, and there are no more cells than sample points.
+    layout = F.broadcast(parts(queries, "query_parts").join(parts(candidates, "candidate_parts"), cell))
     return _search_blocks(queries.join(layout, cell), candidates.join(layout, cell), k)
 
 

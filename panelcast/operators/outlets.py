@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.columns import OUTLET, PERIOD, PLACE
 from panelcast.functions.ordering import first_known, nulls_last
-from panelcast.operators.joins import union_all
+from panelcast.operators.joins import join_skewed, union_all
 
 # The register's name columns, the more trusted one first.
 NAME_SOURCES = ["outlet_name", "alt_name"]
@@ -64,4 +64,4 @@ def outlet_universe(directory: DataFrame, observed: DataFrame) -> DataFrame:
 def flag_reporting(rows: DataFrame, observed: DataFrame) -> DataFrame:
     """Add ``reports``: whether the row's outlet occurs in the observed fact."""
     reporting = observed.select(*OUTLET).distinct().withColumn("reports", F.lit(True))
-    return rows.join(reporting, OUTLET, "left").withColumn("reports", F.isnotnull("reports"))
+    return join_skewed(rows, reporting, OUTLET, "left").withColumn("reports", F.isnotnull("reports"))
