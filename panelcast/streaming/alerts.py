@@ -40,14 +40,12 @@ class PriceAlerts:
     def start(self, province_feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         estimate, settings = self.estimate, self.estimate.settings
         usual = yearly_prices(estimate.inputs["delivery_history"], settings.target_year - 1)
-        usual, spellings, codes = concurrently(
-            estimate.spark,
-            partial(estimate.workspace.save, usual, "usual_prices"),
-            partial(estimate.saved, "spellings"),
-            partial(estimate.saved, "codes"),
-        )
-        purchases = feeds.province_purchases(province_feed, spellings, settings).where("units > 0 AND sales > 0")
-        priced = purchases.withColumn("price", F.try_divide("sales", "units")).join(usual, "pack_id")
+        # One lookup from spelling to usual price, which leaves out the many packs that were never delivered.
+        save_lookup = partial(estimate.workspace.save, estimate.spellings.join(usual, "pack_id"), "usual_prices")
+        lookup, codes = concurrently(estimate.spark, save_lookup, partial(estimate.saved, "codes"))
+
+        purchases = feeds.province_purchases(province_feed, lookup, settings, keep=[F.col("reference_price")])
+        priced = purchases.where("units > 0 AND sales > 0").withColumn("price", F.try_divide("sales", "units"))
         odd = priced.where(~F.try_divide("price", "reference_price").between(1 / self.factor, self.factor))
         alerts = feeds.attach_outlets(feeds.drop_repeats(odd, settings), codes).select(*_COLUMNS)
         writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")

@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 
 # Made up to trip a CSV writer or reader.
 AWKWARD_TEXTS = [None, "", " ", " 骨澄\t", '"', '""', 'a"|"b', "a,b", "\\", 'x\\"']
-AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r", "#1", "NA", "pack_id"]
+AWKWARD_TEXTS += ["a\nb", "a\r\nb", "\r", '"\0', "#1", "NA", "pack_id"]
 
 
 @pytest.mark.parametrize("name, separator", [("pack_reference.txt", "|"), ("pack_reference.csv", ",")])
