@@ -23,6 +23,7 @@ CITY_FIELDS = ["period", "hospital", "pfc", "units", "sales"]
 PARSED_VALUES = ["ym", "hospital", "pfc", "units", "sales"]
 LINE_STATUSES = ["ok", "header", "malformed", "bad_period", "bad_number"]
 
+# The share of all rows from which a sender counts as hot, and into how many parts its lines are then split.
 HOT_SHARE = 0.01
 HOT_SALTS = 256
 

@@ -75,6 +75,7 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     """All ``rows`` whose key occurs in ``others``, and those of a few other keys, found without shuffling ``rows``.
 
     Only the hash buckets that ``others`` occupy are broadcast, and there are never more than ``KEY_BUCKETS``.
+    The more keys ``others`` has, the less is filtered out, so no result may depend on what is.
     """
     bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
     occupied = others.select(bucket.alias("_bucket")).distinct()

@@ -6,18 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.delivery import control_totals
+from panelcast.sources import files
 from panelcast.sources.delimited import read_delimited, write_delimited
-from panelcast.sources.outputs import folder_key
+from panelcast.sources.outputs import Outputs
 from panelcast.sources.schemas import INPUT_SCHEMAS
 
+# File systems allow 255 bytes in a name, and Spark's escaping can triple a value's length.
+LONGEST_FOLDER_VALUE = 80
 
-def export_delivery(delivery: DataFrame, path: str) -> DataFrame:
+
+def export_delivery(delivery: DataFrame, outputs: Outputs) -> DataFrame:
     """Write CSV files in a folder per market and city, and return the control totals of what the files hold.
 
     Market and city stay columns of every file, and an empty one counts as null. Rebalancing gathers a small
     folder's rows in one file, and splits a large folder's rows over many tasks.
     """
+    spark, path = delivery.sparkSession, outputs.path("export", "delivery")
     rows = delivery.withColumns({name: F.nullif(name, F.lit("")) for name in ("mkt", "city")})
-    folders = {"market": folder_key("mkt"), "place": folder_key("city")}
+    spell = F.col if files.supports_unicode_names(spark, path) else F.url_encode
+    folders = {"market": _shortened(spell("mkt")), "place": _shortened(spell("city"))}
     write_delimited(rows.withColumns(folders).hint("rebalance", *folders), path, folders=list(folders))
-    return control_totals(read_delimited(delivery.sparkSession, path, INPUT_SCHEMAS["delivery_history"]))
+    return control_totals(read_delimited(spark, path, INPUT_SCHEMAS["delivery_history"]))
+
+
+def _shortened(value: Column) -> Column:
+    return F.when(F.octet_length(value) > LONGEST_FOLDER_VALUE, F.sha2(value, 256)).otherwise(value)

@@ -31,6 +31,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def supports_unicode_names(spark: SparkSession, path: str) -> bool:
+    """Distributed file systems always do. A local one does only if the JVM was started in a UTF-8 locale."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small marker file, or None if there is none or its writing was cut short."""
     system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ from panelcast.operators import delivery, pricing, review
 from panelcast.plans.delivery_store import DeliveryStore
 from panelcast.plans.export import export_delivery
 from panelcast.settings import DEFAULTS
+from panelcast.sources.outputs import Outputs
 from panelcast.sources.schemas import INPUT_SCHEMAS
 from tests.compare import assert_rows
 
@@ -87,11 +88,11 @@ def test_a_merge_replaces_whole_keys_and_survives_a_stop(spark, delivered, tmp_p
 def test_an_export_is_standard_csv_and_leaves_no_stale_folder(delivered, tmp_path):
     row = {"pack_id": "0000012", "channel": "CHC", "mkt": "CA", "prod_desc_en": ' A, "B"\n骨澄', "sales": 1.5}
     for cities in (["旧城"], ["杏洲", "007", "a/b", "长" * 200, "", None]):
-        totals = export_delivery(delivered(*[row | {"city": city} for city in cities]), f"{tmp_path}/export")
+        totals = export_delivery(delivered(*[row | {"city": city} for city in cities]), Outputs(str(tmp_path)))
     expected = [(city, 1, "0000012") for city in cities[:4]] + [(None, 2, "0000012")]
     assert_rows(totals.select("city", "row_count", "first_pack"), expected)
 
-    folders = list((tmp_path / "export" / "market=CA").iterdir())
+    folders = list((tmp_path / "export" / "delivery" / "market=CA").iterdir())
     assert len(folders) == 5
     with next(folders[0].glob("*.csv")).open(encoding="utf-8", newline="") as file:
         record = next(csv.DictReader(file))
