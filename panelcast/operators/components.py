@@ -7,11 +7,6 @@ are ever gathered, and long chains shrink geometrically.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +15,6 @@ from panelcast.operators.joins import join_skewed
 from panelcast.operators.outlets import listed_names
 from panelcast.workspace import Workspace
 
-# The task code below travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def outlet_code_clusters(register: DataFrame, base_feed: DataFrame, workspace: Workspace) -> DataFrame:
     """Every code with the smallest code of its cluster. Recodings link codes, and so do shared names in one place."""
@@ -41,17 +33,14 @@ def outlet_code_clusters(register: DataFrame, base_feed: DataFrame, workspace: W
 
 
 def connected_components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """For two columns of linked text ids: each ``node`` with its component's smallest id as ``parent``.
+    """For two columns of linked ids: each ``node`` with its component's smallest id as ``parent``.
 
     The smallest ids themselves have no row.
     """
     links = workspace.save(_downward(links), "links")
-    while links.count() > workspace.limits.task_rows:
-        if _are_stars(links):
-            return links
+    while not _are_stars(links):
         links = workspace.save(small_star(workspace.save(large_star(links), "links")), "links")
-    # What is left was counted and is small, so one task ends it sooner than further passes would.
-    return workspace.save(links.groupBy(F.lit("all")).applyInPandas(_roots, links.schema), "roots")
+    return links
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -77,13 +66,3 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.select("node", F.lit(True).alias("has_parent")).union(links.select("parent", F.lit(False)))
     nodes = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("links"))
     return nodes.where("has_parent AND links > 1").isEmpty()
-
-
-def _roots(links: pd.DataFrame) -> pd.DataFrame:
-    numbers, ids = pd.factorize(pd.concat([links["node"], links["parent"]]), sort=True)
-    ends, root = numbers.reshape(2, -1), np.arange(len(ids))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": ids, "parent": ids[root]})[root != np.arange(len(ids))]

@@ -31,6 +31,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def supports_unicode_names(spark: SparkSession, path: str) -> bool:
     """Distributed file systems always do. A local one does only if the JVM was started in a UTF-8 locale."""
     system, _ = _locate(spark, path)

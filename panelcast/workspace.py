@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -39,12 +39,22 @@ class Limits:
 
 
 class Workspace:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the Spark application."""
+    """A new folder in shared storage that is made on first use and lasts as long as the Spark application.
+
+    It lies under ``spark.checkpoint.dir``, or in the session's warehouse if no checkpoint folder is set.
+    """
 
     def __init__(self, spark: SparkSession, limits: Limits | None = None) -> None:
         self.spark = spark
         self.limits = limits or Limits.of(spark)
-        self.folder = files.make_temporary_folder(spark, _shared_folder(spark))
+        self._folder: str | None = None
+        self._lock = threading.Lock()
+
+    @property
+    def folder(self) -> str:
+        with self._lock:
+            self._folder = self._folder or files.make_temporary_folder(self.spark, _shared_folder(self.spark))
+            return self._folder
 
     def new_path(self, name: str) -> str:
         return f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
@@ -66,10 +76,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor of the cluster can reach")
+    checkpoints = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return checkpoints or spark.conf.get("spark.sql.warehouse.dir")
