@@ -41,11 +41,13 @@ def outlet_profiles(monthly: DataFrame, observed: DataFrame, settings: Settings)
     return profiles.select("mkt", role.alias("panel_role"), *PROFILE_KEY, *MONTH_COLUMNS).dropna(subset="panel_role")
 
 
-def outlet_neighbours(profiles: DataFrame, settings: Settings, workspace: Workspace, slack: float = 0.0) -> DataFrame:
+def outlet_neighbours(
+    profiles: DataFrame, settings: Settings, workspace: Workspace, slack: float = 0.0, cell_rows: int | None = None
+) -> DataFrame:
     """The nearest train profiles of each test profile, weighted by ``1 / (distance + 1)`` to a sum of 1.
 
     Each month is measured in standard deviations of the market's train profiles; a month in which they don't
-    vary is ignored. ``profiles`` is scanned several times. For ``slack``, see :func:`nearest_neighbours`.
+    vary is ignored. ``profiles`` is scanned several times. For the rest, see :func:`nearest_neighbours`.
     """
     is_train = F.col("panel_role") == "train"
     trained = [f"IF(panel_role = 'train', {name}, NULL)" for name in MONTH_COLUMNS]
@@ -59,7 +61,7 @@ def outlet_neighbours(profiles: DataFrame, settings: Settings, workspace: Worksp
     point = [F.col("mkt").alias("space"), nulls_last(*PROFILE_KEY).alias("key"), F.array(*scaled).alias("point")]
     profiles = profiles.withColumn("spread", spread)
     queries, candidates = profiles.where(~is_train).select(point), profiles.where(is_train).select(point)
-    nearest = nearest_neighbours(queries, candidates, sizes, settings.neighbours, workspace, slack)
+    nearest = nearest_neighbours(queries, candidates, sizes, settings.neighbours, workspace, slack, cell_rows)
 
     closeness = 1 / (F.col("distance") + 1)
     return nearest.select(

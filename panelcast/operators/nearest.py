@@ -1,9 +1,9 @@
 """The k nearest candidates of every query point, without comparing all pairs.
 
-The candidates are cut into the cells of a k-d tree. Each query first searches its own cell, which gives an upper
-bound on the distance to its k-th neighbour, and then only the cells that this radius reaches. Spark groups
-queries and candidates by cell; a task compares one block of bounded size and emits at most k rows per query.
-Cells that are crowded on either side are split into several blocks.
+The candidates are cut into cells: as long as a cell is crowded, a task grows a k-d tree that splits it. Each query
+first searches its own cell, which gives an upper bound on the distance to its k-th neighbour, and then only the
+cells that this radius reaches. Spark groups queries and candidates by cell; a task compares one block of bounded
+size and emits at most k rows per query. The trees are rows of a table, so there can be any number of cells.
 
 Both inputs have ``space`` (text; points are compared only within a space), ``key`` (a sortable struct that is
 unique within its space) and ``point`` (an array of finite doubles).
@@ -13,26 +13,28 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructType
 
-from panelcast.workspace import Workspace, concurrently
+from panelcast.operators.joins import join_skewed
+from panelcast.workspace import Workspace
 
 # The task code below travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# With fewer cells than this, visiting them all costs less than the second pass that a tree needs.
-FEWEST_CELLS = 16
+# A cell is named by the path of tree nodes that leads to it.
+CELL = ["space", "cell"]
+TREES = "space string, cell string, rotation array<double>, axes array<long>, cuts array<double>"
 SAMPLE_POINTS_PER_CELL = 32
-MOST_SAMPLE_POINTS = 500_000
+# One tree has about so many leaves at most. Leaves that are still crowded get trees of their own.
+CELLS_PER_TREE = 1024
 QUERIES_PER_STEP = 128
 ROUNDING_MARGIN = 1e-12
 
@@ -52,36 +54,54 @@ def nearest_neighbours(
     k: int,
     workspace: Workspace,
     slack: float = 0.0,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """``space, key, neighbour, distance, rank``, ranked by Euclidean distance and then by the neighbour's key.
 
     The result is exact by default. With ``slack``, cells at the edge of a query's radius are skipped, and each
-    distance is at most ``1 + slack`` times the exact one of its rank.
+    distance is at most ``1 + slack`` times the exact one of its rank. Which neighbours are found then depends on the
+    size of the cells, so such a search should state ``cell_rows`` and not leave it to the workspace's limits.
     """
     block = workspace.limits.cell_rows
     most_queries = max((size.queries for size in sizes.values()), default=0)
     most_candidates = max((size.candidates for size in sizes.values()), default=0)
-    queries = queries.withColumn("radius", F.lit(math.inf))
-    if most_candidates <= FEWEST_CELLS * block:
+    queries = queries.withColumns({"radius": F.lit(math.inf), "cell": F.lit("")})
+    candidates = _first_of_identical(candidates, k)
+    placed, levels = split_into_cells(candidates, most_candidates, cell_rows or block, workspace)
+    if not levels:
+        # Each space is one cell, whose size is known and from which there is no other to reach.
         layout = {
-            "cell": F.lit(0),
             "query_parts": F.lit(max(1, math.ceil(most_queries / block))),
             "candidate_parts": F.lit(max(1, math.ceil(most_candidates / block))),
         }
-        return _search_blocks(queries.withColumns(layout), candidates.withColumns(layout), k)
+        return _search_blocks(queries.withColumns(layout), placed.withColumns(layout), k)
 
-    candidates = workspace.save(_first_of_identical(candidates, k), "candidates")
-    trees = _grow_trees(candidates, block)
+    def search(points: DataFrame, reach: float | None) -> DataFrame:
+        for trees in levels:
+            points = _descend(points, trees, reach, workspace)
+        return _search_cells(points, placed, k, block)
 
-    def in_cells(points: DataFrame, reach: float | None = None) -> DataFrame:
-        schema = StructType([*points.schema, StructField("cell", LongType())])
-        return workspace.save(points.mapInArrow(partial(_assign_cells, trees=trees, reach=reach), schema), "cells")
+    kth_at_home = search(queries, None).where(F.col("rank") == k).select("space", "key", "distance")
+    bounded = queries.join(kth_at_home, ["space", "key"], "left").withColumn("radius", F.least("radius", "distance"))
+    return search(workspace.save(bounded.drop("distance"), "radii"), 1 / (1 + slack))
 
-    placed, at_home = concurrently(workspace.spark, partial(in_cells, candidates), partial(in_cells, queries))
-    kth_at_home = _search_cells(at_home, placed, k, block).where(F.col("rank") == k).select("space", "key", "distance")
-    bounded = queries.join(kth_at_home, ["space", "key"], "left")
-    bounded = bounded.withColumn("radius", F.least("radius", "distance")).drop("distance")
-    return _search_cells(in_cells(bounded, reach=1 / (1 + slack)), placed, k, block)
+
+def split_into_cells(
+    candidates: DataFrame, largest: int, cell_rows: int, workspace: Workspace
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The candidates with their ``cell``, and the trees that lead there, level by level.
+
+    ``largest`` is the size of the largest space. Cells are split until none has over twice ``cell_rows`` candidates,
+    or until only points that no tree can tell apart keep them crowded.
+    """
+    placed, levels, cells = candidates.withColumn("cell", F.lit("")), [], 0
+    while largest > 2 * cell_rows:
+        levels.append(workspace.save(_grow_trees(placed, cell_rows), "trees"))
+        placed, before = _descend(placed, levels[-1], None, workspace), cells
+        cells, largest = placed.groupBy(*CELL).count().agg(F.count("*"), F.max("count")).first()
+        if cells == before:
+            break
+    return placed, levels
 
 
 @dataclass(frozen=True)
@@ -135,46 +155,53 @@ def _first_of_identical(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("copy", copy).where(F.col("copy") <= k).drop("copy")
 
 
-def _grow_trees(candidates: DataFrame, cell_rows: int) -> dict[str, CellTree]:
-    """One tree per space from a bounded sample. The sample shapes the cells only, never the result."""
-    share = min(1.0, SAMPLE_POINTS_PER_CELL / cell_rows, MOST_SAMPLE_POINTS / candidates.count())
-    drawn = F.pmod(F.xxhash64("key"), F.lit(2**40)) < share * 2**40
-    sample = candidates.where(drawn).select("space", "point").toArrow()
-    spaces, points = sample["space"].to_numpy(), _matrix(sample["point"])
-    trees = {}
-    for space in set(spaces):
-        own = points[spaces == space]
-        cells = len(own) / min(SAMPLE_POINTS_PER_CELL, cell_rows)
-        trees[space] = CellTree.grow(own, depth=int(math.log2(min(max(2 * cells, 1), len(own)))))
-    return trees
-
-
-def _assign_cells(
-    batches: Iterator[pa.RecordBatch], trees: Mapping[str, CellTree], reach: float | None
-) -> Iterator[pa.RecordBatch]:
-    """Add each point's own ``cell``, or with ``reach``, repeat it for every cell within that part of its radius."""
-    for batch in batches:
-        spaces, points = batch["space"].to_numpy(zero_copy_only=False), _matrix(batch["point"])
-        radii = None if reach is None else reach * batch["radius"].to_numpy()
-        for space in set(spaces):
-            members = np.flatnonzero(spaces == space)
-            for step in np.array_split(members, math.ceil(len(members) / QUERIES_PER_STEP)):
-                # A space so small that the sample missed it is one cell.
-                rows, cells = np.arange(len(step)), np.zeros(len(step), dtype=np.int64)
-                if space in trees:
-                    rows, cells = trees[space].cells(points[step], None if radii is None else radii[step])
-                yield batch.take(step[rows]).append_column("cell", pa.array(cells))
+def _grow_trees(placed: DataFrame, cell_rows: int) -> DataFrame:
+    """A tree for each crowded cell, from a bounded sample of it. The sample only shapes the cells."""
+    per_leaf = min(SAMPLE_POINTS_PER_CELL, cell_rows)
+    share = F.least(F.lit(per_leaf / cell_rows), per_leaf * CELLS_PER_TREE / F.col("count"))
+    crowded = placed.groupBy(*CELL).count().where(F.col("count") > 2 * cell_rows)
+    drawn = join_skewed(placed, crowded, CELL).withColumn("draw", F.pmod(F.xxhash64("key", "cell"), F.lit(2**40)))
 
+    def grow(sample: pa.Table) -> pa.Table:
+        depth = int(math.log2(min(max(2 * len(sample) / per_leaf, 2), len(sample))))
+        tree = CellTree.grow(_matrix(sample.sort_by("draw")["point"]), depth)
+        arrays = {"rotation": [tree.rotation.ravel()], "axes": [tree.axes], "cuts": [tree.cuts]}
+        return pa.table({name: sample[name][:1] for name in CELL} | arrays)
+
+    sample = drawn.where(F.col("draw") < share * 2**40).select(*CELL, "draw", "point")
+    return sample.groupBy(*CELL).applyInArrow(grow, TREES)
 
-def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block: int) -> DataFrame:
-    cell = ["space", "cell"]
 
+def _descend(points: DataFrame, trees: DataFrame, reach: float | None, workspace: Workspace) -> DataFrame:
+    """Move points from split cells into their leaves, or with ``reach``, into all within that part of their radius."""
+
+    def route(own: pa.Table, stored: pa.Table) -> pa.Table:
+        if not own.num_rows or not stored.num_rows:
+            return own
+        rotation, axes, cuts = (stored[name][0].values.to_numpy() for name in ("rotation", "axes", "cuts"))
+        matrix, routed = _matrix(own["point"]), []
+        tree = CellTree(rotation.reshape(matrix.shape[1], -1), axes, cuts, len(cuts).bit_length())
+        for start in range(0, len(own), QUERIES_PER_STEP):
+            step = own.slice(start, QUERIES_PER_STEP)
+            radii = None if reach is None else reach * step["radius"].to_numpy()
+            rows, leaves = tree.cells(matrix[start : start + QUERIES_PER_STEP], radii)
+            paths = pa.array(np.strings.add(f"{own['cell'][0]}/", leaves.astype(str)))
+            routed.append(step.take(rows).set_column(own.column_names.index("cell"), "cell", paths))
+        return pa.concat_tables(routed)
+
+    parts = points.groupBy(*CELL).agg(F.ceil(F.count("*") / workspace.limits.cell_rows).alias("parts"))
+    dealt = join_skewed(points, parts, CELL).select(*points.columns, F.expr("pmod(hash(key), parts) AS part"))
+    copies = trees.join(parts, CELL).withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    routed = dealt.groupBy(*CELL, "part").cogroup(copies.groupBy(*CELL, "part")).applyInArrow(route, dealt.schema)
+    return workspace.save(routed.drop("part"), "cells")
+
+
+def _search_cells(queries: DataFrame, candidates: DataFrame, k: int, block: int) -> DataFrame:
     def parts(points: DataFrame, name: str) -> DataFrame:
-        return points.groupBy(*cell).agg(F.ceil(F.count("*") / block).cast("int").alias(name))
+        return points.groupBy(*CELL).agg(F.ceil(F.count("*") / block).cast("int").alias(name))
 
-    # One row per cell, and there are no more cells than sample points.
-    layout = F.broadcast(parts(queries, "query_parts").join(parts(candidates, "candidate_parts"), cell))
-    return _search_blocks(queries.join(layout, cell), candidates.join(layout, cell), k)
+    layout = parts(queries, "query_parts").join(parts(candidates, "candidate_parts"), CELL)
+    return _search_blocks(join_skewed(queries, layout, CELL), join_skewed(candidates, layout, CELL), k)
 
 
 def _search_blocks(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from panelcast.operators import nearest
 from panelcast.operators.nearest import CellTree, SpaceSize, nearest_neighbours
 from panelcast.workspace import Limits, Workspace
 from tests.compare import assert_rows
@@ -10,13 +11,13 @@ from tests.compare import assert_rows
 POINTS = "space string, key struct<id: int>, point array<double>"
 
 
-def search(table, spaces, workspace, slack=0.0):
+def search(table, spaces, workspace, slack=0.0, cell_rows=None):
     queries, candidates = (
         table(POINTS, *[(name, {"id": at}, p) for name, sides in spaces.items() for at, p in enumerate(sides[side])])
         for side in (0, 1)
     )
     sizes = {name: SpaceSize(*map(len, sides)) for name, sides in spaces.items()}
-    found = nearest_neighbours(queries, candidates, sizes, 3, workspace, slack)
+    found = nearest_neighbours(queries, candidates, sizes, 3, workspace, slack, cell_rows)
     return sorted(map(tuple, found.select("space", "key.id", "rank", "neighbour.id", "distance").collect()))
 
 
@@ -60,6 +61,25 @@ def test_slack_keeps_nearly_all_true_neighbours(spark, table):
     assert found.sum() <= 1.05 * exact.sum()
 
 
+def test_an_approximate_search_does_not_depend_on_the_limits(spark, table):
+    rng = np.random.default_rng(4)
+    spaces = {"market": (profiles(rng, 100), profiles(rng, 600))}
+    small, large = (search(table, spaces, Workspace(spark, Limits(cell_rows=rows)), 9.0, 32) for rows in (40, 4096))
+    assert_rows(small, large)
+    assert [row[:4] for row in large] != [row[:4] for row in brute_force(spaces)]
+
+
+def test_crowded_cells_are_split_again(spark, table, monkeypatch):
+    monkeypatch.setattr(nearest, "CELLS_PER_TREE", 4)
+    rng, workspace = np.random.default_rng(5), Workspace(spark)
+    spaces = {"market": (profiles(rng, 40), profiles(rng, 500))}
+    points = table(POINTS, *[("market", {"id": at}, point) for at, point in enumerate(spaces["market"][1])])
+    placed, levels = nearest.split_into_cells(points, 500, 16, workspace)
+    sizes = [row["count"] for row in placed.groupBy("cell").count().collect()]
+    assert len(levels) > 1 and sum(sizes) == 500 and max(sizes) <= 32
+    assert_rows(search(table, spaces, workspace, cell_rows=16), brute_force(spaces))
+
+
 def test_a_small_radius_reaches_few_cells():
     points = profiles(np.random.default_rng(3), 4096)
     tree = CellTree.grow(points, depth=7)
