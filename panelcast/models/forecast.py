@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import is_finite, total
 from panelcast.functions.periods import shift_quarter
+from panelcast.operators.ranking import exact_quantiles
 from panelcast.operators.trends import SERIES
+from panelcast.workspace import Workspace
 
 LAGS = range(8)
 # For each lag, the steps (later lag, earlier lag) in the history that are like the step from it to the forecast.
 ANALOGUES = {1: [(4, 5)], 2: [(4, 6)], 3: [(4, 7)], 4: [(1, 5), (2, 6), (3, 7)]}
-# Log changes are binned and limited, so that their exact median needs a bounded histogram and no order of rows.
-CHANGE_DECIMALS = 3
-LARGEST_LOG_CHANGE = 5
 
 
 def lagged_sales(history: DataFrame, quarter: str) -> DataFrame:
@@ -39,8 +38,9 @@ def learn_changes(series: DataFrame) -> dict[int, float]:
         for lag, analogues in ANALOGUES.items()
         for later, earlier in analogues
     ]
-    changes = series.select(F.inline(F.array(*steps))).where(F.abs("change") < LARGEST_LOG_CHANGE)
-    return dict(changes.groupBy("lag").agg(F.exp(F.median(F.round("change", CHANGE_DECIMALS)))).collect())
+    changes = series.select(F.inline(F.array(*steps))).where(is_finite("change"))
+    medians = exact_quantiles(changes, ["lag"], "change", [0.5], Workspace(series.sparkSession))
+    return dict(medians.select("lag", F.exp(F.col("quantiles")[0])).collect())
 
 
 def forecast_sales(series: DataFrame, changes: dict[int, float]) -> DataFrame:

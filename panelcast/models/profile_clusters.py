@@ -13,9 +13,10 @@ from panelcast.functions.numeric import TOTAL_NOISE, total
 from panelcast.functions.text import value_for
 from panelcast.settings import Settings
 
-MOST_ITERATIONS = 50
+# k-means goes on until no centre moves farther than this. Its limit on rounds is set to the largest that it takes.
+SETTLED_WITHIN = 1e-6
+UNLIMITED_ROUNDS = 2**31 - 1
 OUTLETS_PER_PARTITION = 10_000
-MOST_PARTITIONS = 8_192
 
 
 def sales_shapes(base: DataFrame, settings: Settings) -> DataFrame:
@@ -37,9 +38,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 0) -> DataF
     if outlets < 2 or clusters < 2:
         return shapes.withColumn("cluster_no", F.lit(1))
     points = shapes.withColumn("features", array_to_vector("shape"))
-    partitions = min(math.ceil(outlets / OUTLETS_PER_PARTITION), MOST_PARTITIONS)
-    laid_out = points.repartition(partitions, "pchc").sortWithinPartitions("pchc")
-    model = KMeans(k=clusters, seed=seed, maxIter=MOST_ITERATIONS).fit(laid_out)
+    laid_out = points.repartition(math.ceil(outlets / OUTLETS_PER_PARTITION), "pchc").sortWithinPartitions("pchc")
+    model = KMeans(k=clusters, seed=seed, tol=SETTLED_WITHIN, maxIter=UNLIMITED_ROUNDS).fit(laid_out)
     return model.transform(points).select(*shapes.columns, (F.col("prediction") + 1).alias("cluster_no"))
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from panelcast.columns import SPELLING
 from panelcast.jobs import learning
-from panelcast.models import income, profile_clusters
+from panelcast.models import forecast, income, profile_clusters
 from panelcast.models.sku_match import propose_packs
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS
@@ -66,7 +66,7 @@ def test_profile_clusters_are_tight_and_independent_of_row_order(spark, data_dir
     distances = np.stack([np.linalg.norm(shapes - shapes[labels == c].mean(axis=0), axis=1) for c in range(6)], axis=1)
     own = distances[np.arange(len(found)), labels]
     assert [row.distance for row in found] == pytest.approx(list(own))
-    assert (own <= distances.min(axis=1)).mean() >= 0.95
+    assert (own <= distances.min(axis=1)).all()
     assert (own**2).sum() <= 0.65 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
     means = spark.read.parquet(f"{tmp_path}/models/profile_cluster_means")
@@ -117,9 +117,9 @@ def test_the_forecast_beats_repeating_and_never_sees_its_quarter(spark, data_dir
     forecasts = learning.delivery_forecast(spark, data_dir, tmp_path)
     known = [(*key[:3], sales, sums.get((*key[:3], "2019Q4"))) for key, sales in sums.items() if key[3] == "2019Q3"]
     assert_rows(forecasts.drop("forecast_sales"), known)
-    last, actual, forecast = np.array([row[3:] for row in forecasts.dropna(subset="actual_sales").collect()]).T
-    ratio = np.abs(forecast - actual).sum() / np.abs(last - actual).sum()
-    assert ratio < 0.5 and (forecast >= 0).all()
+    last, actual, foreseen = np.array([row[3:] for row in forecasts.dropna(subset="actual_sales").collect()]).T
+    ratio = np.abs(foreseen - actual).sum() / np.abs(last - actual).sum()
+    assert ratio < 0.5 and (foreseen >= 0).all()
     assert spark.read.parquet(f"{tmp_path}/review/forecast_errors").first().error_ratio == pytest.approx(ratio)
 
     past = write_inputs(tmp_path / "in", delivery_history=[row for row in history if (row["qtr"] or "") < "2019Q4"])
@@ -128,6 +128,12 @@ def test_the_forecast_beats_repeating_and_never_sees_its_quarter(spark, data_dir
     assert without_a_past and all(row.forecast_sales == max(row.last_sales, 0) for row in without_a_past)
 
 
+def test_the_forecast_learns_the_median_of_all_changes(table):
+    lags = ", ".join(f"lag{lag} double" for lag in forecast.LAGS)
+    series = table(lags, *[(None,) * 4 + (factor, 1.0, None, None) for factor in (1.0, 2.0, 4.0, 200.0, 300.0, 0.0)])
+    assert forecast.learn_changes(series) == {1: pytest.approx(4)}
+
+
 def test_the_model_search_finds_planted_segments_outliers_and_factors(spark, tmp_path):
     """Two kinds of city differ in sales per income, outlets outside the panel buy a fifth less, and one is far out."""
     intensity = {"a": 0.01, "b": 0.01, "c": 0.05, "d": 0.05}
