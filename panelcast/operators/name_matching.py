@@ -1,9 +1,9 @@
 """Finding the listed outlet names that are at most one typing slip away from a name in the feeds.
 
-A listed name is cut into segments, and indexed once per segment by its text without that segment. A single edit
-falls within one segment, so a name one edit away keeps the text before and after it, and an equi-join on that
-text finds every such pair. Segments of ordinary names are single characters, so the join finds nothing else, even
-though most names end alike. Very long names get longer segments, which keeps the work linear in their length.
+A listed name is indexed once per character, by its text without that character. A name one edit away keeps the text
+before and after the edit, so an equi-join on that text finds every such pair and hardly any other, even though most
+names end alike. To keep the work on long names down, that text is hashed in two steps: once for all that lies
+outside a segment of the name, and then for the rest of the segment.
 """
 
 from __future__ import annotations
@@ -11,33 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_SEGMENTS = 32
+SEGMENT_CHARS = 32
 
 
 def name_candidates(unmapped: DataFrame, name_map: DataFrame) -> DataFrame:
     """For each distinct ``city`` and ``hospital``: all listed names of that city within edit distance 1, with codes."""
     listed = name_map.select("city", F.col("hospital").alias("candidate_name"), "pchc").dropna().distinct()
-    names = listed.drop("pchc").distinct().withColumn("length", F.length("candidate_name"))
-    typed = unmapped.select("city", "hospital").dropna().distinct()
-    length = F.length("hospital")
-    probes = typed.withColumn("length", F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)))
-
-    index = _with_gap_keys(names, F.col("candidate_name"))
-    pairs = _with_gap_keys(probes, F.col("hospital")).join(index, ["gap_key", "city"])
-    pairs = pairs.select("city", "hospital", "candidate_name").distinct()
+    pairs = likely_pairs(unmapped.select("city", "hospital").dropna().distinct(), listed.drop("pchc").distinct())
     distance = F.levenshtein("hospital", "candidate_name", threshold=1)
     close = pairs.withColumn("edit_distance", distance).where("edit_distance >= 0")
     return close.join(listed, ["city", "candidate_name"]).select(*pairs.columns, "pchc", "edit_distance")
 
 
+def likely_pairs(typed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The pairs of ``hospital`` and ``candidate_name`` in a ``city`` that agree around one character of the latter."""
+    length = F.length("hospital")
+    probes = typed.withColumn("length", F.explode(F.sequence(F.greatest(length - 1, F.lit(0)), length + 1)))
+    index = _with_gap_keys(listed.withColumn("length", F.length("candidate_name")), F.col("candidate_name"))
+    pairs = _with_gap_keys(probes, F.col("hospital")).join(index, ["gap_key", "city"])
+    return pairs.select("city", "hospital", "candidate_name").distinct()
+
+
 def _with_gap_keys(rows: DataFrame, name: Column) -> DataFrame:
-    """One row per segment of a listed name of ``length`` characters, keyed by what ``name`` has around it."""
-    length, segment = F.col("length").cast("long"), F.col("segment")
-    segments = F.least(F.greatest(length, F.lit(1)), F.lit(MOST_SEGMENTS))
-    before = F.floor(segment * length / segments).cast("int")
-    after = (length - F.floor((segment + 1) * length / segments)).cast("int")
-    return (
-        rows.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .withColumn("gap_key", F.xxhash64(length, segment, F.left(name, before), F.right(name, after)))
-        .drop("length", "segment")
+    """One row per character of a listed name of ``length`` characters, keyed by what ``name`` has around it."""
+    length, start, gap = F.col("length"), F.col("start"), F.col("gap")
+    last = F.greatest(length - 1, F.lit(0))
+    end = F.least(start + SEGMENT_CHARS - 1, last)
+    segments = rows.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(SEGMENT_CHARS)))).withColumns(
+        {
+            "outside": F.xxhash64(length, F.left(name, start), F.right(name, last - end)),
+            "head": F.substring(name, start + 1, SEGMENT_CHARS),
+            "tail": F.left(F.right(name, last - start), end - start),
+        }
     )
+    key = F.xxhash64("outside", gap, F.left("head", gap - start), F.right("tail", end - gap)).alias("gap_key")
+    return segments.withColumn("gap", F.explode(F.sequence(start, end))).select(*rows.drop("length").columns, key)

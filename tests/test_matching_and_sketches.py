@@ -3,7 +3,7 @@ import math
 from collections import defaultdict
 
 from panelcast.jobs import data_quality, pricing
-from panelcast.operators.name_matching import name_candidates
+from panelcast.operators.name_matching import likely_pairs, name_candidates
 from tests.compare import assert_rows, sql_rows
 
 
@@ -33,6 +33,13 @@ def test_name_candidates_are_all_pairs_within_one_edit(table):
     assert_rows(found, [pair for pair in pairs if pair[-1] <= 1])
 
 
+def test_long_names_with_one_tail_do_not_all_pair_up(table):
+    names = [f"{number:05d}" * 2 + "卫生服务站" * 80 for number in range(2000)]
+    typed = table("city string, hospital string", *[("c", f"x{name[1:]}") for name in names[::10]])
+    pairs = likely_pairs(typed, table("city string, candidate_name string", *[("c", name) for name in names]))
+    assert pairs.count() == 200
+
+
 def test_price_quantiles_lie_near_their_rank(spark, rough_dir):
     prices = defaultdict(list)
     for row in sql_rows(rough_dir, "standard_lines"):
