@@ -80,7 +80,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, table):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in saved.inputFiles())
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        Workspace(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_used_and_only_on_demand(spark, tmp_path):
+    bare = SimpleNamespace(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": str(tmp_path)})
+    bare.sparkContext = SimpleNamespace(getCheckpointDir=lambda: None)
+    workspace = Workspace(bare)
+    assert list(tmp_path.iterdir()) == []
+    assert [workspace.folder] == [str(path) for path in tmp_path.iterdir()]
