@@ -50,10 +50,9 @@ def utc_month(instant: Column | str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
-def start_of_next_month(ym: int) -> datetime:
-    """The UTC instant at which a month such as 202001 ends."""
-    year, month = divmod(ym, 100)
-    return datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
+def start_of_month(ym: int) -> datetime:
+    """The UTC instant at which a month such as 202001 begins."""
+    return datetime(*divmod(ym, 100), 1, tzinfo=UTC)
 
 
 def month_end(ym: Column) -> Column:

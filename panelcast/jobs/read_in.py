@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.columns import FACT, STANDARD_LINE
-from panelcast.functions.periods import start_of_next_month, utc_month
+from panelcast.functions.periods import start_of_month, utc_month
 from panelcast.functions.text import pack_code
 from panelcast.operators import feeds, products
 from panelcast.operators.joins import union_all
@@ -42,22 +42,22 @@ def observed_fact_incremental(
 ) -> DataFrame:
     """Apply each month's arrivals to a stored observed fact, and show how every load revised every month.
 
-    A load is all rows received in one UTC month. The job goes on after the last load that the store under
-    ``stores/observed_fact`` has, so give ``last_load`` (such as 202006) to leave out a month that is not over yet.
+    A load is all rows received in one UTC month. The store under ``stores/observed_fact`` knows how many rows each
+    applied load had, so a month that has gained rows since is applied anew, and the job can run on any day. Give
+    ``last_load`` (such as 202006) to leave out later months.
     """
     estimate = Estimate.of(spark, input_dir, settings)
     store = FactStore(spark, estimate.outputs(output_dir).path("stores", "observed_fact"), settings)
-    load = utc_month("received_at")
+    load = utc_month("received_at").alias("load")
     province, city = estimate.inputs["province_feed"], estimate.inputs["city_feed_lines"]
-    if applied := store.applied_loads():
-        # A plain comparison reaches the scan, which then skips the files of earlier loads.
-        is_later = F.col("received_at") >= start_of_next_month(applied[-1])
-        province, city = province.where(is_later), city.where(is_later)
-    arrivals = union_all(feed.select(load.alias("load")) for feed in (province, city)).distinct()
+    arrivals = union_all(feed.select(load) for feed in (province, city)).groupBy("load").count()
     months, codes = concurrently(spark, arrivals.collect, partial(estimate.saved, "codes"))
-
-    purchases = estimate.market_purchases(province, feeds.parse_city_lines(city), keep=[load.alias("load")])
-    store.apply(purchases, [month for (month,) in months if last_load is None or month <= last_load], codes)
+    sizes = {month: rows for month, rows in months if last_load is None or month <= last_load}
+    if pending := store.pending_loads(sizes):
+        # A plain comparison reaches the scan, which then skips the files of earlier loads.
+        is_due = F.col("received_at") >= start_of_month(pending[0])
+        parsed = feeds.parse_city_lines(city.where(is_due))
+        store.apply(estimate.market_purchases(province.where(is_due), parsed, keep=[load]), sizes, codes)
     return store.revisions()
 
 

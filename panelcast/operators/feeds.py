@@ -23,7 +23,7 @@ CITY_FIELDS = ["period", "hospital", "pfc", "units", "sales"]
 PARSED_VALUES = ["ym", "hospital", "pfc", "units", "sales"]
 LINE_STATUSES = ["ok", "header", "malformed", "bad_period", "bad_number"]
 
-# The share of all rows from which a sender counts as hot, and into how many parts its lines are then split.
+# The share of all rows from which a sender or spelling is hot, and into how many parts its lines are then split.
 HOT_SHARE = 0.01
 HOT_SALTS = 256
 
@@ -89,8 +89,12 @@ def city_purchases(parsed: DataFrame, settings: Settings, keep: Sequence[Column]
 def province_purchases(
     feed: DataFrame, spellings: DataFrame, settings: Settings, keep: Sequence[Column] = ()
 ) -> DataFrame:
-    """Purchase lines from the province feed: one per pack that the spelling leads to, or one without a pack."""
-    return join_null_safe(feed, spellings, SPELLING, "left").select(
+    """Purchase lines from the province feed: one per pack that the spelling leads to, or one without a pack.
+
+    Both tables may come from :func:`salt_spellings`.
+    """
+    keys = [*SPELLING, "salt"] if "salt" in spellings.columns else SPELLING
+    return join_null_safe(feed, spellings, keys, "left").select(
         F.lit("province").alias("feed"),
         F.lit(None).cast("string").alias("layout"),
         F.col("yr").cast("string"),
@@ -107,6 +111,17 @@ def province_purchases(
     )
 
 
+def salt_spellings(feed: DataFrame, spellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``salt`` that spreads the feed's frequent spellings, whose few entries are copied for it."""
+    spelling = F.xxhash64(*SPELLING).alias("spelling")
+    salts = F.when(spelling.isin(feed.select(spelling).freqItems(["spelling"], HOT_SHARE).first()[0]), HOT_SALTS)
+    line = F.hash("hospital_name", "ym", "volume", "amount")
+    return (
+        feed.withColumn("salt", F.pmod(line, salts.otherwise(1))),
+        spellings.withColumn("salt", F.explode(F.sequence(F.lit(0), salts.otherwise(1) - 1))),
+    )
+
+
 def in_scope(purchases: DataFrame, market_packs: DataFrame, cities: DataFrame) -> DataFrame:
     """The lines of the distinct ``cities``, once for each market (``mkt``) that their pack belongs to."""
     return purchases.join(cities, "city").join(market_packs, "pack_id")

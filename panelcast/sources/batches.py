@@ -6,12 +6,8 @@ replaces it, and earlier batches are never changed.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelcast.sources import files
 from panelcast.sources.outputs import small_table, write_table
@@ -25,62 +21,12 @@ class BatchTable:
         self.folder = folder
         self.schema = StructType.fromDDL(columns)
 
-    def batches(self, marker: str = "_SUCCESS") -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        markers = files.matching(self.spark, f"{self.folder}/batch=*/{marker}")
-        return sorted(int(re.findall(r"batch=([0-9]+)", path)[-1]) for path in markers)
-
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        return write_table(rows.select(*self.schema.names), self._path(batch))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, or those it had ``before`` a batch."""
-        return self.read_batches([n for n in self.batches() if before is None or n < before]).drop("batch")
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows that the given batches wrote, with their ``batch`` number."""
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batches:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*map(self._path, batches))
-
-    def _path(self, batch: int) -> str:
-        return f"{self.folder}/batch={batch}"
-
-
-class KeyedTable(BatchTable):
-    """A table with one row per key. A batch writes only the rows that it adds or changes, and the latest one wins.
-
-    Every so often a batch is written as a full snapshot, so that reading never has to merge a long run of batches.
-    The batches before it are kept as history, and are no longer read for the current rows.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, columns: str, key: Sequence[str], snapshot_every: int = 20
-    ) -> None:
-        super().__init__(spark, folder, columns)
-        self.key = key
-        self.snapshot_every = snapshot_every
-
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        earlier = self._live_batches(before=batch)
-        if len(earlier) < self.snapshot_every:
-            return super().write(rows, batch)
-        changes = rows.select(*self.schema.names, F.lit(batch).alias("batch"))
-        stored = super().write(self._latest(self.read_batches(earlier).unionByName(changes)), batch)
-        files.write_text(self.spark, f"{self._path(batch)}/_SNAPSHOT", "")
-        return stored
-
-    def read(self, before: int | None = None) -> DataFrame:
-        live = self._live_batches(before)
-        versions = self.read_batches(live)
-        return self._latest(versions) if len(live) > 1 else versions.drop("batch")
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        batches = [n for n in self.batches() if before is None or n < before]
-        start = max(set(batches) & set(self.batches("_SNAPSHOT")), default=0)
-        return [n for n in batches if n >= start]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max("batch").over(Window.partitionBy(*self.key))
-        return versions.withColumn("newest", newest).where("batch = newest").select(*self.schema.names)
+        return write_table(rows.select(*self.schema.names), f"{self.folder}/batch={batch}")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        markers = files.matching(self.spark, f"{self.folder}/batch=*/_SUCCESS")
+        if not markers:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[path.removesuffix("/_SUCCESS") for path in markers])

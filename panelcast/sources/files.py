@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -59,6 +60,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small marker file, which is empty if there is none or its writing was cut short."""
+    try:
+        return json.loads(read_text(spark, path) or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

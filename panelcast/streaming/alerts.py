@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.columns import STANDARD_LINE
 from panelcast.operators import feeds
+from panelcast.operators.joins import join_null_safe
 from panelcast.plans.estimate import Estimate
-from panelcast.streaming.uploads import start_query
+from panelcast.sources.batches import BatchTable
+from panelcast.sources.growing import Ledger
+from panelcast.streaming.uploads import each_batch, start_query
 from panelcast.workspace import concurrently
 
 _NUMBERS = ["units", "sales", "price", "reference_price"]
 _COLUMNS = [*STANDARD_LINE, "price", "reference_price"]
-_SCHEMA = ", ".join(f"{name} {'double' if name in _NUMBERS else 'string'}" for name in _COLUMNS)
 
 
 def yearly_prices(history: DataFrame, year: int) -> DataFrame:
@@ -29,13 +31,17 @@ def yearly_prices(history: DataFrame, year: int) -> DataFrame:
 class PriceAlerts:
     """Appends each province line priced above ``factor`` times, or below that part of, its pack's usual price.
 
-    Lines are tested before repeats are dropped, so the state holds the alerts only and not the feed.
+    Lines are tested before repeats are dropped, so the ledger of repeats holds the alerts only and not the feed.
+    Each batch's frequent spellings and senders are salted, so no join depends on a lookup being small.
     """
 
     def __init__(self, estimate: Estimate, folder: str, factor: float = 3.0) -> None:
         self.estimate = estimate
         self.folder = folder
         self.factor = factor
+        line = _schema(["feed", *(name for name in _COLUMNS if name not in ("pchc", "price", "reference_price"))])
+        self._raised = Ledger(estimate.spark, f"{folder}/raised", line, F.col("ym"), ["hospital"])
+        self._alerts = BatchTable(estimate.spark, f"{folder}/alerts", _schema(_COLUMNS))
 
     def start(self, province_feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         estimate, settings = self.estimate, self.estimate.settings
@@ -43,13 +49,30 @@ class PriceAlerts:
         # One lookup from spelling to usual price, which leaves out the many packs that were never delivered.
         save_lookup = partial(estimate.workspace.save, estimate.spellings.join(usual, "pack_id"), "usual_prices")
         lookup, codes = concurrently(estimate.spark, save_lookup, partial(estimate.saved, "codes"))
-
-        purchases = feeds.province_purchases(province_feed, lookup, settings, keep=[F.col("reference_price")])
-        priced = purchases.where("units > 0 AND sales > 0").withColumn("price", F.try_divide("sales", "units"))
-        odd = priced.where(~F.try_divide("price", "reference_price").between(1 / self.factor, self.factor))
-        alerts = feeds.attach_outlets(feeds.drop_repeats(odd, settings), codes).select(*_COLUMNS)
-        writer = alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        writer = each_batch(province_feed, partial(self._add, lookup, codes))
         return [start_query(writer, f"{self.folder}/progress", interval)]
 
     def read(self) -> DataFrame:
-        return self.estimate.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/alerts")
+        return self._alerts.read()
+
+    def odd_lines(self, feed: DataFrame, lookup: DataFrame) -> DataFrame:
+        """The purchase lines of a batch whose price is too far from the ``reference_price`` of their spelling."""
+        salted = feeds.salt_spellings(feed.where("volume > 0 AND amount > 0"), lookup)
+        purchases = feeds.province_purchases(*salted, self.estimate.settings, keep=[F.col("reference_price")])
+        level = F.try_divide(F.try_divide("sales", "units"), "reference_price")
+        return purchases.where(~level.between(1 / self.factor, self.factor))
+
+    def _add(self, lookup: DataFrame, codes: DataFrame, feed: DataFrame, batch: int) -> None:
+        odd = self.odd_lines(feed, lookup).persist()
+        try:
+            lines = odd
+            if self.estimate.settings.drop_repeated_lines:
+                lines = join_null_safe(odd.distinct(), self._raised.admit(odd, batch), self._raised.key, "left_semi")
+            alerts = feeds.attach_outlets(lines, codes, feeds.frequent_senders(feed))
+            self._alerts.write(alerts.withColumn("price", F.try_divide("sales", "units")), batch)
+        finally:
+            odd.unpersist()
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{name} {'double' if name in _NUMBERS else 'string'}" for name in names)

@@ -1,21 +1,21 @@
-"""Tables that show what has arrived so far."""
+"""Tables that show what has arrived so far. Each batch adds its own partial results, so no stream keeps state."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.numeric import total
-from panelcast.functions.periods import month_end, utc_date
+from panelcast.functions.periods import month_end, utc_date, utc_month
 from panelcast.operators import feeds
-from panelcast.operators.joins import likely_matches
+from panelcast.operators.joins import union_all
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.batches import BatchTable, KeyedTable
-from panelcast.streaming.uploads import start_query
+from panelcast.sources.batches import BatchTable
+from panelcast.sources.growing import GrowingTable, Ledger
+from panelcast.streaming.uploads import each_batch, start_query
 from panelcast.workspace import concurrently
 
 
@@ -37,7 +37,7 @@ class UploadStatus:
         )
 
     def start(self, city_lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        writer = feeds.parse_city_lines(city_lines).writeStream.foreachBatch(self._route)
+        writer = each_batch(feeds.parse_city_lines(city_lines), self._route)
         return [start_query(writer, f"{self.folder}/progress", interval)]
 
     def read(self) -> DataFrame:
@@ -46,7 +46,6 @@ class UploadStatus:
         return self._tallies.read().groupBy("file_name").agg(F.min("first_received").alias("first_received"), *sums)
 
     def _route(self, lines: DataFrame, batch: int) -> None:
-        lines.persist()
         tally = lines.groupBy("file_name").agg(
             F.min("received_at").alias("first_received"),
             *[F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in feeds.LINE_STATUSES],
@@ -57,99 +56,85 @@ class UploadStatus:
             self.quarantine: feeds.rejected_lines(lines),
             self._tallies: tally,
         }
-        try:
-            concurrently(self.spark, *[partial(table.write, rows, batch) for table, rows in routes.items()])
-        finally:
-            lines.unpersist()
+        concurrently(self.spark, *[partial(table.write, rows, batch) for table, rows in routes.items()])
 
 
 class ArrivalWindows:
     """The province feed per UTC day of arrival and province: rows, senders, money, and how much of it is late.
 
-    A row is late if it arrives more than ``grace_days`` after the end of its month. The state is kept per sender,
-    so that counting senders never needs a set of them in one place.
+    A row is late if it arrives more than ``grace_days`` after the end of its month. A ledger tells which of a
+    batch's senders are new to their day, so the senders add up like the other figures.
     """
 
     DAY = ["arrival_day", "province"]
+    COUNTS = ["row_count", "senders", "late_rows"]
+    AMOUNTS = ["amount", "late_amount"]
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 30) -> None:
         self.folder = folder
         self.grace_days = grace_days
-        day, sums = "arrival_day date, province string", "late_rows bigint, amount double, late_amount double"
-        self._senders = KeyedTable(
-            spark,
-            f"{folder}/senders",
-            f"{day}, hospital_name string, row_count bigint, {sums}",
-            ["hospital_name", *self.DAY],
-        )
-        self._days = KeyedTable(spark, f"{folder}/days", f"{day}, row_count bigint, senders bigint, {sums}", self.DAY)
+        day, month = "arrival_day date, province string", F.year("arrival_day") * 100 + F.month("arrival_day")
+        figures = [*(f"{name} bigint" for name in self.COUNTS), *(f"{name} double" for name in self.AMOUNTS)]
+        self._senders = Ledger(spark, f"{folder}/senders", f"{day}, hospital_name string", month, ["hospital_name"])
+        self._days = GrowingTable(spark, f"{folder}/days", ", ".join([day, *figures]), month, merge=self._per_day)
 
     def start(self, province_feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        is_late = F.datediff("arrival_day", month_end(F.col("ym"))) > self.grace_days
-        senders = province_feed.withColumn("arrival_day", utc_date("received_at")).groupBy(*self._senders.key)
-        senders = senders.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_late).alias("late_rows"),
-            total("amount").alias("amount"),
-            total("amount", where=is_late).alias("late_amount"),
-        )
-        writer = _keep_rolled_up(senders, self._senders, self._days, self._per_day)
-        return [start_query(writer, f"{self.folder}/progress", interval)]
+        dated = province_feed.withColumn("arrival_day", utc_date("received_at"))
+        rows = dated.select(*self.DAY, "hospital_name", "ym", "amount")
+        return [start_query(each_batch(rows, self._add), f"{self.folder}/progress", interval)]
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _per_day(self, senders: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("row_count", "late_rows", "amount", "late_amount")]
-        return senders.groupBy(*self.DAY).agg(F.count("hospital_name").alias("senders"), *sums)
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        senders = self._senders.admit(rows.dropna(subset="hospital_name"), batch).withColumn("senders", F.lit(1))
+        late = F.when(F.datediff("arrival_day", month_end(F.col("ym"))) > self.grace_days, 1)
+        figures = rows.withColumns({"row_count": F.lit(1), "late_rows": late, "late_amount": late * F.col("amount")})
+        self._days.write(self._per_day(union_all([figures, senders])), batch)
+
+    def _per_day(self, rows: DataFrame) -> DataFrame:
+        counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.COUNTS]
+        return rows.groupBy(*self.DAY).agg(*counts, *[total(name).alias(name) for name in self.AMOUNTS])
 
 
 class OutletStatus:
     """Per sender of the province feed: its uploads so far, and the target-period months that it still owes.
 
-    The state is kept per upload, with its months as a bit mask, so every entry has a fixed size.
+    A ledger tells which of a batch's uploads are new. A sender's months are kept as a bit mask.
     """
 
-    SENDER = ["hospital_name", "province", "city"]
+    SENDER = ["province", "city", "hospital_name"]
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.folder = folder
         self.months = [int(month) for month in settings.target_months]
-        sender = "province string, city string, hospital_name string"
-        upload = "received_at timestamp, last_ym int, month_bits int"
-        status = "uploads bigint, last_received timestamp, last_ym int, months_reported int, missing_months array<int>"
-        self._uploads = KeyedTable(spark, f"{folder}/uploads", f"{sender}, {upload}", [*self.SENDER, "received_at"])
-        self._senders = KeyedTable(spark, f"{folder}/senders", f"{sender}, {status}", self.SENDER)
+        sender = ", ".join(f"{name} string" for name in self.SENDER)
+        upload, month = f"{sender}, received_at timestamp", utc_month("received_at")
+        status = f"{sender}, uploads bigint, received_at timestamp, ym int, month_bits int"
+        self._uploads = Ledger(spark, f"{folder}/uploads", upload, month, ["hospital_name"])
+        self._senders = GrowingTable(spark, f"{folder}/senders", status, merge=self._per_sender)
 
     def start(self, province_feed: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        bit = F.coalesce(*[F.when(F.col("ym") == month, 1 << at) for at, month in enumerate(self.months)], F.lit(0))
-        uploads = province_feed.where(F.isnotnull("hospital_name")).groupBy(*self._uploads.key)
-        uploads = uploads.agg(F.max("ym").alias("last_ym"), F.bit_or(bit).alias("month_bits"))
-        writer = _keep_rolled_up(uploads, self._uploads, self._senders, self._per_sender)
-        return [start_query(writer, f"{self.folder}/progress", interval)]
+        rows = province_feed.dropna(subset="hospital_name").select(*self.SENDER, "received_at", "ym")
+        return [start_query(each_batch(rows, self._add), f"{self.folder}/progress", interval)]
 
     def read(self) -> DataFrame:
-        return self._senders.read()
-
-    def _per_sender(self, uploads: DataFrame) -> DataFrame:
-        bits = F.bit_or("month_bits")
-        missing = [F.when(F.bit_get(bits, F.lit(at)) == 0, month) for at, month in enumerate(self.months)]
-        return uploads.groupBy(*self.SENDER).agg(
-            F.count("*").alias("uploads"),
-            F.max("received_at").alias("last_received"),
-            F.max("last_ym").alias("last_ym"),
-            F.bit_count(bits).alias("months_reported"),
+        missing = [F.when(F.bit_get("month_bits", F.lit(at)) == 0, month) for at, month in enumerate(self.months)]
+        return self._senders.read().select(
+            *self.SENDER,
+            "uploads",
+            F.col("received_at").alias("last_received"),
+            F.col("ym").alias("last_ym"),
+            F.bit_count("month_bits").alias("months_reported"),
             F.array_compact(F.array(*missing)).alias("missing_months"),
         )
 
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        uploads = self._uploads.admit(rows, batch).withColumn("uploads", F.lit(1))
+        bit = F.coalesce(*[F.when(F.col("ym") == month, 1 << at) for at, month in enumerate(self.months)], F.lit(0))
+        months = rows.withColumns({"uploads": F.lit(0), "month_bits": bit})
+        self._senders.write(self._per_sender(union_all([months, uploads])), batch)
 
-def _keep_rolled_up(
-    updates: DataFrame, details: KeyedTable, summary: KeyedTable, roll_up: Callable[[DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """Store a streaming aggregate's changed rows in ``details``, and renew the ``summary`` rows that they belong to."""
-
-    def store(changed: DataFrame, batch: int) -> None:
-        written = details.write(changed, batch)
-        summary.write(roll_up(likely_matches(details.read(), written, summary.key)), batch)
-
-    return updates.writeStream.outputMode("update").foreachBatch(store)
+    def _per_sender(self, rows: DataFrame) -> DataFrame:
+        merges = {"uploads": F.sum, "received_at": F.max, "ym": F.max, "month_bits": F.bit_or}
+        return rows.groupBy(*self.SENDER).agg(*[merge(name).alias(name) for name, merge in merges.items()])

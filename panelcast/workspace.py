@@ -32,6 +32,8 @@ class Limits:
     output_rows: int = 5_000_000
     # The points of either side that the neighbour search compares in one block.
     cell_rows: int = 4_096
+    # The buckets into which a new stored table splits each month. More buckets let a small batch read less of it.
+    store_buckets: int = 4
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -7,9 +7,9 @@ from panelcast.operators.feeds import parse_city_lines
 from panelcast.operators.products import molecule_labels
 from panelcast.plans.fact_store import FactStore
 from panelcast.settings import DEFAULTS
-from panelcast.sources.batches import KeyedTable
+from panelcast.sources.growing import GrowingTable
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import utc, write_inputs
+from tests.tables import read_rows, utc, write_inputs
 
 # Deliberately broken lines, made up for this test.
 LINES = [
@@ -93,16 +93,16 @@ def test_loads_revise_the_stored_fact_and_survive_a_stop(spark, late_uploads, tm
     read_in.observed_fact_incremental(spark, late_uploads, tmp_path, last_load=202004)
     assert_rows(store.read().select("ym", "district", "sales"), [("202002", "南区", 10.0)])
 
-    write = KeyedTable.write
+    write = GrowingTable.write
 
-    def stop(table, rows, load):
+    def stop(table, *arguments):
         """Fail after the load has reached the sums, but not the places."""
         if table.folder.endswith("places"):
             raise InterruptedError
-        return write(table, rows, load)
+        return write(table, *arguments)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(KeyedTable, "write", stop)
+        patched.setattr(GrowingTable, "write", stop)
         read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
     assert store.applied_loads() == [202002, 202003, 202004]
     assert_rows(store.read().select("ym", "district", "sales"), [("202002", "南区", 10.0)])
@@ -114,3 +114,20 @@ def test_loads_revise_the_stored_fact_and_survive_a_stop(spark, late_uploads, tm
         revisions = read_in.observed_fact_incremental(spark, late_uploads, tmp_path)
         assert_matches_sql(revisions, late_uploads, sql.statement("observed_fact_incremental"))
     assert_rows(store.read().select("ym", "district", "sales"), [("202001", "北区", 7.0), ("202002", "北区", 15.0)])
+
+
+def test_a_month_that_was_still_open_is_completed_by_the_next_run(spark, small_dir, tmp_path):
+    feeds = {feed: read_rows(small_dir, feed) for feed in ("province_feed", "city_feed_lines")}
+    so_far = {feed: [row for row in rows if row["received_at"] < utc(4, 5)] for feed, rows in feeds.items()}
+    read_in.observed_fact_incremental(spark, write_inputs(tmp_path / "in", small_dir, **so_far), tmp_path)
+    store = FactStore(spark, f"{tmp_path}/stores/observed_fact")
+    assert store.applied_loads()[-1] == 202004
+
+    revisions = read_in.observed_fact_incremental(spark, small_dir, tmp_path)
+    assert_matches_sql(store.read(), small_dir, sql.statement("observed_fact"))
+    assert_matches_sql(revisions, small_dir, sql.statement("observed_fact_incremental"))
+    stored = sorted((tmp_path / "stores").rglob("*"))
+    read_in.observed_fact_incremental(spark, small_dir, tmp_path)
+    assert sorted((tmp_path / "stores").rglob("*")) == stored
+    with pytest.raises(ValueError, match="some of its rows are gone"):
+        store.pending_loads({202003: 10**9})

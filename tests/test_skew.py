@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.columns import DELIVERY
+from panelcast.columns import DELIVERY, SPELLING
 from panelcast.operators import components, delivery, facts, feeds, frame, outlets
+from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS
+from panelcast.streaming.alerts import PriceAlerts
 
 ROWS = 60_000
 HOT_KEY = "IF(id % 3 = 0, 'hot', CAST(id AS STRING))"
@@ -51,6 +53,20 @@ def test_a_hot_sender_is_salted_or_summed(rows):
     assert facts.located_totals(lines, codes).count() == 2
 
 
+def test_a_hot_spelling_is_salted_in_the_price_alerts(rows, empty_dir, tmp_path):
+    spelling = [f"{HOT_KEY} AS {name}" for name in SPELLING]
+    sender = ["CAST(id % 50 AS STRING) AS hospital_name", *PLACE[:2], "'d' AS county"]
+    period = ["2020 AS yr", "202001 AS ym", "'2020Q1' AS qtr"]
+    feed = rows(*spelling, *sender, *period, "1D AS volume", "id + 9D AS amount")
+    lookup = rows(*spelling, "'1' AS pack_id", "1D AS reference_price").distinct()
+
+    odd = PriceAlerts(Estimate.of(feed.sparkSession, empty_dir), str(tmp_path)).odd_lines(feed, lookup)
+    per_task = odd.groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == ROWS and max(counts) < ROWS / 10
+    assert "skew=true" not in per_task._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_hot_outlet_code_is_split_in_the_frame(rows):
     market = "IF(id < 0, 'other', 'CA') AS mkt"
     covariates = rows(f"{HOT_KEY} AS pchc", *PLACE[:2], market, "sqrt(id) AS est_income")

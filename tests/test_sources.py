@@ -1,8 +1,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.sources.batches import BatchTable, KeyedTable
+from panelcast.sources import growing
+from panelcast.sources.batches import BatchTable
 from panelcast.sources.delimited import write_delimited
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import INPUT_SCHEMAS, SchemaError
@@ -66,13 +68,24 @@ def test_repeated_and_unfinished_batches_do_no_harm(spark, table, tmp_path):
     assert_rows(stored.read(), [(0,), (1,)])
 
 
-def test_the_latest_row_of_a_key_wins_across_snapshots(spark, table, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "k string, x int", ["k"], snapshot_every=2)
-    for batch, key in enumerate(["a", None, "b", None, "b"]):
-        stored.write(table("k string, x int", (key, batch)), batch)
-    assert stored.batches("_SNAPSHOT") == [2, 4]
-    assert_rows(stored.read(), [("a", 0), (None, 3), ("b", 4)])
-    assert_rows(stored.read(before=4), [("a", 0), (None, 3), ("b", 2)])
+def test_a_growing_table_merges_its_runs_and_replaces_a_repeated_batch(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "RUNS_PER_MERGE", 3)
+    columns = "ym string, x bigint"
+    stored = growing.GrowingTable(
+        spark, str(tmp_path), columns, F.col("ym"), merge=lambda rows: rows.groupBy("ym").agg(F.sum("x").alias("x"))
+    )
+    for batch in range(6):
+        stored.write(table(columns, ("202001", 1), (None if batch % 2 else "202002", 10**batch)), batch)
+    assert_rows(stored.read(), [("202001", 6), ("202002", 10101), (None, 101010)])
+    assert len(stored.read(partitions=["202001_0"]).inputFiles()) < 6
+    assert stored.additions().count() == 12
+
+    (tmp_path / "v6").mkdir()
+    (tmp_path / "v6" / growing.MANIFEST).write_text('{"version')
+    assert_rows(stored.read(before=2), [("202001", 2), ("202002", 1), (None, 10)])
+    stored.write(table(columns, ("202001", 50)), 2, "again")
+    assert stored.batches() == {0: None, 1: None, 2: "again"}
+    assert_rows(stored.read(), [("202001", 52), ("202002", 1), (None, 10)])
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, table):
