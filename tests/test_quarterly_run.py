@@ -4,6 +4,7 @@ import pytest
 
 from panelcast.jobs import sql
 from panelcast.jobs.delivery import quarterly_run
+from panelcast.operators import frame, imputation, projection
 from panelcast.plans.quarterly import RESULTS, REVIEWS, QuarterlyRun
 from panelcast.settings import Settings
 from panelcast.sources.schemas import SchemaError
@@ -30,7 +31,16 @@ def test_a_stopped_run_resumes_and_redoes_only_what_is_unfinished_or_outdated(sp
         quarterly_run(spark, inputs, output)
     finished = [file for table in RESULTS[:3] for file in (output / "results" / table.name).iterdir()]
 
-    manifest = quarterly_run(spark, inputs, output, resume=True)
+    def repeated(*_):
+        raise AssertionError("finished work was done again")
+
+    with monkeypatch.context() as patched:
+        for step in ("monthly_profiles", "outlet_neighbours", "carried_rows", "trim_growth"):
+            patched.setattr(imputation, step, repeated)
+        patched.setattr(frame, "projection_frame", repeated)
+        patched.setattr(projection, "outlet_sales", repeated)
+        patched.setattr(projection, "selling_slopes", repeated)
+        manifest = quarterly_run(spark, inputs, output, resume=True)
     assert computed_stages(manifest) == [4, 5, 6, 7, 8, 9, 10]
     assert all(file.exists() for file in finished)
     assert_matches_sql(spark.read.parquet(f"{output}/manifest").drop("action"), inputs, sql.statement("quarterly_run"))
