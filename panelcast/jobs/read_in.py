@@ -12,7 +12,7 @@ from panelcast.functions.periods import start_of_month, utc_month
 from panelcast.functions.text import pack_code
 from panelcast.operators import feeds, products
 from panelcast.operators.joins import union_all
-from panelcast.plans.estimate import Estimate
+from panelcast.plans.estimate import READ_IN, Estimate
 from panelcast.plans.fact_store import FactStore
 from panelcast.plans.quarterly import quarantine_city_lines
 from panelcast.settings import DEFAULTS, Settings
@@ -29,6 +29,8 @@ def observed_fact(
     """
     estimate = Estimate.of(spark, input_dir, settings)
     outputs = estimate.outputs(output_dir)
+    estimate.inputs.check(*READ_IN)
+    estimate.saved("parsed_city_lines")
     write = partial(outputs.result, estimate.observed.select(*FACT), "observed_fact")
     return concurrently(spark, write, partial(quarantine_city_lines, estimate, outputs))[0]
 
@@ -64,8 +66,9 @@ def observed_fact_incremental(
 def city_feed_parse(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the city's raw CSV lines into typed columns with a verdict for each, and quarantine the rejected ones."""
     estimate = Estimate.of(spark, input_dir)
+    parsed = estimate.saved("parsed_city_lines")
     quarantine_city_lines(estimate, estimate.outputs(output_dir))
-    return estimate.parsed_city_lines.select("line_id", "status", *feeds.PARSED_VALUES)
+    return parsed.select("line_id", "status", *feeds.PARSED_VALUES)
 
 
 def city_feed_standard(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -74,6 +74,13 @@ def outlet_neighbours(
     )
 
 
+def base_in_use(base: DataFrame, profiles: DataFrame, neighbours: DataFrame, settings: Settings) -> DataFrame:
+    """The base-period rows of the outlets to impute and of their neighbours: all that the remaining steps read."""
+    tested = profiles.where(F.col("panel_role") == "test").select(*OUTLET)
+    outlets = tested.union(neighbours.select("knn_pchc", "mkt"))
+    return base.where(F.col("qtr").isin(settings.base_quarters)).join(outlets, OUTLET, "left_semi")
+
+
 def neighbour_growth(
     neighbours: DataFrame, observed: DataFrame, base: DataFrame, labels: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -83,6 +90,7 @@ def neighbour_growth(
     """
     quarters = [*settings.base_quarters, *settings.target_quarters]
     sales = union_all(fact.select(*OUTLET, "pack_id", "qtr", "sales") for fact in (observed, base))
+    sales = sales.join(neighbours.select(F.col("knn_pchc").alias("pchc"), "mkt"), OUTLET, "left_semi")
     donors = (
         join_null_safe(sales.where(F.col("qtr").isin(quarters)), labels, ["pack_id"], "left")
         .groupBy(F.col("pchc").alias("knn_pchc"), "mkt", "molecule_desc")

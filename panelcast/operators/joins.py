@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelcast.workspace import Workspace, concurrently
 
 KEY_BUCKETS = 2**20
-MOST_TASKS_PER_CORE = 32
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,15 +52,13 @@ def fan_out(
     tasks as the output needs. A lookup too large to broadcast is instead copied once per salt, where each row's
     salt comes from its ``spread_by`` columns.
     """
-    limits = workspace.limits
-    row_count, lookup_count = concurrently(workspace.spark, rows.count, lookup.count)
+    limits, matches = workspace.limits, lookup.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).fillna(0)
+    row_count, (lookup_count, most_matches) = concurrently(workspace.spark, rows.count, matches.first)
     cores = workspace.spark.sparkContext.defaultParallelism
+    tasks = max(math.ceil(row_count * most_matches / limits.output_rows), cores)
     if lookup_count <= limits.broadcast_rows:
-        tasks = _task_count(row_count * lookup_count / limits.output_rows, cores)
         return join_null_safe(rows.repartition(tasks), F.broadcast(lookup), keys)
 
-    most_matches = lookup.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    tasks = _task_count(row_count * most_matches / limits.output_rows, cores)
     # A grid of row salts by lookup salts; these proportions copy the fewest rows in total.
     row_salts = max(1, min(tasks, round(math.sqrt(tasks * row_count / lookup_count))))
     lookup_salts = math.ceil(tasks / row_salts)
@@ -82,10 +79,6 @@ def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
     return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "left_semi")
 
 
-def _task_count(wanted: float, cores: int) -> int:
-    return min(max(math.ceil(wanted), cores), MOST_TASKS_PER_CORE * cores)
-
-
 def _each_of(salts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
 

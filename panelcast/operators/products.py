@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.columns import SPELLING
 from panelcast.functions.numeric import total
 from panelcast.functions.text import pack_code, trim_end, without_owner_tag
-from panelcast.operators.joins import likely_matches, union_all
+from panelcast.operators.joins import join_skewed, likely_matches, union_all
 from panelcast.sources.schemas import AUDIT_DESCRIPTION
 
 # What the feeds write for a product without a brand, and what a label shows for a molecule without a name.
@@ -53,8 +53,9 @@ def molecules_of(pack_molecules: DataFrame, packs: DataFrame) -> DataFrame:
 
 
 def label_keys(labels: DataFrame) -> DataFrame:
-    """The labels as numbers, for steps that only group by them and shouldn't carry long texts on every row."""
-    return labels.withColumn("molecule_desc", F.xxhash64("molecule_desc"))
+    """Each label as the smallest pack code that has it, for steps that shouldn't carry long texts on every row."""
+    keys = labels.groupBy("molecule_desc").agg(F.min(F.coalesce("pack_id", F.lit(""))).alias("key"))
+    return join_skewed(labels, keys, ["molecule_desc"]).select("pack_id", F.col("key").alias("molecule_desc"))
 
 
 def of_packs(lookup: DataFrame, packs: DataFrame) -> DataFrame:

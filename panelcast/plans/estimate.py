@@ -113,12 +113,11 @@ class Estimate:
     @cached_property
     def labels(self) -> DataFrame:
         """The molecule labels that the facts need. They are few, so once saved they reach a fact without a shuffle."""
-        in_use = self.base_lines.select("pack_id").union(self.market_packs.select("pack_id"))
-        return products.molecule_labels(products.molecules_of(self.inputs["pack_molecules"], in_use))
+        return self.labels_for(self.base_lines)
 
-    @cached_property
-    def label_keys(self) -> DataFrame:
-        return products.label_keys(self.labels)
+    def labels_for(self, base: DataFrame) -> DataFrame:
+        in_use = base.select("pack_id").union(self.market_packs.select("pack_id"))
+        return products.molecule_labels(products.molecules_of(self.inputs["pack_molecules"], in_use))
 
     @cached_property
     def master(self) -> DataFrame:
@@ -128,7 +127,9 @@ class Estimate:
 
     @cached_property
     def parsed_city_lines(self) -> DataFrame:
-        return feeds.parse_city_lines(self.inputs["city_feed_lines"])
+        """Only rejected lines keep their raw text, so this is cheap to save where they are quarantined as well."""
+        parsed = feeds.parse_city_lines(self.inputs["city_feed_lines"])
+        return parsed.withColumn("raw_line", F.when(F.col("status") != "ok", F.col("raw_line")))
 
     @cached_property
     def city_purchases(self) -> DataFrame:
@@ -190,15 +191,21 @@ class Estimate:
     def neighbours(self) -> DataFrame:
         return imputation.outlet_neighbours(self.saved("profiles"), self.settings, self.workspace)
 
+    @cached_property
+    def base_in_use(self) -> DataFrame:
+        return imputation.base_in_use(self.base_lines, self.saved("profiles"), self.saved("neighbours"), self.settings)
+
     def growth(self, labels: DataFrame) -> DataFrame:
-        neighbours = self.neighbours
-        return imputation.neighbour_growth(neighbours, self.saved("observed"), self.base_lines, labels, self.settings)
+        neighbours, observed, base = self.saved_together("neighbours", "observed", "base_in_use")
+        return imputation.neighbour_growth(neighbours, observed, base, labels, self.settings)
 
     @cached_property
     def carried(self) -> DataFrame:
         self.inputs.check(*IMPUTATION)
-        profiles, labels = self.saved_together("profiles", "label_keys")
-        return imputation.carried_rows(self.base, profiles, labels, self.growth(labels), self.settings)
+        base = self.saved("base_in_use")
+        labels = self.workspace.save(products.label_keys(self.labels_for(base)), "label_keys")
+        fact = facts.base_year_fact(base)
+        return imputation.carried_rows(fact, self.saved("profiles"), labels, self.growth(labels), self.settings)
 
     @cached_property
     def imputed(self) -> DataFrame:
@@ -274,8 +281,8 @@ class Estimate:
 
     @cached_property
     def priced(self) -> DataFrame:
-        totals, _ = self.saved_together("priced_totals", "slopes")
-        prices = totals.select(*pricing.PRICE_CELL, "price", "price_level").distinct()
+        self.saved_together("slopes", "ladder")
+        prices = self.saved("priced_totals").select(*pricing.PRICE_CELL, "price", "price_level").distinct()
         return pricing.priced_fact(self.projected, prices)
 
     # Delivery
@@ -292,7 +299,7 @@ class Estimate:
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        catalogue, *_ = self.saved_together("catalogue", "priced_totals", "slopes")
+        catalogue, _ = self.saved_together("catalogue", "slopes")
         return delivery.adjusted_rows(self.priced, catalogue, self.settings)
 
     @cached_property

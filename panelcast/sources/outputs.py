@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,15 +19,27 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def replace_markets(rows: DataFrame, markets: Sequence[str], path: str) -> DataFrame:
-    """Write each market's rows to a folder of its own, even if there are none, and leave other markets as they are.
+def replace_markets(rows: DataFrame, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Write the rows in one pass, with a folder per market, and return them as stored.
 
-    Returns these markets as stored. ``rows`` is scanned once per market.
+    This replaces the whole table, or ``only`` some markets, even by no rows, and leaves the others as they are.
+    ``rows`` should be cheap to scan.
     """
-    folders = {market: f"{path}/market-{quote(market, safe='')}" for market in markets}
-    for market, folder in folders.items():
-        write_table(rows.where(F.col("mkt") == market), folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(*folders.values()) if folders else rows
+    spark, labelled = rows.sparkSession, rows.withColumn("market", _folder_name(rows.mkt)).hint("rebalance", "market")
+    if only is None:
+        return write_table(labelled, path, ["market"]).drop("market")
+    if not only:
+        return rows
+    labelled.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "market")
+    folders = spark.range(1).select(F.transform(F.lit(sorted(set(only))), _folder_name)).first()[0]
+    for folder in set(folders) - {row.market for row in labelled.select("market").distinct().collect()}:
+        write_table(rows.limit(0), f"{path}/market={folder}")
+    return spark.read.schema(rows.schema).parquet(*[f"{path}/market={folder}" for folder in folders])
+
+
+def _folder_name(market: Column) -> Column:
+    """A market's name if every file system takes it as it is, and else a digest of it."""
+    return F.when(market.rlike(r"\A[A-Za-z0-9-]{1,60}\z"), market).otherwise(F.sha2(market, 256))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str | StructType) -> DataFrame:

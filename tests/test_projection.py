@@ -82,6 +82,8 @@ def test_one_market_can_be_replaced_alone_even_by_nothing(spark, small_dir, tmp_
     without_packs = write_inputs(tmp_path / "in", small_dir, market_rules=rules)
     jobs.multi_market_projection(spark, without_packs, tmp_path, markets=["CA"])
     assert_rows(spark.read.parquet(f"{tmp_path}/results/market_totals/*"), [row for row in before if row[0] != "CA"])
+    jobs.multi_market_projection(spark, without_packs, tmp_path)
+    assert not (tmp_path / "results" / "market_totals" / "market=CA").exists()
 
 
 def test_each_scenario_changes_one_thing(spark, rough_dir, shared_stages):
