@@ -1,8 +1,8 @@
 """UTF-8 text files with a header line, in a dialect that loses nothing on the way out and back.
 
 Null is an empty field and the empty string is ``""``. White space is kept, quotes are doubled, and a quoted field
-may hold separators and line breaks. Since a record can span lines, Spark reads each file in one task: large
-tables should come as many files, and are written that way.
+may hold separators. It may hold line breaks only in a folder that says so with a file named ``_MULTI_LINE``, as
+those written here do. Spark reads each file of such a folder in one task, and splits any other among many.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from panelcast.sources import files
+
+MULTI_LINE_MARKER = "_MULTI_LINE"
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -32,20 +35,23 @@ def write_delimited(rows: DataFrame, path: str, separator: str = ",", folders: S
     writer = rows.write.mode("overwrite").partitionBy(*folders)
     options = {"sep": separator, "maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": "static"}
     writer.options(**_DIALECT, **options).csv(path)
+    files.write_text(rows.sparkSession, f"{path}/{MULTI_LINE_MARKER}", "")
 
 
 def header_names(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
     """The column names in the first file at ``path``."""
-    return _reader(spark, separator).csv(path).columns
+    return _reader(spark, path, separator).csv(path).columns
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
     """Read all files below ``path``. A file with another header, or a record that doesn't fit, fails the job."""
-    return _reader(spark, separator).schema(schema).options(enforceSchema=False, mode="FAILFAST").csv(path)
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    return _reader(spark, path, separator).schema(schema).options(**strict).csv(path)
 
 
-def _reader(spark: SparkSession, separator: str) -> DataFrameReader:
+def _reader(spark: SparkSession, path: str, separator: str) -> DataFrameReader:
     # Spark reads a quoted field that equals ``nullValue`` as null too, so that must be a text which no field holds.
     unquoted_empty = f"null-{uuid.uuid4().hex}"
-    options = {"sep": separator, "nullValue": unquoted_empty, "multiLine": True, "recursiveFileLookup": True}
+    multi_line = files.exists(spark, f"{path}/{MULTI_LINE_MARKER}")
+    options = {"sep": separator, "nullValue": unquoted_empty, "multiLine": multi_line, "recursiveFileLookup": True}
     return spark.read.options(**_DIALECT, **options)

@@ -40,6 +40,22 @@ def test_a_file_with_another_header_is_rejected(spark, tmp_path, header):
         Inputs(spark, tmp_path)["pack_reference"].collect()
 
 
+def test_one_large_file_is_split_unless_it_is_declared_multi_line(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "pack_reference.txt"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    folder.mkdir()
+    lines = "pack_id|nfc123_code|pack_size|local_name\n" + "1|A|2|x\n" * 1000
+    (folder / "a.txt").write_text(lines)
+    read = Inputs(session, tmp_path)["pack_reference"]
+    assert read.count() == 1000 and read.select(F.spark_partition_id()).distinct().count() > 5
+
+    (folder / "a.txt").write_text(f'{lines}2|A|2|"x\ny"\n')
+    with pytest.raises(Exception, match="MALFORMED"):
+        Inputs(session, tmp_path)["pack_reference"].select("pack_id").collect()
+    (folder / "_MULTI_LINE").touch()
+    assert_rows(Inputs(session, tmp_path)["pack_reference"].where("pack_id = '2'"), [("2", "A", 2.0, "x\ny")])
+
+
 def test_a_bad_input_is_named_with_all_its_faults(spark, table, tmp_path):
     faulty = table("pchc int, province string, city string", (1, "a", "b"))
     faulty.write.parquet(f"{tmp_path}/outlet_covariates.parquet")
