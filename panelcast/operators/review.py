@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from panelcast.operators.joins import likely_matches, union_all
 from panelcast.settings import Settings
 from panelcast.sources.schemas import AUDIT_FIGURE
 
+log = logging.getLogger(__name__)
+
 AUDITED_ATTRIBUTES = ["atc3", "molecule_desc", "prod_desc_en", "pck_desc", "corp_desc"]
 
 _QUARTER = "struct<qtr: string, units: double, sales: double>"
@@ -37,34 +40,36 @@ def whole_price() -> Column:
 def price_check_matrix(delivery: DataFrame, settings: Settings) -> DataFrame:
     """Per city and pack, one column per quarter with its distinct whole prices; null where it has no rows."""
     entry = F.struct("qtr", whole_price().alias("price"))
-    entries = F.sort_array(F.collect_set(F.when(F.col("qtr").isin(settings.delivered_quarters), entry)))
+    entries = F.sort_array(F.collect_set(F.when(F.col("qtr").isin(settings.reviewed_quarters), entry)))
 
     def cell(quarter: str) -> Column:
         prices = F.filter("entries", lambda one: (one["qtr"] == quarter) & one["price"].isNotNull())["price"]
         return F.when(F.array_contains("entries.qtr", quarter), prices).alias(f"y{quarter.lower()}")
 
     series = delivery.groupBy("pack_id", "city").agg(entries.alias("entries"))
-    return series.select("city", "pack_id", *map(cell, settings.delivered_quarters))
+    return series.select("city", "pack_id", *map(cell, settings.reviewed_quarters))
 
 
-def audit_quarters(audit: DataFrame, quarters: Sequence[str]) -> DataFrame:
-    """The wide audit with a row of ``qtr``, ``units`` and ``sales`` for each of ``quarters`` that its columns name."""
+def audit_quarters(audit: DataFrame, quarters: Sequence[str] | None = None) -> DataFrame:
+    """The wide audit with a row of ``qtr``, ``units`` and ``sales`` for all its quarters, or for some of them."""
     figures: dict[str, dict[str, Column]] = defaultdict(dict)
     for name in audit.columns:
         if match := AUDIT_FIGURE.fullmatch(name):
             figures[f"{match['year']}Q{match['quarter']}"][match["measure"].lower()] = F.col(name)
+    if quarters and (later := sorted(quarter for quarter in figures if quarter > max(quarters))):
+        log.warning("The audit also has %s; set last_reviewed_quarter to review them", ", ".join(later))
     rows = [
         F.struct(F.lit(quarter), found.get("unit", F.lit(None)), found.get("renminbi", F.lit(None))).cast(_QUARTER)
         for quarter, found in figures.items()
-        if quarter in quarters
+        if quarters is None or quarter in quarters
     ]
     described = [name for name in audit.columns if not AUDIT_FIGURE.fullmatch(name)]
     return audit.select(*described, F.inline(F.array(*rows).cast(f"array<{_QUARTER}>")))
 
 
 def audit_long(audit: DataFrame, market_packs: DataFrame, settings: Settings) -> DataFrame:
-    """The audit of the market's packs, one row per audit row and delivered quarter, named like the delivery."""
-    return audit_quarters(audit.join(market_packs, "pack_id"), settings.delivered_quarters).select(
+    """The audit of the market's packs, one row per audit row and reviewed quarter, named like the delivery."""
+    return audit_quarters(audit.join(market_packs, "pack_id"), settings.reviewed_quarters).select(
         "pack_id",
         "qtr",
         F.col("atc3_code").alias("atc3"),
@@ -88,7 +93,7 @@ def delivery_refreshed(delivery: DataFrame, audited: DataFrame) -> DataFrame:
 
 def delivery_vs_audit(delivery: DataFrame, audited: DataFrame, settings: Settings) -> DataFrame:
     """Delivered against audited sales and prices, per market pack and quarter."""
-    own = delivery.where((F.col("mkt") == settings.market) & F.col("qtr").isin(settings.delivered_quarters))
+    own = delivery.where((F.col("mkt") == settings.market) & F.col("qtr").isin(settings.reviewed_quarters))
     compared = _side_by_side({"delivered": own, "audit": audited}, ["pack_id", "qtr"], "{side}_{measure}")
 
     def price(side: str) -> Column:

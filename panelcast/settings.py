@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -51,6 +52,9 @@ class Settings:
     renamed_owners: Mapping[str, str] = field(default_factory=lambda: {"骨澄": "ORVELAN"})
     excluded_products: Sequence[str] = ("KELVO MIRAD",)
 
+    # Review: the last quarter of the review tables, such as "2020Q3". Without it they end with the target period.
+    last_reviewed_quarter: str | None = None
+
     def __post_init__(self) -> None:
         if self.base_year >= self.target_year:
             raise ValueError("base_year must lie before target_year")
@@ -59,6 +63,8 @@ class Settings:
             raise ValueError("quarters must be consecutive numbers between 1 and 4")
         if self.neighbours < 1:
             raise ValueError("neighbours must be at least 1")
+        if self.last_reviewed_quarter and not re.fullmatch("[0-9]{4}Q[1-4]", self.last_reviewed_quarter):
+            raise ValueError("last_reviewed_quarter must be a label such as 2020Q3")
 
     @property
     def base_quarters(self) -> list[str]:
@@ -78,11 +84,11 @@ class Settings:
         return [f"{self.base_year}{month:02d}" for month in range(1, 13)]
 
     @property
-    def delivered_quarters(self) -> list[str]:
-        """Every quarter from the start of the base year to the end of the target period."""
-        years = range(self.base_year, self.target_year + 1)
-        labels = [f"{year}Q{quarter}" for year in years for quarter in (1, 2, 3, 4)]
-        return [label for label in labels if label <= self.target_quarters[-1]]
+    def reviewed_quarters(self) -> list[str]:
+        """Every quarter from the start of the base year to the last reviewed one."""
+        last = self.last_reviewed_quarter or self.target_quarters[-1]
+        labels = [f"{year}Q{quarter}" for year in range(self.base_year, int(last[:4]) + 1) for quarter in (1, 2, 3, 4)]
+        return [label for label in labels if label <= last]
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)

@@ -66,7 +66,7 @@ def test_first_known_value_orders_nulls_last(table):
 def test_settings_derive_their_periods_and_survive_json():
     settings = Settings(base_year=2020, target_year=2021, quarters=(3,))
     assert settings.target_months == ["202107", "202108", "202109"]
-    assert settings.delivered_quarters == ["2020Q1", "2020Q2", "2020Q3", "2020Q4", "2021Q1", "2021Q2", "2021Q3"]
+    assert settings.reviewed_quarters == ["2020Q1", "2020Q2", "2020Q3", "2020Q4", "2021Q1", "2021Q2", "2021Q3"]
     assert Settings.from_json(settings.to_json()).to_json() == settings.to_json()
 
 
