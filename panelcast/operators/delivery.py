@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.columns import DELIVERY, DELIVERY_LABELS, FIGURES, PACK_ATTRIBUTES
+from panelcast.columns import DELIVERY, DELIVERY_KEY, DELIVERY_LABELS, FIGURES, PACK_ATTRIBUTES
 from panelcast.functions.numeric import defined, round_half_even, total
 from panelcast.functions.ordering import nulls_last
 from panelcast.functions.text import value_for
-from panelcast.operators.joins import join_null_safe, union_all
+from panelcast.operators.joins import join_null_safe, join_skewed, union_all
 from panelcast.settings import Settings
 
 DELIVERED_DECIMALS = {"sales": 2, "units": 0, "dosage_units": 0}
@@ -75,6 +75,18 @@ def market_delivery(summary: DataFrame, history: DataFrame, settings: Settings)
     return join_null_safe(rows.drop(*PACK_ATTRIBUTES), attributes, ["pack_id"], "left").select(*DELIVERY)
 
 
+def final_figures(summary: DataFrame, history: DataFrame, settings: Settings) -> DataFrame:
+    """The deliverable rows, less those that the summary replaces and less the quarters that are only provisional.
+
+    From the target period on, the history is provisional. Such a quarter counts once the summary has it too.
+    """
+    standing = join_null_safe(history, summary.select(*DELIVERY_KEY).distinct(), DELIVERY_KEY, "left_anti")
+    delivered = summary.select("mkt", "qtr", F.lit(True).alias("delivered")).distinct()
+    standing = join_skewed(standing, delivered, ["mkt", "qtr"], "left")
+    settled = standing.where((F.col("qtr") < settings.target_quarters[0]) | F.col("delivered"))
+    return union_all([summary, settled]).where(is_deliverable(settings)).select(*DELIVERY)
+
+
 def adjustment_bridge(priced: DataFrame, catalogue: DataFrame, settings: Settings) -> DataFrame:
     """Each city's and quarter's sales after every step from the priced estimate to the summary."""
     sales = F.col("sales")

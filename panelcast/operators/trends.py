@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import PACK_ATTRIBUTES
-from panelcast.functions.numeric import is_finite, is_positive_finite, ratio_to_positive, total
+from panelcast.functions.numeric import TOTAL_NOISE, is_finite, is_positive_finite, net_total, ratio_to_positive, total
 from panelcast.functions.ordering import nulls_last
 from panelcast.functions.periods import is_quarter, quarter_index, year_of
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import join_null_safe, join_skewed
 from panelcast.operators.ranking import running_totals
 from panelcast.workspace import Workspace
 
@@ -46,34 +46,44 @@ def moving_annual_sales(history: DataFrame) -> DataFrame:
     )
 
 
-def price_volume_bridge(delivery: DataFrame) -> DataFrame:
-    """Split each market's change on the same quarter a year earlier, per city, into four effects that add up to it.
+def price_volume_bridge(final: DataFrame) -> DataFrame:
+    """Split each market's change on the same quarter a year earlier, per city, into five effects that add up to it.
 
-    For packs sold in both quarters, volume is valued at the earlier price and price at the later volume. The other
-    packs were launched or withdrawn.
+    ``final`` holds one version of each figure, and a market is compared only where it has both quarters. For packs
+    with a price in both, volume is valued at the earlier price and price at the later volume. Packs, or whole
+    cities, with sales in one quarter only were launched or withdrawn. What is left is the change in sales that have
+    no positive units, and so no price; ``unpriced_sales`` is how much of the later quarter is of that kind.
     """
-    packs = _priced_rows(delivery).groupBy(*SERIES, "qtr").agg(*[F.sum(c).alias(c) for c in ("sales", "units")])
+    dated, has_price = final.where(is_quarter("qtr")), is_positive_finite("sales") & is_positive_finite("units")
+    packs = dated.groupBy(*SERIES, "qtr").agg(
+        total("sales", where=is_finite("sales")).alias("sales"),
+        total("sales", where=has_price).alias("priced"),
+        total("units", where=has_price).alias("units"),
+    )
     next_year = F.format_string("%04d%s", year_of("qtr").cast("int") + 1, F.substring("qtr", 5, 2))
     roles = F.array(
-        F.struct("qtr", F.lit(True).alias("later")), F.struct(next_year.alias("qtr"), F.lit(False).alias("later"))
-    )
-    later = F.col("later")
-    pairs = packs.select(*SERIES, "sales", "units", F.inline(roles)).groupBy(*SERIES, "qtr")
-    pairs = pairs.agg(
-        total("sales", where=~later).alias("before"),
-        total("sales", where=later).alias("after"),
-        F.try_divide(F.sum(F.when(later, F.col("units"))), total("units", where=~later)).alias("volume_growth"),
+        F.struct("qtr", F.lit("after").alias("role")), F.struct(next_year.alias("qtr"), F.lit("before").alias("role"))
     )
-    before, after, growth = F.col("before"), F.col("after"), F.col("volume_growth")
-    markets = pairs.groupBy("mkt", "city", "qtr").agg(
+    figures, sides = ["sales", "priced", "units"], ["before", "after"]
+    pairs = packs.select(*SERIES, *figures, F.inline(roles)).groupBy(*SERIES, "qtr")
+    pairs = pairs.agg(*[total(f, where=F.col("role") == side).alias(f"{f}_{side}") for f in figures for side in sides])
+
+    before, after, priced_before, priced_after = (F.col(f"{f}_{side}") for f in figures[:2] for side in sides)
+    goes_on = (before != 0) & (after != 0)
+    growth = F.when(goes_on & (F.col("units_after") > 0), F.try_divide("units_after", "units_before"))
+    explained = F.when(growth.isNotNull(), priced_after - priced_before).otherwise(0.0)
+    cities = pairs.groupBy("mkt", "city", "qtr").agg(
         total(before).alias("year_ago_sales"),
-        total(before * (growth - 1)).alias("volume_effect"),
-        total(after - before * growth).alias("price_effect"),
+        total(priced_before * (growth - 1)).alias("volume_effect"),
+        total(priced_after - priced_before * growth).alias("price_effect"),
         total(after, where=before == 0).alias("launches"),
         total(-before, where=after == 0).alias("withdrawals"),
+        net_total(after - before - explained, TOTAL_NOISE, where=goes_on).alias("unpriced_change"),
         total(after).alias("sales"),
+        net_total(after - priced_after, TOTAL_NOISE).alias("unpriced_sales"),
     )
-    return markets.where((F.col("year_ago_sales") > 0) & (F.col("sales") > 0))
+    quarters = dated.select("mkt", "qtr").distinct().select("mkt", F.inline(roles))
+    return join_skewed(cities, quarters.groupBy("mkt", "qtr").count().where("count = 2"), ["mkt", "qtr"], "left_semi")
 
 
 def corporation_share(delivery: DataFrame, workspace: Workspace) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from panelcast.columns import DELIVERY
-from panelcast.operators import delivery, pricing, review
+from panelcast.operators import delivery, pricing, review, trends
 from panelcast.plans.delivery_store import DeliveryStore
 from panelcast.plans.export import export_delivery
 from panelcast.settings import DEFAULTS
@@ -97,3 +97,31 @@ def test_an_export_is_standard_csv_and_leaves_no_stale_folder(delivered, tmp_pat
     with next(folders[0].glob("*.csv")).open(encoding="utf-8", newline="") as file:
         record = next(csv.DictReader(file))
     assert list(record) == DELIVERY and record["prod_desc_en"] == row["prod_desc_en"]
+
+
+def test_the_bridge_compares_final_figures_only_and_loses_no_sales(delivered):
+    def rows(*cells):
+        names = ("mkt", "city", "pack_id", "qtr", "sales", "units")
+        return delivered(*[dict(zip(names, cell), prod_desc_en="X") for cell in cells])
+
+    history = rows(
+        ("CA", "old", "grows", "2019Q1", 100.0, 10.0),
+        ("CA", "old", "grows", "2020Q1", 999.0, 90.0),
+        ("CA", "old", "ends", "2019Q1", 30.0, 3.0),
+        ("CA", "old", "no units", "2019Q1", 8.0, 2.0),
+        ("CA", "gone", "grows", "2019Q1", 7.0, 1.0),
+        ("M2", "old", "other", "2019Q1", 500.0, 5.0),
+        ("M2", "old", "provisional", "2020Q1", 1.0, 1.0),
+    )
+    summary = rows(
+        ("CA", "old", "grows", "2020Q1", 180.0, 15.0),
+        ("CA", "old", "no units", "2020Q1", 11.0, None),
+        ("CA", "old", "begins", "2020Q1", 20.0, 4.0),
+        ("CA", "new", "grows", "2020Q1", 5.0, 1.0),
+    )
+    expected = [
+        ("CA", "old", "2020Q1", 138.0, 50.0, 30.0, 20.0, -30.0, 3.0, 211.0, 11.0),
+        ("CA", "gone", "2020Q1", 7.0, 0.0, 0.0, 0.0, -7.0, 0.0, 0.0, 0.0),
+        ("CA", "new", "2020Q1", 0.0, 0.0, 0.0, 5.0, 0.0, 0.0, 5.0, 0.0),
+    ]
+    assert_rows(trends.price_volume_bridge(delivery.final_figures(summary, history, DEFAULTS)), expected)
