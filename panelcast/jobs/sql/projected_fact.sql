@@ -1,2 +1,2 @@
 -- Sales per frame row, quarter and pack.
-SELECT * EXCLUDE (is_actual) FROM projected_rows
+SELECT * EXCLUDE (is_actual, factor) FROM projected_rows

@@ -6,32 +6,89 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import FIT, OUTLET, SEGMENT
-from panelcast.functions.numeric import is_finite, ratio, total
+from panelcast.functions.numeric import TOTAL_NOISE, is_finite, ratio, total
+from panelcast.functions.text import value_for
 from panelcast.operators import fits, pricing, projection
-from panelcast.operators.joins import join_null_safe
+from panelcast.operators.joins import join_null_safe, union_all
+from panelcast.settings import Settings
 from panelcast.workspace import Workspace
 
 
-def city_total_errors(scaled_frame: DataFrame, sales: DataFrame, frame: DataFrame, workspace: Workspace) -> DataFrame:
-    """The sampling error of each city's projected total per quarter; null if a segment behind it has none.
+def growth_scatter(base: DataFrame, observed: DataFrame, settings: Settings) -> DataFrame:
+    """Per target quarter, the ``relative_variance`` of an outlet's sales if they are imputed from its base year.
+
+    It is measured on the outlets that reported in both years, as their scatter around their common growth. An
+    imputed outlet has that scatter itself, and takes on the mean of its neighbours' as well.
+    """
+    target_of = dict(zip(settings.base_quarters, settings.target_quarters))
+    earlier = base.select(*OUTLET, value_for("qtr", target_of).alias("qtr"), F.col("sales").alias("before"))
+    years = union_all([earlier, observed.select(*OUTLET, "qtr", F.col("sales").alias("after"))]).dropna(subset="qtr")
+    outlets = years.groupBy(*OUTLET, "qtr").agg(*[F.sum(name).alias(name) for name in ("before", "after")])
+    before, after = F.col("before"), F.col("after")
+    growth = F.sum(after) / F.sum(before)
+    expected = growth * growth * F.sum(before * before)
+    scatter = F.greatest((F.sum(after * after) - 2 * growth * F.sum(after * before)) / expected + 1, F.lit(0.0))
+    variance = F.when(F.count("*") > 1, scatter * (1 + 1 / settings.neighbours)).alias("relative_variance")
+    return outlets.where((before > TOTAL_NOISE) & (after > TOTAL_NOISE)).groupBy("qtr").agg(variance)
+
+
+def city_total_errors(
+    scaled_frame: DataFrame, sales: DataFrame, frame: DataFrame, scatter: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """The standard error of each city's projected total per quarter, and its three independent parts.
+
+    ``slope_error`` comes from fitting on a panel, ``scatter_error`` from the predicted outlets not lying on the line,
+    and ``imputation_error`` from the imputed outlets, by their own sales and through the slopes, as far as the
+    :func:`growth_scatter` tells. A part is null if a segment behind it has too little data, and so is the whole.
 
     The fit is repeated on each outlet's sales of all packs together, which accounts for the packs' errors moving
     together. Segments are fitted on different outlets, so their variances add up.
     """
     pooled = sales.groupBy(*OUTLET, "qtr", "imputed").agg(F.sum("sales").alias("sales"))
     pooled = workspace.save(pooled.withColumn("pack_id", F.lit("all")), "all_packs")
-    errors = workspace.save(fits.slope_standard_errors(pooled, frame, fits.grid_cells(pooled)), "errors")
-    parts = projection.projected_totals(scaled_frame, pooled, errors).groupBy("city", *FIT)
-    parts = parts.agg(F.sum("sales").alias("sales"), total("sales", F.col("origin") == "predicted").alias("predicted"))
+    weighted, is_imputed = F.col("copies") * F.col("sales"), F.col("imputed")
+    panel = projection.panel_outlets(frame)
+    sums = pooled.join(panel, OUTLET).groupBy(*FIT)
+    sums = sums.agg(F.sum(weighted).alias("panel_sales"), total(weighted**2, is_imputed).alias("fit_squares"))
+    errors = join_null_safe(fits.slope_standard_errors(pooled, frame, fits.grid_cells(pooled)), sums, FIT)
+    errors = workspace.save(errors, "errors")
+
+    keeps_sales = projection.keeps_actual_sales()
+    listings = scaled_frame.where(keeps_sales).groupBy(*OUTLET, "seg", "city").agg(F.count("*").alias("listings"))
+    actual = pooled.join(join_null_safe(listings, panel, [*OUTLET, "seg"], "left"), OUTLET)
+    pools = scaled_frame.where(~keeps_sales).groupBy("city", *SEGMENT, "factor", F.signum("est_income").alias("sign"))
+    pools = join_null_safe(errors, pools.agg(F.sum("est_income").alias("est_income")), SEGMENT)
+    predictions = pools.withColumn("predicted", projection.prediction()).where("predicted > 0")
+    own, predicted = F.col("listings") * F.col("sales"), F.col("predicted")
+    parts = union_all([actual, predictions]).groupBy("city", *FIT)
+    parts = parts.agg(
+        total(own).alias("actual"),
+        total(own, is_imputed).alias("imputed_sales"),
+        total(own**2, is_imputed).alias("own_squares"),
+        total(own * weighted, is_imputed).alias("cross_products"),
+        total(predicted).alias("predicted"),
+        total(predicted * F.col("factor")).alias("scaled"),
+    )
 
-    error = F.when(F.col("predicted") > 0, F.col("predicted") * F.col("relative_se")).otherwise(0.0)
+    relative = F.when(predicted > 0, F.col("relative_se") ** 2).otherwise(0.0)
+    uplift = F.coalesce(F.try_divide(predicted, "panel_sales"), F.lit(0.0))
+    through_slope = uplift * (2 * F.col("cross_products") + uplift * F.coalesce("fit_squares", F.lit(0.0)))
+    exposure = F.col("own_squares") + through_slope
+    variances = {
+        "slope_error": relative * predicted**2,
+        "scatter_error": F.when(predicted > 0, relative * F.col("panel_sales") * F.col("scaled")).otherwise(0.0),
+        "imputation_error": F.when(exposure == 0, 0.0).when(is_finite(exposure), exposure * F.col("relative_variance")),
+    }
+    variances["standard_error"] = sum(variances.values())
     return (
         join_null_safe(parts, errors, FIT, "left")
+        .join(F.broadcast(scatter), "qtr", "left")
         .groupBy("city", "qtr")
         .agg(
-            F.sum("sales").alias("sales"),
-            F.sum("predicted").alias("predicted_sales"),
-            F.when(F.bool_and(error.isNotNull()), F.sqrt(F.sum(error * error))).alias("standard_error"),
+            F.sum(F.col("actual") + predicted).alias("sales"),
+            F.sum(predicted).alias("predicted_sales"),
+            F.sum("imputed_sales").alias("imputed_sales"),
+            *[F.when(F.bool_and(part.isNotNull()), F.sqrt(F.sum(part))).alias(n) for n, part in variances.items()],
         )
         .withColumn("relative_error", F.col("standard_error") / F.col("sales"))
     )

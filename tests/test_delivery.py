@@ -125,3 +125,36 @@ def test_the_bridge_compares_final_figures_only_and_loses_no_sales(delivered):
         ("CA", "new", "2020Q1", 0.0, 0.0, 0.0, 5.0, 0.0, 0.0, 5.0, 0.0),
     ]
     assert_rows(trends.price_volume_bridge(delivery.final_figures(summary, history, DEFAULTS)), expected)
+
+
+def test_revisions_are_the_cells_delivered_twice(delivered):
+    def rows(*cells):
+        return delivered(*[{"pack_id": pack, "sales": sales, "units": 2.0} for pack, sales in cells])
+
+    summary = rows(("both", 30.0), ("new", 1.0), ("zero", 5.0))
+    history = rows(("both", 20.0), ("old", 1.0), ("zero", 0.0))
+    found = review.delivery_revisions(summary, history).select("pack_id", "earlier_sales", "new_sales", "sales_change")
+    assert_rows(found, [("both", 20.0, 30.0, 0.5), ("zero", 0.0, 5.0, None)])
+
+
+def test_a_packs_earliest_attributes_win_even_where_they_are_null(delivered):
+    pack = {"pack_id": "1", "prod_desc_en": "X"}
+    history = delivered(pack | {"qtr": "2018Q1"}, pack | {"qtr": "2018Q2", "molecule_desc": "m"})
+    found = delivery.market_delivery(delivered(), history, DEFAULTS).select("qtr", "molecule_desc")
+    assert_rows(found, [("2018Q1", None), ("2018Q2", None)])
+
+
+def test_rates_are_null_where_a_stage_lacks_the_key(delivered, table):
+    stages = [{"k1": 2.0, "k2": 4.0}, {"k2": 6.0}, {"k2": 9.0}]
+    stages = [delivered(*[{"pack_id": pack, "sales": sales} for pack, sales in stage.items()]) for stage in stages]
+    rates = review.projection_rates(*stages, table("pack_id string"))
+    assert_rows(rates.select("pack_id", "sales_imp_rate", "sales_proj_rate"), [("k1", None, None), ("k2", 1.5, 1.5)])
+
+
+def test_the_review_can_reach_past_the_target_period(table, caplog):
+    audit = table("pack_id string, y2020q2_unit double, y2020q3_unit double", ("1", 2.0, 3.0))
+    assert_rows(review.audit_quarters(audit, DEFAULTS.reviewed_quarters), [("1", "2020Q2", 2.0, None)])
+    assert "2020Q3" in caplog.text
+    later = replace(DEFAULTS, last_reviewed_quarter="2020Q3")
+    assert later.target_quarters == DEFAULTS.target_quarters
+    assert review.audit_quarters(audit, later.reviewed_quarters).count() == 2
