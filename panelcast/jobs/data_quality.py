@@ -62,7 +62,9 @@ def lookup_key_conflicts(spark: SparkSession, input_dir: str, settings: Settings
         "outlet_name": estimate.codes.select("province", "city", "hospital"),
         "covariates": inputs["outlet_covariates"].select("pchc").dropna(),
         "model_outliers": by_model.select(*OUTLET).dropna(subset="pchc"),
-        "segment": inputs.rules.segments().select("province", "city", frame.segment_district(settings).alias("area")),
+        "segment": inputs.rules.segments([settings.market]).select(
+            "province", "city", frame.segment_district(settings).alias("area")
+        ),
         "factor": inputs.rules.factors().select(*SEGMENT),
         "product": estimate.master.select("pack_id"),
         "local_name": products.pack_values(inputs["pack_reference"], "local_name").select("pack_id"),

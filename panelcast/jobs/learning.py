@@ -82,24 +82,30 @@ def projection_model_search(
 
     Returns one row per proposed rule; an outlier's ``rule_value`` is its deviation. The rules are saved as
     ``models/projection_rules``, and in ``models/proposed_inputs`` as two tables that can replace those of the input
-    folder. Every candidate's errors go to ``review/projection_candidates``.
+    folder without changing any other market. Every candidate's errors go to ``review/projection_candidates``. The
+    delivered totals are those of ``base_year_delivery`` if the folder has any, and else those of the history.
     """
     estimate = Estimate.of(spark, input_dir, settings)
     inputs, outputs = estimate.inputs, estimate.outputs(output_dir)
-    inputs.check("base_year_feed", "outlet_register", "outlet_covariates", "delivery_history", "market_rules")
+    inputs.check("base_year_feed", "outlet_register", "outlet_covariates", "outlet_outliers", "market_rules")
+    if inputs.has("base_year_delivery") and not inputs["base_year_delivery"].isEmpty():
+        delivered = projection_search.area_totals(inputs["base_year_delivery"])
+    else:
+        delivered = projection_search.history_totals(inputs["delivery_history"], settings)
     found = projection_search.search_projection_model(
         estimate.base.join(estimate.market_packs, "pack_id", "left_semi"),
         inputs["outlet_covariates"].join(inputs.rules.target_cities(), "city", "left_semi"),
         inputs["outlet_register"],
-        inputs["delivery_history"],
+        inputs["outlet_outliers"],
+        delivered,
         settings,
         estimate.workspace,
     )
     proposal = outputs.model(found.proposal, "projection_rules")
-    replacements = projection_search.proposed_inputs(proposal, inputs["market_rules"], settings)
+    tables = projection_search.proposed_inputs(proposal, inputs["market_rules"], inputs["outlet_outliers"], settings)
     concurrently(
         spark,
         partial(outputs.review, found.scores, "projection_candidates"),
-        *[partial(outputs.model, rows, f"proposed_inputs/{table}.parquet") for table, rows in replacements.items()],
+        *[partial(outputs.model, rows, f"proposed_inputs/{table}.parquet") for table, rows in tables.items()],
     )
     return proposal

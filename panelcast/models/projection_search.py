@@ -1,8 +1,9 @@
 """Learning the segments, outlier list and factors that the projection takes as given.
 
 A candidate is an outlier limit and a number of segments. Each one projects the base-year panel and gets the factors
-that bring it closest to the delivered city totals. Candidates are scored by cross-validation over packs: holding
-out a quarter instead would mostly measure how the delivered season differs from the panel's.
+that bring it closest to the delivered city totals. The best is chosen by cross-validation over packs: holding out
+a quarter instead would mostly measure how the delivered season differs from the panel's. A further fold of packs
+takes no part in segments, outliers, factors or the choice, and gives the error to expect.
 
 Outlets are summed to areas (cities, or the districts of split cities) once per limit. From there on all candidates
 are rows of the same small tables, whose size depends on the places and the market's packs only.
@@ -15,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
 from panelcast.functions.numeric import total
 from panelcast.functions.ordering import first_known
-from panelcast.operators.frame import segment_district
+from panelcast.operators.frame import MANUAL_LIST, segment_district
 from panelcast.operators.joins import join_null_safe, union_all
 from panelcast.settings import Settings
 from panelcast.workspace import Workspace, concurrently
@@ -30,6 +31,8 @@ CANDIDATE = ["outlier_limit", "segments"]
 OUTLIER_LIMITS = (float("inf"), 3.0, 2.5, 2.0)
 SEGMENT_COUNTS = (1, 2, 3, 4, 6, 8)
 PACK_FOLDS = 5
+HELD_OUT_FOLD = 0
+ERRORS = ["fit_error", "choice_error", "held_out_error"]
 # How strongly a segment's factor is held to the common one, and what a further segment must gain to be worth it.
 FACTOR_RIDGE = 0.01
 SEGMENT_PENALTY = 0.01
@@ -43,24 +46,45 @@ class SearchResult:
     proposal: DataFrame
 
 
+def area_totals(by_area: DataFrame) -> DataFrame:
+    """``delivered`` per city, quarter and pack, from a delivery by sales area whose rows may repeat."""
+    areas = by_area.groupBy("area_id", "city", "qtr", "pack_id").agg(F.avg("sales").alias("sales"))
+    return areas.groupBy("city", "qtr", "pack_id").agg(F.sum("sales").alias("delivered"))
+
+
+def history_totals(history: DataFrame, settings: Settings) -> DataFrame:
+    """``delivered`` per city, quarter and pack, from the market's rows of the delivered history."""
+    own = history.where((F.col("mkt") == settings.market) & (F.col("sales") > 0))
+    return own.groupBy("city", "qtr", "pack_id").agg(F.avg("sales").alias("delivered"))
+
+
+def pack_fold() -> Column:
+    return F.pmod(F.hash("pack_id"), F.lit(PACK_FOLDS)).alias("fold")
+
+
 def search_projection_model(
     base: DataFrame,
     covariates: DataFrame,
     register: DataFrame,
-    history: DataFrame,
+    listed_outliers: DataFrame,
+    delivered: DataFrame,
     settings: Settings,
     workspace: Workspace,
     outlier_limits: Sequence[float] = OUTLIER_LIMITS,
     segment_counts: Sequence[int] = SEGMENT_COUNTS,
 ) -> SearchResult:
-    """Try all candidates. ``base`` is the market's base-year fact, and ``covariates`` those of the target cities."""
+    """Try all candidates. ``base`` is the market's base-year fact, and ``covariates`` those of the target cities.
+
+    The outlets of the manual outlier list stay out of every fit, as they do in a run.
+    """
     quarters = [f"{settings.base_year}Q{quarter}" for quarter in (1, 2, 3, 4)]
     sold = base.where(F.col("qtr").isin(quarters) & (F.col("units") > 0) & (F.col("sales") > 0))
     sold = workspace.save(sold.groupBy("pchc", "qtr", "pack_id").agg(F.sum("sales").alias("sales")), "sold")
-    outlets = _scored_outlets(sold, covariates, register, settings, workspace)
+    by_hand = listed_outliers.where(F.col("list_name") == MANUAL_LIST).select("pchc", F.lit(True).alias("by_hand"))
+    outlets = _scored_outlets(sold, covariates, register, by_hand.distinct(), settings, workspace)
 
     limited = outlets.withColumn("outlier_limit", F.explode(F.lit([float(limit) for limit in outlier_limits])))
-    limited = limited.withColumn("in_fit", F.col("in_panel") & (F.abs("deviation") <= F.col("outlier_limit")))
+    limited = limited.withColumn("in_fit", F.col("eligible") & (F.abs("deviation") <= F.col("outlier_limit")))
     area_sales = limited.join(sold, "pchc").groupBy("outlier_limit", *PLACE, "qtr", "pack_id")
     area_sales = area_sales.agg(F.sum("sales").alias("actual"), total("sales", F.col("in_fit")).alias("fit_sales"))
     areas, area_sales = concurrently(
@@ -69,14 +93,13 @@ def search_projection_model(
         lambda: workspace.save(area_sales, "area_sales"),
     )
 
-    own_history = history.where((F.col("mkt") == settings.market) & F.col("qtr").isin(quarters) & (F.col("sales") > 0))
-    delivered = own_history.groupBy("city", "qtr", "pack_id").agg(F.avg("sales").alias("delivered"))
+    delivered = delivered.where(F.col("qtr").isin(quarters) & (F.col("delivered") > 0)).dropna()
     fitted = workspace.save(_fit_factors(_city_parts(areas, area_sales, delivered)), "factors")
 
-    scores = fitted.select(*CANDIDATE, "fit_error", "held_out_error").distinct()
-    cost = F.col("held_out_error") * (1 + SEGMENT_PENALTY * F.col("segments"))
+    scores = fitted.select(*CANDIDATE, *ERRORS).distinct()
+    cost = F.col("choice_error") * (1 + SEGMENT_PENALTY * F.col("segments"))
     best = F.broadcast(scores.orderBy(F.round(cost, 9), "segments", F.desc("outlier_limit")).limit(1))
-    outliers = limited.where(F.col("in_panel") & ~F.col("in_fit")).join(best, "outlier_limit")
+    outliers = limited.where(F.col("eligible") & ~F.col("in_fit")).join(best, "outlier_limit")
     rules = {
         "segment": areas.join(best, CANDIDATE).select(*PLACE, "seg"),
         "factor": fitted.join(best, CANDIDATE, "left_semi").select("seg", F.col("factor").alias("rule_value")),
@@ -87,38 +110,50 @@ def search_projection_model(
     return SearchResult(scores, proposal.select(columns))
 
 
-def proposed_inputs(proposal: DataFrame, rules: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+def proposed_inputs(
+    proposal: DataFrame, rules: DataFrame, listed_outliers: DataFrame, settings: Settings
+) -> dict[str, DataFrame]:
     """The ``market_rules`` and ``outlet_outliers`` tables with which a run would use the proposal.
 
-    All segment rules and the market's factors are replaced; the other rules stay as they are.
+    Only what belongs to this market alone is replaced: its factors, its own segments and its entries on the model
+    lists. The shared segments and the manual list stay, so no other market changes. Nor does an empty proposal
+    change this one.
     """
-    kind = F.col("kind")
-    replaced = (kind == "segment") | ((kind == "factor") & F.col("mkt").eqNullSafe(settings.market))
+    kind, is_own = F.col("kind"), F.col("mkt").eqNullSafe(settings.market) & F.lit(not proposal.isEmpty())
     last_number = rules.agg(F.max("rule_no")).first()[0] or 0
     # There is one rule per area or segment, so a single task can number them.
     number = F.row_number().over(Window.partitionBy("mkt").orderBy(kind.desc(), *PLACE, "seg")).cast("long")
     learned = proposal.where(kind != "outlier").withColumn("rule_no", number + last_number)
-    learned = learned.withColumn("mkt", F.when(kind == "factor", F.col("mkt")))
-    outliers = proposal.where(kind == "outlier").select("pchc", F.lit("search").alias("list_name"), "mkt")
+    learned = learned.replace("segment", "market_segment", "kind")
+    other_rules = rules.where(~(is_own & kind.isin("market_segment", "factor")))
+    outliers = proposal.where(kind == "outlier").select("pchc", F.lit("search").alias("list_name"), "mkt").distinct()
+    other_outliers = listed_outliers.where(~is_own | (F.col("list_name") == MANUAL_LIST))
     return {
-        "market_rules": union_all([rules.where(~replaced), learned]).select(*rules.columns),
-        "outlet_outliers": outliers.distinct(),
+        "market_rules": union_all([other_rules, learned]).select(*rules.columns),
+        "outlet_outliers": other_outliers.unionByName(outliers),
     }
 
 
 def _scored_outlets(
-    sold: DataFrame, covariates: DataFrame, register: DataFrame, settings: Settings, workspace: Workspace
+    sold: DataFrame,
+    covariates: DataFrame,
+    register: DataFrame,
+    by_hand: DataFrame,
+    settings: Settings,
+    workspace: Workspace,
 ) -> DataFrame:
     """Each outlet's area and income, and the ``deviation`` of its sales per income from its city's, as a z-score."""
     sized = covariates.where(F.isnotnull("pchc") & (F.col("est_income") > 0))
     sized = sized.groupBy("pchc", "province", "city").agg(F.avg("est_income").alias("income"))
     districts = register.groupBy("pchc").agg(first_known("district", F.col("row_no")))
-    yearly = sold.groupBy("pchc").agg(F.sum("sales").alias("year_sales"))
-    outlets = sized.join(districts, "pchc", "left").join(yearly, "pchc", "left")
+    yearly = sold.groupBy("pchc").agg(total("sales", where=pack_fold() != HELD_OUT_FOLD).alias("year_sales"))
+    outlets = sized.join(districts, "pchc", "left").join(yearly, "pchc", "left").join(by_hand, "pchc", "left")
+    eligible = F.isnotnull("year_sales") & F.isnull("by_hand")
     derived = {
         "district": segment_district(settings),
         "in_panel": F.isnotnull("year_sales"),
-        "log_ratio": F.log(F.col("year_sales") / F.col("income")),
+        "eligible": eligible,
+        "log_ratio": F.when(eligible, F.log(F.col("year_sales") / F.col("income"))),
     }
     outlets = workspace.save(outlets.withColumns(derived), "outlets")
     cities = outlets.groupBy("city").agg(F.avg("log_ratio").alias("mean"), F.stddev("log_ratio").alias("spread"))
@@ -155,7 +190,7 @@ def _city_parts(areas: DataFrame, area_sales: DataFrame, delivered: DataFrame) -
     predicted = actual.groupBy(*segment, *cell).agg(F.sum("fit_sales").alias("fit_sales")).join(pools, segment)
     predicted = predicted.select(*segment, "city", *cell, F.expr("fit_sales * uplift").alias("predicted"))
     parts = union_all([actual, predicted]).join(delivered, ["city", *cell], "left_semi")
-    fold = F.pmod(F.hash("pack_id"), F.lit(PACK_FOLDS)).alias("fold")
+    fold = pack_fold()
     parts = parts.groupBy(*segment, "city", fold).agg(*[total(name).alias(name) for name in ("actual", "predicted")])
     return parts.join(delivered.groupBy("city", fold).agg(F.sum("delivered").alias("delivered")), ["city", "fold"])
 
@@ -174,11 +209,13 @@ def _fit_factors(parts: DataFrame) -> DataFrame:
         design = shares.pivot_table("predicted", ["fold", "city"], "seg", aggfunc="sum", fill_value=0.0)
         predicted, folds = design.to_numpy(), design.index.get_level_values("fold").to_numpy()
         missing = 1 - shares.groupby(["fold", "city"]).actual.sum().loc[design.index].to_numpy()
-        factors = solve(predicted, missing)
-        without = {fold: solve(predicted[folds != fold], missing[folds != fold]) for fold in set(folds)}
-        applied = {"fit_error": factors, "held_out_error": np.array([without[fold] for fold in folds])}
-        errors = {name: np.mean(((predicted * by).sum(axis=1) - missing) ** 2) ** 0.5 for name, by in applied.items()}
-        return pd.DataFrame({**dict(zip(CANDIDATE, key)), "seg": design.columns, "factor": factors, **errors})
-
-    columns = "outlier_limit double, segments int, seg int, factor double, fit_error double, held_out_error double"
+        learns = folds != HELD_OUT_FOLD
+        factors = solve(predicted[learns], missing[learns])
+        without = {f: solve(predicted[learns & (folds != f)], missing[learns & (folds != f)]) for f in set(folds)}
+        fitted = pd.Series(predicted @ factors - missing) ** 2
+        validated = pd.Series((predicted * [without[fold] for fold in folds]).sum(axis=1) - missing) ** 2
+        errors = [squares.mean() ** 0.5 for squares in (fitted[learns], validated[learns], fitted[~learns])]
+        return pd.DataFrame(dict(zip(CANDIDATE + ERRORS, [*key, *errors]), seg=design.columns, factor=factors))
+
+    columns = ", ".join(["outlier_limit double, segments int, seg int", *(f"{n} double" for n in ["factor", *ERRORS])])
     return parts.where(F.isnotnull("seg")).groupBy(*CANDIDATE).applyInPandas(fit, columns)

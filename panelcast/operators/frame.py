@@ -21,13 +21,13 @@ def segment_district(settings: Settings) -> Column:
 
 
 def assign_segments(rows: DataFrame, segments: DataFrame, settings: Settings, fallback: int | None = None) -> DataFrame:
-    """Add ``seg``, repeating a row whose place has several rules.
+    """Add ``seg``, repeating a row whose place has several rules. Rules with ``mkt`` hold for that market only.
 
     A place without a segment gets its split city's default, and elsewhere ``fallback``.
     """
     area = segment_district(settings).alias("area")
-    rules = segments.select("province", "city", area, "seg")
-    matched = join_null_safe(rows.select("*", area), rules, ["province", "city", "area"], "left").drop("area")
+    rules = segments.select("*", area).drop("district")
+    matched = join_null_safe(rows.select("*", area), rules, rules.drop("seg").columns, "left").drop("area")
     return matched.withColumn("seg", F.coalesce("seg", value_for("city", settings.split_cities, fallback)))
 
 

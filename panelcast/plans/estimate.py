@@ -229,7 +229,7 @@ class Estimate:
         rules = self.inputs.rules
         covariates = for_each_market(self.inputs["outlet_covariates"], self.markets)
         listed = frame.projection_frame(
-            covariates, self.directory, rules.target_cities(), rules.segments(), self.settings
+            covariates, self.directory, rules.target_cities(), rules.segments(self.markets), self.settings
         )
         return frame.exclude_outliers(listed, self.inputs["outlet_outliers"])
 

@@ -32,7 +32,8 @@ def projection_scenarios(estimate: Estimate) -> DataFrame:
 
     directory = outlets.outlet_directory(combined, for_each(estimate.name_map))
     covariates, rules = for_each(inputs["outlet_covariates"]), inputs.rules
-    listed = frame.projection_frame(covariates, directory, rules.target_cities(), rules.segments(), settings)
+    segments = rules.segments(estimate.markets).drop("mkt")
+    listed = frame.projection_frame(covariates, directory, rules.target_cities(), segments, settings)
     listed = workspace.save(listed, "listed")
     outliers = inputs["outlet_outliers"].where(own_market | (F.col("list_name") == frame.MANUAL_LIST))
     trimmed = frame.exclude_outliers(listed.where(scenario != "no_outliers"), for_each(outliers))

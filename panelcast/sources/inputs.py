@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +35,12 @@ class Inputs:
         """Open several tables at once, so that a bad one stops a job before any work is done."""
         concurrently(self.spark, *[partial(self.__getitem__, table) for table in tables if table not in self._opened])
 
+    def has(self, table: str) -> bool:
+        return any(self._paths(table))
+
     def path(self, table: str) -> str:
-        for extension in ("parquet", *TEXT_SEPARATORS):
-            path = f"{self.folder}/{table}.{extension}"
-            if files.exists(self.spark, path):
-                return path
+        if path := next(self._paths(table), None):
+            return path
         raise SchemaError(f"{table}: no such table in {self.folder}")
 
     def is_small(self, table: str) -> bool:
@@ -49,6 +51,10 @@ class Inputs:
     def rules(self) -> Rules:
         return Rules(self["market_rules"], small=self.is_small("market_rules"))
 
+    def _paths(self, table: str) -> Iterator[str]:
+        named = (f"{self.folder}/{table}.{extension}" for extension in ("parquet", *TEXT_SEPARATORS))
+        return (path for path in named if files.exists(self.spark, path))
+
     def _open(self, table: str) -> DataFrame:
         path = self.path(table)
         separator = TEXT_SEPARATORS.get(path.rpartition(".")[2])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.columns import PLACE
+from panelcast.operators.joins import for_each_market
 from panelcast.settings import Settings
 
 
@@ -30,8 +32,11 @@ class Rules:
     def target_cities(self) -> DataFrame:
         return self._lookup(self._of_kind("target_city").select("city").dropna().distinct())
 
-    def segments(self) -> DataFrame:
-        return self._lookup(self._of_kind("segment").select(*PLACE, "seg"))
+    def segments(self, markets: Sequence[str]) -> DataFrame:
+        """``mkt``, place and ``seg``. The markets share the segment rules, but for one with market_segment rules."""
+        own = self._of_kind("market_segment").where(F.col("mkt").isin(list(markets))).select("mkt", *PLACE, "seg")
+        shared = for_each_market(self._of_kind("segment").select(*PLACE, "seg"), markets)
+        return self._lookup(own.unionByName(shared.join(self._lookup(own), "mkt", "left_anti")))
 
     def factors(self) -> DataFrame:
         return self._lookup(self._of_kind("factor").select("mkt", "seg", F.col("rule_value").alias("factor")))

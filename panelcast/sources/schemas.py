@@ -80,6 +80,8 @@ INPUT_SCHEMAS = {
     "market_rules": _table(
         ("rule_no", LONG), "kind", *PLACE, "pack_id", "qtr", "mkt", ("seg", INT), ("rule_value", DOUBLE)
     ),
+    "base_year_delivery": _table(("area_id", LONG), "province", "city", "qtr", "pack_id", ("sales", DOUBLE)),
+    "molecule_dictionary": _table(("molecule_id", LONG), "molecule_desc"),
 }
 
 

@@ -51,7 +51,7 @@ def roughened_copy(input_dir: str, folder: Path) -> str:
             row.update({name: tables[table][0][name] for name in key})
 
     for table, rows in tables.items():
-        kept = NEVER_NULL | ROW_NUMBERS | ({"mkt"} if table == "delivery_history" else set())
+        kept = NEVER_NULL | ROW_NUMBERS | {"mkt" if table == "delivery_history" else "area_id"}
         for row in rows:
             for name, value in row.items():
                 if name not in kept and row.get("kind") != "target_city" and rng.random() < 0.02:

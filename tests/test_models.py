@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from panelcast.columns import SPELLING
-from panelcast.jobs import learning
-from panelcast.models import forecast, income, profile_clusters
+from panelcast.jobs import learning, projection
+from panelcast.models import forecast, income, profile_clusters, projection_search
 from panelcast.models.sku_match import propose_packs
 from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS
 from panelcast.sources.inputs import Inputs
 from panelcast.workspace import Workspace
-from tests.compare import assert_rows, sql_rows
+from tests.compare import assert_rows, rows_of, sql_rows
 from tests.tables import read_rows, write_inputs
 
 
@@ -163,4 +163,42 @@ def test_the_model_search_finds_planted_segments_outliers_and_factors(spark, tmp
     proposed = Inputs(spark, f"{tmp_path}/models/proposed_inputs")
     assert_rows(proposed.rules.factors(), [("CA", 1, 0.8), ("CA", 2, 0.8)])
     assert_rows(proposed["outlet_outliers"], [("a20", "search", "CA")])
-    assert proposed.rules.segments().count() == proposed.rules.target_cities().count() == 4
+    assert proposed.rules.segments(["CA", "M02"]).count() == proposed.rules.target_cities().count() == 4
+
+
+@pytest.fixture(scope="module")
+def search(spark, data_dir, tmp_path_factory):
+    """The proposal for the supplied tables, and the folder that the search wrote to."""
+    folder = tmp_path_factory.mktemp("search")
+    return learning.projection_model_search(spark, data_dir, folder), folder
+
+
+def test_adopting_a_proposal_keeps_the_manual_list_and_changes_no_other_market(spark, data_dir, search, tmp_path):
+    folder = f"{search[1]}/models/proposed_inputs"
+    proposed = {name: read_rows(folder, name) for name in ("market_rules", "outlet_outliers")}
+    foreign = [tuple(row.values()) for row in read_rows(data_dir, "outlet_outliers") if row["mkt"] != "CA"]
+    assert_rows([tuple(row.values()) for row in proposed["outlet_outliers"] if row["mkt"] != "CA"], foreign)
+
+    adopted = write_inputs(tmp_path, data_dir, **proposed)
+    before, after = (rows_of(projection.multi_market_projection(spark, inputs)) for inputs in (data_dir, adopted))
+    others = [[row for row in rows if row[0] != "CA"] for rows in (before, after)]
+    assert len({row[0] for row in others[0]}) >= 2
+    assert_rows(*others)
+    assert sum(row[-1] for row in after) != pytest.approx(sum(row[-1] for row in before))
+
+
+def test_the_held_out_packs_change_the_reported_error_and_nothing_else(spark, data_dir, search, tmp_path):
+    folds = Estimate.of(spark, data_dir).market_packs.select("pack_id", projection_search.pack_fold()).collect()
+    held_out = {pack for pack, fold in folds if fold == projection_search.HELD_OUT_FOLD}
+    rng, changed = np.random.default_rng(0), {}
+    for name, code, money in [("base_year_feed", "pfc", "amount"), ("base_year_delivery", "pack_id", "sales")]:
+        changed[name] = read_rows(data_dir, name)
+        for row in changed[name]:
+            if row[money] and (row[code] or "").zfill(7) in held_out:
+                row[money] *= rng.lognormal(0, 2)
+    proposal = learning.projection_model_search(spark, write_inputs(tmp_path / "in", data_dir, **changed), tmp_path)
+    assert_rows(proposal, search[0])
+    scores = [spark.read.parquet(f"{folder}/review/projection_candidates") for folder in (search[1], tmp_path)]
+    assert_rows(*[table.drop("held_out_error") for table in scores])
+    usual, disturbed = ([row.held_out_error for row in table.collect()] for table in scores)
+    assert min(disturbed) > 1.5 * min(usual)
