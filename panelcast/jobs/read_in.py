@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from panelcast.columns import FACT, STANDARD_LINE
 from panelcast.functions.periods import start_of_month, utc_month
 from panelcast.functions.text import pack_code
-from panelcast.operators import feeds, products
+from panelcast.operators import feeds, molecules, products
 from panelcast.operators.joins import union_all
 from panelcast.plans.estimate import READ_IN, Estimate
 from panelcast.plans.fact_store import FactStore
 from panelcast.plans.quarterly import quarantine_city_lines
 from panelcast.settings import DEFAULTS, Settings
 from panelcast.sources.inputs import Inputs
-from panelcast.workspace import concurrently
+from panelcast.workspace import Workspace, concurrently
 
 
 def observed_fact(
@@ -106,6 +106,19 @@ def molecule_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     return products.molecule_labels(Inputs(spark, input_dir)["pack_molecules"])
 
 
+def molecule_dictionary_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Label each pack by the newest molecule dictionary, and show which labels change or rest on doubtful entries."""
+    inputs = Inputs(spark, input_dir)
+    return molecules.refreshed_labels(inputs["pack_molecules"], inputs["molecule_dictionary"])
+
+
+def market_definition_gaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The packs that share a molecule with a market but are missing from it, with the audited sales at stake."""
+    inputs = Inputs(spark, input_dir)
+    members = inputs.rules.modelled_packs(settings)
+    return molecules.definition_gaps(inputs["pack_molecules"], members, inputs["market_audit"], Workspace(spark))
+
+
 def market_pack_coverage(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the market's packs, whether each lookup knows them, and how much of them was observed."""
     estimate = Estimate.of(spark, input_dir, settings)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import ratio_to_positive, total
-from panelcast.functions.periods import months_seen
+from panelcast.columns import FACT, OUTLET, PLACE
+from panelcast.functions.numeric import TOTAL_NOISE, net_total, ratio_to_positive, total
+from panelcast.functions.periods import months_seen, quarter_of, year_of
 from panelcast.functions.text import value_for
 from panelcast.operators.imputation import combined_fact
 from panelcast.operators.joins import join_null_safe, union_all
@@ -30,6 +31,24 @@ def reporting_gaps(observed: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def fill_gaps(observed: DataFrame, settings: Settings) -> DataFrame:
+    """The observed fact, and ``filled`` rows for the target-period months that an outlet skipped.
+
+    A filled row has the outlet's mean for the pack over all months that it reported, with or without that pack.
+    """
+    months = settings.target_months
+    bit = value_for("ym", {month: 1 << at for at, month in enumerate(months)})
+    sums = [net_total(name, TOTAL_NOISE).alias(name) for name in ("units", "sales")]
+    packs = observed.where(F.col("ym").isin(months)).groupBy(*OUTLET, *PLACE, "pack_id")
+    packs = packs.agg(*sums, F.bit_or(bit).alias("bits"))
+    outlets = packs.withColumn("reported", F.bit_or("bits").over(Window.partitionBy(*OUTLET)))
+    skipped = outlets.withColumn("ym", F.explode(F.lit(months))).where(F.col("reported").bitwiseAND(bit) == 0)
+    means = {name: F.col(name) / F.bit_count("reported") for name in ("units", "sales")}
+    filled = skipped.withColumns({"yr": year_of("ym"), "qtr": quarter_of("ym"), **means})
+    parts = {False: observed, True: filled}
+    return union_all(rows.select("mkt", *FACT, F.lit(flag).alias("filled")) for flag, rows in parts.items())
+
+
 def panel_churn(base: DataFrame, observed: DataFrame) -> DataFrame:
     """Per city, the outlets that stayed in, left or joined the panel since the base year, and their sales."""
     is_target = F.col("is_target")

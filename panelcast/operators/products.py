@@ -36,11 +36,13 @@ def pack_spellings(sku_lookup: DataFrame) -> DataFrame:
 
 
 def molecule_labels(pack_molecules: DataFrame) -> DataFrame:
-    """One label per pack that lists its molecules in order, such as ``A+A+B+NA``.
+    """One label per pack that lists its molecules in order, such as ``A+A+B+NA``."""
+    return counted_labels(pack_molecules.withColumns({"pack_id": pack_code("pack_id"), "count": F.lit(1)}))
 
-    Repeats are counted and written out again at the end, so only a pack's distinct names are ever gathered.
-    """
-    names = pack_molecules.groupBy(pack_code("pack_id").alias("pack_id"), "molecule_desc").count()
+
+def counted_labels(counted: DataFrame) -> DataFrame:
+    """The labels from rows that each stand for ``count`` molecules. Only a pack's distinct names are ever gathered."""
+    names = counted.groupBy("pack_id", "molecule_desc").agg(F.sum("count").alias("count"))
     name = F.coalesce("molecule_desc", F.lit(UNNAMED_MOLECULE))
     run = F.concat(name, F.repeat(F.concat(F.lit("+"), name), (F.col("count") - 1).cast("int")))
     runs = F.sort_array(F.collect_list(F.struct(F.isnull("molecule_desc"), name, run.alias("run"))))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from panelcast.operators import fits, projection, sensitivity
+from panelcast.operators import fits, sensitivity
 from panelcast.settings import DEFAULTS
 from panelcast.workspace import Workspace
 from tests.compare import assert_rows
