@@ -136,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _tf_idf(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return (1 + np.log(counts.astype(np.float32))) * idf.take(features)
+    """Counts are damped by their root. Unlike a logarithm, that gives a text the same direction at any length."""
+    return np.sqrt(counts.astype(np.float32)) * idf.take(features)
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
