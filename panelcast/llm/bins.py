@@ -50,9 +50,8 @@ class SwapSearch:
         for item, (size, holder) in enumerate(zip(sizes.tolist(), bins.tolist())):
             self.items[holder][item] = size
 
-    def run(self) -> np.ndarray:
-        """The items' bins, once no exchange gains anything or no packing could have fewer bins."""
-        fewest = fewest_bins(self.sizes, self.capacity)
+    def run(self, fewest: int = 0) -> np.ndarray:
+        """The items' bins, once no exchange gains anything or only the ``fewest`` bins worth trying for are left."""
         by_size = np.argsort(self.sizes, kind="stable")
         improved = True
         while improved and np.count_nonzero(self.fills) > fewest:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, row_sums, run_offsets
-from panelcast.llm.bins import SwapSearch, best_fit
+from panelcast.llm.bins import SwapSearch, best_fit, fewest_bins
 from panelcast.llm.tables import Scratch
 from panelcast.llm.tasks import per_group
 from panelcast.operators.joins import union_all
@@ -72,7 +72,8 @@ def _pack_group(capacity: int, most_pooled: float, group: pa.Table) -> pa.Table:
         bins = np.unique(group["sequence_id"].to_numpy(), return_inverse=True)[1]
     else:
         bins = best_fit(sizes, capacity)
-    bins = SwapSearch(sizes, bins, capacity).run()
+    # Where no more sequences can be saved in this group, gathering its free places still lets the pool save some.
+    bins = SwapSearch(sizes, bins, capacity).run(0 if most_pooled else fewest_bins(sizes, capacity))
 
     order = np.argsort(bins, kind="stable")
     group, sizes, runs = group.take(order), sizes[order], run_offsets(bins[order])
