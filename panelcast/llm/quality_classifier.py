@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import mix
-from panelcast.llm.quality_views import VIEWS, ViewClassifier, document_views, fit_logistic, probability, smoothed
+from panelcast.llm.quality_views import VIEWS, ViewClassifier, document_views, fit_platt, probability
 from panelcast.llm.tables import Scratch, sample_per_group
 
 # Every so-manyth labelled document of each class is kept out of the fit, to calibrate and combine the views.
@@ -63,7 +63,7 @@ class Classifier:
             views[view] = ViewClassifier.fit(view, rows, rows["label"].to_numpy()).calibrated(checked, truth)
             taught[view] = len(lessons)
         log_odds = np.column_stack([view.log_odds(checked) for view in views.values()])
-        return cls(views, *fit_logistic(log_odds, smoothed(truth)), taught)
+        return cls(views, *fit_platt(log_odds, truth), taught)
 
     def probability(self, rows: pa.RecordBatch) -> np.ndarray:
         parts = (weight * view.log_odds(rows) for weight, view in zip(self.weights, self.views.values()))

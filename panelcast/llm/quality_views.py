@@ -74,7 +74,7 @@ class ViewClassifier:
 
     def calibrated(self, rows: pa.Table, labels: np.ndarray) -> ViewClassifier:
         """Rescaled by Platt's method, so that its log-odds hold on these rows, which it must not have learned from."""
-        (slope,), shift = fit_logistic(self.log_odds(rows)[:, None], smoothed(labels))
+        (slope,), shift = fit_platt(self.log_odds(rows)[:, None], labels)
         weights = {"measure_weights": slope * self.measure_weights, "token_weights": slope * self.token_weights}
         return replace(self, **weights, bias=slope * self.bias + shift)
 
@@ -90,10 +90,10 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def smoothed(labels: np.ndarray) -> np.ndarray:
-    """Platt's targets, which keep a calibration on few rows from claiming certainty."""
+def fit_platt(log_odds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Platt's scaling of columns of log-odds. Its softened targets keep a fit on few rows from claiming certainty."""
     positives, negatives = labels.sum(), len(labels) - labels.sum()
-    return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    return fit_logistic(log_odds, np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2)), 0.1)
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:
