@@ -44,7 +44,8 @@ WITH outlets AS (
     )
     GROUP BY city, qtr, seg, pchc
 ), imputation AS (
-    SELECT city, qtr, sum(imputed_sales) AS imputed, if(sum(stake) = 0, 0, sum(stake ^ 2 * relative_variance)) AS variance
+    SELECT city, qtr, sum(imputed_sales) AS imputed,
+           if(sum(stake) = 0, 0, sum(stake ^ 2 * relative_variance)) AS variance
     FROM stakes LEFT JOIN scatter USING (qtr) GROUP BY ALL
 ), cities AS (
     SELECT city, qtr, sum(sales) AS sales, sum(predicted) AS predicted_sales,

@@ -3,7 +3,8 @@ WITH members AS (
     SELECT DISTINCT if(kind = 'market_pack', 'CA', mkt) AS market, pack_id
     FROM market_rules WHERE kind IN ('market_pack', 'other_pack')
 ), recipes AS (
-    SELECT lpad(pack_id, greatest(7, length(pack_id))::INT, '0') AS pack_id, list_sort(list(DISTINCT molecule_id)) AS ids
+    SELECT lpad(pack_id, greatest(7, length(pack_id))::INT, '0') AS pack_id,
+           list_sort(list(DISTINCT molecule_id)) AS ids
     FROM pack_molecules WHERE pack_id IS NOT NULL AND molecule_id IS NOT NULL GROUP BY ALL
 ), markets AS (
     SELECT market, list(pack_id) AS packs, list(ids) AS own_recipes
@@ -15,7 +16,7 @@ WITH members AS (
     GROUP BY pack_id
 )
 SELECT market AS mkt, r.pack_id, len(ids) AS molecules,
-       len(list_intersect(ids, flatten(own_recipes))) AS shared_molecules, list_contains(own_recipes, ids) AS same_recipe,
-       coalesce(money, 0) AS audit_sales, last_sold_qtr
+       len(list_intersect(ids, flatten(own_recipes))) AS shared_molecules,
+       list_contains(own_recipes, ids) AS same_recipe, coalesce(money, 0) AS audit_sales, last_sold_qtr
 FROM markets CROSS JOIN recipes r LEFT JOIN audited a ON r.pack_id = a.pack_id
 WHERE shared_molecules > 0 AND NOT list_contains(packs, r.pack_id)

@@ -19,8 +19,9 @@ WITH figures AS (
            coalesce(sum((a.price - b.price) * a.volume) FILTER (a.money + b.money IS NOT NULL), 0) AS price_effect,
            coalesce(sum(a.money) FILTER (b.money IS NULL), 0) AS launches,
            coalesce(sum(-b.money) FILTER (a.money IS NULL), 0) AS withdrawals,
-           coalesce(sum(if(a.price + b.price + a.money + b.money IS NULL, a.money - b.money, a.unpriced - b.unpriced)), 0)
-               AS unpriced_change,
+           coalesce(sum(
+               if(a.price + b.price + a.money + b.money IS NULL, a.money - b.money, a.unpriced - b.unpriced)
+           ), 0) AS unpriced_change,
            coalesce(sum(a.money), 0) AS sales, coalesce(sum(a.unpriced), 0) AS unpriced_sales
     FROM later a
     FULL JOIN earlier b ON a.mkt = b.mkt AND a.qtr = b.qtr

@@ -77,13 +77,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent``. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/panelcast-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It alone is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark = spark
+        self.path = f"{parent.rstrip('/')}/panelcast-{uuid.uuid4().hex}"
+        self._handed_out: dict[str, list[str]] = {}
+        system, location = _locate(spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
+    def new_path(self, name: str) -> str:
+        path = f"{self.path}/{name}-{uuid.uuid4().hex[:12]}"
+        self._handed_out.setdefault(name, []).append(path)
+        return path
+
+    def discard(self, name: str) -> None:
+        """Remove, ahead of time, the subfolders that :meth:`new_path` has made up under this name."""
+        for path in self._handed_out.pop(name, ()):
+            system, location = _locate(self.spark, path)
+            system.delete(location, True)
 
 
 @contextmanager

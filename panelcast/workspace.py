@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import threading
-import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
@@ -49,17 +48,22 @@ class Workspace:
     def __init__(self, spark: SparkSession, limits: Limits | None = None) -> None:
         self.spark = spark
         self.limits = limits or Limits.of(spark)
-        self._folder: str | None = None
+        self._folder: files.TemporaryFolder | None = None
         self._lock = threading.Lock()
 
     @property
-    def folder(self) -> str:
+    def folder(self) -> files.TemporaryFolder:
         with self._lock:
-            self._folder = self._folder or files.make_temporary_folder(self.spark, _shared_folder(self.spark))
+            self._folder = self._folder or files.TemporaryFolder(self.spark, _shared_folder(self.spark))
             return self._folder
 
     def new_path(self, name: str) -> str:
-        return f"{self.folder}/{name}-{uuid.uuid4().hex[:12]}"
+        return self.folder.new_path(name)
+
+    def discard(self, *names: str) -> None:
+        """Free the space of the tables that this workspace saved under these names. Nothing may read them again."""
+        for name in names:
+            self.folder.discard(name)
 
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once, into a Parquet table, and return that table.

@@ -114,4 +114,4 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used_and_only_on_demand(sp
     bare.sparkContext = SimpleNamespace(getCheckpointDir=lambda: None)
     workspace = Workspace(bare)
     assert list(tmp_path.iterdir()) == []
-    assert [workspace.folder] == [str(path) for path in tmp_path.iterdir()]
+    assert [workspace.folder.path] == [str(path) for path in tmp_path.iterdir()]
