@@ -58,8 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again by the next."""
     scratch, docs = Scratch(spark), jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for done, (name, stage) in enumerate(STAGES):
         docs = scratch.save(stage(spark, docs, sf_dir), name)
+        scratch.discard(*(earlier for earlier, _ in STAGES[:done]))
     return docs
 
 

@@ -77,11 +77,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     no words, and an empty benchmark hits none. Each ``doc_id`` counts once, as in ``one_row_per_id``. Other columns
     are ignored.
     """
-    docs = one_row_per_id(docs, "doc_id", "text")
-    index = _index(docs, Scratch(docs.sparkSession))
+    scratch, docs = Scratch(docs.sparkSession), one_row_per_id(docs, "doc_id", "text")
+    index = _index(docs, scratch)
     matches = find_matches(index, benchmark, window_words, slop)
+    lengths = scratch.save(index.groupBy("doc_id").agg(F.count("*").alias("n_words")), "lengths")
+    scratch.discard("index")
 
-    lengths = index.groupBy("doc_id").agg(F.count("*").alias("n_words"))
     hit = matches.where("exact").selectExpr("doc_id", "explode(sequence(start, start + length - 1)) AS position")
     hits = hit.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
     found = matches.groupBy("doc_id", "item_id").agg(F.bool_or("exact").alias("exact"))

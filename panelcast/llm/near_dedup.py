@@ -68,7 +68,8 @@ def near_duplicate_classes(
     sampler = broadcast(docs.sparkSession, WeightedSampler(similarity.bands * similarity.samples_per_band))
     sketch = partial(_sketch, sampler, similarity, count)
     vectors = map_counted_shingles(texts, count, total_bytes, similarity.shingle_words, sketch, VECTORS, scratch)
-    parents = _verified_parents(scratch.save(vectors, "vectors"), similarity.threshold, task_shingles, scratch)
+    parents = _verified_parents(vectors, similarity.threshold, task_shingles, scratch)
+    scratch.discard("vectors", "cells")
 
     classes = firsts.join(parents, "node", "left").select("digest", F.coalesce("parent", "node").alias("class_id"))
     return join_skewed(digests, classes, ["digest"]).selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")

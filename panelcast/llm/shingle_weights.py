@@ -60,7 +60,7 @@ def map_counted_shingles(
     columns: str,
     scratch: Scratch,
 ) -> DataFrame:
-    """Apply ``function``, which returns ``columns``, to the counted shingles of ``size`` words of every block.
+    """The ``columns`` that ``function`` makes of every block's counted shingles of ``size`` words, saved.
 
     ``texts`` has ``count`` rows of ``doc_id`` and ``text``, with ``total_bytes``, in an order unrelated to length.
     """
@@ -70,7 +70,10 @@ def map_counted_shingles(
     asked = blocks.mapInArrow(partial(_ask, size, buckets), "bucket long, block long, shingles binary, holders binary")
     answers = asked.groupBy("bucket").applyInArrow(_answer, "block long, shingles binary, holders binary")
     answered = blocks.groupBy("block").cogroup(scratch.save(answers, "answers").groupBy("block"))
-    return answered.applyInArrow(lambda texts, answers: function(_counted(texts, answers, size)), columns)
+    mapped = answered.applyInArrow(lambda texts, answers: function(_counted(texts, answers, size)), columns)
+    mapped = scratch.save(mapped, "vectors")
+    scratch.discard("blocks", "answers")
+    return mapped
 
 
 def _ask(size: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,6 +61,7 @@ def remove_repeated_spans(
     docs = one_row_per_id(docs, "doc_id", "text", *carry)
     texts = docs.select("doc_id", "text")
     suspects = scratch.save(_suspects(texts, window_words, scratch), "suspects")
+    scratch.discard("anchors", "homes")
     passages = scratch.save(_distinct_passages(texts, suspects, window_words), "passages")
     cold, hot = passages.where("home IS NOT NULL"), _single_windows(passages.where("home IS NULL"), window_words)
     cold_words = F.sum(F.when(F.col("home").isNotNull(), F.col("windows") + window_words - 1))
@@ -83,6 +84,7 @@ def remove_repeated_spans(
         firsts = firsts.unionByName(hot.selectExpr("doc_id", "start", "start + 1 AS end"))
         firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
         rows, find = rows.join(scratch.save(firsts, "firsts"), "doc_id", "left"), _suspects_less_firsts
+    scratch.discard("passages")
 
     columns = StructType.fromDDL(f"text string, n_words long, n_removed long, spans {SPANS}")
     cut = rows.mapInArrow(partial(_cut_all, find, window_words), columns.add(rows.schema["carried"]))

@@ -149,8 +149,8 @@ def _page_records(page: Row, layout: ArchiveLayout, date: str, crawl: uuid.UUID)
         "Content-Type": "application/http;msgtype=response",
     }
     if page["original"] is not None:
-        fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
-        yield warc_records.encode_record(fields, HTTP_HEAD)
+        fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE}
+        yield warc_records.encode_record(fields | {"WARC-Refers-To": record_id(page["original"])}, HTTP_HEAD)
         return
 
     block = HTTP_HEAD + warc_records.encode_chunks(page["payload"], layout.chunk_bytes)

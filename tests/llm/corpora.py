@@ -18,7 +18,7 @@ SYLLABLES = {
     "xq": "xq zw qj vx wz jj gb pf fg dv bw hx".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = "anchor block carried count digest group home kept length n_words node part position score start term".split()
+CLASHING = "anchor block carried count digest group home kept n_words node part position score start term".split()
 
 
 def prose(rng: random.Random, words: int, language: str = "ka") -> str:

@@ -24,6 +24,7 @@ MARKED = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><scri
     <div class="ad">Buy</div><ul><li>a<li>b</ul><table><tr><td>c<td>d</table><form><label>Mail</label>Sign up</form>
     <footer>Tags</footer></article><section class="comments"><article><p>First!</p></article></section></main>
     <aside>More</aside><div>Stray line</div><footer>&copy; Site</footer>"""
+SOUP = '< > </ <p> </p> <li> <td> <tr> <div> </div> <b> </b> <!-- <script = " & &# 9 x'.split()
 
 
 def site(host, count, rng):
@@ -74,7 +75,7 @@ def test_null_and_repeated_ids_pass_through_and_no_pages_give_no_rows(table):
     assert extract_main_text(table(PAGES)).isEmpty()
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> <div> </div> <b> </b> <!-- <script = \" & &# 9 x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 @settings(deadline=None, database=None)
 def test_any_tag_soup_can_be_read(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in Page("".join(parts)).blocks)

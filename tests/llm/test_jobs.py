@@ -1,4 +1,4 @@
-"""The jobs on the supplied tables, against their restatements in SQL, and the plans of those that are Spark SQL only."""
+"""The jobs on the supplied tables against their SQL, and the plans of those that are Spark SQL only."""
 
 import html
 import re

@@ -70,7 +70,8 @@ def test_shingles_are_counted_exactly_across_blocks(spark, monkeypatch):
         return pa.table({"doc_id": block.doc_ids, "holders": row_sums(block.holders, block.offsets)})
 
     docs, size = documents(spark, texts).select("doc_id", "text"), sum(map(len, texts.values()))
-    found = shingle_weights.map_counted_shingles(docs, 100, size, 5, summed, "doc_id long, holders long", Scratch(spark))
+    columns = "doc_id long, holders long"
+    found = shingle_weights.map_counted_shingles(docs, 100, size, 5, summed, columns, Scratch(spark))
     assert_rows(found, [(key, sum(holders[shingle] for shingle in own.elements())) for key, own in counts.items()])
 
 

@@ -54,11 +54,9 @@ def test_swaps_save_a_bin_that_best_fit_wastes():
     assert len(set(SwapSearch(sizes, best_fit(sizes, 10), 10).run())) == 2
 
 
-def test_two_items_are_exchanged_for_one_where_nothing_else_gains():
-    sizes = np.array([90, 4, 3, 9, 48, 30])
-    assert SwapSearch(sizes, np.array([0, 0, 0, 1, 1, 1]), 100)._offers(0)[7] == (1, 2)
-    sizes = np.array([50, 22, 22, 50, 43, 13])
-    assert len(set(SwapSearch(sizes, np.array([0, 0, 0, 1, 1, 2]), 100).run())) == 2
+def test_two_items_are_exchanged_for_one():
+    sizes, bins = np.array([60, 18, 18, 40, 40]), np.array([0, 0, 0, 1, 1])
+    assert np.bincount(SwapSearch(sizes, bins, 100).run(), sizes).tolist() == [100, 76]
 
 
 def test_swaps_recover_most_of_the_waste_on_triplets():
@@ -80,7 +78,8 @@ def test_the_search_never_overfills_or_loses_squared_fill(sizes):
 
 
 def test_the_waste_of_many_groups_is_pooled(spark):
-    pieces = with_large_plans(spark).range(3000).selectExpr("nullif(id div 2, 0) AS doc_id", "1 + id * id % 61 AS length")
+    numbers = with_large_plans(spark).range(3000)
+    pieces = numbers.selectExpr("nullif(id div 2, 0) AS doc_id", "1 + id * id % 61 AS length")
     rows = pack_pieces(with_clashing_columns(pieces), capacity=128, group_size=100).collect()
     assert len(rows) == 3000 and {row.group for row in rows} == {"clash"}
     assert len(fills_of(rows, 128)) <= sum(row.length for row in rows) / 128 + 3

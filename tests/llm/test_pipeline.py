@@ -27,7 +27,8 @@ def folder(table, tmp_path):
 
 
 def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, folder):
-    texts = {**CLEAN, 140: f"{PASSAGE} {OWN_PART}"} | {key: text for own in PLANTED.values() for key, text in own.items()}
+    texts = {key: text for own in [CLEAN, *PLANTED.values()] for key, text in own.items()}
+    texts[140] = f"{PASSAGE} {OWN_PART}"
     rows = [(key, text, ["ka", "el"][key % 2] if key in CLEAN else None, f"s{key}") for key, text in texts.items()]
     docs = documents(spark, [*rows, rows[0], (None, CLEAN[4], "ka")])
     *filters, (_, pack) = corpus_pipeline.STAGES

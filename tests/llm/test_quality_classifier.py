@@ -14,7 +14,8 @@ LABELS = "doc_id long, quality int"
 def test_held_out_documents_are_classified_and_their_scores_are_calibrated(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scores = classify_documents(docs, labels.where("doc_id % 3 != 0"))
-    truth, score = np.array(labels.where("doc_id % 3 = 0").join(scores, "doc_id")["quality", "quality_score"].collect()).T
+    held_out = labels.where("doc_id % 3 = 0").join(scores, "doc_id")
+    truth, score = np.array(held_out.select("quality", "quality_score").collect()).T
     assert scores.count() == docs.count()
     assert ((score >= 0.5) == truth).mean() >= 0.96 and (score[truth == 0] < 0.5).mean() >= 0.8
     assert abs(score.mean() - truth.mean()) < 0.05 and ((score - truth) ** 2).mean() < 0.04

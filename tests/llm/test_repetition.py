@@ -28,12 +28,14 @@ def test_the_measures_are_those_of_counting_every_ngram(spark):
     rows = [(at, "".join(rng.choices(pieces, k=rng.randint(0, 150)))) for at in range(150)]
     rows += [(None, None), (0, ""), (0, " \n \n"), rows[5], (7, "x " * 1000), (8, prose(rng, 60_000) * 2)]
     found = measure_repetition(documents(spark, rows), RepetitionLimits({2: 1, 5: 1, 6: 1, 10: 1}))
-    assert_rows(found.drop("broken_rules", "kept"), [(key, *brute_force(text or "", [2, 5, 6, 10])) for key, text in rows])
+    expected = [(key, *brute_force(text or "", [2, 5, 6, 10])) for key, text in rows]
+    assert_rows(found.drop("broken_rules", "kept"), expected)
 
 
 def test_each_rule_is_named_when_its_share_is_exceeded(spark):
     clean = prose(random.Random(1), 120)
-    texts = {1: clean, 2: None, 3: clean + "\nok" * 6, 4: clean + "\nok" * 5, 5: "a b c d e x a b c d e", 6: "a b c d e"}
+    texts = {1: clean, 2: None, 3: clean + "\nok" * 6, 4: clean + "\nok" * 5}
+    texts |= {5: "a b c d e x a b c d e", 6: "a b c d e"}
     found = measure_repetition(documents(spark, texts)).select("doc_id", "broken_rules", "kept")
     broken = {3: ["n_dup_lines"], 5: ["dup_5gram_chars"]}
     assert_rows(found, [(key, broken.get(key, []), key not in broken) for key in texts])

@@ -17,7 +17,8 @@ from tests.compare import assert_rows
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
-CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n4;x=1\r\nWiki\r\nA\r\npedia \r\nin\r\n0\r\nTrailer: 1\r\n\r\n"
+CHUNKED = b"HTTP/1.1 200 OK\r\nTRANSFER-ENCODING: Chunked\r\n\r\n"
+CHUNKED += b"4;x=1\r\nWiki\r\nA\r\npedia \r\nin\r\n0\r\nTrailer: 1\r\n\r\n"
 
 
 def record(kind, name, block=b"", **fields):
@@ -66,7 +67,8 @@ def test_pages_survive_the_round_trip(spark, table, tmp_path):
 def test_segments_are_gathered_from_any_file_and_damage_is_reported(spark, tmp_path):
     whole, conflicting = segments("whole"), record("continuation", "x", b"?", segment_origin_id="two", segment_number=2)
     first = [whole[2], record("warcinfo", "info"), *segments("gap")[::2], *segments("headless")[1:], whole[1]]
-    second = [whole[1], whole[0], *segments("endless")[:2], *segments("short", total=999), *segments("two"), conflicting]
+    second = [whole[1], whole[0], *segments("endless")[:2], *segments("short", total=999)]
+    second += [*segments("two"), conflicting]
     second += [record("revisit", "again", refers_to="whole"), record("revisit", "orphan", refers_to="gap")]
     second += [record("response", "torn", CHUNKED[:70]), record("resource", "file", b"HTTP/ is no framing here")]
     second += [record("response", "forged", CHUNKED, payload_digest=f"sha1:{'A' * 32}")]
