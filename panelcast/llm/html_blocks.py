@@ -30,10 +30,11 @@ UNSEEN = frozenset("audio button canvas datalist label noscript object select sv
 # The tags, ARIA roles and words in a class or id by which a page says that a part is not its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply "
-    "share sharing sidebar social sponsor sponsored subscribe".split()
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar navigation "
+    "newsletter notice pagination popup recommended related replies reply share sharing sidebar social "
+    "subscribe".split()
 )
 # How classes begin that tell a state or a topic, not what the element is, as "has-sidebar" does.
 MODIFIERS = ("has-", "is-", "no-", "with-", "without-", "category-", "tag-")
@@ -62,10 +63,12 @@ class Node:
 
 
 class Block(NamedTuple):
+    """``furniture`` counts the elements around the text that are marked as not being the article."""
+
     node: Node
     text: str
     link_chars: int
-    in_furniture: bool
+    furniture: int
     in_article: bool
 
 
@@ -76,7 +79,7 @@ class _Element(NamedTuple):
     node: Node
     unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
+    furniture: int = 0
     in_article: bool = False
 
 
@@ -115,7 +118,7 @@ class Page:
             if text := " ".join("".join(self._text).split()):
                 within = self._open[-1]
                 links = min(self._link_chars, len(text))
-                self.blocks.append(Block(within.node, text, links, within.in_furniture, within.in_article))
+                self.blocks.append(Block(within.node, text, links, within.furniture, within.in_article))
             self._text, self._link_chars = [], 0
 
     def _start(self, tag: str, source: str) -> None:
@@ -123,24 +126,30 @@ class Page:
             self._end_implied(tag)
         if tag in VOID or tag in ("html", "head", "body") or tag in UNSEEN and source.endswith("/"):
             return
-        _, node, unseen, in_link, in_furniture, in_article = self._open[-1]
+        _, node, unseen, in_link, furniture, in_article = self._open[-1]
         attributes = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(source)} if source else {}
+        role, words = attributes.get("role"), _name_words(attributes) if attributes else []
         unseen = unseen or tag in UNSEEN or bool(attributes) and _is_hidden(attributes)
-        if tag in BLOCKS:
-            role, words = attributes.get("role"), _name_words(attributes) if attributes else []
-            is_main = "main" in (tag, role)
-            is_page_header = not in_article and "header" in (tag, *words)
-            is_marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
+        if tag not in BLOCKS:
+            unseen = unseen or not ADVERT_WORDS.isdisjoint(words)
+        else:
+            is_main, is_marked = "main" in (tag, role), self._is_furniture(tag, role, words)
             # An article's own lists and tables are part of its text, not of the site's layout.
             if words or tag in CONTAINERS and (not in_article or is_marked or tag in ("article", "div")):
                 node = self._add_node(node, tag, words)
             else:
                 node.style.append(tag)
-            in_furniture = (in_furniture or is_marked or is_page_header) and not is_main
+            furniture = 0 if is_main else furniture + is_marked
             in_article = in_article or is_main or tag == "article"
-        self._open.append(_Element(tag, node, unseen, in_link or "href" in attributes, in_furniture, in_article))
+        self._open.append(_Element(tag, node, unseen, in_link or "href" in attributes, furniture, in_article))
         self._depths[tag] += 1
 
+    def _is_furniture(self, tag: str, role: str | None, words: list[str]) -> bool:
+        """A header within the article holds its title. An article within an article is a comment on it."""
+        if "header" in (tag, *words) and not self._open[-1].in_article or tag == "article" and self._depths[tag]:
+            return True
+        return tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
+
     def _add_node(self, parent: Node, tag: str, words: list[str]) -> Node:
         """Siblings are told apart by their tag, the first words of their name, and their order among the like."""
         name = "-".join([tag, *words[:2]])

@@ -129,10 +129,12 @@ def _outline_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _outline(page: Page, ids: dict[Node | None, int]) -> dict[str, list]:
-    has_article = any(block.in_article and not block.in_furniture for block in page.blocks)
+    around_article = min((block.furniture for block in page.blocks if block.in_article), default=None)
+    # A mark that is around all of a page's text, its article included, names the layout and not a part of it.
+    wrappers = (around_article or 0) if all(block.furniture for block in page.blocks) else 0
     contents = {}
-    for node, text, link_chars, in_furniture, in_article in page.blocks:
-        is_plain = not in_furniture and in_article == has_article
+    for node, text, link_chars, furniture, in_article in page.blocks:
+        is_plain = furniture == wrappers and in_article == (around_article == wrappers)
         contents[node, text] = (ids[node], _hash(text), len(text), (len(text) - link_chars) * is_plain)
     return {
         "layout": [ids[node] for node, _ in groupby(block.node for block in page.blocks)],

@@ -56,6 +56,8 @@ def test_markup_decides_where_the_site_cannot_and_odd_pages_have_a_text(spark):
     cases += [("http://plain.example/", "<div>Only this</div>", "Only this")] * 20
     cases += [(None, None, ""), ("", "", ""), ("no url", "bare  text", "bare text"), (None, "<nav>Menu</nav>", "")]
     cases += [(None, "<p>cut <a href='x", "cut"), (None, "<div>" * 5000 + "deep", "deep")]
+    wrapped = '<form><div>Menu</div><article>Te<i class="ad">Buy</i>xt<article>Reply</article></article></form>'
+    cases += [(None, wrapped, "Text")]
     cases += [("http://long.example/", "".join(f"<p>{line}</p>" for line in long), " ".join(long))]
     assert_extracted(spark, cases)
 
