@@ -83,7 +83,8 @@ def _verified_parents(vectors: DataFrame, threshold: float, task_shingles: int,
         return scratch.save(grouped.applyInArrow(per_group(_link, threshold), "node long, parent long, hub long"), name)
 
     def part_counts(rows: DataFrame, keys: list[str], *more) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.ceil(F.sum("cost") / task_shingles).alias("parts"), *more)
+        parts = F.least(F.ceil(F.sum("cost") / task_shingles), F.count("*"))
+        return rows.groupBy(*keys).agg(parts.alias("parts"), *more)
 
     members = _candidate_clusters(vectors, scratch)
     clusters = part_counts(members, ["cluster"], F.min_by("doc_id", F.struct("rarity", "doc_id")).alias("hub"))

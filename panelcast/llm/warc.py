@@ -106,8 +106,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     captures = stored.where("segment IS NULL").select(*CAPTURE.names).union(scratch.save(reassembled, "reassembled"))
 
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    sound = captures.where(~is_revisit & F.col("problem").isNull())
-    sound = sound.join(captures.where(is_revisit).selectExpr("refers_to_record AS record_id"), "record_id", "left_semi")
+    referred = captures.where(is_revisit).selectExpr("refers_to_record AS record_id").distinct()
+    sound = captures.where(~is_revisit & F.col("problem").isNull()).join(referred, "record_id", "left_semi")
     original = F.min(F.struct("page_id", "payload_bytes", "payload_digest", "payload")).alias("original")
     originals = sound.groupBy(F.col("record_id").alias("refers_to_record")).agg(original)
     revisits = join_skewed(captures.where(is_revisit), originals, ["refers_to_record"], "left")
