@@ -67,7 +67,7 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words each document loses to twenty-word windows that occur earlier, with a digest of the rest."""
     cut = substring_dedup.remove_repeated_spans(read_table(spark, input_dir, "documents"))
     digest = F.sha2(F.trim(F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), F.size("spans").alias("n_spans"))
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def repetition_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -80,7 +80,6 @@ def repetition_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
         failed.alias("base_failed"),
         (F.col("kept") & ~failed).alias("kept"),
         *("dup_line_chars", *(f"dup_{size}gram_chars" for size in repetition.NGRAM_LIMITS)),
-        F.array_join("broken_rules", ",").alias("broken_rules"),
     )
 
 
@@ -99,7 +98,7 @@ def archived_pages(spark: SparkSession, input_dir: str, archive_dir: str | None
     archive_dir = archive_dir or Scratch(spark).new_path("archives")
     warc.write_archives(read_table(spark, input_dir, "pages"), archive_dir)
     captures = warc.read_archives(spark, archive_dir, payloads=False)
-    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "problem")
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
 
 
 def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ SELECT page_id, strlen(payload) AS payload_bytes,
            ]
            FOR place IN range(32)
        ], '') AS payload_digest,
-       if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+       if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to,
+       NULL::VARCHAR AS problem
 FROM (
     SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
            min(page_id) OVER (PARTITION BY payload) AS original

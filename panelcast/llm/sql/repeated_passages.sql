@@ -1,17 +1,19 @@
 -- Each document without the words in twenty-word windows that also start earlier.
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
-           unnest([array_to_string(words[first:first + 19], ' ') FOR first IN range(1, len(words) - 18)]) AS phrase
-    FROM texts
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER ahead AS phrase
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY place + 19 <= total
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place
     FROM (FROM windows QUALIFY row_number() OVER (PARTITION BY phrase ORDER BY doc_id, start) > 1)
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN removed USING (doc_id, place)
+    FROM placed ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
