@@ -27,6 +27,7 @@ from panelcast.streaming.uploads import await_all, read_uploads
 STORED_BY_JOB = {table.name for table in [*RESULTS, *REVIEWS]} | {
     "quarterly_run",
     "delivery_upsert",
+    "gap_filled_fact",
     "multi_market_projection",
     "sku_match_model",
     "projection_model_search",
