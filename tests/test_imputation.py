@@ -4,9 +4,11 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from panelcast.columns import FACT
 from panelcast.jobs import imputation as jobs
 from panelcast.jobs import sql
-from panelcast.operators import imputation
+from panelcast.operators import imputation, panel
+from panelcast.plans.estimate import Estimate
 from panelcast.settings import DEFAULTS
 from tests.compare import assert_matches_sql, assert_rows, connect, sql_rows
 from tests.sessions import with_large_plans
@@ -36,6 +38,25 @@ def test_top_growth_becomes_the_central_mean_of_its_own_market(table, workspace)
     assert_rows(trimmed, [*rows[:4], ("A", 4 / 3), ("B", 1.0), ("B", None)])
 
 
+def test_a_skipped_month_gets_the_mean_of_the_reported_ones(table):
+    bought = [("202002", "H", "a", 6.0), ("202002", "H", "b", -2.0), ("202003", "H", "a", 2.0), ("x", "H", "c", 9.0)]
+    rows = table("ym string, pchc string, pack_id string, sales double", *bought, (None, "silent", "a", 1.0))
+    observed = rows.withColumns({name: F.lit("?") for name in {"mkt", *FACT} - {*rows.columns}} | {"units": F.lit(1.0)})
+    found = panel.fill_gaps(observed, replace(DEFAULTS, quarters=[1]))
+    assert_rows(found.where("NOT filled").select(*observed.columns), observed)
+    filled = found.where("filled").select("ym", "qtr", "pchc", "pack_id", "units", "sales")
+    assert_rows(filled, [("202001", "2020Q1", "H", "a", 1.0, 4.0), ("202001", "2020Q1", "H", "b", 0.5, -1.0)])
+
+
+def test_later_stages_can_build_on_the_filled_fact(spark, small_dir, tmp_path):
+    filled = jobs.gap_filled_fact(spark, small_dir, tmp_path)
+    estimate = Estimate.of(spark, small_dir)
+    estimate.use("observed", spark.read.parquet(f"{tmp_path}/results/gap_filled_fact"))
+    assert not filled.where("filled").isEmpty()
+    bought = filled.where("units > 0 AND sales > 0")
+    assert_rows(estimate.combined.where("NOT imputed").select(*FACT), bought.select(*FACT))
+
+
 def test_other_years_give_the_same_figures(spark, small_dir, tmp_path):
     def later(value):
         return value and {"2020": "2024", "2018": "2023"}.get(value[:4], value[:4]) + value[4:]

@@ -6,6 +6,7 @@ from panelcast.jobs import fit_checks, sql
 from panelcast.jobs import projection as jobs
 from panelcast.operators import projection
 from panelcast.operators.bootstrap import slope_intervals
+from panelcast.operators.outlets import is_fully_known, outlet_directory
 from panelcast.operators.outliers import trim_outliers
 from panelcast.plans.estimate import Estimate
 from tests.compare import assert_rows, connect, rows_of, sql_rows
@@ -45,6 +46,14 @@ def test_actual_sales_come_before_predictions(table, workspace):
     assert_rows(projected.select("pchc", "sales"), [*bought.items(), ("predicted", 6.0), ("infinite", math.inf)])
 
 
+def test_an_outlet_has_its_first_province_even_if_null_but_its_first_known_city(table):
+    outlet = "pchc string, mkt string, province string, city string, district string"
+    reported = table(f"{outlet}, yr string, ym string, qtr string", ("H", "CA", None, "c", None))
+    listed = f"{outlet}, hospital string, name_source string, drug_income_k double"
+    directory = outlet_directory(reported, table(listed, ("H", "CA", "p", None, "d", "n", "outlet_name", 1.0)))
+    assert_rows(directory.select("province", "city", "district", is_fully_known()), [(None, "c", "d", False)])
+
+
 def projected_in_sql(input_dir, select, given=(), **replaced):
     """``select`` over the projected fact, with some input tables or steps replaced by the result of a query."""
     with connect(input_dir) as db:
