@@ -34,7 +34,7 @@ class CoTraining:
     it gives a calibrated probability of at least ``confidence``. ``metadata`` are the page view's categories.
     """
 
-    labelled_sample: int = 6000
+    labelled_sample: int = 12_000
     rounds: int = 2
     pseudo_labels: int = 300
     confidence: float = 0.95
