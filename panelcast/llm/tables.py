@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import join_skewed
 from panelcast.workspace import Workspace
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Scratch(Workspace):
-    """A workspace that has Spark free a step's shuffle files as soon as the step's table is written.
+    """A workspace for steps whose rows are whole texts.
 
-    Shuffles of text are as large as the corpus, and would otherwise pile up until the next garbage collection.
+    It has Spark free a step's shuffle files as soon as the step's table is written; they are as large as the corpus,
+    and would otherwise pile up until the next garbage collection. And unless the session has a limit of its own, it
+    gives the session one for Arrow batches, whose buffers lie outside the heap and stay at their largest size.
     """
 
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark)
+        if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+            spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks among which a shuffle deals its groups."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def save(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         before = self.spark.conf.get(SHUFFLE_CLEANUP)
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
