@@ -36,6 +36,8 @@ from panelcast.operators.joins import join_skewed
 HOME_WORDS = 512
 # An anchor with more occurrences is hot and gets no home. Its windows are sharded one by one instead.
 HOT_OCCURRENCES = 64
+# Shards reach their tasks by hash, so it takes several per task to load all tasks evenly.
+SHARDS_PER_TASK = 8
 SPANS = "array<struct<start: int, end: int>>"
 RepeatFinder = Callable[[pa.RecordBatch, Words], np.ndarray]
 
@@ -68,8 +70,8 @@ def remove_repeated_spans(
     hot_words = F.sum(F.when(F.col("home").isNull(), F.col("windows") * window_words))
     cold_words, hot_words = (words or 0 for words in passages.agg(cold_words, hot_words).first())
 
-    def shards(reference: DataFrame, words: int) -> DataFrame:
-        return reference.withColumn("shard", F.pmod("home", F.lit(max(1, math.ceil(words / shard_words)))))
+    def shards(reference: DataFrame, words: int, fewest: int = 1) -> DataFrame:
+        return reference.withColumn("shard", F.pmod("home", F.lit(max(fewest, math.ceil(words / shard_words)))))
 
     rows = docs.select("doc_id", "text", F.struct("doc_id", *carry).alias("carried")).join(suspects, "doc_id", "left")
     if cold_words + hot_words <= broadcast_words:
@@ -78,8 +80,8 @@ def remove_repeated_spans(
         automata = broadcast(docs.sparkSession, [SuffixAutomaton(_passages(part)[1]) for part in parts])
         find = partial(_match_documents, automata, window_words)
     else:
-        match = per_group(_match_shard, window_words)
-        firsts = shards(cold, cold_words).groupBy("shard").applyInArrow(match, "doc_id long, start int, end int")
+        routed = shards(cold, cold_words, SHARDS_PER_TASK * scratch.tasks).groupBy("shard")
+        firsts = routed.applyInArrow(per_group(_match_shard, window_words), "doc_id long, start int, end int")
         # The distinct single windows are first occurrences as they stand.
         firsts = firsts.unionByName(hot.selectExpr("doc_id", "start", "start + 1 AS end"))
         firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
