@@ -77,13 +77,16 @@ def near_duplicate_classes(
 
 def _verified_parents(vectors: DataFrame, threshold: float, task_shingles: int, scratch: Scratch) -> DataFrame:
     """Each text's id as ``node``, with the smallest id of its class as ``parent``. Those smallest may be missing."""
+    # A part is a task's even share of the work, within bounds: the smaller the parts, the more of them must meet.
+    even_share = (vectors.agg(F.sum("cost")).first()[0] or 0) / scratch.tasks
+    part_cost = min(max(even_share, task_shingles / 10), task_shingles)
 
     def verify(tasks: DataFrame, name: str) -> DataFrame:
         grouped = tasks.join(vectors.drop("cost", "rarity"), "doc_id").groupBy("task")
         return scratch.save(grouped.applyInArrow(per_group(_link, threshold), "node long, parent long, hub long"), name)
 
     def part_counts(rows: DataFrame, keys: list[str], *more) -> DataFrame:
-        parts = F.least(F.ceil(F.sum("cost") / task_shingles), F.count("*"))
+        parts = F.least(F.ceil(F.sum("cost") / part_cost), F.count("*"))
         return rows.groupBy(*keys).agg(parts.alias("parts"), *more)
 
     members = _candidate_clusters(vectors, scratch)
