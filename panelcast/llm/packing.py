@@ -51,8 +51,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_size: int = 8192)
         placed.append(packed.where("NOT pooled"))
         pool, together = packed.where("pooled"), "sequence_id"
         groups = min(groups // 2, math.ceil(pool.count() / group_size)) if groups > 1 else 0
-    places = union_all(placed).select("_item", "sequence_id", "offset")
-    return scratch.look_up(numbered, places, ["_item"], size=total).drop("_item")
+    return numbered.join(union_all(placed).select("_item", "sequence_id", "offset"), "_item").drop("_item")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -2,27 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from panelcast.llm.arrays import offsets_of, pack, ranges, row_sums, unpack
+from panelcast.llm.arrays import offsets_of, pack, ranges
 from panelcast.llm.tables import one_row_per_id
 from panelcast.llm.tasks import broadcast
-from panelcast.llm.words import slices
+from panelcast.llm.words import Words, slices
 
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# The most words whose ids a worker remembers, and the longest such word in characters.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 32
+# A worker remembers the ids of words until words and ids together are so many.
+REMEMBERED = 7_000_000
+# New words are encoded so many in one call, each followed by a control character whose id shows where it ends.
+WORDS_PER_CALL, WORD_END = 256, b" \x1a "
+
+
+@dataclass(frozen=True)
+class EncodedWords:
+    """Words by their ascending 64-bit ``hashes``. Each has ``counts`` of the ``ids``, from ``starts`` on."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    ids: np.ndarray
+
+    def lacks(self, hashes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.hashes, hashes) == np.searchsorted(self.hashes, hashes, side="right")
+
+    def extended(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> EncodedWords:
+        at, starts = np.searchsorted(self.hashes, hashes), len(self.ids) + offsets_of(counts)[:-1]
+        columns = zip((self.hashes, self.starts, self.counts), (hashes, starts, counts))
+        return EncodedWords(*(np.insert(old, at, new) for old, new in columns), np.concatenate([self.ids, ids]))
 
 
 class Encoder:
@@ -37,36 +58,43 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         marks_word_ends = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
-        plain, spaced = self._encode_each(["a b", " a \t\n\v\f\r b "]).to_pylist()
-        self.by_word = marks_word_ends and plain == spaced
-        self.known: dict[str, bytes] = {}
+        plain, spaced, self.word_end = map(self._ids, (b"a b", b" a \t\n\v\f\r b ", WORD_END))
+        self.by_word = marks_word_ends and plain == spaced and len(self.word_end) == 1
+        self.known = EncodedWords(np.zeros(0, np.uint64), *np.zeros((2, 0), np.uint32), np.zeros(0, TOKEN))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of all texts, and the texts' offsets among them. A null text has none."""
-        texts = texts.fill_null("")
+        """All ids of all texts, and how many each text has. A null text has none."""
         if not self.by_word:
-            return unpack(self._encode_each(_decoded(texts)), TOKEN)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        ids, offsets = unpack(self._encode_words(_decoded(words.dictionary)), TOKEN)
-        used = words.indices.to_numpy()
-        counts = np.diff(offsets)[used]
-        return ids[ranges(offsets[used], counts)], offsets_of(row_sums(counts, split.offsets.to_numpy()))
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoded = list(map(self.known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode_each([words[at] for at in new]).to_numpy(zero_copy_only=False)):
-            encoded[at] = ids
-            if len(self.known) < REMEMBERED_WORDS and len(words[at]) <= REMEMBERED_LENGTH:
-                self.known[words[at]] = ids
-        return pa.array(encoded, pa.binary())
-
-    def _encode_each(self, texts: list[str]) -> pa.Array:
-        chunks = (texts[at : at + 1024] for at in range(0, len(texts), 1024))
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [encoding.ids for chunk in chunks for encoding in encode(chunk)]
-        return pack(np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(np.fromiter(map(len, ids), np.int64)))
+            return self._encode_each(texts.cast(pa.binary()).fill_null(b"").to_pylist())
+        words, known = Words(texts), self.known
+        hashes, spelling = np.unique(words.hashes(), return_inverse=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[spelling] = np.arange(len(words))
+        if (is_new := known.lacks(hashes)).any():
+            data, new = words.data.tobytes(), examples[is_new]
+            spelled = (data[start:end] for start, end in zip(words.starts[new].tolist(), words.ends[new].tolist()))
+            parts = map(self._encode_together, batched(spelled, WORDS_PER_CALL))
+            known = known.extended(hashes[is_new], *map(np.concatenate, zip(*parts)))
+        if len(known.hashes) + len(known.ids) <= REMEMBERED:
+            self.known = known
+        entries = np.searchsorted(known.hashes, hashes)
+        starts, counts = known.starts[entries][spelling], known.counts[entries][spelling]
+        return known.ids[ranges(starts, counts)], words.per_text(counts)
+
+    def _encode_together(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words in one call, or one by one where the id that marks their ends also occurs within them."""
+        ids = np.array(self._ids(WORD_END.join([*words, b""])), TOKEN)
+        ends = np.flatnonzero(ids == self.word_end[0])
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_each(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(map(self._ids, texts))
+        return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -80,14 +108,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     return one_row_per_id(docs, "doc_id", "text").mapInArrow(partial(_cut, encoder, capacity, end_id), PIECES)
 
 
-def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+def _as_bytes(values: pa.Array) -> list[bytes]:
+    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _cut(encoder: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=6 * 1024 * 1024):
-        ids, offsets = encoder.value.encode(batch["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+    # Spark already runs a task per core, so the library's own threads would only compete with the other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for batch in slices(batches):
+        ids, totals = encoder.value.encode(batch["text"])
+        ids, totals = np.insert(ids, np.cumsum(totals), end_id), totals + 1
         counts = -(-totals // capacity)
         numbers = ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(np.repeat(totals, counts) - numbers * capacity, capacity)

@@ -31,8 +31,8 @@ def fills_of(rows, capacity):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_sequences_hold_exactly_the_tokenizers_ids(spark, name):
     path, rng = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(0)
-    texts = {-1: None, 0: "", 1: " \n", 2: AWKWARD, 3: "a " * 63, 4: "a " * 64, 2**62: prose(rng, 20_000)}
-    texts |= {10 + at: prose(rng, rng.randint(1, 30), "el") for at in range(60)}
+    texts = {-1: None, 0: "", 1: " \n", 2: AWKWARD, 3: "a " * 63, 4: "a " * 64, 5: "x \x1a"}
+    texts |= {2**62: prose(rng, 20_000)} | {10 + at: prose(rng, rng.randint(1, 30), "el") for at in range(60)}
     docs = documents(spark, [*texts.items(), (2, AWKWARD), (None, "no id")])
     packed = pack_pieces(token_pieces(docs, path, capacity=64), capacity=64)
     pieces, built = packed.collect(), {row.sequence_id: row for row in sequences(packed).collect()}
