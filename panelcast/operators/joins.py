@@ -71,12 +71,18 @@ def fan_out(
 def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose key occurs in ``others``, and those of a few other keys, found without shuffling ``rows``.
 
-    Only the hash buckets that ``others`` occupy are broadcast, and there are never more than ``KEY_BUCKETS``.
-    The more keys ``others`` has, the less is filtered out, so no result may depend on what is.
+    What is broadcast is a blocked Bloom filter: each key sets three of the 64 bits of its hash bucket, and there are
+    never more than ``KEY_BUCKETS``. Of other keys, it lets under 0.1% pass at a million keys and about 6% at ten
+    million. The more keys ``others`` has, the less is filtered out, so no result may depend on what is.
     """
-    bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
-    occupied = others.select(bucket.alias("_bucket")).distinct()
-    return rows.join(F.broadcast(occupied), bucket == F.col("_bucket"), "left_semi")
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    bucket = F.pmod(digest, F.lit(KEY_BUCKETS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    occupied = others.groupBy(bucket.alias("_bucket")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (bucket == F.col("_bucket")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(occupied), is_set, "left_semi")
 
 
 def _each_of(salts: int) -> Column:

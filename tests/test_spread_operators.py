@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import data_quality, review
+from panelcast.operators import joins
 from panelcast.operators.calibration import rake
 from panelcast.operators.components import connected_components
-from panelcast.operators.joins import fan_out
+from panelcast.operators.joins import fan_out, likely_matches
 from panelcast.operators.ranking import exact_quantiles, running_totals
 from tests.compare import assert_rows
 from tests.tables import read_rows
@@ -24,6 +25,14 @@ def test_fan_out_is_a_null_safe_join(table, workspace):
     assert_rows(joined, [(key, a, b) for key, a in left for other, b in right if key == other])
 
 
+def test_the_key_filter_loses_no_match_and_still_filters_with_ten_keys_per_bucket(spark, monkeypatch):
+    monkeypatch.setattr(joins, "KEY_BUCKETS", 1024)
+    rows = spark.range(100_000).selectExpr("id", "nullif(id, 0) AS key")
+    passed = likely_matches(rows, rows.where("id < 10240"), ["key"])
+    matches, others = passed.selectExpr("count_if(id < 10240)", "count_if(id >= 10240)").first()
+    assert matches == 10240 and others < 0.07 * 89_760
+
+
 def test_running_totals(table, workspace):
     groups = {"hot": list(range(150)), None: list(range(50)), "one": [5]}
     rows = table("g string, x int", *[(group, x) for group, values in groups.items() for x in values])
