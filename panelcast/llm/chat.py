@@ -4,8 +4,8 @@ Chat services log the whole history with every request, so one conversation show
 prefix of the next. Every prefix gets a rolling hash: the exclusive or of a 128-bit hash of each turn's place, role
 and text. A conversation whose own hash is that of a proper prefix of another is removed by an anti-join.
 
-Turns are gathered in parts with a bounded range of turn numbers. Since the hash can be combined from parts, even a
-conversation that holds much of the log is never in one task.
+Turns are gathered in parts of a bounded number. Those of longer conversations are first counted off in range
+partitions, and the hash can be combined from parts, so even one that holds much of the log is never in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import Scratch
+from panelcast.operators.joins import join_skewed
+from panelcast.operators.ranking import running_totals
 
 HALVES = ("high", "low")
 PREFIX = ["n_turns", *HALVES]
@@ -45,48 +47,46 @@ def format_conversations(
     Of equal conversations the smallest ``conv_id`` stays, and ``copies`` counts them. Returns ``conv_id``,
     ``part``, the conversation's ``n_turns`` and ``copies``, the rendered ``text``, and ``loss_spans``: half-open
     ranges of code points, one for the text and closing marker of each turn of the trained role. A conversation
-    whose turn numbers span less than ``part_turns`` is one row. A longer one continues in further parts.
+    of at most ``part_turns`` turns is one row. A longer one continues in further parts.
 
     Conversations are compared by roles and texts, whatever their turn numbers. Turns go by number, then role and
     text, and those without a number come last. Repeated rows count once. A null text is empty and a null role is
     the template's unknown role. Rows without ``conv_id`` belong to no conversation. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("A part has at least one turn")
     scratch = Scratch(turns.sparkSession)
     parts = scratch.save(_gather_parts(turns, template.unknown_role, part_turns, scratch), "parts")
-    numbered = parts.select("conv_id", "range", "size").withColumns(
-        {
-            "part": F.row_number().over(Window.partitionBy("conv_id").orderBy("range")) - 1,
-            "before": F.sum("size").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("size"),
-            "total": F.sum("size").over(Window.partitionBy("conv_id")),
-        }
-    )
-    prefixes = scratch.save(_prefix_hashes(parts.join(numbered.drop("size"), ["conv_id", "range"])), "prefixes")
+    prefixes = scratch.save(_prefix_hashes(parts, part_turns), "prefixes")
     wholes = prefixes.where("is_whole").groupBy(*PREFIX)
     wholes = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     maximal = wholes.join(prefixes.where("NOT is_whole").select(*PREFIX).distinct(), PREFIX, "left_anti")
-    kept = numbered.join(maximal, "conv_id").join(parts.select("conv_id", "range", "turns"), ["conv_id", "range"])
+    kept = join_skewed(parts.select("conv_id", "part", "turns"), maximal, ["conv_id"])
     return _render(kept, template).select("conv_id", "part", "n_turns", "copies", "text", "loss_spans")
 
 
 def _gather_parts(turns: DataFrame, unknown_role: str, part_turns: int, scratch: Scratch) -> DataFrame:
-    """The ordered ``turns`` of each conversation and ``range`` of turn numbers, their ``size`` and ``digests``."""
+    """The ordered ``turns`` of each conversation and ``part``, their ``digests``, and the conversation's ``total``."""
     turns = turns.select("conv_id", "turn", "role", "text").where(F.col("conv_id").isNotNull())
-    turns = turns.fillna({"role": unknown_role, "text": ""})
-    number = F.col("turn").cast("decimal(20)")
-    spans = turns.groupBy("conv_id").agg(F.min(number).alias("first"), F.max(number).alias("last"))
-    long_spans = scratch.save(spans.where(F.col("last") - F.col("first") >= part_turns), "long-spans")
-    spanned = scratch.look_up(turns, long_spans, ["conv_id"], "left")
-    own_range = F.coalesce(F.expr(f"(coalesce(turn, last) - first) div {part_turns}"), F.lit(0)).alias("range")
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    parts = spanned.groupBy("conv_id", own_range).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text").alias("turn")
+    turns = turns.fillna({"role": unknown_role, "text": ""}).select("conv_id", turn)
+    long = scratch.save(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"), "long")
+    dealt = turns.selectExpr("*", "0 AS part", "CAST(NULL AS long) AS total_turns")
+    if size := long.count():
+        distinct = scratch.look_up(turns, long, ["conv_id"], "left_semi", size).distinct()
+        counted = running_totals(distinct.withColumn("turns", F.lit(1)), ["conv_id"], ["turn"], ["turns"], scratch)
+        counted = counted.withColumn("part", F.expr(f"CAST((running_turns - 1) div {part_turns} AS int)"))
+        dealt = scratch.look_up(dealt, long, ["conv_id"], "left_anti", size).unionByName(counted.select(dealt.columns))
+    ordered = F.sort_array(F.collect_set("turn")).alias("turns")
+    parts = dealt.groupBy("conv_id", "part", "total_turns").agg(ordered)
     digests = F.transform("turns", lambda turn: F.unhex(F.sha2(F.concat(F.sha2(turn.role, 256), turn.text), 256)))
-    return parts.withColumns({"size": F.size("turns"), "digests": digests})
+    return parts.withColumns({"total": F.coalesce("total_turns", F.size("turns")), "digests": digests})
 
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
+def _prefix_hashes(parts: DataFrame, part_turns: int) -> DataFrame:
     """For each conversation and each ``n_turns`` up to its length: the hash of so many first turns."""
-    steps = parts.select("conv_id", "part", "before", "total", F.posexplode("digests").alias("step", "digest"))
-    steps = steps.withColumn("n_turns", F.col("before") + F.col("step") + 1)
+    steps = parts.select("conv_id", "part", "total", F.posexplode("digests").alias("step", "digest"))
+    steps = steps.withColumn("n_turns", F.col("part").cast("long") * part_turns + F.col("step") + 1)
     steps = steps.withColumns({half: F.xxhash64(F.lit(half), "n_turns", "digest") for half in HALVES})
 
     earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
