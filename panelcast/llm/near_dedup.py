@@ -5,6 +5,9 @@ form a cluster of candidates. Within a cluster, links are verified by their exac
 tasks of bounded size that return a spanning forest, never pairs. A cluster too large for one task is split into
 parts that each get a copy of its most typical text, the hub. That settles all near copies of the hub in linear
 time. Only the texts that stay apart from it are then compared with the other parts, wherever they share a bucket.
+
+Texts filled into one template share many buckets without being near duplicates. They never become candidates: the
+weight of a text's ``private`` shingles, which no other text has, bounds its similarity to any text.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from panelcast.llm.weighted_minhash import WeightedSampler, WeightedSets
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import join_skewed
 
-VECTORS = "doc_id long, cost long, rarity double, bands array<long>, shingles binary, weights binary"
+VECTORS = (
+    "doc_id long, cost long, rarity double, private double, leeway double, bands array<long>, shingles binary, "
+    "weights binary"
+)
 # What a text counts towards a task's size besides its shingles, so that a task has few texts even if they are short.
 TEXT_COST = 500
 
@@ -46,6 +52,10 @@ class Similarity:
     bands: int = 32
     samples_per_band: int = 7
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("The threshold is above 0 and at most 1")
+
 
 def near_duplicate_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), task_shingles: int = 400_000
@@ -82,7 +92,7 @@ def _verified_parents(vectors: DataFrame, threshold: float, task_shingles: int,
     part_cost = min(max(even_share, task_shingles / 10), task_shingles)
 
     def verify(tasks: DataFrame, name: str) -> DataFrame:
-        grouped = tasks.join(vectors.drop("cost", "rarity"), "doc_id").groupBy("task")
+        grouped = tasks.join(vectors.select("doc_id", "bands", "shingles", "weights"), "doc_id").groupBy("task")
         return scratch.save(grouped.applyInArrow(per_group(_link, threshold), "node long, parent long, hub long"), name)
 
     def part_counts(rows: DataFrame, keys: list[str], *more) -> DataFrame:
@@ -110,10 +120,14 @@ def _verified_parents(vectors: DataFrame, threshold: float, task_shingles: int,
 
 
 def _candidate_clusters(vectors: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts that share a bucket with any other, with their ``cluster``. A bucket is linked as a star."""
-    entries = vectors.select("doc_id", F.explode("bands").alias("bucket"))
-    centres = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("texts"))
-    stars = join_skewed(entries, centres.where("texts > 1"), ["bucket"]).select("doc_id", "centre")
+    """The texts that may have a link in any bucket, with their ``cluster``. A bucket is linked as a star.
+
+    A text has none in a bucket whose texts all have more ``private`` weight than it has ``leeway``.
+    """
+    entries = vectors.select("doc_id", "private", "leeway", F.explode("bands").alias("bucket"))
+    centre, least = F.min("doc_id").alias("centre"), F.min("private").alias("least_private")
+    centres = entries.groupBy("bucket").agg(centre, least, F.count("*").alias("texts")).where("texts > 1")
+    stars = join_skewed(entries, centres, ["bucket"]).where("least_private <= leeway").select("doc_id", "centre")
     led = connected_components(stars, scratch).toDF("doc_id", "cluster")
     clustered = led.union(led.select("cluster").distinct().select("cluster", "cluster"))
     return clustered.join(vectors.select("doc_id", "cost", "rarity"), "doc_id")
@@ -134,12 +148,14 @@ def _meetings(sides: DataFrame, scratch: Scratch) -> DataFrame:
 def _sketch(sampler: Broadcast, similarity: Similarity, texts: int, block: CountedShingles) -> pa.Table:
     """The weighted sets and bands of a block's texts.
 
-    A text's similarity to any other is at most the share of its weight in shingles that others have too. Texts in
-    which that is below the threshold, most of a corpus, can have no link and are not sampled.
+    The similarity of two texts is at most ``shared / (total + private)``: one's weight in shingles that others have
+    too, its whole weight, and the other's private weight. A text's ``leeway`` is the most private weight at which
+    that still reaches the threshold. Texts without any, most of a corpus, can have no link and are not sampled.
     """
     idf = (1 + np.log(np.float32(texts) / block.holders.astype(np.float32))) ** np.float32(similarity.idf_power)
     totals, shared = row_sums(idf, block.offsets), row_sums(idf * (block.holders > 1), block.offsets)
-    chosen = np.flatnonzero((totals > 0) & (shared >= (similarity.threshold - 1e-6) * totals))
+    leeway = shared / (similarity.threshold * (1 - 1e-6)) - totals
+    chosen = np.flatnonzero((totals > 0) & (leeway >= 0))
     sets = []
     for start, end in zip(block.offsets[chosen], block.offsets[chosen + 1]):
         shingles, firsts, counts = np.unique(block.shingles[start:end], return_index=True, return_counts=True)
@@ -149,6 +165,8 @@ def _sketch(sampler: Broadcast, similarity: Similarity, texts: int, block: Count
             "doc_id": block.doc_ids[chosen],
             "cost": pa.array([len(shingles) + TEXT_COST for shingles, _ in sets], pa.int64()),
             "rarity": totals[chosen] / np.diff(block.offsets)[chosen],
+            "private": (totals - shared)[chosen],
+            "leeway": leeway[chosen],
             "bands": pa.array([sampler.value.bands(*own, similarity.bands) for own in sets], pa.list_(pa.int64())),
             "shingles": pa.array([shingles.tobytes() for shingles, _ in sets], pa.binary()),
             "weights": pa.array([weights.tobytes() for _, weights in sets], pa.binary()),

@@ -54,6 +54,24 @@ def test_classes_are_those_of_comparing_all_pairs(spark, task_shingles):
     assert_rows(near_duplicate_classes(docs, task_shingles=task_shingles), expected)
 
 
+@pytest.mark.parametrize("blank_form", [False, True], ids=["filled forms only", "with the blank form"])
+def test_texts_of_one_template_are_compared_only_if_they_can_be_linked(spark, monkeypatch, blank_form):
+    """Any two filled forms are about 0.75 alike and share buckets. Each is a near copy of the blank form alone."""
+    rng, candidates, save = random.Random(2), [], Scratch.save
+
+    def save_and_count(scratch, rows, name):
+        saved = save(scratch, rows, name)
+        candidates.extend(saved.collect() if name == "members" else [])
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_count)
+    form = prose(rng, 200)
+    texts = {key: f"{form} ref{key} {prose(rng, 11)}" for key in range(300)} | ({300: form} if blank_form else {})
+    expected = [(key, 0 if blank_form else key) for key in texts]
+    assert_rows(near_duplicate_classes(documents(spark, texts)).drop("kept"), expected)
+    assert len(candidates) == (len(texts) if blank_form else 0)
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None}], ids=["no documents", "no words"])
 def test_nothing_to_compare(spark, texts):
     assert_rows(near_duplicate_classes(documents(spark, texts)), [(key, key, True) for key in texts])
