@@ -56,12 +56,18 @@ def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """``key``, as a long, and ``columns``, with each key once.
 
     Rows without a key are left out, since no result could name them. Of rows that share a key, the greatest by
-    ``columns`` stands for all. The keys are checked first, so a table without repeats is not shuffled.
+    ``columns`` stands for all. The keys are checked first, so that a few repeats don't shuffle a whole table.
     """
     rows = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    scratch = Scratch(rows.sparkSession)
+    repeated = scratch.save(repeated, "repeated")
+    size = repeated.count()
+    unique, rivals = (scratch.look_up(rows, repeated, [key], how, size) for how in ("left_anti", "left_semi"))
+    greatest = rivals.groupBy(key).agg(F.max(F.struct(*columns)).alias("row")).select(key, "row.*")
+    return unique.unionByName(scratch.save(greatest, "greatest"))
 
 
 def sample_per_group(rows: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
