@@ -108,10 +108,6 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     return one_row_per_id(docs, "doc_id", "text").mapInArrow(partial(_cut, encoder, capacity, end_id), PIECES)
 
 
-def _as_bytes(values: pa.Array) -> list[bytes]:
-    return values.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-
-
 def _cut(encoder: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task per core, so the library's own threads would only compete with the other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

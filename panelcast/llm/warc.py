@@ -11,6 +11,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -32,6 +33,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTrans
 # The standard's name for a revisit of a record with the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+# A rename mostly waits for the file system, and on an object store it is a copy.
+RENAMES_AT_ONCE = 64
 
 CAPTURE = pa.schema(
     {
@@ -84,8 +87,10 @@ def write_archives(
     # Spark's text writer commits files safely on any file system, but ends each row with a separator. The gzip
     # members come without their last byte, which is always zero, and the separator puts it back.
     members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
-    for name in files.matching(pages.sparkSession, f"{path}/part-*.txt"):
-        files.rename(pages.sparkSession, name, f"{name.removesuffix('.txt')}.warc.gz")
+    written = files.matching(pages.sparkSession, f"{path}/part-*.txt")
+    names = [f"{name.removesuffix('.txt')}.warc.gz" for name in written]
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(partial(files.rename, pages.sparkSession), written, names))
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
