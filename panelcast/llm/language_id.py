@@ -8,10 +8,12 @@ language of the centroid with the greatest cosine, and is rejected if even that
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ LONGEST_NGRAM = 4
 MOST_CENTROIDS = 1024
 # The fewest training texts of about one length that give a point on a language's curve of least accepted cosines.
 TEXTS_PER_FLOOR = 20
+# Cosines are tallied to so many decimals, so that a quantile takes the same memory for any number of texts.
+COSINE_DECIMALS = 4
+FIT = pa.schema([("doc_id", pa.int64()), ("ngrams", pa.int64()), ("cosine", pa.float64())])
 VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
@@ -44,11 +49,14 @@ class LanguageModel:
     languages: list[str]
     floors: list[tuple[np.ndarray, np.ndarray]]
 
+    def cosines(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = _tf_idf(features, counts, self.idf)
+        return weights @ self.centroids.take(features, axis=0) / np.linalg.norm(weights)
+
     def judge(self, features: np.ndarray, counts: np.ndarray) -> tuple[str, float, bool]:
         if not len(features) or not self.languages:
             return UNDETERMINED, 0.0, not len(features)
-        weights = _tf_idf(features, counts, self.idf)
-        cosines = weights @ self.centroids.take(features, axis=0) / np.linalg.norm(weights)
+        cosines = self.cosines(features, counts)
         language, score = self.owners[cosines.argmax()], min(float(cosines.max()), 1.0)
         return self.languages[language], score, bool(score <= np.interp(counts.sum() ** 0.5, *self.floors[language]))
 
@@ -90,14 +98,17 @@ class NgramCounter:
 def train_language_model(
     labelled: DataFrame, sample_size: int = 1000, centroids: int = 4, tolerance: float = 0.6
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``sample_size`` whole documents per language.
+    """Learn from ``text`` and ``lang``. The centroids come from at most ``sample_size`` distinct texts per language.
 
-    A text will be rejected unless its cosine exceeds ``tolerance`` times that which 95% of the language's training
-    texts of its length reach. Rows without an id, a label or a letter teach nothing, and an id counts once.
+    A text will be rejected unless its cosine exceeds ``tolerance`` times that which 95% of all the language's distinct
+    texts of its length reach. Rows without an id, a label or a letter teach nothing. An id counts once, and so does
+    a text within its language, however many copies it has.
     """
     scratch = Scratch(labelled.sparkSession)
     labelled = one_row_per_id(labelled.where(F.col("lang").isNotNull()), "doc_id", "text", "lang")
-    drawn = scratch.save(sample_per_group(labelled.select("doc_id", "lang"), ["lang"], sample_size), "drawn")
+    firsts = labelled.groupBy("lang", F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"))
+    distinct = scratch.save(firsts.select("doc_id", "lang"), "distinct")
+    drawn = scratch.save(sample_per_group(distinct, ["lang"], sample_size), "drawn")
     size, languages = drawn.agg(F.count("*"), F.count_distinct("lang")).first()
     if languages * centroids > MOST_CENTROIDS:
         raise ValueError(f"{languages} languages with {centroids} centroids each exceed {MOST_CENTROIDS} centroids")
@@ -111,18 +122,26 @@ def train_language_model(
     frequency[holders["feature"].to_numpy()] = holders["texts"].to_numpy()
     idf = (1 + np.log((1 + size) / (1 + frequency))).astype(np.float32)
 
-    fit = per_group(_fit_language, idf, centroids, tolerance)
-    fitted = counted.groupBy("lang").applyInArrow(fit, "lang string, centroids binary, floor array<array<double>>")
-    fitted = sorted(fitted.collect())
+    columns = "lang string, centroids binary, sampled array<struct<doc_id: long, left_out: double>>"
+    fits = scratch.save(counted.groupBy("lang").applyInArrow(per_group(_fit_language, idf, centroids), columns), "fits")
+    fitted = sorted(fits.select("lang", "centroids").collect())
     blocks = [np.frombuffer(row.centroids, np.float32).reshape(-1, FEATURES) for row in fitted]
-    return LanguageModel(
+    model = LanguageModel(
         idf,
         np.vstack([np.empty((0, FEATURES), np.float32), *blocks]).T.copy(),
         [language for language, block in enumerate(blocks) for _ in block],
         [row.lang for row in fitted],
-        [tuple(map(np.array, row.floor)) for row in fitted],
+        [],
     )
 
+    # Copies are measured too and dropped afterwards, so that no text is shuffled.
+    measure = partial(_measure_fits, broadcast(labelled.sparkSession, model))
+    measured = labelled.mapInArrow(measure, "doc_id long, ngrams long, cosine double").join(distinct, "doc_id")
+    # A sampled text has drawn its centroid towards itself, so it counts with the cosine that it has when left out.
+    measured = scratch.look_up(measured, fits.select(F.inline("sampled")), ["doc_id"], "left", size)
+    floors = _floors(measured.withColumn("cosine", F.coalesce("left_out", "cosine")), tolerance, scratch)
+    return replace(model, floors=[floors[language] for language in model.languages])
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, the nearest language, the cosine to it as ``score``, and whether it is ``rejected``.
@@ -155,22 +174,45 @@ def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
 
-def _fit_language(idf: np.ndarray, clusters: int, tolerance: float, sample: pa.Table) -> pa.Table:
+def _fit_language(idf: np.ndarray, clusters: int, sample: pa.Table) -> pa.Table:
     sample = sample.sort_by("doc_id")
     features, offsets = unpack(sample["features"], np.uint32)
     counts, _ = unpack(sample["counts"], np.uint32)
     weights = _tf_idf(features, counts, idf).astype(np.float64)
     weights /= np.repeat(np.sqrt(row_sums(weights**2, offsets)), np.diff(offsets))
     centroids, cosines = _spherical_k_means(features.astype(np.int64), weights, offsets, clusters)
-
-    roots = np.sqrt(row_sums(counts, offsets))
-    octaves = np.floor(2 * np.log2(roots))
-    known = [octave for octave, texts in zip(*np.unique(octaves, return_counts=True)) if texts >= TEXTS_PER_FLOOR]
-    bins = [octaves == octave for octave in known] or [slice(None)]
-    lengths = [0.0, *(roots[members].max() for members in bins)]
-    floors = [0.0, *(tolerance * np.quantile(cosines[members], 0.05) for members in bins)]
+    sampled = [{"doc_id": key, "left_out": cosine} for key, cosine in zip(sample["doc_id"].to_pylist(), cosines)]
     packed = centroids.astype(np.float32).tobytes()
-    return pa.table({"lang": sample["lang"][:1], "centroids": [packed], "floor": [[lengths, floors]]})
+    return pa.table({"lang": sample["lang"][:1], "centroids": [packed], "sampled": [sampled]})
+
+
+def _measure_fits(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text with a letter: its number of n-grams, and its cosine to the nearest centroid of its own label."""
+    model, counter = shared.value, NgramCounter()
+    own = {language: np.equal(model.owners, at) for at, language in enumerate(model.languages)}
+    for batch in batches:
+        rows = []
+        for key, text, language in zip(batch["doc_id"].to_pylist(), batch["text"], batch["lang"].to_pylist()):
+            features, counts = counter.count(text)
+            if len(features) and language in own:
+                cosine = model.cosines(features, counts)[own[language]].max()
+                rows.append({"doc_id": key, "ngrams": int(counts.sum()), "cosine": float(cosine)})
+        yield pa.RecordBatch.from_pylist(rows, FIT)
+
+
+def _floors(measured: DataFrame, tolerance: float, scratch: Scratch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Each language's curve: a point per octave of lengths that has enough texts, or else one for all its texts."""
+    cell = F.floor(F.log2("ngrams")).alias("octave"), F.round("cosine", COSINE_DECIMALS).alias("cosine")
+    longest = F.max("ngrams").alias("ngrams")
+    tally = scratch.save(measured.groupBy("lang", *cell).agg(F.count("*").alias("texts"), longest), "tally")
+    figures = F.sum("texts").alias("texts"), longest, F.percentile("cosine", 0.05, F.col("texts")).alias("cosine")
+    points = tally.groupBy("lang", "octave").agg(*figures).where(F.col("texts") >= TEXTS_PER_FLOOR).collect()
+    floors = {}
+    for pooled in tally.groupBy("lang").agg(*figures).collect():
+        own = [point for point in points if point.lang == pooled.lang] or [pooled]
+        ngrams, cosines = np.array([(0, 0.0), *sorted((point.ngrams, point.cosine) for point in own)]).T
+        floors[pooled.lang] = np.sqrt(ngrams), tolerance * cosines
+    return floors
 
 
 def _spherical_k_means(

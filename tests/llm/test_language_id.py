@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from panelcast.llm import jobs
@@ -42,6 +43,30 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, model):
     assert identify_languages(documents(spark, {}), model).isEmpty()
 
 
+def test_a_short_text_in_a_third_of_the_rows_teaches_no_more_than_one_copy(spark):
+    rng = random.Random(4)
+    rows = [(key, prose(rng, rng.randint(60, 200), "el"), "el") for key in range(400)]
+    rows += [(key, prose(rng, rng.randint(3, 12), "el"), "el") for key in range(400, 420)]
+    short = prose(rng, 5, "el")
+    copies = [(key, short, "el") for key in range(420, 630)]
+    once, copied = (train_language_model(documents(spark, rows + own), sample_size=150) for own in (copies[:1], copies))
+    clean = documents(spark, {key: prose(rng, rng.randint(4, 12), "el") for key in range(200)})
+    assert identify_languages(clean, copied).where("rejected").count() == 0
+    assert np.array_equal(copied.centroids, once.centroids) and np.array_equal(copied.floors, once.floors)
+
+
+def test_lengths_that_the_sample_misses_get_a_floor_from_all_their_texts(spark):
+    rng = random.Random(5)
+    keys = documents(spark, [(key, None, "ka") for key in range(300)])
+    sampled = {row.doc_id for row in sample_per_group(keys, ["lang"], 50).collect()}
+    short = {key: "".join(rng.choices("kaotumin", k=20)) for key in range(60) if key not in sampled}
+    rows = [(key, short.get(key) or prose(rng, 100), "ka") for key in range(300)]
+    model = train_language_model(documents(spark, rows), sample_size=50)
+    scores = [row.score for row in identify_languages(documents(spark, short), model).collect()]
+    [(_, floors)] = model.floors
+    assert floors[1] == pytest.approx(0.6 * np.quantile(scores, 0.05), abs=1e-4)
+
+
 def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):
     tied = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
     assert_rows(identify_languages(tied, train_language_model(tied)).drop("score"), [(1, "a", False), (2, "a", False)])
