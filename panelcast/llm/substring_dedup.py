@@ -68,22 +68,20 @@ def remove_repeated_spans(
     cold, hot = passages.where("home IS NOT NULL"), _single_windows(passages.where("home IS NULL"), window_words)
     cold_words = F.sum(F.when(F.col("home").isNotNull(), F.col("windows") + window_words - 1))
     hot_words = F.sum(F.when(F.col("home").isNull(), F.col("windows") * window_words))
-    cold_words, hot_words = (words or 0 for words in passages.agg(cold_words, hot_words).first())
+    reference, words = cold.unionByName(hot), sum(part or 0 for part in passages.agg(cold_words, hot_words).first())
 
-    def shards(reference: DataFrame, words: int, fewest: int = 1) -> DataFrame:
+    def shards(fewest: int = 1) -> DataFrame:
         return reference.withColumn("shard", F.pmod("home", F.lit(max(fewest, math.ceil(words / shard_words)))))
 
     rows = docs.select("doc_id", "text", F.struct("doc_id", *carry).alias("carried")).join(suspects, "doc_id", "left")
-    if cold_words + hot_words <= broadcast_words:
-        reference = shards(cold.unionByName(hot), cold_words + hot_words).toArrow()
-        parts = [reference.filter(pc.field("shard") == shard) for shard in reference["shard"].unique()]
+    if words <= broadcast_words:
+        sharded = shards().toArrow()
+        parts = [sharded.filter(pc.field("shard") == shard) for shard in sharded["shard"].unique()]
         automata = broadcast(docs.sparkSession, [SuffixAutomaton(_passages(part)[1]) for part in parts])
         find = partial(_match_documents, automata, window_words)
     else:
-        routed = shards(cold, cold_words, SHARDS_PER_TASK * scratch.tasks).groupBy("shard")
+        routed = shards(SHARDS_PER_TASK * scratch.tasks).groupBy("shard")
         firsts = routed.applyInArrow(per_group(_match_shard, window_words), "doc_id long, start int, end int")
-        # The distinct single windows are first occurrences as they stand.
-        firsts = firsts.unionByName(hot.selectExpr("doc_id", "start", "start + 1 AS end"))
         firsts = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
         rows, find = rows.join(scratch.save(firsts, "firsts"), "doc_id", "left"), _suspects_less_firsts
     scratch.discard("passages")

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from panelcast.llm import substring_dedup
 from panelcast.llm.substring_dedup import HOT_OCCURRENCES, remove_repeated_spans
 from panelcast.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_rows
@@ -53,6 +54,19 @@ def test_texts_of_few_words_that_repeat_by_chance(spark, size, broadcast_words):
     assert_like_brute_force(spark, texts, size, shard_words=3000, broadcast_words=broadcast_words)
 
 
+def test_each_window_of_a_hot_passage_reaches_an_automaton_once(spark, monkeypatch):
+    match, matched = substring_dedup._match_shard, spark.sparkContext.accumulator(0)
+
+    def counting(window_words, shard):
+        matched.add(sum(shard["windows"].to_pylist()))
+        return match(window_words, shard)
+
+    monkeypatch.setattr(substring_dedup, "_match_shard", counting)
+    copies = dict.fromkeys(range(2 * HOT_OCCURRENCES), prose(random.Random(1), 55))
+    assert_like_brute_force(spark, copies, 20, broadcast_words=-1)
+    assert matched.value == 55 - 20 + 1
+
+
 def test_only_the_span_is_cut_and_other_columns_are_carried(spark):
     docs = documents(spark, [(1, " a b c\n", "ka"), (2, "é\n\na  b\tc\nz ", None), (3, None, "el")])
     found = remove_repeated_spans(docs, 3, carry=["lang"]).select("doc_id", "text", "lang")
