@@ -7,15 +7,16 @@ word, only where the text is from and how it is laid out. A view is a few numeri
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import pack, row_sums, run_offsets, unpack
+from panelcast.llm.arrays import offsets_of, pack, row_sums, run_offsets, unpack
 from panelcast.llm.repetition import SYMBOLS, repeated_words
 from panelcast.llm.words import Words, slices
 
@@ -28,8 +29,8 @@ BARE_WORDS = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
-# A classifier uses at most so many tokens, and none whose chi-square with the label chance would often reach.
-MOST_TOKENS, LEAST_CHI_SQUARE = 128, 16.0
+# A classifier uses every token but those whose chi-square with the label chance would often reach.
+LEAST_CHI_SQUARE = 16.0
 
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
@@ -41,7 +42,7 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    """A logistic regression on one view's standardised measures and on the presence of its most telling tokens."""
+    """A logistic regression on one view's standardised measures and on the presence of all its telling tokens."""
 
     view: str
     centre: np.ndarray
@@ -59,17 +60,14 @@ class ViewClassifier:
         excess = np.bincount(tokens, labels[owners] - labels.mean(), 2**TOKEN_BITS)
         variance = labels.var() * holders * (1 - holders / len(labels))
         chi_square = np.maximum(np.abs(excess) - 0.5, 0) ** 2 / (variance + 1e-9)
-        chosen = np.flatnonzero(chi_square >= LEAST_CHI_SQUARE)
-        chosen = chosen[np.argsort(-chi_square[chosen], kind="stable")[:MOST_TOKENS]]
+        telling = chi_square >= LEAST_CHI_SQUARE
+        chosen, held = np.flatnonzero(telling), telling[tokens]
 
-        columns = np.full(2**TOKEN_BITS, len(chosen))
-        columns[chosen] = np.arange(len(chosen))
-        presence = np.zeros((len(labels), len(chosen) + 1))
-        presence[owners, columns[tokens]] = 1
         centre, scale = measures.mean(axis=0), np.maximum(measures.std(axis=0), 1e-3)
         # Scaling a token by its evidence lets the penalty spare strong tokens and hold back doubtful ones.
         evidence = np.minimum(chi_square[chosen] / (2 * LEAST_CHI_SQUARE), 4)
-        weights, bias = fit_logistic(np.hstack([(measures - centre) / scale, presence[:, :-1] * evidence]), labels)
+        presence = Presence(np.searchsorted(chosen, tokens[held]), offsets_of(row_sums(held, offsets)), evidence)
+        weights, bias = fit_logistic((measures - centre) / scale, labels, presence=presence)
         return cls(view, centre, scale, weights[: len(centre)], chosen, weights[len(centre) :] * evidence, bias)
 
     def calibrated(self, rows: pa.Table, labels: np.ndarray) -> ViewClassifier:
@@ -86,6 +84,21 @@ class ViewClassifier:
         return (standard * self.measure_weights).sum(axis=1) + row_sums(weights.take(tokens), offsets) + self.bias
 
 
+@dataclass(frozen=True)
+class Presence:
+    """A sparse matrix. Each row lists the ``columns`` in which it is not 0, and there has the column's ``scale``."""
+
+    columns: np.ndarray
+    offsets: np.ndarray
+    scale: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return row_sums((weights * self.scale).take(self.columns), self.offsets)
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, np.repeat(values, np.diff(self.offsets)), len(self.scale)) * self.scale
+
+
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
@@ -96,26 +109,52 @@ def fit_platt(log_odds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, flo
     return fit_logistic(log_odds, np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2)), 0.1)
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0) -> tuple[np.ndarray, float]:
-    """The weights and bias of a ridge logistic regression, by damped Newton steps until they gain nothing."""
-    design = np.column_stack([features, np.ones(len(targets))])
-    ridge = np.append(np.full(features.shape[1], penalty), 0.01)
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, penalty: float = 1.0, presence: Presence | None = None
+) -> tuple[np.ndarray, float]:
+    """The weights and bias of a ridge logistic regression, by damped Newton steps until they gain nothing.
+
+    The columns of ``presence`` follow those of ``features``. The curvature is only ever applied to a vector, so
+    memory grows with the entries that are not 0, and not with the square of the number of columns.
+    """
+    presence = presence or Presence(np.empty(0, np.int64), np.zeros(len(targets) + 1, np.int64), np.empty(0))
+    dense = features.shape[1]
+    ridge = np.append(np.full(dense + len(presence.scale), penalty), 0.01)
+
+    def margins_of(weights: np.ndarray) -> np.ndarray:
+        return features @ weights[:dense] + presence.times(weights[dense:-1]) + weights[-1]
+
+    def per_column(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values @ features, presence.transposed_times(values), [values.sum()]])
+
+    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return per_column(variances * margins_of(direction)) + ridge * direction
 
     def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
+        margins = margins_of(weights)
         return np.sum(np.logaddexp(0, margins) - targets * margins) + ridge @ weights**2 / 2
 
     weights, gain = np.zeros(len(ridge)), np.inf
     while gain > 1e-6:
-        fitted = probability(design @ weights)
-        curvature = design.T @ (design * (fitted * (1 - fitted))[:, None]) + np.diag(ridge)
-        step = np.linalg.solve(curvature, design.T @ (targets - fitted) - ridge * weights)
+        fitted = probability(margins_of(weights))
+        step = _solve(partial(curvature, fitted * (1 - fitted)), per_column(targets - fitted) - ridge * weights)
         while (gain := loss(weights) - loss(weights + step)) < 0:
             step /= 2
         weights += step
     return weights[:-1], float(weights[-1])
 
 
+def _solve(times: Callable[[np.ndarray], np.ndarray], right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, until a thousandth of its right side is left."""
+    solution, rest, direction, error = np.zeros(len(right)), right, right, right @ right
+    while error > 1e-6 * (right @ right):
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        direction, error = rest + (rest @ rest) / error * direction, rest @ rest
+    return solution
+
+
 def _read(view: str, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     measures = unpack(rows[f"{view}_measures"], np.float32)[0].reshape(len(rows), -1).astype(np.float64)
     return measures, *unpack(rows[f"{view}_tokens"], np.uint32)

@@ -4,7 +4,7 @@ import numpy as np
 
 from panelcast.llm.jobs import read_table
 from panelcast.llm.quality_classifier import CoTraining, classify_documents, co_train, score_views
-from panelcast.llm.quality_views import document_views
+from panelcast.llm.quality_views import ViewClassifier, document_views, probability
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, prose
 
@@ -43,6 +43,17 @@ def test_each_view_teaches_the_other_what_the_labels_never_showed(spark, table):
     assert min(classifiers["quality"].taught.values()) > 0
 
 
+def test_every_telling_word_counts_however_many_there_are(spark):
+    """Each marked text has one of 300 made-up catchwords, and each other text one of 300 words too rare to tell."""
+    words = [f"{'zork' if key < 1500 else 'fine'}{key % 300:03}" for key in range(12_000)]
+    rows = document_views(documents(spark, dict(enumerate(words))), ["source"]).toArrow()
+    marked = (rows["doc_id"].to_numpy() < 1500).astype(int)
+    classifier = ViewClassifier.fit("content", rows, marked)
+    scores = probability(classifier.calibrated(rows, marked).log_odds(rows))
+    assert np.count_nonzero((scores > 0.5) != marked) == 0
+    assert np.count_nonzero(classifier.token_weights) == 300
+
+
 def test_odd_rows_get_a_score_and_useless_labels_teach_nothing(spark, table):
     long = prose(random.Random(1), 100_000)
     docs = documents(spark, [(1, None), (2, ""), (3, long), (4, "a b"), (4, "a b"), (None, "x"), (5, "c")])
