@@ -87,10 +87,20 @@ def price_volume_bridge(final: DataFrame) -> DataFrame:
 
 
 def corporation_share(delivery: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each owner's sales, share and rank per market, city and quarter. Owners that tie share a rank."""
+    """Each owner's sales, share and rank per market, city and quarter. Owners that tie share a rank.
+
+    One window ranks the owners, unless a market has more of them in a city and quarter than a task may sort.
+    """
     market = ["mkt", "city", "qtr"]
     owners = delivery.groupBy(*market, "corp_desc").agg(total("sales", where=is_finite("sales")).alias("sales"))
     owners = workspace.save(owners.withColumn("level", F.round("sales", RANK_DECIMALS)), "owners")
+    if owners.groupBy(*market).count().where(F.col("count") > workspace.limits.task_rows).isEmpty():
+        by_sales = Window.partitionBy(*market).orderBy(F.desc("level"))
+        money = F.sum("sales").over(by_sales.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        ranked = owners.withColumns({"money": money, "sales_rank": F.rank().over(by_sales)})
+        share = ratio_to_positive("sales", "money").alias("share")
+        return ranked.select(*market, "corp_desc", "sales", share, "sales_rank")
+
     levels = owners.groupBy(*market, "level").agg(F.count("*").alias("owners"), F.sum("sales").alias("money"))
     levels = running_totals(levels, market, [F.desc("level")], ["owners", "money"], workspace)
     return join_null_safe(owners, levels, ["level", *market]).select(
