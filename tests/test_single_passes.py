@@ -30,3 +30,15 @@ def test_owners_are_sliced_only_if_one_market_has_too_many(spark, table, task_ro
     shares = trends.corporation_share(delivery, Workspace(spark, Limits(task_rows=task_rows)))
     assert_rows(shares, expected)
     assert ("_slice" in plan_of(shares)) == is_sliced
+
+
+def test_the_name_map_is_computed_once(spark, small_dir):
+    estimate = Estimate.of(spark, small_dir)
+    assert set(estimate.codes.inputFiles()) == set(estimate.saved("name_map").inputFiles())
+
+
+def test_outlet_rows_are_not_shuffled_for_prices_and_attributes(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    joins = re.findall(r"(\w+Join) \[.*pack_id.*LeftOuter", plan_of(Estimate.of(session, small_dir).adjusted))
+    assert joins == ["BroadcastHashJoin"] * 2
