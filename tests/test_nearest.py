@@ -80,6 +80,20 @@ def test_crowded_cells_are_split_again(spark, table, monkeypatch):
     assert_rows(search(table, spaces, workspace, cell_rows=16), brute_force(spaces))
 
 
+def test_points_pass_the_first_trees_without_a_shuffle(spark, table, monkeypatch):
+    rng, save, plans = np.random.default_rng(6), Workspace.save, []
+
+    def recording(workspace, rows, name):
+        if name == "cells":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return save(workspace, rows, name)
+
+    monkeypatch.setattr(Workspace, "save", recording)
+    spaces = {name: (profiles(rng, 10), profiles(rng, size)) for name, size in [("a", 200), ("b", 150), ("c", 5)]}
+    assert_rows(search(table, spaces, Workspace(spark), cell_rows=32), brute_force(spaces))
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+
+
 def test_a_small_radius_reaches_few_cells():
     points = profiles(np.random.default_rng(3), 4096)
     tree = CellTree.grow(points, depth=7)
