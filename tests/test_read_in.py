@@ -116,6 +116,26 @@ def test_loads_revise_the_stored_fact_and_survive_a_stop(spark, late_uploads, tm
     assert_rows(store.read().select("ym", "district", "sales"), [("202001", "北区", 7.0), ("202002", "北区", 15.0)])
 
 
+def test_repeats_count_once_across_loads_without_caching_the_lines(spark, table, tmp_path, monkeypatch):
+    place = ["'p' AS province", "'c' AS city", "CAST(NULL AS STRING) AS district", "'A' AS hospital"]
+    period = ["'2020' AS yr", "'202001' AS ym", "'2020Q1' AS qtr"]
+    source = ["'1' AS pack_id", "'CA' AS mkt", "'province' AS feed", "CAST(NULL AS STRING) AS layout"]
+    sent = [(0, None, 1.0), (0, None, 1.0), (0, 0.0, 2.0), (1, None, 1.0), (1, -0.0, 2.0), (1, 3.0, 4.0), (2, 3.0, 4.0)]
+    lines = table("load int, units double, sales double", *sent).selectExpr("*", *place, *period, *source)
+    codes = table("pchc string", ("H1",)).selectExpr("*", *place)
+    store, persist, cached = FactStore(spark, str(tmp_path)), type(lines).persist, []
+
+    def recording(rows):
+        cached.extend(rows.columns)
+        return persist(rows)
+
+    monkeypatch.setattr(type(lines), "persist", recording)
+    for load, totals in enumerate([(0.0, 3.0), (3.0, 7.0), (3.0, 7.0)]):
+        store.apply(lines, [load], codes)
+        assert_rows(store.read().select("units", "sales"), [totals])
+    assert "hospital" not in cached
+
+
 def test_a_month_that_was_still_open_is_completed_by_the_next_run(spark, small_dir, tmp_path):
     feeds = {feed: read_rows(small_dir, feed) for feed in ("province_feed", "city_feed_lines")}
     so_far = {feed: [row for row in rows if row["received_at"] < utc(4, 5)] for feed, rows in feeds.items()}
