@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -39,3 +40,16 @@ def sharing_stages(estimates: dict) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(Estimate, "of", shared)
         yield
+
+
+@contextmanager
+def recording_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

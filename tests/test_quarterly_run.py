@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -5,10 +6,14 @@ import pytest
 from panelcast.jobs import sql
 from panelcast.jobs.delivery import quarterly_run
 from panelcast.operators import frame, imputation, projection
+from panelcast.plans.estimate import EVERYTHING, Estimate
 from panelcast.plans.quarterly import RESULTS, REVIEWS, QuarterlyRun
 from panelcast.settings import Settings
+from panelcast.sources import files
+from panelcast.sources.outputs import Outputs, small_table, write_table
 from panelcast.sources.schemas import SchemaError
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
+from tests.sessions import recording_jobs
 from tests.tables import read_rows, write_inputs, write_rows
 
 
@@ -65,3 +70,57 @@ def test_a_bad_input_stops_the_run_before_anything_is_written(spark, table, tmp_
     with pytest.raises(SchemaError, match="delivery_history: column pack_id is int"):
         quarterly_run(spark, inputs, tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+class RunOfGivenSales(QuarterlyRun):
+    """Writes tables with null, repeated and no sales in place of the stages' own."""
+
+    def compute(self, table, path):
+        sales = {"market_summary": [], "audit_long": [None]}.get(table.name, [1.5, 1.5, None])
+        rows = small_table(self.spark, [(value, 2.0) for value in sales], "sales double, sales_proj double")
+        return write_table(rows, path)
+
+
+@pytest.fixture
+def resume(spark, empty_dir):
+    estimate = Estimate.of(spark, empty_dir)
+    estimate.inputs.check(*EVERYTHING)
+    return lambda folder: RunOfGivenSales(estimate, Outputs(str(folder)), resume=True).run()
+
+
+def test_resuming_takes_no_job_per_table_and_gives_the_same_figures(spark, resume, tmp_path):
+    odd = {5: (0, 0.0), 7: (3, 6.0), 8: (3, None), 9: (1, 0.0)}
+    expected = [(number, *odd.get(number, (3, 3.0))) for number in range(1, 11)]
+    assert_rows(resume(tmp_path).drop("stage", "action"), expected)
+    with recording_jobs(spark) as jobs:
+        manifest = resume(tmp_path)
+    assert computed_stages(manifest) == []
+    assert_rows(manifest.drop("stage", "action"), expected)
+    assert 0 < len(jobs) < len(expected)
+
+
+def test_a_table_whose_files_have_changed_is_written_anew_but_a_copied_one_is_not(resume, tmp_path):
+    expected = resume(tmp_path / "out").drop("action").collect()
+    copy = shutil.copytree(tmp_path / "out", tmp_path / "copy", copy_function=shutil.copy)
+    lost, doubled, cut = (max((copy / "results" / table.name).glob("*.parquet")) for table in RESULTS[:3])
+    lost.unlink()
+    shutil.copy(doubled, doubled.with_name("again.parquet"))
+    # Deliberate damage, made up for this test.
+    cut.write_bytes(cut.read_bytes()[:-1])
+    manifest = resume(copy)
+    assert computed_stages(manifest) == [1, 2, 3]
+    assert_rows(manifest.drop("action"), expected)
+
+
+def test_inputs_that_are_listed_together_keep_their_own_fingerprints(spark, tmp_path):
+    folder = tmp_path / "in 100%"
+    single, nested, empty = paths = [folder / name for name in ("feed", "feed_2", "empty")]
+    (nested / "month=1").mkdir(parents=True)
+    empty.mkdir()
+    single.write_text("a")
+    before = files.fingerprint(spark, *map(str, paths))
+    for changed, file in enumerate([single, nested / "month=1" / "part", empty / "part"]):
+        file.write_text("ab")
+        after = files.fingerprint(spark, *map(str, paths))
+        assert [at for at in range(len(paths)) if before[at] != after[at]] == [changed]
+        before = after
