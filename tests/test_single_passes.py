@@ -1,13 +1,19 @@
 """Large tables are shuffled, saved and computed no more often than their steps need."""
 
+import math
 import re
+from itertools import product
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from panelcast.jobs.delivery import quarterly_run
 from panelcast.operators import trends
-from panelcast.plans.estimate import Estimate
+from panelcast.plans.estimate import Estimate, FullEstimate
 from panelcast.workspace import Limits, Workspace
 from tests.compare import assert_rows
+from tests.tables import write_inputs
 
 
 def plan_of(rows):
@@ -42,3 +48,38 @@ def test_outlet_rows_are_not_shuffled_for_prices_and_attributes(spark, small_dir
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     joins = re.findall(r"(\w+Join) \[.*pack_id.*LeftOuter", plan_of(Estimate.of(session, small_dir).adjusted))
     assert joins == ["BroadcastHashJoin"] * 2
+
+
+def test_a_quarterly_run_reviews_its_rates_from_what_earlier_stages_summed(spark, small_dir, tmp_path, monkeypatch):
+    parquet, sources = DataFrameWriter.parquet, {}
+
+    def recording(writer, path, **options):
+        sources[Path(path).name] = " ".join(writer._df.inputFiles())
+        return parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    quarterly_run(spark, small_dir, tmp_path)
+    assert not re.findall("observed_fact|combined_fact|market_audit|pack_reference", sources["projection_rates"])
+    assert sum("pack_reference" in files for files in sources.values()) == 1
+
+
+def test_shared_totals_give_the_same_prices_rates_and_catalogue_on_odd_rows(spark, table, tmp_path):
+    # Deliberately odd figures and lookups, made up for this test.
+    figures = [*product([None, 0.0, -1.0, 2.0, 2.0], [None, 0.0, -3.0, 5.0])]
+    rows = [(city, pack, *pair) for city, pack, pair in product(["x", None], ["0000001", None], figures)]
+    rows += [("y", "0000002", 1.0, 0.1), ("y", "0000002", -1.0, -0.1), ("y", "0000003", None, None)]
+    rows += [("z", "0000001", 1.0, math.inf)]
+    audit = [{"pack_id": pack, "corp_desc": owner} for pack, owner in product(["0000001", None], ["a", "a", None])]
+    packs = [{"pack_id": pack, "pack_size": size} for pack, size in product(["1", "2", "9", None], [6.0, 6.0, None])]
+    inputs = write_inputs(tmp_path, market_audit=audit, pack_reference=packs)
+    labels = {"mkt": "CA", "yr": "2020", "ym": "202001", "qtr": "2020Q1", "province": "p", "district": "d", "pchc": "H"}
+    fact = table("city string, pack_id string, units double, sales double", *rows)
+    fact = fact.selectExpr("*", *[f"'{value}' AS {name}" for name, value in labels.items()])
+
+    plain, full = Estimate.of(spark, inputs), FullEstimate.of(spark, inputs)
+    for estimate in (plain, full):
+        estimate.use("observed", fact.where("city IS NOT NULL"))
+        estimate.use("imputed", fact.where("city IS NULL OR city = 'x'"))
+        estimate.use("priced_totals", fact)
+    for stage in ("ladder", "rates", "catalogue"):
+        assert_rows(getattr(full, stage), getattr(plain, stage))
