@@ -7,6 +7,7 @@ from panelcast.operators.feeds import parse_city_lines
 from panelcast.operators.products import molecule_labels
 from panelcast.plans.fact_store import FactStore
 from panelcast.settings import DEFAULTS
+from panelcast.sources import growing
 from panelcast.sources.growing import GrowingTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import read_rows, utc, write_inputs
@@ -136,6 +137,58 @@ def test_repeats_count_once_across_loads_without_caching_the_lines(spark, table,
     assert "hospital" not in cached
 
 
+@pytest.fixture
+def odd_loads(table):
+    """Four loads of one outlet with nulls and repeats. Load 1 is empty, and load 3 names an earlier place."""
+    first, undated = ("202002", "south", None, 1.0), (None, None, 2.0, None)
+    sent = [(0, *first), (0, *first), (0, *undated), (2, *undated), (2, "202002", None, 3.0, 4.0)]
+    sent.append((3, "202001", "north", 1.0, 8.0))
+    sender = ["'p' AS province", "'c' AS city", "'A' AS hospital"]
+    unknown = [f"CAST(NULL AS STRING) AS {name}" for name in ("yr", "qtr", "layout")]
+    source = ["'1' AS pack_id", "'CA' AS mkt", "'province' AS feed"]
+    lines = table("load int, ym string, district string, units double, sales double", *sent)
+    codes = table("pchc string, district string", ("H1", "south"), ("H1", "north"), ("H1", None))
+    return lines.selectExpr("*", *sender, *unknown, *source), range(4), codes.selectExpr("*", *sender)
+
+
+def test_pending_loads_are_written_together_and_still_count_one_by_one(spark, odd_loads, tmp_path, monkeypatch):
+    write_table, written = growing.write_table, []
+
+    def recording(rows, path, partition_by):
+        written.append(path.removeprefix(f"{tmp_path}/").split("/")[0])
+        return write_table(rows, path, partition_by)
+
+    monkeypatch.setattr(growing, "write_table", recording)
+    store = FactStore(spark, str(tmp_path))
+    store.apply(*odd_loads)
+    assert store.applied_loads() == [0, 1, 2, 3]
+    expected = [(load, None, 1, 1, 2.0, 0.0) for load in "0123"] + [("3", "202001", 1, 1, 1.0, 8.0)]
+    expected += [(load, "202002", 1, 1, 0.0, 1.0) for load in "01"]
+    expected += [(load, "202002", 1, 1, 3.0, 5.0) for load in "23"]
+    assert_rows(store.revisions(), expected)
+    assert sorted(written) == ["lines", "places", "sums"]
+
+
+def test_loads_that_were_written_but_not_applied_leave_no_trace(spark, odd_loads, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "RUNS_PER_MERGE", 2)
+    store, write = FactStore(spark, str(tmp_path)), GrowingTable.write
+
+    def stop(table, rows, load, size=None):
+        if load == 2:
+            raise InterruptedError
+        return write(table, rows, load, size)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(GrowingTable, "write", stop)
+        store.apply(*odd_loads)
+    assert store.applied_loads() == [0, 1]
+    assert_rows(store.read().select("ym", "district", "sales"), [("202002", "south", 1.0), (None, "south", 0.0)])
+
+    store.apply(*odd_loads)
+    expected = [("202001", "north", 8.0), ("202002", "north", 5.0), (None, "north", 0.0)]
+    assert_rows(store.read().select("ym", "district", "sales"), expected)
+
+
 def test_a_month_that_was_still_open_is_completed_by_the_next_run(spark, small_dir, tmp_path):
     feeds = {feed: read_rows(small_dir, feed) for feed in ("province_feed", "city_feed_lines")}
     so_far = {feed: [row for row in rows if row["received_at"] < utc(4, 5)] for feed, rows in feeds.items()}
